@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
+# Without an exponent, it takes more than 300 digits to overflow a double.
+_PLAIN = r"\A[-.0-9]{0,300}+\z"
+
 
 def parse_number(text: Column) -> Column:
     """A finite decimal with optional sign, point, exponent and outer spaces; otherwise null.
@@ -17,9 +20,21 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
 
 
-def impute_missing(text: Column, marker: str = "?", fill: float = 0.0) -> Column:
-    """Like :func:`parse_number`, but the missing-value ``marker`` gives ``fill``."""
-    return F.when(text == marker, fill).otherwise(parse_number(text))
+def parse_numbers(texts: Column) -> Column:
+    """:func:`parse_number` for every element of an array.
+
+    Most records are plain throughout. One look at all their characters shows that, and then a
+    cast is strict enough, at a fraction of the cost of checking each element.
+    """
+    is_plain = F.array_join(texts, "").rlike(_PLAIN)
+    return F.when(is_plain, texts.try_cast("array<double>")).otherwise(
+        F.transform(texts, parse_number)
+    )
+
+
+def impute_missing(texts: Column, marker: str = "?", fill: float = 0) -> Column:
+    """An array of number texts with ``fill`` in place of the missing-value ``marker``."""
+    return F.transform(texts, lambda text: F.when(text == marker, str(fill)).otherwise(text))
 
 
 def is_finite(number: Column) -> Column:

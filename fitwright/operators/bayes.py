@@ -135,9 +135,9 @@ class NaiveBayes:
             )
         )
         every_bucket = F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1)))
-        cells = classes.withColumn("bucket", every_bucket).join(idf, "bucket")
+        cells = classes.withColumn("bucket", every_bucket).join(idf.hint("merge"), "bucket")
         share = (weight + smoothing) / (F.col("class_weight") + n_buckets * smoothing)
-        return cells.join(counts, ["label", "bucket"], "left").select(
+        return cells.join(counts.hint("merge"), ["label", "bucket"], "left").select(
             "label",
             "bucket",
             "n_documents",
@@ -231,4 +231,4 @@ def _predict_by_join(documents: DataFrame, models: Sequence[NaiveBayes]) -> Data
     )
     leaders = scores.where(scores.score >= scores.top - _TIE_TOLERANCE * F.abs(scores.top))
     best = leaders.groupBy("_row").agg(F.min(F.struct("prediction", "score")).alias("_best"))
-    return numbered.join(best, "_row", "left").select(*documents.columns, "_best.*")
+    return numbered.join(best.hint("merge"), "_row", "left").select(*documents.columns, "_best.*")

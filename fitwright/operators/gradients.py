@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fitwright.operators.batches import sum_over_batches, to_matrix
 from fitwright.operators.frames import cached
+from fitwright.session import tasks_for
 
 GradientSums = Callable[[np.ndarray, Sequence["Objective"]], tuple[np.ndarray, np.ndarray]]
 
@@ -35,6 +36,9 @@ MAX_CROSS_PRODUCT_WIDTH = 512
 # Like every linear model in Spark, the weights are held in memory. Hash wider categories first.
 MAX_WIDTH = 2**22
 
+# Points are much smaller than the lines that they came from, so a pass merges thin partitions.
+_POINTS_PER_TASK = (8_192, 500_000)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -104,7 +108,9 @@ def _from_cross_products(points: DataFrame, layout: Layout) -> GradientSums:
 
 def _from_blocks(blocks: DataFrame, layout: Layout) -> GradientSums:
     """One pass over cached blocks per call, shared by all the models."""
-    n_blocks, n_indicators = blocks.count(), layout.n_indicators
+    n_points = blocks.agg(F.sum(F.length("label")) / 8).first()[0] or 0
+    n_tasks = tasks_for(blocks.sparkSession, n_points, *_POINTS_PER_TASK)
+    blocks, n_indicators = blocks.coalesce(n_tasks), layout.n_indicators
 
     def gradient_sums(
         coefficients: np.ndarray, objectives: Sequence[Objective]
@@ -118,7 +124,7 @@ def _from_blocks(blocks: DataFrame, layout: Layout) -> GradientSums:
             )
 
         shape = (len(coefficients) + 1, len(objectives))
-        sums = sum_over_batches(blocks, summand, shape, n_tasks=n_blocks)
+        sums = sum_over_batches(blocks, summand, shape, n_tasks)
         return sums[:-1], sums[-1]
 
     return gradient_sums

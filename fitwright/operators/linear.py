@@ -19,11 +19,6 @@ from fitwright.operators.gradients import SLOPES, Layout, Objective, gradient_so
 from fitwright.operators.scaling import Scaler
 from fitwright.storage import read_json, write_json
 
-_TERMS_TYPE = (
-    "struct<offset: double, by_indicator: array<double>, "
-    "by_feature: array<struct<centre: double, slope: double>>>"
-)
-
 
 @dataclass(frozen=True)
 class Descent:
@@ -72,29 +67,16 @@ class LinearModel:
         """Write the weights together with the scaling statistics to a folder."""
         write_json(spark, f"{path}/linear_model.json", asdict(self))
 
-    def margin(self) -> Column:
-        """The dot product of the weights and a point, which is given unscaled."""
-        return _margin(literal(self._terms(), _TERMS_TYPE), self.n_indicators > 0)
-
-    def _terms(self) -> dict:
-        centres, factors = _scaling(self.scaler, len(self.weights))
-        slopes, split = np.array(self.weights) * factors, self.n_indicators
-        return {
-            "offset": 0.0 - centres[:split] @ slopes[:split],
-            "by_indicator": slopes[:split].tolist(),
-            "by_feature": [
-                {"centre": centre, "slope": slope}
-                for centre, slope in zip(centres[split:], slopes[split:], strict=True)
-            ],
-        }
+    def predict(self, points: DataFrame) -> DataFrame:
+        """Add the ``margin`` of each point, which is given unscaled."""
+        return _add_margin(points.withColumn("_model", F.lit(0)), [self])
 
 
 def with_margins(points: DataFrame, models: Mapping[tuple, LinearModel], keys: str) -> DataFrame:
     """One row per point and model, with the model's key as columns ``keys`` and its ``margin``."""
-    rows = [(*key, model._terms()) for key, model in models.items()]
-    has_indicators = any(model.n_indicators for model in models.values())
-    repeated = points.select("*", inline_rows(rows, f"{keys}, terms {_TERMS_TYPE}"))
-    return repeated.withColumn("margin", _margin(F.col("terms"), has_indicators)).drop("terms")
+    rows = [(*key, position) for position, key in enumerate(models)]
+    repeated = points.select("*", inline_rows(rows, f"{keys}, _model int"))
+    return _add_margin(repeated, list(models.values()))
 
 
 def fit_linear(
@@ -174,11 +156,36 @@ def _scaling(scaler: Scaler | None, width: int) -> Sequence[np.ndarray]:
     return np.array(scaler.means), np.divide(1, deviations, np.zeros(width), where=deviations > 0)
 
 
-def _margin(terms: Column, has_indicators: bool) -> Column:
-    start = terms["offset"]
-    if has_indicators:
-        start = F.aggregate("indicators", start, lambda sum_, at: sum_ + terms["by_indicator"][at])
-    products = F.zip_with(
-        "features", terms["by_feature"], lambda x, term: (x - term["centre"]) * term["slope"]
-    )
-    return F.aggregate(products, start, lambda sum_, product: sum_ + product)
+def _add_margin(points: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+    """The margin under the model at position ``_model``; null if an input is null.
+
+    Features are centred before they are multiplied, so a point at the mean gets exactly 0.
+    """
+    split, width = (models[0].n_indicators, len(models[0].weights)) if models else (0, 0)
+    centres, slopes = np.zeros((2, len(models), width))
+    for at, model in enumerate(models):
+        centres[at], factors = _scaling(model.scaler, width)
+        slopes[at] = model.weights * factors
+
+    def own_row(matrix: np.ndarray) -> Column:
+        return F.get(literal(matrix.tolist(), "array<array<double>>"), "_model")
+
+    # Spelled out, the sum compiles to straight code; a fold over the arrays is interpreted.
+    terms = [
+        f"(get(features, {at}) - get(_centres, {at})) * get(_slopes, {at})"
+        for at in range(width - split)
+    ]
+    dense = {"_centres": own_row(centres[:, split:]), "_slopes": own_row(slopes[:, split:])}
+    scored = points.withColumns(dense).withColumn("margin", F.expr(_sum_of(["0D", *terms])))
+    if split:
+        offset = own_row(-(centres * slopes)[:, :split].sum(axis=1, keepdims=True))[0]
+        by_position = own_row(slopes[:, :split])
+        sparse = F.aggregate("indicators", offset, lambda total, at: total + F.get(by_position, at))
+        scored = scored.withColumn("margin", F.col("margin") + sparse)
+    return scored.drop("_model", *dense)
+
+
+def _sum_of(terms: Sequence[str]) -> str:
+    """A balanced sum, which keeps the expression shallow however many terms it has."""
+    half = len(terms) // 2
+    return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})" if half else terms[0]

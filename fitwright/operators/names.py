@@ -8,11 +8,14 @@ corrected as in Elkan and Noto, "Learning Classifiers from Only Positive and Unl
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitwright.functions.arrays import dot, literal
+from fitwright.functions.errors import probability
 from fitwright.operators.lookup import lookup
+from fitwright.operators.ranking import top_rows
 from fitwright.operators.segmentation import Dictionary, distinct_names, segment
 from fitwright.storage import materialize
 
@@ -21,6 +24,7 @@ MIN_NAMES_PER_ENDING = 5
 MIN_ENDING_LIFT = 10.0
 
 _MAX_ENDING_LENGTH = 3
+_SAME_ENDING_SHARE = 0.9
 _CONTEXT_PRIOR_WEIGHT = 20
 
 
@@ -40,8 +44,16 @@ def name_endings(names: DataFrame, lexicon: DataFrame) -> DataFrame:
     lift = (F.col("in_names") / (names.count() + 1)) / (
         (F.zeroifnull("in_words") + 0.5) / (words.count() + 1)
     )
-    marking = in_names.join(in_words, "ending", "left").where(
-        (F.col("in_names") >= MIN_NAMES_PER_ENDING) & (lift >= MIN_ENDING_LIFT)
+    # An ending that nearly always comes with the same character before it is part of a longer one.
+    extended = in_names.groupBy(F.expr("substring(ending, 2) as ending")).agg(
+        F.max("in_names").alias("in_longer")
+    )
+    marking = (
+        in_names.join(in_words, "ending", "left")
+        .join(extended, "ending", "left")
+        .where(F.col("in_names") >= MIN_NAMES_PER_ENDING)
+        .where(lift >= MIN_ENDING_LIFT)
+        .where(F.zeroifnull("in_longer") < _SAME_ENDING_SHARE * F.col("in_names"))
     )
     usual_kind = F.min_by("kind", F.struct(-F.col("count"), "kind"))
     by_length = listed.join(marking, "ending", "semi").groupBy("ending", "length")
@@ -121,41 +133,45 @@ def _describe(candidates: DataFrame, segmented: DataFrame, names: DataFrame) ->
         listed = F.col(f"listed_{side}") - label + _CONTEXT_PRIOR_WEIGHT * base_rate
         cues.append(listed / (F.col(f"all_{side}") - 1 + _CONTEXT_PRIOR_WEIGHT))
 
-    # Of the runs that end at one spot, a whole name is the longest that keeps its company varied.
-    shorter = Window.partitionBy("sentence_id", F.col("start") + F.col("length")).orderBy("length")
+    # A fragment is seldom seen without the rest of its name, and a name seldom with one more word.
+    same_end = Window.partitionBy("sentence_id", F.expr("start + length")).orderBy("length")
+    same_start = Window.partitionBy("sentence_id", "start")
+    opens_with_name = F.col("length") > F.min("length").over(same_start)
     n_seen, n_contexts = F.col("n_seen"), F.col("n_contexts")
+    longer_seen = F.zeroifnull(F.lead(n_seen).over(same_end))
     features = F.array(
         F.log("n_names"),
         F.col("n_words") / F.col("length"),
-        F.zeroifnull("head_listed"),
+        (opens_with_name | F.col("head_listed").isNotNull()).cast("double"),
         F.log(n_contexts),
         F.log(n_contexts / n_seen),
         F.log(n_seen / F.col("n_head")),
-        F.zeroifnull(n_seen / F.lag(n_seen).over(shorter)),
-        F.zeroifnull(F.lead(n_seen).over(shorter) / n_seen),
+        F.zeroifnull(n_seen / F.lag(n_seen).over(same_end)),
+        F.greatest(longer_seen - 1, F.lit(0)) / n_seen,
         *cues,
     )
-    columns = ["sentence_id", "start", "length", "name", "kind", "listed"]
-    return described.select(*columns, label.alias("label"), array_to_vector(features).alias("features"))
+    kept = ["sentence_id", "start", "length", "name", "kind", "listed", label.alias("label")]
+    return described.repartition("sentence_id").select(*kept, features.alias("features"))
 
 
 def _score(described: DataFrame) -> DataFrame:
     if described.select("label").distinct().count() < 2:
         return described.withColumn("confidence", F.lit(0.0))
-    model = LogisticRegression(maxIter=20, regParam=0.001).fit(described)
-    scored = model.transform(described).withColumn("p", vector_to_array(F.col("probability"))[1])
+    examples = described.select("label", array_to_vector(described.features).alias("features"))
+    model = LogisticRegression(maxIter=20, regParam=0.001).fit(examples)
+    weights = literal(model.coefficients.tolist(), "array<double>")
+    margin = dot(described.features, weights) + model.intercept
+    scored = described.withColumn("p", probability(margin))
     listed_share = scored.where("listed").agg(F.avg("p")).first()[0]
     return scored.withColumn("confidence", F.least(scored.p / listed_share, F.lit(1.0)))
 
 
 def _without_overlaps(spans: DataFrame) -> DataFrame:
-    """Keep the spans that are the strongest claim on every character that they cover."""
-    opens_longer_span = F.col("length") < F.max("length").over(Window.partitionBy("sentence_id", "start"))
-    spans = spans.withColumn("yields", spans.listed & opens_longer_span).where("not yields")
-    strength = F.struct("listed", "confidence", "length", "start")
+    """Keep the longest span from each start, if it is the best claim on all that it covers."""
+    longest = top_rows(spans, ["sentence_id", "start"], [F.desc("length")], 1)
     covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
-    claims = spans.withColumn("at", covered).withColumn(
-        "wins", strength == F.max(strength).over(Window.partitionBy("sentence_id", "at"))
-    )
+    strength = F.struct("listed", "confidence", "length", "start")
+    strongest = F.max(strength).over(Window.partitionBy("sentence_id", "at"))
+    claims = longest.withColumn("at", covered).withColumn("wins", strength == strongest)
     by_span = claims.groupBy("sentence_id", "start", "name", "kind", "confidence", "listed")
     return by_span.agg(F.every("wins").alias("wins")).where("wins")

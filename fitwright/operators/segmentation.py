@@ -17,6 +17,7 @@ from typing import Self
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fitwright.operators.batches import from_rows, to_groups
 from fitwright.operators.lookup import lookup, size_in_bytes
@@ -77,15 +78,16 @@ class Dictionary:
         the far more numerous pieces are later regrouped where they were made.
         """
         texts = sentences.where("text != ''").select("sentence_id", "text")
-        length, start = F.col("length"), F.col("start")
+        length, start, longest = F.col("length"), F.col("start"), max(self.lengths)
         pieces = (
             texts.repartition(task_count(sentences.sparkSession), "sentence_id")
             .select("sentence_id", F.split("text", "").alias("characters"))
             .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("characters") - 1)))
+            .withColumn("ahead", F.array_join(F.slice("characters", start + 1, longest), ""))
             .withColumn("length", F.explode(F.lit(self.lengths)))
             .where(start + length <= F.size("characters"))
-            .withColumn("piece", F.array_join(F.slice("characters", start + 1, length), ""))
-            .drop("characters")
+            .withColumn("piece", F.substring("ahead", 1, length))
+            .drop("characters", "ahead")
         )
         matched = lookup(pieces, self.entries, ["piece"], n_bytes=self.n_bytes)
         return matched.where("cost is not null or kind is not null or length = 1")
@@ -125,11 +127,7 @@ def segment(sentences: DataFrame, dictionary: Dictionary, n_paths: int = 1) -> D
 
     pieces = F.collect_list(F.struct("start", "length", "piece", "cost", "kind")).alias("pieces")
     lattices = dictionary.match(sentences).groupBy("sentence_id").agg(pieces)
-    return lattices.mapInArrow(
-        walk,
-        "sentence_id bigint, rank int, starts array<int>, words array<string>, "
-        "kinds array<string>, cost_micros bigint",
-    )
+    return lattices.mapInArrow(walk, from_arrow_schema(_PATHS))
 
 
 def _segment_one(pieces: Sequence[tuple], unknown_cost: int, n_paths: int) -> Iterator[tuple]:

@@ -1,0 +1,78 @@
+"""Parts of speech for a language that has no tagged corpus."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitwright.functions.arrays import literal
+from fitwright.functions.draws import SEED
+from fitwright.operators.batches import to_lists
+from fitwright.operators.lookup import lookup
+from fitwright.storage import materialize
+
+# Parts of speech that a token's characters give away.
+_TAGS_BY_FORM = {
+    "punctuation": r"\p{P}",
+    "numeral": r"\p{N}",
+    "space": r"[\p{Z}\s]",
+    "symbol": r"\p{S}",
+}
+
+_N_ANCHORS = 64
+_MIN_NEIGHBOURS = 10
+
+
+def induce_classes(pairs: DataFrame, n_classes: int) -> DataFrame:
+    """A numbered ``word_class`` for each ``word``, from counts ``n`` of it after a ``previous``.
+
+    Words of one class keep the same company. Each is described by how often the most frequent
+    words stand to its left and right, and these profiles are clustered, as in Schütze,
+    "Distributional Part-of-Speech Tagging" (1995). Rare words are assigned but do not vote.
+    """
+    frequent = pairs.groupBy("previous").sum("n").orderBy(F.desc("sum(n)"), "previous")
+    anchors = literal([row.previous for row in frequent.take(_N_ANCHORS)], "array<string>")
+    n_slots = 2 * (_N_ANCHORS + 1)
+    left = pairs.select("word", F.array_position(anchors, pairs.previous).alias("slot"), "n")
+    right = pairs.select("previous", F.array_position(anchors, pairs.word) + n_slots // 2, "n")
+    slots = left.union(right).groupBy("word", "slot").agg(F.sum("n").alias("n"))
+
+    @F.arrow_udf("array<double>")
+    def profile(counts: pa.Array) -> pa.Array:
+        slot, n = (column.to_numpy() for column in counts.flatten().flatten())
+        dense = np.zeros((len(counts), n_slots))
+        dense[pc.list_parent_indices(counts).to_numpy(), slot] = n
+        return to_lists(np.sqrt(dense / dense.sum(axis=1, keepdims=True)))
+
+    words = slots.groupBy("word").agg(
+        F.sum("n").alias("n"), F.collect_list(F.struct("slot", "n")).alias("counts")
+    )
+    features = array_to_vector(profile("counts")).alias("features")
+    profiles = materialize(words.select("word", "n", features))
+    voters = profiles.where(profiles.n >= _MIN_NEIGHBOURS)
+    if voters.isEmpty():
+        return profiles.select("word", F.lit(0).alias("word_class"))
+    classes = KMeans(k=n_classes, maxIter=10, seed=SEED, predictionCol="word_class").fit(voters)
+    return classes.transform(profiles).select("word", "word_class")
+
+
+def with_parts_of_speech(tokens: DataFrame, classes: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add the ``part_of_speech`` of each ``word``.
+
+    It is the lexicon's ``tag`` for the word if there is one. Otherwise it is ``punctuation``,
+    ``numeral``, ``space`` or ``symbol`` by form, or the induced ``class_<n>``, or ``unknown``.
+    """
+    tagged = lookup(tokens, classes, ["word"])
+    tags = [_tag_by_form(F.col("word")), F.concat(F.lit("class_"), "word_class"), F.lit("unknown")]
+    if "tag" in lexicon.columns:
+        tagged = lookup(tagged, lexicon.select("word", "tag").dropna(), ["word"])
+        tags.insert(0, F.col("tag"))
+    return tagged.select(*tokens.columns, F.coalesce(*tags).alias("part_of_speech"))
+
+
+def _tag_by_form(word: Column) -> Column:
+    forms = _TAGS_BY_FORM.items()
+    return F.coalesce(*[F.when(word.rlike(rf"\A{chars}++\z"), tag) for tag, chars in forms])

@@ -1,39 +1,29 @@
-"""Segmentation that weighs each word by the word before it, with a part of speech for each.
+"""Segmentation that weighs each word by the word before it.
 
 No annotated corpus is needed. A first segmentation by word frequency alone supplies counts of
-neighbouring words, from which come both a bigram model and classes of words that keep the same
-company. The lattice is then searched again under the bigram model.
+neighbouring words, and the lattice is then searched again under the bigram model that they give.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fitwright.functions.arrays import literal
-from fitwright.functions.draws import SEED
 from fitwright.operators.batches import from_rows, to_groups
 from fitwright.operators.lookup import lookup
 from fitwright.operators.segmentation import MICROS, Dictionary, segment, to_cost
-from fitwright.session import task_count
+from fitwright.operators.word_classes import induce_classes, with_parts_of_speech
 from fitwright.storage import materialize
 
 # Stands before the first word of a sentence. No real word is empty.
 BOUNDARY = ""
 
-# Parts of speech that a token's characters give away.
-_TAGS_BY_FORM = {
-    "punctuation": r"\p{P}",
-    "numeral": r"\p{N}",
-    "space": r"[\p{Z}\s]",
-    "symbol": r"\p{S}",
-}
-
-_N_ANCHORS = 64
-_MIN_PROFILE_COUNT = 10
+_PRIOR_WEIGHTS = [4.0**power for power in range(13)]
 
 _TAGGED = pa.schema(
     {
@@ -45,105 +35,90 @@ _TAGGED = pa.schema(
 )
 
 
-def count_pairs(segmented: DataFrame) -> DataFrame:
-    """How often (``n``) each ``word`` follows each ``previous`` one.
+@dataclass(frozen=True)
+class BigramModel:
+    """How likely each word is after each other one.
 
-    Equal sentences count once, so a stock phrase cannot vouch for its own segmentation.
+    A word's overall frequency, half from the lexicon and half from the corpus, is a Dirichlet
+    prior on the pair counts, as in MacKay and Peto, "A Hierarchical Dirichlet Language Model"
+    (1995). Every count is taken as one less, since the sentence at hand has cast one vote.
     """
-    words = segmented.select("words").distinct().select("*", F.posexplode("words"))
-    previous = F.coalesce(F.get("words", words.pos - 1), F.lit(BOUNDARY))
-    pairs = words.select(previous.alias("previous"), words.col.alias("word"))
-    return pairs.groupBy("previous", "word").agg(F.count("*").alias("n"))
 
-
-def induce_classes(pairs: DataFrame, n_classes: int) -> DataFrame:
-    """A ``word_class`` for each ``word``, by k-means on the frequent words to its left and right.
-
-    This follows Schütze, "Distributional Part-of-Speech Tagging" (1995). Classes are numbered,
-    not named, and are learned from the words that are frequent enough to have a profile.
-    """
-    frequent = pairs.groupBy("previous").sum("n").orderBy(F.desc("sum(n)"), "previous")
-    anchors = literal([row.previous for row in frequent.take(_N_ANCHORS)], "array<string>")
-    side = _N_ANCHORS + 1
-    on_the_left = pairs.select("word", F.array_position(anchors, pairs.previous).alias("slot"), "n")
-    on_the_right = pairs.select("previous", F.array_position(anchors, pairs.word) + side, "n")
-    slots = on_the_left.union(on_the_right).groupBy("word", "slot").agg(F.sum("n").alias("n"))
-    words = slots.where(slots.word != BOUNDARY).groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("counts"),
-        F.sum("n").alias("n"),
-    )
-    profile = F.transform(
-        F.sequence(F.lit(0), F.lit(2 * side - 1)),
-        lambda slot: F.sqrt(F.zeroifnull(words.counts[slot]) / words.n),
-    )
-    profiles = materialize(words.select("word", "n", array_to_vector(profile).alias("features")))
-    reliable = profiles.where(profiles.n >= _MIN_PROFILE_COUNT)
-    if reliable.isEmpty():
-        return profiles.select("word", F.lit(0).alias("word_class"))
-    classes = KMeans(k=n_classes, maxIter=10, seed=SEED, predictionCol="word_class").fit(reliable)
-    return classes.transform(profiles).select("word", "word_class")
+    pairs: DataFrame
+    contexts: DataFrame
+    shares: DataFrame
+    prior_weight: float = 1.0
+
+    @classmethod
+    def fit(cls, segmented: DataFrame, dictionary: Dictionary) -> Self:
+        """Count pairs in ``words``, and pick the prior weight that predicts left-out pairs best.
+
+        Equal sentences count once, so a stock phrase cannot vouch for its own segmentation.
+        """
+        words = segmented.select("words").distinct().select("*", F.posexplode("words"))
+        previous = F.coalesce(F.get("words", words.pos - 1), F.lit(BOUNDARY)).alias("previous")
+        by_pair = words.groupBy(previous, words.col.alias("word"))
+        pairs = materialize(by_pair.agg(F.count("*").alias("n")))
+        share = (F.sum("n") - 1) / (pairs.agg(F.sum("n")).first()[0] or 1)
+        model = cls(
+            pairs,
+            contexts=materialize(pairs.groupBy("previous").agg(F.sum("n").alias("seen"))),
+            shares=materialize(pairs.groupBy("word").agg(share.alias("share"))),
+        )
+
+        costs = dictionary.entries.selectExpr("piece as word", "cost").dropna()
+        steps = lookup(pairs.withColumnRenamed("n", "uses"), costs, ["word"], "left", dictionary.n_bytes)
+        tried = model._with_likelihood(steps.fillna(dictionary.unknown_cost, ["cost"]), _PRIOR_WEIGHTS)
+        fit = F.sum(tried.uses * F.log("likelihood")).alias("fit")
+        best = tried.groupBy("weight").agg(fit).orderBy(F.desc("fit"), "weight").first()
+        return replace(model, prior_weight=best.weight) if best else model
+
+    def price(self, steps: DataFrame) -> DataFrame:
+        """Replace the lexicon ``cost`` of each ``word`` by its cost after ``previous``."""
+        priced = self._with_likelihood(steps, [self.prior_weight])
+        return priced.withColumn("cost", to_cost(1 / priced.likelihood)).select(steps.columns)
+
+    def _with_likelihood(self, steps: DataFrame, prior_weights: Sequence[float]) -> DataFrame:
+        steps = lookup(lookup(steps, self.contexts, ["previous"]), self.shares, ["word"])
+        steps = lookup(steps, self.pairs.where("n > 1"), ["previous", "word"])
+        steps = steps.fillna({"n": 1, "seen": 1, "share": 0.0})
+        steps = steps.withColumn("weight", F.explode(literal(prior_weights, "array<double>")))
+        prior = steps.weight * (F.exp(-steps.cost / MICROS) + steps.share) / 2
+        return steps.withColumn("likelihood", (steps.n - 1 + prior) / (steps.seen - 1 + steps.weight))
 
 
 def segment_by_pairs(sentences: DataFrame, lexicon: DataFrame, n_classes: int = 8) -> DataFrame:
     """The likeliest ``words`` of every non-empty sentence, and their ``parts_of_speech``.
 
-    A part of speech is the lexicon's ``tag`` for the word if it has one. Otherwise it is
-    ``punctuation``, ``numeral``, ``space`` or ``symbol`` by form, or an induced ``class_<n>``,
-    or ``unknown`` for a word that the first segmentation never chose.
+    An unlisted character may stand alone anywhere, at the dictionary's cost for it.
     """
     dictionary = Dictionary.build(lexicon)
-    pairs = materialize(count_pairs(segment(sentences, dictionary)))
-    steps = _price_steps(_steps(_tagged_edges(sentences, dictionary, pairs, lexicon, n_classes)), pairs)
-    step = F.struct("start", "previous", "word", "part_of_speech", "cost")
-    lattices = steps.repartition(task_count(steps.sparkSession), "sentence_id").groupBy("sentence_id")
-    return lattices.agg(F.collect_list(step).alias("steps")).mapInArrow(
-        _walk,
-        "sentence_id bigint, words array<string>, parts_of_speech array<string>, cost_micros bigint",
-    )
+    model = BigramModel.fit(segment(sentences, dictionary), dictionary)
+    classes = materialize(induce_classes(model.pairs, n_classes))
 
-
-def _tagged_edges(
-    sentences: DataFrame,
-    dictionary: Dictionary,
-    pairs: DataFrame,
-    lexicon: DataFrame,
-    n_classes: int,
-) -> DataFrame:
-    """Every token that a path may use. An unlisted character is allowed anywhere, at its cost."""
-    edges = dictionary.match(sentences).withColumnRenamed("piece", "word")
-    edges = lookup(edges, materialize(induce_classes(pairs, n_classes)), ["word"])
-    tags = [_tag_by_form(F.col("word")), F.concat(F.lit("class_"), "word_class"), F.lit("unknown")]
-    if "tag" in lexicon.columns:
-        edges = lookup(edges, lexicon.select("word", "tag").dropna(), ["word"])
-        tags.insert(0, F.col("tag"))
-    cost = F.coalesce("cost", F.lit(dictionary.unknown_cost)).alias("cost")
-    part_of_speech = F.coalesce(*tags).alias("part_of_speech")
-    return materialize(edges.select("sentence_id", "start", "word", part_of_speech, cost))
-
-
-def _tag_by_form(word: Column) -> Column:
-    forms = _TAGS_BY_FORM.items()
-    return F.coalesce(*[F.when(word.rlike(rf"\A{chars}++\z"), tag) for tag, chars in forms])
+    edges = dictionary.match(sentences).selectExpr("sentence_id", "start", "piece as word", "cost")
+    edges = with_parts_of_speech(edges.fillna(dictionary.unknown_cost, ["cost"]), classes, lexicon)
+    steps = F.collect_list(F.struct("start", "previous", "word", "part_of_speech", "cost"))
+    lattices = model.price(_steps(edges)).groupBy("sentence_id").agg(steps.alias("steps"))
+    return lattices.mapInArrow(_walk, from_arrow_schema(_TAGGED))
 
 
 def _steps(edges: DataFrame) -> DataFrame:
-    """Each edge once for every ``previous`` token that can end where it starts."""
-    endings = edges.selectExpr("sentence_id", "start + length(word) start", "word previous")
-    return edges.join(endings, ["sentence_id", "start"], "left").fillna(BOUNDARY, ["previous"])
+    """Each edge once for every ``previous`` token that can end where it starts.
 
-
-def _price_steps(steps: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Replace each word's own cost by its cost after the previous word.
-
-    Every pair gives up one count, which leaves out the sentence's own vote, and what is given
-    up is shared among all words by their lexicon frequency.
+    Edges meet within their own sentence, so this needs no further shuffle. A position has no
+    more edges in or out than the dictionary has word lengths.
     """
-    contexts = pairs.groupBy("previous").agg(F.sum("n").alias("seen"), F.count("*").alias("spare"))
-    steps = lookup(steps, materialize(contexts), ["previous"])
-    steps = lookup(steps, pairs.where("n > 1"), ["previous", "word"])
-    steps = steps.fillna(1, ["n", "seen", "spare"])
-    likelihood = (steps.n - 1 + steps.spare * F.exp(-steps.cost / MICROS)) / steps.seen
-    return steps.withColumn("cost", to_cost(1 / likelihood))
+    ends = F.posexplode(F.array("start", F.col("start") + F.length("word")))
+    both_ends = edges.select("*", ends.alias("is_end", "at"))
+    is_end, edge = both_ends.is_end == 1, F.struct("start", "word", "part_of_speech", "cost")
+    positions = both_ends.groupBy("sentence_id", "at").agg(
+        F.collect_list(F.when(is_end, both_ends.word)).alias("arriving"),
+        F.collect_list(F.when(~is_end, edge)).alias("leaving"),
+    )
+    previous = F.when(positions.at == 0, F.array(F.lit(BOUNDARY))).otherwise(positions.arriving)
+    arrivals = positions.withColumn("previous", F.explode(previous))
+    return arrivals.select("sentence_id", "previous", F.inline("leaving"))
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,6 @@ only while the model is measured to fit the broadcast limit. Beyond that the vec
 table, and each shard of sentences is joined to just the vectors of its own words.
 """
 
-import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,23 +14,23 @@ import pyarrow.compute as pc
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.draws import SEED, draw
 from fitwright.operators.batches import to_lists, to_matrix
 from fitwright.operators.lookup import lookup, size_in_bytes
-from fitwright.session import fits_broadcast
+from fitwright.session import fits_broadcast, tasks_for
 from fitwright.storage import materialize
 
-TOKENS_PER_TASK = 2_000_000
+_TOKENS_PER_TASK = (50_000, 2_000_000)
 
 # Sharded training averages its shards after these shares of the corpus. The short early stages
 # settle a common orientation, without which the shards' vectors could not be averaged.
 _STAGES = (0.0, 0.125, 0.25, 0.5, 1.0)
 _NEGATIVES = 5
-_SHARED_NEGATIVES = 64
-_PAIRS_PER_UPDATE = 256
+_SHARED_NEGATIVES = 32
+_STRETCH = 96
 
 
 @dataclass(frozen=True)
@@ -48,7 +47,8 @@ class SkipGram:
 def learn_word_vectors(sentences: DataFrame, settings: SkipGram | None = None) -> DataFrame:
     """``n_occurrences`` and a ``vector`` for each frequent ``word`` in the column ``tokens``."""
     settings = settings or SkipGram()
-    sentences = materialize(sentences.select(F.monotonically_increasing_id().alias("id"), "tokens"))
+    turn = draw(F.monotonically_increasing_id(), settings.seed).alias("turn")
+    sentences = materialize(sentences.select(turn, "tokens"))
     counts = sentences.select(F.explode("tokens").alias("word")).groupBy("word").count()
     vocabulary = materialize(
         counts.where(F.col("count") >= settings.min_count).toDF("word", "n_occurrences")
@@ -65,15 +65,9 @@ def learn_word_vectors(sentences: DataFrame, settings: SkipGram | None = None) -
     else:
         vectors = _initial_state(vocabulary, settings)
         for stage in pairwise(_STAGES):
-            vectors = _train_stage(sentences, vectors, stage, n_tokens, n_bytes, settings)
+            vectors = _train_stage(sentences, vectors, stage, n_tokens, settings)
     vector = F.slice("state", 1, settings.dimensions).alias("vector")
-    return vocabulary.join(vectors, "word").select("word", "n_occurrences", vector)
-
-
-def _n_shards(sentences: DataFrame, n_tokens: float) -> int:
-    cores = sentences.sparkSession.sparkContext.defaultParallelism
-    smallest_useful = TOKENS_PER_TASK // 32
-    return math.ceil(max(n_tokens / TOKENS_PER_TASK, min(cores, n_tokens / smallest_useful)))
+    return vocabulary.join(vectors.hint("merge"), "word").select("word", "n_occurrences", vector)
 
 
 def _train_broadcast(sentences: DataFrame, n_tokens: int, settings: SkipGram) -> DataFrame:
@@ -84,7 +78,7 @@ def _train_broadcast(sentences: DataFrame, n_tokens: int, settings: SkipGram) ->
         minCount=settings.min_count,
         stepSize=settings.learning_rate,
         seed=settings.seed,
-        numPartitions=_n_shards(sentences, n_tokens),
+        numPartitions=tasks_for(sentences.sparkSession, n_tokens, *_TOKENS_PER_TASK),
         maxSentenceLength=sentences.agg(F.max(F.size("tokens"))).first()[0],
     )
     learned = trainer.fit(sentences).getVectors()
@@ -92,12 +86,17 @@ def _train_broadcast(sentences: DataFrame, n_tokens: int, settings: SkipGram) ->
 
 
 def _initial_state(vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
-    """A word's ``state`` is its vector followed by its context vector, small and random."""
+    """A word's ``state`` is its vector followed by its context vector.
+
+    The randomness lies mostly in the contexts, so that a rare word's few updates outweigh it.
+    """
     size = settings.dimensions
-    state = F.transform(
-        F.sequence(F.lit(1), F.lit(2 * size)),
-        lambda at: (F.hash("word", at, F.lit(settings.seed)) / (2.0**32 * size)).cast("float"),
-    )
+
+    def element(at: Column) -> Column:
+        uniform = F.hash("word", at, F.lit(settings.seed)) / 2.0**31
+        return (uniform * F.when(at <= size, 0.001).otherwise(1.0) / size**0.5).cast("float")
+
+    state = F.transform(F.sequence(F.lit(1), F.lit(2 * size)), element)
     return vocabulary.select("word", state.alias("state"))
 
 
@@ -106,69 +105,72 @@ def _train_stage(
     vectors: DataFrame,
     stage: tuple[float, float],
     n_tokens: int,
-    n_bytes: int,
     settings: SkipGram,
 ) -> DataFrame:
     """Train on one share of the sentences, then average each word over the shards that had it."""
     start, end = stage
-    turn = draw(sentences.id, settings.seed)
-    n_shards = _n_shards(sentences, n_tokens * (end - start))
-    shards = sentences.where((turn >= start) & (turn < end)).withColumn(
-        "shard", F.pmod(F.xxhash64("id"), n_shards)
+    n_shards = tasks_for(sentences.sparkSession, n_tokens * (end - start), *_TOKENS_PER_TASK)
+    progress = (F.col("turn") - start) / (end - start)
+    shards = sentences.where((progress >= 0) & (progress < 1)).withColumn(
+        "shard", F.floor(progress * n_shards).cast("int")
     )
-    needed = materialize(shards.select("shard", F.explode("tokens").alias("word")).distinct())
-    states = lookup(needed, vectors, ["word"], "inner", n_bytes)
-
-    def by_shard(rows: DataFrame):
-        return rows.repartition(2 * n_shards, "shard").groupBy("shard")
+    # However frequent a word is, it has one row per shard here, so the join is not skewed.
+    needed = shards.select(F.col("shard").alias("needed_in"), F.explode("tokens").alias("word"))
+    states = needed.distinct().join(vectors.hint("merge"), "word")
 
-    rate = settings.learning_rate * (1 - (start + end) / 2)
+    rate, window = settings.learning_rate * (1 - start), settings.window
     trained = (
-        by_shard(shards)
-        .cogroup(by_shard(states))
+        shards.repartitionById(n_shards, "shard")
+        .groupBy("shard")
+        .cogroup(states.repartitionById(n_shards, "needed_in").groupBy("needed_in"))
         .applyInArrow(
-            lambda text, words: _train_shard(text, words, rate, settings.window),
+            lambda text, words: _train_shard(text, words, rate, window),
             "word string, state array<float>, weight double",
         )
     )
     mean = Summarizer.mean(array_to_vector(trained.state), trained.weight)
     averaged = trained.groupBy("word").agg(vector_to_array(mean, "float32").alias("updated"))
-    merged = vectors.join(averaged, "word", "left")
+    merged = vectors.join(averaged.hint("merge"), "word", "left")
     return materialize(merged.select("word", F.coalesce("updated", "state").alias("state")))
 
 
 def _train_shard(sentences: pa.Table, words: pa.Table, rate: float, window: int) -> pa.Table:
-    """Skip-gram with negative sampling on one shard; a group of pairs shares its negatives."""
+    """Skip-gram with negative sampling on one shard.
+
+    A stretch of tokens shares its negatives, which makes each update a few matrix products, as
+    in Ji et al., "Parallelizing Word2Vec in Shared and Distributed Memory" (2016).
+    """
     if not len(words):
         return words.select(["word", "state"]).append_column("weight", pa.array([], pa.float64()))
-    words, tokens = words.sort_by("word"), sentences.sort_by("id")["tokens"].combine_chunks()
+    words, tokens = words.sort_by("word"), sentences.sort_by("turn")["tokens"].combine_chunks()
     ids = pc.index_in(tokens.flatten(), words["word"].combine_chunks())
     owners = pc.list_parent_indices(tokens).filter(ids.is_valid()).to_numpy()
     ids = ids.drop_null().to_numpy()
     counts = np.bincount(ids, minlength=len(words)).astype(np.float64)
-    random = np.random.default_rng(len(ids))
-
-    pairs = [np.empty((0, 2), ids.dtype)]
-    reach = random.integers(1, window + 1, len(ids))
-    for gap in range(1, window + 1):
-        left = np.flatnonzero((owners[:-gap] == owners[gap:]) & (reach[:-gap] >= gap))
-        forward = np.column_stack([ids[left], ids[left + gap]])
-        pairs += [forward, forward[:, ::-1]]
-    pairs = random.permutation(np.concatenate(pairs))
-
-    state = to_matrix(words["state"]).copy()
-    vectors, contexts = np.hsplit(state, 2)
-    noise = np.cumsum(counts**0.75)
-    for first in range(0, len(pairs), _PAIRS_PER_UPDATE):
-        centre, near = pairs[first : first + _PAIRS_PER_UPDATE].T
+    noise, random = np.cumsum(counts**0.75), np.random.default_rng(len(ids))
+
+    gaps = np.abs(np.subtract.outer(np.arange(_STRETCH), np.arange(_STRETCH)))
+    closeness = ((gaps > 0) * np.maximum(window + 1 - gaps, 0) / window).astype(np.float32)
+    vectors, contexts = (half.copy() for half in np.hsplit(to_matrix(words["state"]), 2))
+    for first in range(0, len(ids), _STRETCH):
+        near, owner = ids[first : first + _STRETCH], owners[first : first + _STRETCH]
         far = np.searchsorted(noise, random.random(_SHARED_NEGATIVES) * noise[-1])
-        own, wanted, unwanted = vectors[centre], contexts[near], contexts[far]
-        pull = rate * (1 - _sigmoid((own * wanted).sum(axis=1, keepdims=True)))
-        push = rate * _NEGATIVES / _SHARED_NEGATIVES * _sigmoid(own @ unwanted.T)
-        np.add.at(vectors, centre, pull * wanted - push @ unwanted)
-        np.add.at(contexts, near, pull * own)
-        np.subtract.at(contexts, far, push.T @ own)
-    return pa.table({"word": words["word"], "state": to_lists(state), "weight": counts})
+        own, wanted, unwanted = vectors[near], contexts[near], contexts[far]
+        pairs = rate * closeness[: len(near), : len(near)] * np.equal.outer(owner, owner)
+        pull = pairs * _sigmoid(-own @ wanted.T)
+        push = pairs.sum(axis=1)[:, None] * _NEGATIVES / len(far) * _sigmoid(own @ unwanted.T)
+        _add_rows(vectors, near, pull @ wanted - push @ unwanted)
+        _add_rows(contexts, near, pull.T @ own)
+        _add_rows(contexts, far, -push.T @ own)
+    state = to_lists(np.hstack([vectors, contexts]))
+    return pa.table({"word": words["word"], "state": state, "weight": counts})
+
+
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """Add to rows that may repeat. A much-repeated row is damped, or it would overshoot."""
+    repeats = np.equal.outer(rows, rows).sum(axis=1, keepdims=True, dtype=np.float32)
+    cells = rows.astype(np.int64)[:, None] * matrix.shape[1] + np.arange(matrix.shape[1])
+    np.add.at(matrix.reshape(-1), cells.ravel(), (amounts / np.maximum(repeats / 2, 1)).ravel())
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

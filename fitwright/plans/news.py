@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import inline_rows
@@ -25,7 +25,7 @@ from fitwright.operators.tfidf import (
     tfidf,
 )
 from fitwright.operators.word_vectors import learn_word_vectors
-from fitwright.sources.files import read_text_lines, write_text_lines
+from fitwright.sources.files import read_text_lines, spread, write_text_lines
 from fitwright.sources.news import check_news, class_name
 from fitwright.sources.quarantine import accepted, quarantine
 from fitwright.sources.tables import read_lines, read_table, scan_table
@@ -94,11 +94,10 @@ def evaluate_news_classifier(
     Short lines are written to ``<output>/quarantine``. On request the report also names the
     class of a ``title``, and lists the words that the same titles relate to ``synonyms_of``.
     """
-    seen = Observation()
-    lines = lines.observe(seen, F.count("*").alias("n"), F.min_by("line", "line_id").alias("first"))
     kept = ["line_id", "label", _is_train(), text_buckets("title")]
     kept += [] if synonyms_of is None else ["title"]
-    documents = quarantine(check_news(lines), f"{output}/quarantine", _EVIDENCE, kept)
+    screened = quarantine(check_news(spread(lines)), f"{output}/quarantine", _EVIDENCE, kept)
+    documents = screened.kept
     model = NaiveBayes(TermStatistics.of(documents, N_BUCKETS))
     predictions = _predict_held_out(documents, model).select("line_id", "label", "prediction")
 
@@ -109,8 +108,8 @@ def evaluate_news_classifier(
     if synonyms_of is not None:
         synonyms = find_synonyms(_title_vectors(documents), synonyms_of)
     return NewsReport(
-        n_lines=seen.get["n"],
-        first_line=seen.get["first"],
+        n_lines=screened.count(),
+        first_line=next((row.line for row in lines.take(1)), None),
         sample_predictions=preview(predictions, ["line_id"], 10),
         by_smoothing=_sweep_smoothing(documents, model.statistics, smoothings),
         title_class=title_class,
@@ -149,8 +148,8 @@ def news_synonyms_job(
     spark: SparkSession, location: str, word: str = "STOCKS", text_files: bool = False
 ) -> DataFrame:
     """From raw news lines to the ten words that titles use most like ``word``."""
-    articles = accepted(check_news(read_lines(spark, location, "news_lines", text_files)))
-    return find_synonyms(_title_vectors(articles), word)
+    lines = spread(read_lines(spark, location, "news_lines", text_files))
+    return find_synonyms(_title_vectors(accepted(check_news(lines))), word)
 
 
 def headline_labelling_job(
@@ -189,7 +188,8 @@ def news_read_titles(spark: SparkSession, folder: str, output: str | None = None
     output = output or new_folder(spark, "news-export")
     write_text_lines(read_table(spark, folder, "news_lines"), f"{output}/lines")
     checked = check_news(read_text_lines(spark, f"{output}/lines"))
-    return quarantine(checked, f"{output}/quarantine", _EVIDENCE, ["article_key", "title", "label"])
+    columns = ["article_key", "title", "label"]
+    return quarantine(checked, f"{output}/quarantine", _EVIDENCE, columns).kept
 
 
 def news_class_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,8 +75,8 @@ _HOLDOUT_DOCS = """
     SELECT fit, line_id AS id, label, tokens, if(draw < 0.8, 'train', 'test') AS side
     FROM fits, articles"""
 _ACCURACY = """
-    count(prediction) AS n_test, count(*) FILTER (prediction = label) AS n_correct,
-    avg((prediction = label)::DOUBLE) AS accuracy"""
+    count(id) AS n_test, count(*) FILTER (prediction = label) AS n_correct,
+    n_correct / nullif(n_test, 0) AS accuracy"""
 _SQUARED_ERRORS = "avg((label - prediction) ** 2) AS mse, sqrt(mse) AS rmse"
 
 
@@ -173,7 +173,8 @@ HASH_WIDTH_SWEEP = query(
     f"""
 SELECT fit AS n_buckets, coalesce(any_value(n_used), 0) AS n_used,
     coalesce(any_value(n_shared), 0) AS n_shared, {_ACCURACY}
-FROM fits LEFT JOIN predictions USING (fit) LEFT JOIN (
+FROM fits LEFT JOIN (SELECT fit, id FROM docs WHERE side = 'test') USING (fit)
+LEFT JOIN predictions USING (fit, id) LEFT JOIN (
     SELECT fit, count(*) AS n_used, count(*) FILTER (n_tokens > 1) AS n_shared
     FROM (SELECT fit, count(DISTINCT token) AS n_tokens FROM hashed GROUP BY fit, bucket)
     GROUP BY fit

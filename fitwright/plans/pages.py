@@ -24,7 +24,7 @@ from fitwright.operators.gradients import Layout
 from fitwright.operators.linear import Descent, LinearModel, fit_linear, with_margins
 from fitwright.operators.metrics import binary_report, for_every_setting
 from fitwright.operators.scaling import Scaler, summarize_features
-from fitwright.sources.files import read_text_lines, write_text_lines
+from fitwright.sources.files import read_text_lines, spread, write_text_lines
 from fitwright.sources.pages import N_FEATURES, check_pages, page_records
 from fitwright.sources.quarantine import accepted, quarantine, rejected
 from fitwright.sources.tables import read_lines, read_table
@@ -88,10 +88,9 @@ def page_classification_job(
     files. Lines that cannot be trained on are written to ``<output>/quarantine``.
     """
     output = output or new_folder(spark, "page-classification")
-    checked = check_pages(read_lines(spark, location, "page_lines", text_files))
-    pages = PageHoldout(
-        quarantine(checked, f"{output}/quarantine", _EVIDENCE, PageHoldout.columns())
-    )
+    checked = check_pages(spread(read_lines(spark, location, "page_lines", text_files)))
+    screened = quarantine(checked, f"{output}/quarantine", _EVIDENCE, PageHoldout.columns())
+    pages = PageHoldout(screened.kept)
     experiments = {
         "raw": [LOGISTIC],
         "standardized": [pages.standardized(LOGISTIC)],
@@ -206,7 +205,7 @@ def judge_pages(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
     """How likely each page without a label is to be long-lived, according to a saved model."""
     checked = check_pages(read_table(spark, folder, "page_lines"))
     unlabelled = checked.where("reason = 'unlabelled'")
-    scored = unlabelled.withColumn("margin", LinearModel.load(spark, model_path).margin())
+    scored = LinearModel.load(spark, model_path).predict(unlabelled)
     return scored.select(
         "line_id",
         "page_key",

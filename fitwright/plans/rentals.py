@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import literal
@@ -25,7 +25,7 @@ from fitwright.operators.trees import (
     fit_trees,
     quantile_thresholds,
 )
-from fitwright.sources.files import write_header_csv
+from fitwright.sources.files import spread, write_header_csv
 from fitwright.sources.quarantine import accepted, quarantine
 from fitwright.sources.rentals import (
     CATEGORIES,
@@ -82,13 +82,12 @@ class DemandModel:
         The status is the check's reason, or ``unseen_category``, or ``ok``. Both numbers are
         null unless it is ``ok``.
         """
-        points = as_points(checked, self.categories)
+        points = self.linear.predict(as_points(checked, self.categories))
         unseen = F.when(F.exists("indicators", F.isnull), "unseen_category")
         scored = points.withColumn("status", F.coalesce("reason", unseen, F.lit("ok")))
         ok = scored.status == "ok"
-        return scored.withColumns(
-            {"actual": F.when(ok, scored.label), name: F.when(ok, self.linear.margin())}
-        )
+        numbers = {"actual": F.when(ok, scored.label), name: F.when(ok, scored.margin)}
+        return scored.withColumns(numbers).drop("margin")
 
 
 @dataclass(frozen=True)
@@ -166,11 +165,9 @@ def compare_demand_models(records: DataFrame, output: str) -> DemandReport:
 
     Unusable records are written to ``<output>/quarantine``.
     """
-    seen = Observation()
-    checked = check_rentals(records.observe(seen, F.count("*").alias("n_records")))
-    rentals = RentalHoldout(
-        quarantine(checked, f"{output}/quarantine", records.columns, RentalHoldout.columns())
-    )
+    checked = check_rentals(spread(records))
+    screened = quarantine(checked, f"{output}/quarantine", records.columns, RentalHoldout.columns())
+    rentals = RentalHoldout(screened.kept)
     predictions = _linear_predictions(rentals)
     sample = preview(predictions.select("instant", "actual", "prediction"), ["instant"], 10)
 
@@ -180,7 +177,7 @@ def compare_demand_models(records: DataFrame, output: str) -> DemandReport:
     models = [(name, n_train) for name in ["linear_one_hot", *trees] if n_train]
     report = regression_report(predictions, ["model"])
     errors = for_every_setting(report, models, "model string, n_train bigint")
-    return DemandReport(seen.get["n_records"], preview(records, ["instant"], 5), sample, errors)
+    return DemandReport(screened.count(), records.take(5), sample, errors)
 
 
 def rental_demand_job(
@@ -194,7 +191,7 @@ def rental_demand_job(
     if csv_files:
         records = read_rental_csv(spark, location)
     else:
-        records = read_table(spark, location, "rental_hours")
+        records = scan_table(spark, location, "rental_hours")
     report = compare_demand_models(records, output or new_folder(spark, "rental-demand"))
     log.info("Read %d rental records.", report.n_records)
     for row in report.first_records:
@@ -240,7 +237,7 @@ def rental_read_records(spark: SparkSession, folder: str, output: str | None = N
     records = read_rental_csv(spark, f"{output}/records", multi_line=True)
     measures = [F.col("measures")[position].alias(name) for position, name in enumerate(MEASURES)]
     typed = ["instant", *CATEGORIES, *measures, F.col("label").alias(LABEL)]
-    return quarantine(check_rentals(records), f"{output}/quarantine", records.columns, typed)
+    return quarantine(check_rentals(records), f"{output}/quarantine", records.columns, typed).kept
 
 
 def rental_sample(
@@ -401,7 +398,7 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 def _linear_predictions(rentals: RentalHoldout) -> DataFrame:
     model = rentals.fit_demand_model()
     test = rentals.test.where(F.lit(model.is_trained))
-    return test.withColumn("prediction", model.linear.margin())
+    return model.linear.predict(test).withColumnRenamed("margin", "prediction")
 
 
 def _stack(test: DataFrame, trees: Mapping[str, RegressionTree]) -> DataFrame:

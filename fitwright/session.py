@@ -1,5 +1,7 @@
 """Session defaults, and the one setting that the library adds to Spark's own."""
 
+import math
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -34,3 +36,9 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks to give a step whose work is large compared with its input bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, n_items: float, least: int, most: int) -> int:
+    """One task per core, as far as that gives each between ``least`` and ``most`` of the items."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(math.ceil(n_items / most), min(cores, math.ceil(n_items / least)), 1)

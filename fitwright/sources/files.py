@@ -21,16 +21,19 @@ _CSV_DIALECT = {
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a few small files among the cores. Larger inputs split well and are not shuffled."""
+    """Share the rows of a few small files among the cores, by the id in their first column.
+
+    Larger inputs split well by themselves and are not shuffled.
+    """
     spark = scan.sparkSession
     cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
-    if len(files) >= cores:
+    if not 0 < len(files) < cores:
         return scan
     n_bytes = sum(file_size(spark, name) for name in files)
     n_tasks = min(cores, n_bytes // _MIN_TASK_BYTES + 1)
     if n_tasks <= len(files) or n_bytes > cores * _WELL_SPLIT_BYTES:
         return scan
-    return scan.repartition(n_tasks)
+    return scan.repartition(n_tasks, scan.columns[0])
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -44,8 +47,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    lines = spark.read.text(path).select(line_id.alias("line_id"), F.col("value").alias("line"))
-    return spread(lines)
+    return spark.read.text(path).select(line_id.alias("line_id"), F.col("value").alias("line"))
 
 
 def write_text_lines(lines: DataFrame, path: str) -> None:
@@ -72,7 +74,7 @@ def read_header_csv(
         multiLine=multi_line,
         columnNameOfCorruptRecord=MALFORMED_ROW,
     )
-    return spread(reader.csv(path))
+    return reader.csv(path)
 
 
 def write_header_csv(rows: DataFrame, path: str) -> None:

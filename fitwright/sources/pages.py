@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import first_null
-from fitwright.functions.numbers import impute_missing, parse_number
+from fitwright.functions.numbers import impute_missing, parse_number, parse_numbers
 from fitwright.functions.text import select_fields, strip_quotes, trim_controls
 from fitwright.operators.frames import with_columns_once
 
@@ -42,11 +42,11 @@ def check_pages(lines: DataFrame) -> DataFrame:
     and the position of the first offending field, if there is one, in ``bad_field``.
     """
     fields = F.col("fields")
-    feature_texts = select_fields(fields, FIRST_FEATURE, LABEL_FIELD)
+    feature_texts = impute_missing(select_fields(fields, FIRST_FEATURE, LABEL_FIELD), MISSING)
     parsed = with_columns_once(
-        _with_fields(lines),
+        _with_fields(lines).withColumn("feature_texts", feature_texts),
         n_fields=F.when(F.col("line").rlike(r"[^\x00-\x20]"), F.size(fields)).otherwise(0),
-        features=F.transform(feature_texts, lambda text: impute_missing(text, MISSING)),
+        features=parse_numbers(F.col("feature_texts")),
         label=parse_number(F.get(fields, LABEL_FIELD)) + 0.0,
     )
     n_fields = F.col("n_fields")
@@ -68,7 +68,7 @@ def check_pages(lines: DataFrame) -> DataFrame:
             "reason": reason,
             "bad_field": F.when(n_fields == N_FIELDS, bad_field),
         }
-    ).drop("fields")
+    ).drop("fields", "feature_texts")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

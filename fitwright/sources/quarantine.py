@@ -1,6 +1,7 @@
 """Setting bad records aside instead of failing on them or losing them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,26 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
+@dataclass(frozen=True)
+class Screened:
+    """The outcome of :func:`quarantine`. Using it neither reads nor parses the input again."""
+
+    staged: DataFrame
+
+    @property
+    def kept(self) -> DataFrame:
+        """The chosen columns of the accepted records."""
+        return accepted(self.staged).select("kept.*")
+
+    def count(self) -> int:
+        """The number of input records, accepted or not."""
+        return self.staged.count()
+
+
 def quarantine(
     checked: DataFrame, path: str, evidence: Sequence[str], keep: Sequence[str | Column]
-) -> DataFrame:
-    """Write the ``evidence`` of rejected records to a new table and return ``keep`` of the rest.
-
-    The raw input is read once. The result is materialized and holds only what was kept, so
-    later passes neither read nor parse the raw records again.
-    """
+) -> Screened:
+    """In one pass, write the ``evidence`` of rejected records to a new table and ``keep`` the rest."""
     good = F.col("reason").isNull()
     staged = materialize(
         checked.select(
@@ -35,4 +48,4 @@ def quarantine(
         )
     )
     rejected(staged).select("evidence.*", "reason").hint("rebalance").write.parquet(path)
-    return accepted(staged).select("kept.*")
+    return Screened(staged)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import first_null, literal
-from fitwright.functions.numbers import parse_number
+from fitwright.functions.numbers import parse_number, parse_numbers
 from fitwright.functions.text import select_fields, split_fields
 from fitwright.operators.frames import with_columns_once
 from fitwright.sources.files import MALFORMED_ROW, read_header_csv
@@ -30,7 +30,7 @@ def check_rentals(records: DataFrame) -> DataFrame:
     cells, or ``bad_<column>`` for the first cell that should be a number and is not.
     """
     numeric = (*CATEGORIES, *MEASURES, LABEL)
-    parsed = with_columns_once(records, numbers=F.transform(F.array(*numeric), parse_number))
+    parsed = with_columns_once(records, numbers=parse_numbers(F.array(*numeric)))
     numbers = F.col("numbers")
     from_csv = MALFORMED_ROW in records.columns
     bad_cell = literal([f"bad_{name}" for name in numeric], "array<string>")[first_null(numbers)]
@@ -59,7 +59,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     field = {name: F.get("fields", position) for position, name in enumerate(COLUMNS)}
     measure_texts = F.array(*[field[name] for name in MEASURES])
     parsed = with_columns_once(
-        split, measures=F.transform(measure_texts, parse_number), label=parse_number(field[LABEL])
+        split, measures=parse_numbers(measure_texts), label=parse_number(field[LABEL])
     )
     reason = F.when(~F.array_size("fields").eqNullSafe(len(COLUMNS)), "malformed").when(
         F.exists("measures", F.isnull) | F.col("label").isNull(), "bad_number"

@@ -35,4 +35,4 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, location: str, name: str, text_files: bool) -> DataFrame:
     """The lines of the table ``name`` in a folder of tables, or those of plain text files."""
-    return read_text_lines(spark, location) if text_files else read_table(spark, location, name)
+    return read_text_lines(spark, location) if text_files else scan_table(spark, location, name)

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
-from fitwright.session import BROADCAST_BYTES, build_session
+from fitwright.session import build_session
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import nothing_broadcast
 
 
 @pytest.fixture(scope="session")
@@ -40,15 +42,15 @@ def large_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
 @pytest.fixture
 def no_broadcast(spark):
-    """Makes every table and model count as too large to broadcast."""
-    settings = {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with nothing_broadcast(spark):
+        yield
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])

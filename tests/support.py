@@ -1,11 +1,35 @@
 """Comparing results, and writing small tables."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
+from fitwright.session import BROADCAST_BYTES
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def nothing_broadcast(spark):
+    """Make every table and model count as too large to broadcast."""
+    return settings(spark, {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
 
 def rows_of(frame):
     """A DataFrame's rows as sorted tuples."""
@@ -29,14 +53,14 @@ def run_sql(sql, folder):
 def assert_matches_sql(frame, sql, folder):
     """The same columns, types and rows, in any order of rows."""
     actual, expected = frame.toArrow(), run_sql(sql, folder)
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
 def assert_same_rows(actual, expected):
     """Equal as multisets, allowing for floating-point error."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
         assert _close(got, wanted), f"{got} != {wanted}"
 

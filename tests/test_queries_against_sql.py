@@ -1,5 +1,7 @@
 """Every query whose result is fully determined must equal its statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fitwright.plans import (
@@ -21,7 +23,8 @@ from fitwright.streaming import news_sql as news_streams_sql
 from fitwright.streaming import pages as page_streams
 from fitwright.streaming import rentals as rental_streams
 from fitwright.streaming import rentals_sql as rental_streams_sql
-from tests.support import assert_matches_sql
+from tests.odd_tables import is_training_key, odd_tables, plain_tables, write_tables
+from tests.support import assert_matches_sql, nothing_broadcast
 
 STATEMENTS = {
     pages.page_classification_job: pages_sql.CLASSIFICATION_REPORT,
@@ -86,9 +89,63 @@ STATEMENTS = {
     page_streams.stream_scaler_refresh: pages_sql.FEATURE_SUMMARY,
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+# These take another way when a dictionary or a model is too large to broadcast.
+SIZE_SENSITIVE = [
+    pages.page_added_topic_feature,
+    rentals.rental_scoring_job,
+    rentals.rental_linear_weights,
+    rentals.request_category_lookup,
+    news.news_category_codes,
+    news.news_tfidf_features,
+    news.news_bayes_predictions,
+    news.news_cross_validation,
+    news.headline_labelling_job,
+    news.document_language_classifier,
+    sentences.sentence_segmentation_job,
+    news_streams.stream_class_counts,
+]
+
+TABLES = {
+    "odd": odd_tables,
+    "empty": lambda: plain_tables([]),
+    "training_only": lambda: plain_tables([key for key in range(20) if is_training_key(key)]),
+    "test_only": lambda: plain_tables([key for key in range(60) if not is_training_key(key)]),
+}
+
+
+def for_each(queries):
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
+@pytest.fixture(scope="module", params=["sample", *TABLES])
+def comparisons(request, spark, small_tables, tmp_path_factory):
+    """All comparisons on one set of tables. Tiny jobs mostly wait, so they run side by side."""
+    folder = small_tables
+    if request.param in TABLES:
+        folder = write_tables(tmp_path_factory.mktemp(request.param), TABLES[request.param]())
+    return compare_all(spark, folder, STATEMENTS)
+
+
+@pytest.fixture(scope="module")
+def comparisons_without_broadcast(spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+    with nothing_broadcast(spark):
+        return compare_all(spark, folder, SIZE_SENSITIVE)
+
+
+def compare_all(spark, folder, queries):
+    def compare(query):
+        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(compare, query) for query in queries}
+
+
+@for_each(STATEMENTS)
+def test_result_equals_sql(comparisons, query):
+    comparisons[query].result()
 
 
-@every_query
-def test_on_sample_tables(spark, small_tables, query):
-    assert_matches_sql(query(spark, small_tables), STATEMENTS[query], small_tables)
+@for_each(SIZE_SENSITIVE)
+def test_result_equals_sql_when_nothing_can_be_broadcast(comparisons_without_broadcast, query):
+    comparisons_without_broadcast[query].result()
