@@ -1,17 +1,22 @@
 """Working with the Arrow batches that Spark hands to a task."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fitwright.session import fits_broadcast
 
+_RESULT_BATCH_ROWS = 512
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix with one row for each."""
@@ -25,15 +30,25 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def to_groups(lists: pa.ListArray) -> Iterator[list[tuple]]:
-    """A column of arrays of structs as lists of tuples, converted one field at a time."""
-    rows = zip(*map(_to_values, lists.flatten().flatten()), strict=True)
-    return (list(islice(rows, size)) for size in _to_values(lists.value_lengths()))
+def map_runs(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Apply ``function`` to each run of adjacent rows that agree in their first column.
+
+    That column leads every row of the result. The caller sees to it that each key is one run.
+    For many small groups this is far cheaper than ``applyInArrow``, which shuffles, sorts and
+    then makes one call into Python per group.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
+    def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tuples = (row for b in batches for row in zip(*map(_to_values, b.columns), strict=True))
+        runs = groupby(tuples, itemgetter(0))
+        results = ((key, *result) for key, run in runs for result in function(run))
+        for chunk in batched(results, _RESULT_BATCH_ROWS):
+            yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), schema=arrow_schema)
 
-def from_rows(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    """A batch made of tuples."""
-    return pa.record_batch([[row[at] for row in rows] for at in range(len(schema))], schema=schema)
+    return rows.mapInArrow(map_partition, schema)
 
 
 def sum_over_batches(

@@ -76,12 +76,16 @@ class TermStatistics:
     @cached_property
     def arrays(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The sorted labels, the IDF, and counts by bucket and class with class sizes last."""
-        counts, idf_rows = self.training_counts.toArrow(), self.idf.toArrow().sort_by("bucket")
-        labels = pc.unique(counts["label"]).sort()
+        counts = self.counts.toArrow()
+        training = counts.filter(counts["is_train"])
+        labels = pc.unique(training["label"]).sort()
         tf = np.zeros((self.n_buckets + 1, len(labels)))
-        cells = (counts["bucket"].to_numpy(), pc.index_in(counts["label"], labels).to_numpy())
-        np.add.at(tf, cells, counts["tf"].to_numpy())
-        return labels, idf_rows["idf"].to_numpy(), tf
+        tf[training["bucket"], pc.index_in(training["label"], labels)] = training["tf"]
+        if self.saved_idf is not None:
+            return labels, self.saved_idf.toArrow().sort_by("bucket")["idf"].to_numpy(), tf
+        doc_freq = np.zeros(self.n_buckets + 1)
+        np.add.at(doc_freq, counts["bucket"].to_numpy(), counts["doc_freq"].to_numpy())
+        return labels, np.log((doc_freq[EVERY_DOCUMENT] + 1) / (doc_freq[:-1] + 1)), tf
 
 
 @dataclass(frozen=True)

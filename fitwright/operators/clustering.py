@@ -1,0 +1,73 @@
+"""Spherical k-means: grouping vectors by direction."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitwright.operators.batches import sum_over_batches, to_matrix
+
+_PRODUCT_CELLS = 2**20
+
+
+def refine_centres(vectors: DataFrame, centres: np.ndarray, n_steps: int) -> np.ndarray:
+    """Move unit ``centres`` to the mean direction of their closest ``vector``, one pass a step."""
+    for _ in range(n_steps):
+        sums = _sum_by_centre(vectors.select("vector"), centres)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.divide(sums, lengths, centres.copy(), where=lengths > 0)
+    return centres
+
+
+def closest_centre(vector: Column, centres: np.ndarray) -> Column:
+    """A struct of the closest centre's position, as ``cell``, and the ``angle`` to it."""
+
+    @F.arrow_udf("cell bigint, angle double")
+    def place(vectors: pa.Array) -> pa.Array:
+        units = to_units(vectors)
+        cells = _closest(units, centres)
+        angles = np.arccos(row_cosines(units, centres[cells]))
+        return pa.StructArray.from_arrays([cells, angles], ["cell", "angle"])
+
+    return place(vector)
+
+
+def most_distinct(units: np.ndarray, n_wanted: int) -> np.ndarray:
+    """The first of a few unit vectors, and then each time the one least like those taken."""
+    taken = [0]
+    while len(taken) < min(n_wanted, len(units)):
+        taken.append((units @ units[taken].T).max(axis=1).argmin())
+    return units[taken]
+
+
+def to_units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of non-zero vectors as a matrix whose rows have length 1."""
+    matrix = to_matrix(vectors).astype(np.float64)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def row_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Row by row, so that a pair gets the same value wherever and whichever way it is met."""
+    return np.clip((left * right).sum(axis=1), -1, 1)
+
+
+def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
+    """Ranges of rows whose product with ``n_columns`` vectors stays small."""
+    step = max(_PRODUCT_CELLS // n_columns, 1)
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
+def _sum_by_centre(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    def summand(batch: pa.RecordBatch) -> np.ndarray:
+        units, sums = to_units(batch["vector"]), np.zeros_like(centres)
+        np.add.at(sums, _closest(units, centres), units)
+        return sums
+
+    return sum_over_batches(vectors, summand, centres.shape)
+
+
+def _closest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    slices = row_slices(len(units), len(centres))
+    return np.concatenate([(units[rows] @ centres.T).argmax(axis=1) for rows in slices])

@@ -37,19 +37,26 @@ def threshold_curve(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def curve_areas(counts: DataFrame, by: Sequence[str] = (), bounded: bool = False) -> DataFrame:
+def curve_areas(
+    counts: DataFrame,
+    by: Sequence[str] = (),
+    bounded: bool = False,
+    start_precision: float | None = None,
+) -> DataFrame:
     """``n_thresholds``, ``area_pr`` and ``area_roc`` from :func:`score_counts`, by trapezoids.
 
     The ROC curve starts at the origin, and the other at recall 0 with the precision of the
-    highest threshold. Both areas are null unless both labels occur. ``bounded`` promises that
-    a group has few distinct scores, which allows a shorter plan.
+    highest threshold; a ``start_precision`` of 1 gives the figures of Spark before 2.3. Both
+    areas are null unless both labels occur. ``bounded`` promises that a group has few distinct
+    scores, which allows a shorter plan.
     """
     totals = running_totals(counts, by, F.desc("score"), ["positives", "negatives"], bounded)
     positives, negatives = F.col("positives"), F.col("negatives")
     tp, fp = F.col("running_positives"), F.col("running_negatives")
     precision = tp / (tp + fp)
     earlier_precision = F.try_divide(tp - positives, tp + fp - positives - negatives)
-    pr_strip = positives * (precision + F.coalesce(earlier_precision, precision)) / 2
+    earlier_precision = F.coalesce(earlier_precision, F.lit(start_precision), precision)
+    pr_strip = positives * (precision + earlier_precision) / 2
     roc_strip = negatives * (tp - positives / 2)
     n_positive, n_negative = F.sum(positives), F.sum(negatives)
     both_labels = (n_positive > 0) & (n_negative > 0)

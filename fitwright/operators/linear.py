@@ -45,6 +45,10 @@ class Descent:
         if self.iterations < 1:
             raise ValueError("A fit needs at least one iteration.")
 
+    def fit(self, points: DataFrame, layout: Layout) -> "LinearModel | None":
+        """This one fit, or None without points. Several are cheaper by :func:`fit_linear`."""
+        return fit_linear(points, layout, {(): self}).get(())
+
 
 @dataclass(frozen=True)
 class LinearModel:

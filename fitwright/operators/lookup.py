@@ -48,7 +48,8 @@ def lookup(
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key = F.xxhash64(*on)
+    # Hashed as text, so that both sides agree even if their key types differ in width.
+    key = F.xxhash64(*[F.col(name).cast("string") for name in on])
     # The sketch returns at most 1 / HOT_SHARE keys and never misses one above that share.
     hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     is_hot = key.isin(hot_keys)

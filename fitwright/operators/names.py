@@ -87,9 +87,10 @@ def _candidates(segmented: DataFrame, endings: DataFrame, names: DataFrame) -> D
     """Runs of words, all letters, that have the ending and the length of some listed name."""
     longest = endings.agg(F.max("length")).first()[0] or 1
     first, n_words = F.col("first"), F.col("n_words")
+    most_words = F.least(F.size("words") - first, F.lit(longest))
     runs = (
         segmented.select("*", F.posexplode("starts").alias("first", "start"))
-        .withColumn("n_words", F.explode(F.sequence(F.lit(1), F.lit(longest))))
+        .withColumn("n_words", F.explode(F.sequence(F.lit(1), most_words)))
         .where(F.get("starts", first + n_words - 1) - F.col("start") < longest)
         .select(
             "sentence_id",

@@ -10,7 +10,6 @@ are split into tiles of bounded size, and a tile emits no more than ``k`` rows p
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -22,7 +21,13 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import dot, literal
 from fitwright.functions.numbers import is_finite
-from fitwright.operators.batches import sum_over_batches, to_matrix
+from fitwright.operators.clustering import (
+    closest_centre,
+    refine_centres,
+    row_cosines,
+    row_slices,
+    to_units,
+)
 from fitwright.operators.frames import small_frame
 from fitwright.operators.lookup import lookup
 from fitwright.operators.ranking import top_rows
@@ -34,7 +39,6 @@ TILE_QUERIES = 8192
 
 _KMEANS_STEPS = 3
 _CALIBRATION_QUERIES = 256
-_PRODUCT_CELLS = 2**20
 _GRID_ROW_BYTES = 64
 
 # Matrix products may differ from the final, row-wise similarity by floating-point error.
@@ -90,17 +94,12 @@ class _CellIndex:
 
     @classmethod
     def build(cls, items: DataFrame, n_items: int, k: int) -> Self:
-        centres = _fit_centres(items, n_items)
-
-        @F.arrow_udf("cell bigint, angle double")
-        def place(vectors: pa.Array) -> pa.Array:
-            units = _units(vectors)
-            cells = _closest(units, centres)
-            angles = np.arccos(_cosines(units, centres[cells]))
-            return pa.StructArray.from_arrays([cells, angles], ["cell", "angle"])
-
-        placed = items.withColumn("home", place("vector")).select("id", "vector", "home.*")
-        placed = materialize(placed)
+        # The number of cells is bounded by the bytes of their centres, which every task holds.
+        most_cells = DEFAULT_BROADCAST_BYTES // (8 * len(items.first().vector))
+        seeds = items.orderBy(F.xxhash64("id")).limit(min(math.ceil(n_items**0.5 / 4), most_cells))
+        centres = refine_centres(items, to_units(seeds.toArrow()["vector"]), _KMEANS_STEPS)
+        placed = items.withColumn("home", closest_centre(items.vector, centres))
+        placed = materialize(placed.select("id", "vector", "home.*"))
         # Of many equal vectors, only those with the k + 1 lowest ids can be anyone's neighbour.
         members = materialize(top_rows(placed, ["vector"], [F.col("id")], k + 1).drop("rank"))
         radii, sizes = np.zeros(len(centres)), np.zeros(len(centres), np.int64)
@@ -114,7 +113,7 @@ class _CellIndex:
         at_home = queries.selectExpr("id", "vector", "cell", "0L probe", "-1D floor")
         near = materialize(self._search_cells(at_home))
         kth_best = _best(near, ["id"], self.k).where(F.col("rank") == self.k)
-        floors = queries.join(kth_best.select("id", "similarity"), "id", "left").selectExpr(
+        floors = queries.join(kth_best.hint("merge"), "id", "left").selectExpr(
             "id", "vector", "cell", "coalesce(similarity, -1D) floor"
         )
         visits = materialize(floors.withColumn("visits", self._visits(max_probes)))
@@ -139,9 +138,9 @@ class _CellIndex:
 
         @F.arrow_udf("array<struct<cell: bigint, probe: bigint>>")
         def visits(vectors: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
-            units, homes, reach = _units(vectors), homes.to_numpy(), np.arccos(floors.to_numpy())
+            units, homes, reach = to_units(vectors), homes.to_numpy(), np.arccos(floors.to_numpy())
             lists = []
-            for rows in _row_slices(len(units), len(centres)):
+            for rows in row_slices(len(units), len(centres)):
                 angles = np.arccos(np.clip(units[rows] @ centres.T, -1, 1))
                 useful = (angles - radii <= reach[rows, None] + _ANGLE_SLACK) & (sizes > 0)
                 cells = np.argsort(angles, axis=1, kind="stable")
@@ -186,9 +185,9 @@ def _search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     picked = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(members):
         members = members.sort_by("id")
-        asking, offered = _units(queries["vector"]), _units(members["vector"])
+        asking, offered = to_units(queries["vector"]), to_units(members["vector"])
         itself = pc.index_in(queries["id"], members["id"].combine_chunks()).fill_null(-1).to_numpy()
-        for rows in _row_slices(len(asking), len(offered)):
+        for rows in row_slices(len(asking), len(offered)):
             products = asking[rows] @ offered.T
             present = np.flatnonzero(itself[rows] >= 0)
             products[present, itself[rows][present]] = -np.inf
@@ -197,7 +196,7 @@ def _search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
                 bar = np.maximum(bar, np.partition(products, -k, axis=1)[:, -k])
             query, member = np.nonzero(products >= bar[:, None] - _SLACK)
             query += rows.start
-            similarity = _cosines(asking[query], offered[member])
+            similarity = row_cosines(asking[query], offered[member])
             order = np.lexsort((member, -similarity, query))
             order = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
             picked.append((query[order], member[order], similarity[order]))
@@ -207,48 +206,6 @@ def _search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     return found.append_column("similarity", pa.array(similarity))
 
 
-def _fit_centres(items: DataFrame, n_items: int) -> np.ndarray:
-    """Spherical k-means from randomly chosen items. Their number is bounded by their bytes."""
-    width = len(items.first().vector)
-    n_cells = min(math.ceil(math.sqrt(n_items) / 4), DEFAULT_BROADCAST_BYTES // (8 * width))
-    centres = _units(items.orderBy(F.xxhash64("id")).limit(n_cells).toArrow()["vector"])
-    for _ in range(_KMEANS_STEPS):
-        sums = _sum_by_cell(items.select("vector"), centres)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.divide(sums, lengths, centres.copy(), where=lengths > 0)
-    return centres
-
-
-def _sum_by_cell(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    def summand(batch: pa.RecordBatch) -> np.ndarray:
-        units, sums = _units(batch["vector"]), np.zeros_like(centres)
-        np.add.at(sums, _closest(units, centres), units)
-        return sums
-
-    return sum_over_batches(vectors, summand, centres.shape)
-
-
-def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = to_matrix(vectors).astype(np.float64)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Row by row, so that a pair gets the same value wherever and whichever way it is met."""
-    return np.clip((left * right).sum(axis=1), -1, 1)
-
-
-def _closest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    slices = _row_slices(len(units), len(centres))
-    return np.concatenate([(units[rows] @ centres.T).argmax(axis=1) for rows in slices])
-
-
-def _row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
-    """Ranges of rows whose product with ``n_columns`` vectors stays small."""
-    step = max(_PRODUCT_CELLS // n_columns, 1)
-    return (slice(start, start + step) for start in range(0, n_rows, step))
-
-
 def _best(found: DataFrame, by: list[str], k: int) -> DataFrame:
     return top_rows(found, by, [F.desc("similarity"), F.col("neighbour")], k)
 

@@ -29,22 +29,20 @@ def running_totals(
         )
 
     # Range bounds come from a sample, so they are fixed by a checkpoint before being used twice.
-    ranged = materialize(
-        rows.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id())
-    )
+    piece = F.struct(F.spark_partition_id().alias("_number"), *by)
+    ranged = materialize(rows.repartitionByRange(*by, order).withColumn("_range", piece))
     range_sums = ranged.groupBy(*by, "_range").agg(*[F.sum(name).alias(name) for name in amounts])
     offsets = running_totals(range_sums, by, F.col("_range"), amounts, bounded=True).select(
-        *by,
         "_range",
         *[(F.col(f"running_{name}") - F.col(name)).alias(f"running_{name}") for name in amounts],
         *[f"total_{name}" for name in amounts],
     )
-    one_range = Window.partitionBy(*by, "_range")
+    one_range = Window.partitionBy("_range")
     shifted = {
         f"running_{name}": F.col(f"running_{name}") + _sum_so_far(name, one_range, order)
         for name in amounts
     }
-    return ranged.join(offsets, [*by, "_range"]).withColumns(shifted).drop("_range")
+    return ranged.join(offsets, "_range").withColumns(shifted).drop("_range")
 
 
 def number_rows(

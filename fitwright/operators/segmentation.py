@@ -9,32 +9,25 @@ Sentences have a unique ``sentence_id`` and a ``text``. Positions count Unicode
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from fitwright.operators.batches import from_rows, to_groups
+from fitwright.operators.batches import map_runs
 from fitwright.operators.lookup import lookup, size_in_bytes
-from fitwright.session import task_count
+from fitwright.session import fits_broadcast
 
 # Costs are whole millionths, so that sums are exact and ties are real ties.
 MICROS = 1_000_000
 
-_PATHS = pa.schema(
-    {
-        "sentence_id": pa.int64(),
-        "rank": pa.int32(),
-        "starts": pa.list_(pa.int32()),
-        "words": pa.list_(pa.string()),
-        "kinds": pa.list_(pa.string()),
-        "cost_micros": pa.int64(),
-    }
+_PATHS = (
+    "sentence_id bigint, rank int, starts array<int>, words array<string>, kinds array<string>, "
+    "cost_micros bigint"
 )
 
 
@@ -72,15 +65,10 @@ class Dictionary:
         )
 
     def match(self, sentences: DataFrame) -> DataFrame:
-        """Every ``piece`` that is listed or is a single character, with ``start`` and ``length``.
-
-        Only the texts are shuffled, by sentence. As long as the dictionary can be broadcast,
-        the far more numerous pieces are later regrouped where they were made.
-        """
-        texts = sentences.where("text != ''").select("sentence_id", "text")
+        """Each ``piece`` that is listed or is a single character, with ``start`` and ``length``."""
         length, start, longest = F.col("length"), F.col("start"), max(self.lengths)
         pieces = (
-            texts.repartition(task_count(sentences.sparkSession), "sentence_id")
+            sentences.where("text != ''")
             .select("sentence_id", F.split("text", "").alias("characters"))
             .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("characters") - 1)))
             .withColumn("ahead", F.array_join(F.slice("characters", start + 1, longest), ""))
@@ -113,26 +101,17 @@ def segment(sentences: DataFrame, dictionary: Dictionary, n_paths: int = 1) -> D
     """
     if n_paths < 1:
         raise ValueError(f"At least one path is needed, not {n_paths}.")
-    unknown_cost = dictionary.unknown_cost
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lattices = zip(batch["sentence_id"].to_pylist(), to_groups(batch["pieces"]), strict=True)
-            paths = [
-                (sentence_id, *path)
-                for sentence_id, pieces in lattices
-                for path in _segment_one(pieces, unknown_cost, n_paths)
-            ]
-            yield from_rows(paths, _PATHS)
-
-    pieces = F.collect_list(F.struct("start", "length", "piece", "cost", "kind")).alias("pieces")
-    lattices = dictionary.match(sentences).groupBy("sentence_id").agg(pieces)
-    return lattices.mapInArrow(walk, from_arrow_schema(_PATHS))
+    pieces = dictionary.match(sentences)
+    pieces = pieces.select("sentence_id", "start", "length", "piece", "cost", "kind")
+    # A broadcast join leaves each sentence's pieces side by side. Only a shuffle scatters them.
+    if not fits_broadcast(sentences.sparkSession, dictionary.n_bytes):
+        pieces = pieces.repartition("sentence_id").sortWithinPartitions("sentence_id")
+    return map_runs(pieces, partial(_best_paths, dictionary.unknown_cost, n_paths), _PATHS)
 
 
-def _segment_one(pieces: Sequence[tuple], unknown_cost: int, n_paths: int) -> Iterator[tuple]:
+def _best_paths(unknown_cost: int, n_paths: int, pieces: Iterator[tuple]) -> Iterator[tuple]:
     characters, words, names = {}, {}, {}
-    for start, length, piece, cost, kind in pieces:
+    for _, start, length, piece, cost, kind in pieces:
         if length == 1:
             characters[start] = piece
         if cost is not None:

@@ -3,14 +3,12 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import literal
-from fitwright.functions.draws import SEED
 from fitwright.operators.batches import to_lists
+from fitwright.operators.clustering import closest_centre, most_distinct, refine_centres, to_units
 from fitwright.operators.lookup import lookup
 from fitwright.storage import materialize
 
@@ -24,6 +22,7 @@ _TAGS_BY_FORM = {
 
 _N_ANCHORS = 64
 _MIN_NEIGHBOURS = 10
+_KMEANS_STEPS = 4
 
 
 def induce_classes(pairs: DataFrame, n_classes: int) -> DataFrame:
@@ -50,13 +49,14 @@ def induce_classes(pairs: DataFrame, n_classes: int) -> DataFrame:
     words = slots.groupBy("word").agg(
         F.sum("n").alias("n"), F.collect_list(F.struct("slot", "n")).alias("counts")
     )
-    features = array_to_vector(profile("counts")).alias("features")
-    profiles = materialize(words.select("word", "n", features))
-    voters = profiles.where(profiles.n >= _MIN_NEIGHBOURS)
-    if voters.isEmpty():
+    profiles = materialize(words.select("word", "n", profile("counts").alias("vector")))
+    commonest = profiles.orderBy(F.desc("n"), "word").limit(_N_ANCHORS).toArrow()["vector"]
+    if not len(commonest):
         return profiles.select("word", F.lit(0).alias("word_class"))
-    classes = KMeans(k=n_classes, maxIter=10, seed=SEED, predictionCol="word_class").fit(voters)
-    return classes.transform(profiles).select("word", "word_class")
+    seeds = most_distinct(to_units(commonest), n_classes)
+    centres = refine_centres(profiles.where(profiles.n >= _MIN_NEIGHBOURS), seeds, _KMEANS_STEPS)
+    word_class = closest_centre(profiles.vector, centres)["cell"]
+    return profiles.select("word", word_class.alias("word_class"))
 
 
 def with_parts_of_speech(tokens: DataFrame, classes: DataFrame, lexicon: DataFrame) -> DataFrame:

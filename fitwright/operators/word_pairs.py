@@ -8,16 +8,15 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from fitwright.functions.arrays import literal
-from fitwright.operators.batches import from_rows, to_groups
+from fitwright.operators.batches import map_runs
 from fitwright.operators.lookup import lookup
 from fitwright.operators.segmentation import MICROS, Dictionary, segment, to_cost
 from fitwright.operators.word_classes import induce_classes, with_parts_of_speech
+from fitwright.session import task_count
 from fitwright.storage import materialize
 
 # Stands before the first word of a sentence. No real word is empty.
@@ -25,13 +24,8 @@ BOUNDARY = ""
 
 _PRIOR_WEIGHTS = [4.0**power for power in range(13)]
 
-_TAGGED = pa.schema(
-    {
-        "sentence_id": pa.int64(),
-        "words": pa.list_(pa.string()),
-        "parts_of_speech": pa.list_(pa.string()),
-        "cost_micros": pa.int64(),
-    }
+_TAGGED = (
+    "sentence_id bigint, words array<string>, parts_of_speech array<string>, cost_micros bigint"
 )
 
 
@@ -67,8 +61,9 @@ class BigramModel:
         )
 
         costs = dictionary.entries.selectExpr("piece as word", "cost").dropna()
-        steps = lookup(pairs.withColumnRenamed("n", "uses"), costs, ["word"], "left", dictionary.n_bytes)
-        tried = model._with_likelihood(steps.fillna(dictionary.unknown_cost, ["cost"]), _PRIOR_WEIGHTS)
+        steps = lookup(pairs, costs, ["word"], n_bytes=dictionary.n_bytes)
+        steps = steps.withColumnRenamed("n", "uses").fillna(dictionary.unknown_cost, ["cost"])
+        tried = model._with_likelihood(steps, _PRIOR_WEIGHTS)
         fit = F.sum(tried.uses * F.log("likelihood")).alias("fit")
         best = tried.groupBy("weight").agg(fit).orderBy(F.desc("fit"), "weight").first()
         return replace(model, prior_weight=best.weight) if best else model
@@ -84,7 +79,8 @@ class BigramModel:
         steps = steps.fillna({"n": 1, "seen": 1, "share": 0.0})
         steps = steps.withColumn("weight", F.explode(literal(prior_weights, "array<double>")))
         prior = steps.weight * (F.exp(-steps.cost / MICROS) + steps.share) / 2
-        return steps.withColumn("likelihood", (steps.n - 1 + prior) / (steps.seen - 1 + steps.weight))
+        likelihood = (steps.n - 1 + prior) / (steps.seen - 1 + steps.weight)
+        return steps.withColumn("likelihood", likelihood)
 
 
 def segment_by_pairs(sentences: DataFrame, lexicon: DataFrame, n_classes: int = 8) -> DataFrame:
@@ -96,11 +92,14 @@ def segment_by_pairs(sentences: DataFrame, lexicon: DataFrame, n_classes: int =
     model = BigramModel.fit(segment(sentences, dictionary), dictionary)
     classes = materialize(induce_classes(model.pairs, n_classes))
 
-    edges = dictionary.match(sentences).selectExpr("sentence_id", "start", "piece as word", "cost")
+    # Shuffling the texts up front spares shuffling their far more numerous edges and steps.
+    n_tasks = task_count(sentences.sparkSession)
+    edges = dictionary.match(sentences.repartition(n_tasks, "sentence_id"))
+    edges = edges.selectExpr("sentence_id", "start", "piece as word", "cost")
     edges = with_parts_of_speech(edges.fillna(dictionary.unknown_cost, ["cost"]), classes, lexicon)
-    steps = F.collect_list(F.struct("start", "previous", "word", "part_of_speech", "cost"))
-    lattices = model.price(_steps(edges)).groupBy("sentence_id").agg(steps.alias("steps"))
-    return lattices.mapInArrow(_walk, from_arrow_schema(_TAGGED))
+    steps = model.price(_steps(edges)).repartition(n_tasks, "sentence_id")
+    steps = steps.select("sentence_id", "start", "previous", "word", "part_of_speech", "cost")
+    return map_runs(steps.sortWithinPartitions("sentence_id"), _cheapest_path, _TAGGED)
 
 
 def _steps(edges: DataFrame) -> DataFrame:
@@ -121,16 +120,10 @@ def _steps(edges: DataFrame) -> DataFrame:
     return arrivals.select("sentence_id", "previous", F.inline("leaving"))
 
 
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lattices = zip(batch["sentence_id"].to_pylist(), to_groups(batch["steps"]), strict=True)
-        yield from_rows([(key, *_cheapest_path(steps)) for key, steps in lattices], _TAGGED)
-
-
-def _cheapest_path(steps: Sequence[tuple]) -> tuple[list[str], list[str], int]:
+def _cheapest_path(steps: Iterator[tuple]) -> Iterator[tuple]:
     """The Viterbi search. A state is a position and the word that ends there."""
     best = {(0, BOUNDARY): (0, None, None)}
-    for start, previous, word, tag, cost in sorted(steps):
+    for _, start, previous, word, tag, cost in sorted(steps):
         way = (best[start, previous][0] + cost, (start, previous), tag)
         state = (start + len(word), word)
         best[state] = min(way, best.get(state, way))
@@ -140,4 +133,4 @@ def _cheapest_path(steps: Sequence[tuple]) -> tuple[list[str], list[str], int]:
         words.append(state[1])
         _, state, tag = best[state]
         tags.append(tag)
-    return words[::-1], tags[::-1], total
+    yield words[::-1], tags[::-1], total

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.draws import SEED, draw
 from fitwright.operators.batches import to_lists, to_matrix
-from fitwright.operators.lookup import lookup, size_in_bytes
+from fitwright.operators.lookup import size_in_bytes
 from fitwright.session import fits_broadcast, tasks_for
 from fitwright.storage import materialize
 

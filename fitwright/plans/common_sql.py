@@ -92,8 +92,10 @@ hashes AS (
             SELECT token, xor(len(b), list_reduce(
                 list_transform(range(len(b) // 4), lambda i:
                     b[4 * i + 1] + 256 * (b[4 * i + 2] + 256 * (b[4 * i + 3] + 256 * b[4 * i + 4])))
-                || list_transform(b[len(b) // 4 * 4 + 1:], lambda v: if(v < 128, v, v + {word - 256})),
-                lambda h, block: ({rotate(f"xor(h, {mixed_block})", 13)} * 5 + {0xE6546B64}) % {word},
+                || list_transform(b[len(b) // 4 * 4 + 1:], lambda v:
+                    if(v < 128, v, v + {word - 256})),
+                lambda h, block:
+                    ({rotate(f"xor(h, {mixed_block})", 13)} * 5 + {0xE6546B64}) % {word},
                 42::HUGEINT
             )) AS h0
             FROM (

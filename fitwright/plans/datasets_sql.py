@@ -7,7 +7,8 @@ from fitwright.plans.rentals_sql import RENTALS
 
 _SIDES = f"""{PAGES}, {RENTALS}, {ARTICLES},
 sides AS (
-    SELECT 'pages' AS dataset, line_id AS row_id, if(draw < 0.8, 'train', 'test') AS side FROM points
+    SELECT 'pages' AS dataset, line_id AS row_id, if(draw < 0.8, 'train', 'test') AS side
+    FROM points
     UNION ALL SELECT 'rentals', instant, if(is_train, 'train', 'test') FROM records
     UNION ALL SELECT 'news', line_id, if(draw < 0.8, 'train', 'test') FROM articles
 )"""

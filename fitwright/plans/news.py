@@ -28,7 +28,7 @@ from fitwright.operators.word_vectors import learn_word_vectors
 from fitwright.sources.files import read_text_lines, spread, write_text_lines
 from fitwright.sources.news import check_news, class_name
 from fitwright.sources.quarantine import accepted, quarantine
-from fitwright.sources.tables import read_lines, read_table, scan_table
+from fitwright.sources.tables import read_table, scan_lines, scan_table
 from fitwright.storage import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -120,17 +120,17 @@ def evaluate_news_classifier(
 def news_classification_job(
     spark: SparkSession,
     location: str,
-    text_files: bool = False,
     output: str | None = None,
     title: str | None = None,
     synonyms_of: str | None = None,
 ) -> DataFrame:
     """From raw news lines to the title classifier's held-out figures at six smoothings.
 
-    ``location`` is a folder of tables or, with ``text_files``, tab-separated files. The other
-    findings of :func:`evaluate_news_classifier` are logged.
+    ``location`` is a folder of tables, or names tab-separated text files. The line count, the
+    first line and a few predictions are logged, and on request also the class of a ``title``
+    and the words related to ``synonyms_of``.
     """
-    lines = read_lines(spark, location, "news_lines", text_files)
+    lines = scan_lines(spark, location, "news_lines")
     output = output or new_folder(spark, "news-classification")
     report = evaluate_news_classifier(lines, output, title=title, synonyms_of=synonyms_of)
     log.info("Read %d lines. The first is %r.", report.n_lines, report.first_line)
@@ -144,11 +144,9 @@ def news_classification_job(
     return report.by_smoothing
 
 
-def news_synonyms_job(
-    spark: SparkSession, location: str, word: str = "STOCKS", text_files: bool = False
-) -> DataFrame:
+def news_synonyms_job(spark: SparkSession, location: str, word: str = "STOCKS") -> DataFrame:
     """From raw news lines to the ten words that titles use most like ``word``."""
-    lines = spread(read_lines(spark, location, "news_lines", text_files))
+    lines = spread(scan_lines(spark, location, "news_lines"))
     return find_synonyms(_title_vectors(accepted(check_news(lines))), word)
 
 
@@ -297,8 +295,8 @@ def news_sweep_hash_width(
     spark: SparkSession, folder: str, widths: Sequence[int] = HASH_WIDTHS
 ) -> DataFrame:
     """For each number of buckets: those in use, those that tokens share, and the accuracy."""
-    articles = _articles(spark, folder)
-    articles = materialize(articles.select("label", _is_train(), tokenize(articles.title).alias("tokens")))
+    tokens = tokenize(F.col("title")).alias("tokens")
+    articles = materialize(_articles(spark, folder).select("label", _is_train(), tokens))
     schema = "model int, n_buckets int"
     each_width = inline_rows(enumerate(widths), schema)
 
@@ -314,7 +312,8 @@ def news_sweep_hash_width(
     models = _models(count_terms(documents, ["model", *COUNT_KEYS]), widths)
     predictions = predict_with(documents.where("not is_train").drop("tokens"), models)
     accuracy = multiclass_report(confusion_counts(predictions, ["model"]), ["model"])
-    report = for_every_setting(collisions.join(accuracy, "model", "full"), enumerate(widths), schema)
+    figures = collisions.join(accuracy, "model", "full")
+    report = for_every_setting(figures, enumerate(widths), schema)
     return report.select("n_buckets", "n_used", "n_shared", "n_test", "n_correct", "accuracy")
 
 

@@ -9,7 +9,8 @@ def _tokens(text: str) -> str:
 
 
 def _class_name(label: str) -> str:
-    return f"['unknown', 'business', 'science and technology', 'entertainment', 'health'][{label} + 2]"
+    names = ["unknown", "business", "science and technology", "entertainment", "health"]
+    return f"{names}[{label} + 2]"
 
 
 ARTICLES = f"""
@@ -55,7 +56,8 @@ model AS (
         ln((coalesce(w, 0) + smoothing) / (coalesce(total, 0) + n_buckets * smoothing))
             AS log_probability
     FROM classes JOIN idfs USING (fit)
-    LEFT JOIN (SELECT fit, label, sum(w) AS total FROM class_weights GROUP BY ALL) USING (fit, label)
+    LEFT JOIN (SELECT fit, label, sum(w) AS total FROM class_weights GROUP BY ALL)
+        USING (fit, label)
     LEFT JOIN class_weights USING (fit, label, bucket)
 ),
 evidence AS (
@@ -162,7 +164,8 @@ SMOOTHING_SWEEP = query(
     curve_areas("areas", "SELECT fit, label, (prediction > 0.5)::INTEGER FROM predictions"),
     f"""
 SELECT fit AS smoothing, {_ACCURACY}, {_SQUARED_ERRORS}, any_value(area_roc) AS legacy_auc
-FROM (SELECT DISTINCT fit FROM classes) LEFT JOIN predictions USING (fit) LEFT JOIN areas USING (fit)
+FROM (SELECT DISTINCT fit FROM classes)
+LEFT JOIN predictions USING (fit) LEFT JOIN areas USING (fit)
 GROUP BY fit""",
 )
 

@@ -6,6 +6,10 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +23,7 @@ from fitwright.operators.curves import (
     score_counts,
     threshold_curve,
 )
+from fitwright.operators.estimators import GradientDescent
 from fitwright.operators.frames import small_frame
 from fitwright.operators.gradients import Layout
 from fitwright.operators.linear import Descent, LinearModel, fit_linear, with_margins
@@ -27,7 +32,7 @@ from fitwright.operators.scaling import Scaler, summarize_features
 from fitwright.sources.files import read_text_lines, spread, write_text_lines
 from fitwright.sources.pages import N_FEATURES, check_pages, page_records
 from fitwright.sources.quarantine import accepted, quarantine, rejected
-from fitwright.sources.tables import read_lines, read_table
+from fitwright.sources.tables import read_table, scan_lines
 from fitwright.storage import materialize, new_folder
 
 LOGISTIC = Descent("logistic", iterations=100, step_size=1.0, penalty=0.0)
@@ -70,7 +75,12 @@ class PageHoldout:
 
     def fit(self, fits: Mapping[tuple, Descent]) -> dict[tuple, LinearModel]:
         """Fit all settings to the training points in shared passes."""
-        return fit_linear(self.points.where("is_train"), _LAYOUT, fits)
+        return fit_linear(self.training, _LAYOUT, fits)
+
+    @property
+    def training(self) -> DataFrame:
+        """The points to learn from."""
+        return self.points.where("is_train")
 
     @property
     def test(self) -> DataFrame:
@@ -79,16 +89,16 @@ class PageHoldout:
 
 
 def page_classification_job(
-    spark: SparkSession, location: str, text_files: bool = False, output: str | None = None
+    spark: SparkSession, location: str, output: str | None = None
 ) -> DataFrame:
     """From raw page lines to a report on 15 logistic models, all tested on the same holdout.
 
     The experiments compare raw with standardized features, then vary the iteration limit and
-    the step size. ``location`` is a folder of tables or, with ``text_files``, tab-separated
-    files. Lines that cannot be trained on are written to ``<output>/quarantine``.
+    the step size. ``location`` is a folder of tables, or names tab-separated text files.
+    Lines that cannot be trained on are written to ``<output>/quarantine``.
     """
     output = output or new_folder(spark, "page-classification")
-    checked = check_pages(spread(read_lines(spark, location, "page_lines", text_files)))
+    checked = check_pages(spread(scan_lines(spark, location, "page_lines")))
     screened = quarantine(checked, f"{output}/quarantine", _EVIDENCE, PageHoldout.columns())
     pages = PageHoldout(screened.kept)
     experiments = {
@@ -120,7 +130,7 @@ def page_labeled_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_rejected_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the other lines, unchanged, to ``<output>/quarantine``, and say why each is there."""
+    """Write unusable lines, unchanged, to ``<output>/quarantine``, and say why each is there."""
     path = f"{output or new_folder(spark, 'page-validation')}/quarantine"
     lines = rejected(check_pages(read_table(spark, folder, "page_lines")))
     evidence = lines.select(*_EVIDENCE, "reason")
@@ -183,7 +193,7 @@ def page_feature_curve_areas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_curve_areas(spark: SparkSession, folder: str, max_thresholds: int = 1000) -> DataFrame:
-    """The same areas from a limited number of thresholds, for very many distinct scores."""
+    """Each feature's curve areas from a limited number of thresholds, for very many scores."""
     points = materialize(_points(spark, folder).select("label", "features"))
     areas = feature_curve_areas(points, max_thresholds)
     return areas.withColumn("n_thresholds", F.col("n_thresholds").cast("int"))
@@ -193,7 +203,7 @@ def page_scoring(spark: SparkSession, folder: str, output: str | None = None) ->
     """Save the scaler and logistic model to ``<output>/model``, and judge unlabelled pages."""
     model_path = f"{output or new_folder(spark, 'page-scoring')}/model"
     pages = PageHoldout.read(spark, folder)
-    model = pages.fit({(): pages.standardized(LOGISTIC)}).get(())
+    model = pages.standardized(LOGISTIC).fit(pages.training, _LAYOUT)
     if model is None:
         schema = "line_id bigint, page_key string, probability double, prediction double"
         return small_frame(spark, [], schema)
@@ -284,6 +294,38 @@ def page_added_topic_feature(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("feature_set", "n_features", *_FIGURES)
 
 
+def page_solver_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out figures of gradient descent beside those of Spark's quasi-Newton solvers.
+
+    All see the same standardized features, loss and penalty, so a gap shows what the fixed step
+    schedule and its early stop give away.
+    """
+    points = PageHoldout.read(spark, folder).points
+    points = points.select("label", "is_train", array_to_vector(points.features).alias("raw"))
+    if points.where("is_train").isEmpty():
+        figures = ", ".join(f"{name} double" for name in _FIGURES)
+        return small_frame(spark, [], f"solver string, n_test bigint, {figures}")
+    scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="features").fit(points)
+    training, test = points.where("is_train"), points.where("not is_train")
+
+    descent = GradientDescent()
+    grid = [
+        {descent.loss: fit.loss, descent.regParam: fit.penalty, descent.predictionCol: name}
+        for name, fit in {"logistic_descent": LOGISTIC, "svm_descent": SVM}.items()
+    ]
+    alike = {"fitIntercept": False, "standardization": False, "rawPredictionCol": ""}
+    solvers = [
+        *descent.fit(scaler.transform(training), grid),
+        LogisticRegression(predictionCol="logistic_lbfgs", probabilityCol="", **alike),
+        LinearSVC(predictionCol="svm_owlqn", regParam=SVM.penalty, **alike),
+    ]
+    predicted = Pipeline(stages=[scaler, *solvers]).fit(training).transform(test)
+    names = [solver.getPredictionCol() for solver in solvers]
+    report = binary_report(predicted.unpivot("label", names, "solver", "prediction"), ["solver"])
+    report = for_every_setting(report, [(name,) for name in names], "solver string")
+    return report.select("solver", "n_test", *_FIGURES)
+
+
 def _points(spark: SparkSession, folder: str) -> DataFrame:
     return accepted(check_pages(read_table(spark, folder, "page_lines")))
 

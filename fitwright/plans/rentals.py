@@ -27,15 +27,8 @@ from fitwright.operators.trees import (
 )
 from fitwright.sources.files import spread, write_header_csv
 from fitwright.sources.quarantine import accepted, quarantine
-from fitwright.sources.rentals import (
-    CATEGORIES,
-    LABEL,
-    MEASURES,
-    check_rentals,
-    check_requests,
-    read_rental_csv,
-)
-from fitwright.sources.tables import read_table, scan_table
+from fitwright.sources.rentals import CATEGORIES, LABEL, MEASURES, check_rentals, check_requests
+from fitwright.sources.tables import read_table, scan_rentals, scan_table
 from fitwright.storage import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -119,23 +112,25 @@ class RentalHoldout:
         points = as_points(self.records, self.categories)
         return points.withColumns({"one_hot_features": one_hot, "actual": points.label})
 
+    @property
+    def training(self) -> DataFrame:
+        """The points to learn from."""
+        return self.points.where("is_train")
+
     @property
     def test(self) -> DataFrame:
         """The held-out points."""
         return self.points.where("not is_train")
 
-    def fit_linear(self, fits: Mapping[tuple, Descent]) -> dict[tuple, LinearModel]:
-        """Fit linear models to the one-hot training vectors."""
-        return fit_linear(self.points.where("is_train"), layout_of(self.categories), fits)
-
     def fit_demand_model(self) -> DemandModel:
         """The least-squares model with the usual settings."""
-        untrained = LinearModel((0.0,) * layout_of(self.categories).width, self.categories.width)
-        return DemandModel(self.categories, self.fit_linear({(): LEAST_SQUARES}).get((), untrained))
+        layout = layout_of(self.categories)
+        untrained = LinearModel((0.0,) * layout.width, layout.n_indicators)
+        return DemandModel(self.categories, LEAST_SQUARES.fit(self.training, layout) or untrained)
 
     def fit_trees(self) -> dict[str, RegressionTree]:
         """A tree on the raw training vectors and one on the one-hot vectors."""
-        return fit_trees(self.points.where("is_train"), TREES)
+        return fit_trees(self.training, TREES)
 
 
 @dataclass(frozen=True)
@@ -181,17 +176,15 @@ def compare_demand_models(records: DataFrame, output: str) -> DemandReport:
 
 
 def rental_demand_job(
-    spark: SparkSession, location: str, csv_files: bool = False, output: str | None = None
+    spark: SparkSession, location: str, output: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """From hourly records to the held-out errors of one linear and two tree regressors.
 
-    ``location`` is a folder of tables or, with ``csv_files``, CSV files with a header. The row
-    count, the first records and a few predictions are logged.
+    ``location`` is a folder of tables, or names CSV files with a header; set ``multi_line`` if
+    their cells may hold line breaks. The row count, the first records and a few predictions
+    are logged.
     """
-    if csv_files:
-        records = read_rental_csv(spark, location)
-    else:
-        records = scan_table(spark, location, "rental_hours")
+    records = scan_rentals(spark, location, multi_line)
     report = compare_demand_models(records, output or new_folder(spark, "rental-demand"))
     log.info("Read %d rental records.", report.n_records)
     for row in report.first_records:
@@ -234,7 +227,7 @@ def rental_read_records(spark: SparkSession, folder: str, output: str | None = N
     """
     output = output or new_folder(spark, "rental-export")
     write_header_csv(read_table(spark, folder, "rental_hours"), f"{output}/records")
-    records = read_rental_csv(spark, f"{output}/records", multi_line=True)
+    records = scan_rentals(spark, f"{output}/records", multi_line=True)
     measures = [F.col("measures")[position].alias(name) for position, name in enumerate(MEASURES)]
     typed = ["instant", *CATEGORIES, *measures, F.col("label").alias(LABEL)]
     return quarantine(check_rentals(records), f"{output}/quarantine", records.columns, typed).kept
@@ -333,7 +326,8 @@ def rental_sweep_step_size(
 ) -> DataFrame:
     """How the step size changes the linear model's convergence and held-out errors."""
     rentals = RentalHoldout.read(spark, folder)
-    models = rentals.fit_linear({(s,): replace(LEAST_SQUARES, step_size=s) for s in step_sizes})
+    fits = {(size,): replace(LEAST_SQUARES, step_size=size) for size in step_sizes}
+    models = fit_linear(rentals.training, layout_of(rentals.categories), fits)
     scored = with_margins(rentals.test, models, "step_size double")
     report = regression_report(scored.withColumnRenamed("margin", "prediction"), ["step_size"])
     fitted = [(*key, model.iterations_run) for key, model in models.items()]

@@ -124,7 +124,8 @@ SELECT position, feature, value, w[position + 1] AS weight, iterations_run
 FROM fitted, (
     SELECT position, feature, value FROM dictionary
     UNION ALL
-    SELECT (count(*) + unnest(range(4)))::INTEGER, unnest(['temp', 'atemp', 'hum', 'windspeed']), NULL
+    SELECT (count(*) + unnest(range(4)))::INTEGER,
+        unnest(['temp', 'atemp', 'hum', 'windspeed']), NULL
     FROM dictionary
 )""",
 )

@@ -8,7 +8,7 @@ from fitwright.operators.names import recognize_names
 from fitwright.operators.segmentation import Dictionary, segment
 from fitwright.operators.tfidf import N_BUCKETS, count_terms, inverse_frequencies, tfidf
 from fitwright.operators.word_pairs import segment_by_pairs
-from fitwright.sources.tables import scan_table
+from fitwright.sources.tables import read_table, scan_table
 from fitwright.storage import materialize
 
 N_PATHS = 3
@@ -99,6 +99,6 @@ def recognize_unlisted_names(
     return recognize_names(*_inputs(spark, folder), min_confidence)
 
 
-def _inputs(spark: SparkSession, folder: str) -> list[DataFrame]:
-    names = ("unspaced_sentences", "lexicon", "gazetteer")
-    return [scan_table(spark, folder, name) for name in names]
+def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    sentences = read_table(spark, folder, "unspaced_sentences")
+    return sentences, scan_table(spark, folder, "lexicon"), scan_table(spark, folder, "gazetteer")

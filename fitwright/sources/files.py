@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.storage import file_size
+from fitwright.storage import input_bytes
 
 MALFORMED_ROW = "malformed_row"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_MIN_TASK_BYTES = 256 * 1024
+_MIN_TASK_BYTES = 64 * 1024
 _WELL_SPLIT_BYTES = 16 * 1024 * 1024
 _CSV_DIALECT = {
     "header": True,
@@ -21,19 +21,14 @@ _CSV_DIALECT = {
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share the rows of a few small files among the cores, by the id in their first column.
+    """Share the rows of a small input among the cores, by the id in their first column.
 
-    Larger inputs split well by themselves and are not shuffled.
+    Such an input is often a single row group or file. A large one is not shuffled.
     """
-    spark = scan.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
-    if not 0 < len(files) < cores:
+    cores, n_bytes = scan.sparkSession.sparkContext.defaultParallelism, input_bytes(scan)
+    if not _MIN_TASK_BYTES < n_bytes < cores * _WELL_SPLIT_BYTES:
         return scan
-    n_bytes = sum(file_size(spark, name) for name in files)
-    n_tasks = min(cores, n_bytes // _MIN_TASK_BYTES + 1)
-    if n_tasks <= len(files) or n_bytes > cores * _WELL_SPLIT_BYTES:
-        return scan
-    return scan.repartition(n_tasks, scan.columns[0])
+    return scan.repartition(min(cores, n_bytes // _MIN_TASK_BYTES + 1), scan.columns[0])
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -38,7 +38,7 @@ class Screened:
 def quarantine(
     checked: DataFrame, path: str, evidence: Sequence[str], keep: Sequence[str | Column]
 ) -> Screened:
-    """In one pass, write the ``evidence`` of rejected records to a new table and ``keep`` the rest."""
+    """Write the ``evidence`` of rejected records to a new table, and ``keep`` the others."""
     good = F.col("reason").isNull()
     staged = materialize(
         checked.select(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitwright.sources.files import read_text_lines, spread
-from fitwright.sources.rentals import TEXT_COLUMNS
+from fitwright.sources.rentals import TEXT_COLUMNS, read_rental_csv
+from fitwright.storage import glob
 
 SCHEMAS = {
     "page_lines": "line_id bigint, line string",
@@ -33,6 +34,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(scan_table(spark, folder, name))
 
 
-def read_lines(spark: SparkSession, location: str, name: str, text_files: bool) -> DataFrame:
-    """The lines of the table ``name`` in a folder of tables, or those of plain text files."""
-    return read_text_lines(spark, location) if text_files else scan_table(spark, location, name)
+def scan_lines(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The table ``name`` if ``location`` is a folder of tables, and otherwise its text files."""
+    if _holds_tables(spark, location):
+        return scan_table(spark, location, name)
+    return read_text_lines(spark, location)
+
+
+def scan_rentals(spark: SparkSession, location: str, multi_line: bool = False) -> DataFrame:
+    """``rental_hours`` if ``location`` is a folder of tables, and otherwise its CSV files."""
+    if _holds_tables(spark, location):
+        return scan_table(spark, location, "rental_hours")
+    return read_rental_csv(spark, location, multi_line)
+
+
+def _holds_tables(spark: SparkSession, location: str) -> bool:
+    return bool(glob(spark, location, f"{{{','.join(SCHEMAS)}}}.parquet"))

@@ -44,10 +44,9 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The size in bytes of a file as listed by ``DataFrame.inputFiles``."""
-    file_system, location = _resolve(spark, spark.sparkContext._jvm.java.net.URI(uri))
-    return file_system.getFileStatus(location).getLen()
+def input_bytes(scan: DataFrame) -> int:
+    """Spark's estimate of a scan's size, from the file listing that it already has."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

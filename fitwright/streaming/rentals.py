@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.operators.linear import Descent, LinearModel, fit_linear, with_margins
+from fitwright.operators.linear import Descent, LinearModel, with_margins
 from fitwright.operators.metrics import ERROR_SUMS_SCHEMA, error_figures, error_sums
 from fitwright.plans.rentals import DemandModel, layout_of, train_demand_model
 from fitwright.sources.rentals import check_requests
@@ -35,8 +35,8 @@ class RentalScoring(_RequestJob):
 
     def __init__(self, spark: SparkSession, output: str, model_path: str) -> None:
         super().__init__(spark, output, model_path)
-        key = "request_id bigint, status string"
-        self.scores = BatchTable(spark, f"{output}/scores", f"{key}, actual double, prediction double")
+        key, numbers = "request_id bigint, status string", "actual double, prediction double"
+        self.scores = BatchTable(spark, f"{output}/scores", f"{key}, {numbers}")
         self.quarantine = BatchTable(spark, f"{output}/quarantine", f"{key}, raw_record string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -101,7 +101,7 @@ class OnlineRegression(_RequestJob):
         self.errors.commit(batch_id, by_model.agg(*error_sums()))
 
         descent = replace(ONLINE_DESCENT, initial_weights=online.weights)
-        learned = fit_linear(points, layout_of(self.model.categories), {(): descent}).get((), online)
+        learned = descent.fit(points, layout_of(self.model.categories)) or online
         self.weights.publish(batch_id, lambda folder: learned.save(self.spark, folder))
 
     def result(self) -> DataFrame:

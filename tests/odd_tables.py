@@ -54,11 +54,12 @@ def news_line(key, title, category, story="s1"):
     return f"{key}\t{title}\thttp://news.example/\tPaper\t{category}\t{story}\tnews.example\t1"
 
 
-def rental_row(instant, **changed_cells):
+def rental_row(instant, /, **changed_cells):
     """A rental record whose count depends on the hour and the temperature."""
     chance = random.Random(instant)
     hour, temp = chance.choice([2, 9, 10, 17]), round(chance.random(), 2)
-    categories = [chance.randint(1, 4), 0, 3, hour, 0, chance.randint(0, 6), 1, chance.randint(1, 2)]
+    season, weekday, weather = chance.randint(1, 4), chance.randint(0, 6), chance.randint(1, 2)
+    categories = [season, 0, 3, hour, 0, weekday, 1, weather]
     count = round(10 * hour + 50 * temp + chance.randint(0, 9))
     cells = ["2024-03-02", *categories, temp, 0.25, 0.8, 0, 1, 2, count]
     record = dict(zip(COLUMNS, [instant, *map(str, cells)], strict=True))
@@ -109,7 +110,7 @@ def odd_tables():
         "news_lines": _odd_news_lines(),
         "headline_feed": _odd_headlines(),
         "rental_requests": _odd_requests(),
-        "documents": [(None, "b"), ("film", None), ("", ""), ("  ", "B"), ("a\nb c" * 900, "é")] * 3,
+        "documents": _odd_documents(),
         "embeddings": [(vector,) for vector in _odd_vectors()],
         "unspaced_sentences": [(text,) for text in _odd_sentences()],
     }
@@ -139,10 +140,12 @@ def _vector(seed):
 def _odd_page_lines():
     good = page_line(100, 1)
     numbers = ["?", " 1.5 ", "+.5", "5.", "1E-2", "-0", "-1", "0" * 400 + "1"]
-    others = ["", " ?", "NaN", "Infinity", "0,5", "1e999", "9" * 400, "1d", "0x1p1", "１", "-", "1.2.3"]
+    others = ["", " ?", "NaN", "Infinity", "0,5", "1e999", "9" * 400]
+    others += ["1d", "0x1p1", "１", "-", "1.2.3"]
     return [
         *["", " \t ", '""', "\N{ZERO WIDTH NO-BREAK SPACE}" + good, "\t".join(["url"] * 27)],
-        *[good, good, f"\t {good}\t\x01", good.replace('"', ""), f"{good}\t1", good[: good.rindex("\t")]],
+        *[good, good, f"\t {good}\t\x01", good.replace('"', "")],
+        *[f"{good}\t1", good[: good.rindex("\t")]],
         *[page_line(200 + at, at % 2, f5=text) for at, text in enumerate(numbers + others)],
         *[page_line(300, label) for label in ["?", "2", "", "1.0", " 0 ", "-0", "1e0", "yes"]],
         *[page_line("", 0, ""), page_line(301, 1, "?"), page_line(302, "?", f20="9", f3="?")],
@@ -202,6 +205,10 @@ def _odd_requests():
     return [*timed, (None, good)]
 
 
+def _odd_documents():
+    return [(None, "b"), ("film", None), ("", ""), ("  ", "B"), ("a\nb c" * 900, "é")] * 3
+
+
 def _odd_vectors():
     first = _vector(1)
     spoiled = [[value, *first[1:]] for value in (None, float("nan"), float("inf"))]

@@ -1,10 +1,11 @@
-"""Comparing results, and writing small tables."""
+"""Helpers for comparing results."""
 
 import math
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 from fitwright.session import BROADCAST_BYTES
@@ -41,6 +42,19 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def brute_force_neighbours(ids, matrix, k):
+    """(id, rank, neighbour, similarity) from comparing all pairs."""
+    order = sorted(range(len(ids)), key=ids.__getitem__)
+    ids, matrix = [ids[at] for at in order], matrix[order].astype(float)
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = []
+    for at, unit in enumerate(units):
+        cosines = np.clip((units * unit).sum(axis=1), -1, 1)
+        others = [other for other in np.argsort(-cosines, kind="stable")[: k + 1] if other != at]
+        rows += [(ids[at], n, ids[o], float(cosines[o])) for n, o in enumerate(others[:k], 1)]
+    return rows
+
+
 def run_sql(sql, folder):
     """The result of DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:
