@@ -14,11 +14,6 @@ def probability(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def logistic_loss(label: Column, margin: Column) -> Column:
-    """``ln(1 + exp(margin)) - label * margin``, in a form that cannot overflow."""
-    return F.greatest(margin, F.lit(0.0)) - label * margin + F.log1p(F.exp(-F.abs(margin)))
-
-
 def absolute_error(actual: Column, prediction: Column) -> Column:
     """The distance between the two values."""
     return F.abs(actual - prediction)

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
     HasFeaturesCol,
@@ -35,10 +36,15 @@ class GradientDescentModel(Model, _Stage):
 
     weights = Param(Params._dummy(), "weights", "one per feature", TypeConverters.toListFloat)
 
+    @property
+    def coefficients(self) -> DenseVector:
+        """The weights, under the name that Spark's linear models give them."""
+        return DenseVector(self.getOrDefault(self.weights))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         features = vector_to_array(F.col(self.getFeaturesCol())).alias("features")
         points = dataset.select(F.struct("*").alias("row"), features)
-        scored = LinearModel(tuple(self.getOrDefault(self.weights))).predict(points)
+        scored = LinearModel(tuple(self.coefficients.tolist())).predict(points)
         margin = scored.margin
         prediction = margin if self.getLoss() == "squared" else predicted_class(margin)
         return scored.select("row.*", prediction.alias(self.getPredictionCol()))

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import inline_rows
@@ -31,9 +31,9 @@ def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(F.struct(*named))))
 
 
-def preview(frame: DataFrame, order: Sequence[str], n_rows: int) -> list[Row]:
-    """The first rows by ``order``. Each task keeps its own best rows, so nothing is sorted."""
-    return frame.orderBy(*order).take(n_rows)
+def preview(frame: DataFrame, n_rows: int) -> list[dict[str, Any]]:
+    """The first rows as dictionaries. On an ordered frame this is a top-k, not a full sort."""
+    return [row.asDict(recursive=True) for row in frame.take(n_rows)]
 
 
 @contextmanager

@@ -11,10 +11,12 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import inline_rows, literal
+from fitwright.operators.batches import sum_over_batches, to_matrix
 from fitwright.operators.gradients import SLOPES, Layout, Objective, gradient_source
 from fitwright.operators.scaling import Scaler
 from fitwright.storage import read_json, write_json
@@ -73,14 +75,59 @@ class LinearModel:
 
     def predict(self, points: DataFrame) -> DataFrame:
         """Add the ``margin`` of each point, which is given unscaled."""
-        return _add_margin(points.withColumn("_model", F.lit(0)), [self])
+        return with_margins(points, {(0,): self}, "_only int").drop("_only")
 
 
 def with_margins(points: DataFrame, models: Mapping[tuple, LinearModel], keys: str) -> DataFrame:
-    """One row per point and model, with the model's key as columns ``keys`` and its ``margin``."""
-    rows = [(*key, position) for position, key in enumerate(models)]
-    repeated = points.select("*", inline_rows(rows, f"{keys}, _model int"))
-    return _add_margin(repeated, list(models.values()))
+    """One row per point and model, with the model's key as columns ``keys`` and its ``margin``.
+
+    Features are centred before they are multiplied, so a point at the mean gets exactly 0. A
+    point with a null input gets null.
+    """
+    split, width = next(((m.n_indicators, len(m.weights)) for m in models.values()), (0, 0))
+    rows, by_indicator = [], []
+    for position, (key, model) in enumerate(models.items()):
+        centres, factors = _scaling(model.scaler, width)
+        slopes = model.weights * factors
+        offset = 0.0 - centres[:split] @ slopes[:split]
+        rows.append((*key, position, offset, centres[split:].tolist(), slopes[split:].tolist()))
+        by_indicator.append(slopes[:split].tolist())
+    schema = f"{keys}, _model int, margin double, _centres array<double>, _slopes array<double>"
+
+    # Spelled out, the sum compiles to straight code; a fold over the arrays is interpreted.
+    terms = [
+        f"(get(features, {at}) - get(_centres, {at})) * get(_slopes, {at})"
+        for at in range(width - split)
+    ]
+    margin = F.expr(_sum_of(["margin", *terms]))
+    if split:
+        own = F.get(literal(by_indicator, "array<array<double>>"), "_model")
+        margin += F.aggregate("indicators", F.lit(0.0), lambda total, at: total + F.get(own, at))
+    scored = points.select("*", inline_rows(rows, schema)).withColumn("margin", margin)
+    return scored.drop("_model", "_centres", "_slopes")
+
+
+def loss_and_accuracy(
+    points: DataFrame, models: Sequence[LinearModel]
+) -> list[tuple[float | None, float | None]]:
+    """The mean logistic loss and the accuracy of each model on dense points, or None for none.
+
+    Unlike :func:`with_margins` this makes no row per point and model, so it suits hundreds of
+    models, such as the snapshots of a descent.
+    """
+    terms = [(*_scaling(m.scaler, len(m.weights)), np.array(m.weights)) for m in models]
+
+    def summand(batch: pa.RecordBatch) -> np.ndarray:
+        features, labels = to_matrix(batch["features"]), batch["label"].to_numpy()
+        sums = np.zeros((len(terms), 3))
+        for at, (centres, factors, weights) in enumerate(terms):
+            margins = (features - centres) @ (factors * weights)
+            losses = np.logaddexp(0, (1 - 2 * labels) * margins)
+            sums[at] = losses.sum(), np.count_nonzero((margins > 0) == labels), len(labels)
+        return sums
+
+    sums = sum_over_batches(points.select("features", "label"), summand, (len(terms), 3))
+    return [(loss / n, right / n) if n else (None, None) for loss, right, n in sums.tolist()]
 
 
 def fit_linear(
@@ -160,35 +207,6 @@ def _scaling(scaler: Scaler | None, width: int) -> Sequence[np.ndarray]:
     return np.array(scaler.means), np.divide(1, deviations, np.zeros(width), where=deviations > 0)
 
 
-def _add_margin(points: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
-    """The margin under the model at position ``_model``; null if an input is null.
-
-    Features are centred before they are multiplied, so a point at the mean gets exactly 0.
-    """
-    split, width = (models[0].n_indicators, len(models[0].weights)) if models else (0, 0)
-    centres, slopes = np.zeros((2, len(models), width))
-    for at, model in enumerate(models):
-        centres[at], factors = _scaling(model.scaler, width)
-        slopes[at] = model.weights * factors
-
-    def own_row(matrix: np.ndarray) -> Column:
-        return F.get(literal(matrix.tolist(), "array<array<double>>"), "_model")
-
-    # Spelled out, the sum compiles to straight code; a fold over the arrays is interpreted.
-    terms = [
-        f"(get(features, {at}) - get(_centres, {at})) * get(_slopes, {at})"
-        for at in range(width - split)
-    ]
-    dense = {"_centres": own_row(centres[:, split:]), "_slopes": own_row(slopes[:, split:])}
-    scored = points.withColumns(dense).withColumn("margin", F.expr(_sum_of(["0D", *terms])))
-    if split:
-        offset = own_row(-(centres * slopes)[:, :split].sum(axis=1, keepdims=True))[0]
-        by_position = own_row(slopes[:, :split])
-        sparse = F.aggregate("indicators", offset, lambda total, at: total + F.get(by_position, at))
-        scored = scored.withColumn("margin", F.col("margin") + sparse)
-    return scored.drop("_model", *dense)
-
-
 def _sum_of(terms: Sequence[str]) -> str:
     """A balanced sum, which keeps the expression shallow however many terms it has."""
     half = len(terms) // 2

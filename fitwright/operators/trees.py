@@ -1,12 +1,10 @@
 """Regression trees, grown by ``pyspark.ml`` and exposed as tables of nodes."""
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import inline_rows
 from fitwright.functions.draws import SEED
+from fitwright.session import side_by_side
 from fitwright.storage import new_folder
 
 NODE_SCHEMA = "node int, feature int, threshold double, n_rows bigint, prediction double"
@@ -94,11 +93,8 @@ class RegressionTree:
         return [self.nodes[n >> max(n.bit_length() - 1 - max_depth, 0)] for n in leaves]
 
 
-def fit_trees(points: DataFrame, fits: Mapping[object, TreeSettings]) -> dict:
-    """Grow one :class:`RegressionTree` per entry of ``fits``, or none if there are no points.
-
-    A tree needs a job per level and leaves the cluster idle in between, so they grow together.
-    """
+def fit_trees[K](points: DataFrame, fits: Mapping[K, TreeSettings]) -> dict[K, RegressionTree]:
+    """Grow one tree per entry of ``fits``, or none if there are no points."""
     if points.isEmpty():
         return {}
     spark = points.sparkSession
@@ -109,12 +105,8 @@ def fit_trees(points: DataFrame, fits: Mapping[object, TreeSettings]) -> dict:
         )
         return RegressionTree(spark, settings, regressor.fit(_with_vector(points, settings)))
 
-    with ThreadPoolExecutor(len(fits)) as pool:
-        growing = {
-            key: pool.submit(inheritable_thread_target(spark)(grow), settings)
-            for key, settings in fits.items()
-        }
-        return {key: tree.result() for key, tree in growing.items()}
+    trees = side_by_side(spark, *[partial(grow, settings) for settings in fits.values()])
+    return dict(zip(fits, trees, strict=True))
 
 
 def quantile_thresholds(

@@ -2,9 +2,8 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import inline_rows
@@ -29,7 +28,7 @@ from fitwright.sources.files import read_text_lines, spread, write_text_lines
 from fitwright.sources.news import check_news, class_name
 from fitwright.sources.quarantine import accepted, quarantine
 from fitwright.sources.tables import read_table, scan_lines, scan_table
-from fitwright.storage import materialize, new_folder
+from fitwright.storage import materialize, new_folder, record_findings, store
 
 log = logging.getLogger(__name__)
 
@@ -45,18 +44,6 @@ _EVIDENCE = ("line_id", "line")
 _SKETCH_BITS = 16
 
 
-@dataclass(frozen=True)
-class NewsReport:
-    """What :func:`evaluate_news_classifier` found. The last two are None unless asked for."""
-
-    n_lines: int
-    first_line: str | None
-    sample_predictions: list[Row]
-    by_smoothing: DataFrame
-    title_class: str | None
-    synonyms: DataFrame | None
-
-
 def text_buckets(text: str, n_buckets: int = N_BUCKETS) -> Column:
     """The hash ``buckets`` of the tokens in the column ``text``."""
     return hash_buckets(tokenize(F.col(text)), n_buckets).alias("buckets")
@@ -76,7 +63,7 @@ def classify_titles(rows: DataFrame, model: NaiveBayes) -> DataFrame:
 
 def find_synonyms(vectors: DataFrame, word: str, k: int = N_SYNONYMS) -> DataFrame:
     """The ``k`` words closest to ``word``, whatever its case. An unknown word is logged."""
-    items = materialize(vectors.selectExpr("word as id", "vector"))
+    items = vectors.withColumnRenamed("word", "id")
     if items.where(items.id == word.lower()).isEmpty():
         log.warning("The word %r is not in the vocabulary, so it has no synonyms.", word.lower())
     return nearest_to(items, word.lower(), k).withColumnRenamed("id", "word")
@@ -88,12 +75,8 @@ def evaluate_news_classifier(
     smoothings: Sequence[float] = SMOOTHINGS,
     title: str | None = None,
     synonyms_of: str | None = None,
-) -> NewsReport:
-    """Fit Naive Bayes to raw news lines and test it at each smoothing, on one holdout.
-
-    Short lines are written to ``<output>/quarantine``. On request the report also names the
-    class of a ``title``, and lists the words that the same titles relate to ``synonyms_of``.
-    """
+) -> DataFrame:
+    """:func:`news_classification_job` for any frame of ``line_id`` and ``line``."""
     kept = ["line_id", "label", _is_train(), text_buckets("title")]
     kept += [] if synonyms_of is None else ["title"]
     screened = quarantine(check_news(spread(lines)), f"{output}/quarantine", _EVIDENCE, kept)
@@ -101,20 +84,19 @@ def evaluate_news_classifier(
     model = NaiveBayes(TermStatistics.of(documents, N_BUCKETS))
     predictions = _predict_held_out(documents, model).select("line_id", "label", "prediction")
 
-    title_class = synonyms = None
+    findings = {
+        "n_lines": screened.count(),
+        "first_line": next((row.line for row in lines.take(1)), None),
+        "predictions": preview(predictions.orderBy("line_id"), 10),
+    }
     if title is not None:
         asked = small_frame(lines.sparkSession, [(title,)], "title string")
-        title_class = classify_titles(asked, model).first().class_name
+        findings["title_class"] = classify_titles(asked, model).first().class_name
     if synonyms_of is not None:
-        synonyms = find_synonyms(_title_vectors(documents), synonyms_of)
-    return NewsReport(
-        n_lines=screened.count(),
-        first_line=next((row.line for row in lines.take(1)), None),
-        sample_predictions=preview(predictions, ["line_id"], 10),
-        by_smoothing=_sweep_smoothing(documents, model.statistics, smoothings),
-        title_class=title_class,
-        synonyms=synonyms,
-    )
+        vectors = store(_title_vectors(documents), f"{output}/word_vectors")
+        findings["synonyms"] = preview(find_synonyms(vectors, synonyms_of), N_SYNONYMS)
+    record_findings(lines.sparkSession, output, findings)
+    return _sweep_smoothing(documents, model.statistics, smoothings)
 
 
 def news_classification_job(
@@ -123,31 +105,30 @@ def news_classification_job(
     output: str | None = None,
     title: str | None = None,
     synonyms_of: str | None = None,
+    smoothings: Sequence[float] = SMOOTHINGS,
 ) -> DataFrame:
-    """From raw news lines to the title classifier's held-out figures at six smoothings.
+    """From raw news lines to the title classifier's held-out figures at each smoothing.
 
-    ``location`` is a folder of tables, or names tab-separated text files. The line count, the
-    first line and a few predictions are logged, and on request also the class of a ``title``
-    and the words related to ``synonyms_of``.
+    ``location`` is a folder of tables, or names tab-separated text files. Short lines are
+    written to ``<output>/quarantine``. The line count, the first line and ten predictions go to
+    ``<output>/findings.json`` and the log, and on request also the class of a ``title`` and the
+    words that the same titles relate to ``synonyms_of``.
     """
     lines = scan_lines(spark, location, "news_lines")
     output = output or new_folder(spark, "news-classification")
-    report = evaluate_news_classifier(lines, output, title=title, synonyms_of=synonyms_of)
-    log.info("Read %d lines. The first is %r.", report.n_lines, report.first_line)
-    for row in report.sample_predictions:
-        log.info("Held-out line %s: label %d, predicted %d.", *row)
-    if title is not None:
-        log.info("The title %r is classed as %s.", title, report.title_class)
-    if report.synonyms is not None:
-        for row in report.synonyms.collect():
-            log.info("Related word %d: %r, with similarity %.3f.", *row)
-    return report.by_smoothing
+    return evaluate_news_classifier(lines, output, smoothings, title, synonyms_of)
 
 
-def news_synonyms_job(spark: SparkSession, location: str, word: str = "STOCKS") -> DataFrame:
-    """From raw news lines to the ten words that titles use most like ``word``."""
-    lines = spread(scan_lines(spark, location, "news_lines"))
-    return find_synonyms(_title_vectors(accepted(check_news(lines))), word)
+def news_synonyms_job(
+    spark: SparkSession, location: str, word: str = "STOCKS", output: str | None = None
+) -> DataFrame:
+    """From raw news lines to the ten words that titles use most like ``word``.
+
+    The vectors are kept in ``<output>/word_vectors``, so other words need no further training.
+    """
+    articles = accepted(check_news(spread(scan_lines(spark, location, "news_lines"))))
+    output = output or new_folder(spark, "news-synonyms")
+    return find_synonyms(store(_title_vectors(articles), f"{output}/word_vectors"), word)
 
 
 def headline_labelling_job(
@@ -323,11 +304,14 @@ def news_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def news_all_synonyms(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The ten closest words of every word. The vectors are kept in ``<output>/word_vectors``."""
-    path = f"{output or new_folder(spark, 'news-synonyms')}/word_vectors"
-    news_word_vectors(spark, folder).write.parquet(path)
-    items = spark.read.parquet(path).selectExpr("word as id", "vector")
-    return all_neighbours(items, N_SYNONYMS).toDF("word", "rank", "synonym", "similarity")
+    """The ten closest words of every word.
+
+    The result is kept in ``<output>/synonyms``, beside its vectors in ``<output>/word_vectors``.
+    """
+    output = output or new_folder(spark, "news-synonyms")
+    vectors = store(news_word_vectors(spark, folder), f"{output}/word_vectors")
+    synonyms = all_neighbours(vectors.withColumnRenamed("word", "id"), N_SYNONYMS)
+    return store(synonyms.toDF("word", "rank", "synonym", "similarity"), f"{output}/synonyms")
 
 
 def document_language_classifier(spark: SparkSession, folder: str) -> DataFrame:

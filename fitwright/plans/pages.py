@@ -6,16 +6,14 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitwright.functions.draws import N_FOLDS, fold_of, in_training
-from fitwright.functions.errors import logistic_loss, predicted_class, probability
+from fitwright.functions.errors import predicted_class, probability
 from fitwright.operators.categories import CategoryIndex
 from fitwright.operators.curves import (
     curve_areas,
@@ -26,14 +24,21 @@ from fitwright.operators.curves import (
 from fitwright.operators.estimators import GradientDescent
 from fitwright.operators.frames import small_frame
 from fitwright.operators.gradients import Layout
-from fitwright.operators.linear import Descent, LinearModel, fit_linear, with_margins
+from fitwright.operators.linear import (
+    Descent,
+    LinearModel,
+    fit_linear,
+    loss_and_accuracy,
+    with_margins,
+)
 from fitwright.operators.metrics import binary_report, for_every_setting
 from fitwright.operators.scaling import Scaler, summarize_features
+from fitwright.session import side_by_side
 from fitwright.sources.files import read_text_lines, spread, write_text_lines
 from fitwright.sources.pages import N_FEATURES, check_pages, page_records
 from fitwright.sources.quarantine import accepted, quarantine, rejected
 from fitwright.sources.tables import read_table, scan_lines
-from fitwright.storage import materialize, new_folder
+from fitwright.storage import materialize, new_folder, store
 
 LOGISTIC = Descent("logistic", iterations=100, step_size=1.0, penalty=0.0)
 SVM = Descent("hinge", iterations=100, step_size=1.0, penalty=0.01)
@@ -133,9 +138,7 @@ def page_rejected_lines(spark: SparkSession, folder: str, output: str | None = N
     """Write unusable lines, unchanged, to ``<output>/quarantine``, and say why each is there."""
     path = f"{output or new_folder(spark, 'page-validation')}/quarantine"
     lines = rejected(check_pages(read_table(spark, folder, "page_lines")))
-    evidence = lines.select(*_EVIDENCE, "reason")
-    evidence.hint("rebalance").write.parquet(path)
-    written = spark.read.schema(evidence.schema).parquet(path)
+    written = store(lines.select(*_EVIDENCE, "reason").hint("rebalance"), path)
     return written.select("line_id", "reason", "n_fields", "bad_field")
 
 
@@ -257,19 +260,15 @@ def page_training_trace(spark: SparkSession, folder: str) -> DataFrame:
         for (scaling,), descent in _both_scalings(pages, LOGISTIC).items()
         for limit in range(1, LOGISTIC.iterations + 1)
     }
-    snapshots = {
-        (scaling, limit, model.last_change): model
-        for (scaling, limit), model in pages.fit(fits).items()
-        if model.iterations_run == limit
-    }
-    keys = "scaling string, iteration int, weight_change double"
-    scored = _predict(pages.points, snapshots, keys)
-    loss = F.when(scored.is_train, logistic_loss(scored.label, scored.margin))
-    correct = F.when(~scored.is_train, (scored.prediction == scored.label).cast("int"))
-    trace = scored.groupBy("scaling", "iteration", "weight_change").agg(
-        F.avg(loss).alias("train_loss"), F.avg(correct).alias("test_accuracy")
-    )
-    return trace.select("scaling", "iteration", "train_loss", "test_accuracy", "weight_change")
+    snapshots = {(scaling, m.iterations_run): m for (scaling, _), m in pages.fit(fits).items()}
+    models = list(snapshots.values())
+    on_both_sides = [loss_and_accuracy(side, models) for side in (pages.training, pages.test)]
+    rows = [
+        (*key, loss, accuracy, snapshots[key].last_change)
+        for key, (loss, _), (_, accuracy) in zip(snapshots, *on_both_sides, strict=True)
+    ]
+    figures = "train_loss double, test_accuracy double, weight_change double"
+    return small_frame(spark, rows, f"scaling string, iteration int, {figures}")
 
 
 def page_added_topic_feature(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,32 +297,25 @@ def page_solver_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out figures of gradient descent beside those of Spark's quasi-Newton solvers.
 
     All see the same standardized features, loss and penalty, so a gap shows what the fixed step
-    schedule and its early stop give away.
+    schedule and its early stop give away. There are no rows unless training has both labels.
     """
-    points = PageHoldout.read(spark, folder).points
-    points = points.select("label", "is_train", array_to_vector(points.features).alias("raw"))
-    if points.where("is_train").isEmpty():
-        figures = ", ".join(f"{name} double" for name in _FIGURES)
-        return small_frame(spark, [], f"solver string, n_test bigint, {figures}")
-    scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="features").fit(points)
-    training, test = points.where("is_train"), points.where("not is_train")
-
-    descent = GradientDescent()
-    grid = [
-        {descent.loss: fit.loss, descent.regParam: fit.penalty, descent.predictionCol: name}
-        for name, fit in {"logistic_descent": LOGISTIC, "svm_descent": SVM}.items()
-    ]
-    alike = {"fitIntercept": False, "standardization": False, "rawPredictionCol": ""}
-    solvers = [
-        *descent.fit(scaler.transform(training), grid),
-        LogisticRegression(predictionCol="logistic_lbfgs", probabilityCol="", **alike),
-        LinearSVC(predictionCol="svm_owlqn", regParam=SVM.penalty, **alike),
-    ]
-    predicted = Pipeline(stages=[scaler, *solvers]).fit(training).transform(test)
-    names = [solver.getPredictionCol() for solver in solvers]
-    report = binary_report(predicted.unpivot("label", names, "solver", "prediction"), ["solver"])
-    report = for_every_setting(report, [(name,) for name in names], "solver string")
-    return report.select("solver", "n_test", *_FIGURES)
+    pages, models = PageHoldout.read(spark, folder), {}
+    if pages.training.select("label").distinct().count() == 2:
+        scaled = F.transform("features", lambda value, at: pages.scaler.scale(at, value))
+        training = pages.training.select("label", array_to_vector(scaled).alias("features"))
+        descent, alike = GradientDescent(), {"fitIntercept": False, "standardization": False}
+        grid = [{descent.loss: fit.loss, descent.regParam: fit.penalty} for fit in (LOGISTIC, SVM)]
+        by_descent, *converged = side_by_side(
+            spark,
+            lambda: descent.fit(training, grid),
+            lambda: LogisticRegression(regParam=LOGISTIC.penalty, **alike).fit(training),
+            lambda: LinearSVC(regParam=SVM.penalty, **alike).fit(training),
+        )
+        names = ["logistic_descent", "svm_descent", "logistic_lbfgs", "svm_owlqn"]
+        for name, model in zip(names, by_descent + converged, strict=True):
+            models[name,] = LinearModel(tuple(model.coefficients.tolist()), scaler=pages.scaler)
+    report = _evaluate(pages.test, models, "solver string")
+    return report.select("solver", "weight_norm", *_FIGURES)
 
 
 def _points(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Predicting hourly bicycle rentals from the calendar and the weather."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import literal
@@ -29,9 +28,7 @@ from fitwright.sources.files import spread, write_header_csv
 from fitwright.sources.quarantine import accepted, quarantine
 from fitwright.sources.rentals import CATEGORIES, LABEL, MEASURES, check_rentals, check_requests
 from fitwright.sources.tables import read_table, scan_rentals, scan_table
-from fitwright.storage import materialize, new_folder
-
-log = logging.getLogger(__name__)
+from fitwright.storage import materialize, new_folder, record_findings
 
 LEAST_SQUARES = Descent("squared", iterations=100, step_size=0.01, penalty=0.0)
 TREES = {
@@ -133,16 +130,6 @@ class RentalHoldout:
         return fit_trees(self.training, TREES)
 
 
-@dataclass(frozen=True)
-class DemandReport:
-    """What :func:`compare_demand_models` found."""
-
-    n_records: int
-    first_records: list[Row]
-    sample_predictions: list[Row]
-    errors: DataFrame
-
-
 def as_points(records: DataFrame, categories: CategoryIndex) -> DataFrame:
     """Give records the sparse ``indicators`` and the ``features`` that linear models read."""
     vectors = {"indicators": categories.indicators(), "features": F.col("measures")}
@@ -155,43 +142,40 @@ def layout_of(categories: CategoryIndex) -> Layout:
     return Layout(len(MEASURES), categories.width)
 
 
-def compare_demand_models(records: DataFrame, output: str) -> DemandReport:
-    """Fit a linear model and two trees to raw records, and test all three on one holdout.
-
-    Unusable records are written to ``<output>/quarantine``.
-    """
+def compare_demand_models(records: DataFrame, output: str) -> DataFrame:
+    """:func:`rental_demand_job` for any frame of raw records."""
     checked = check_rentals(spread(records))
     screened = quarantine(checked, f"{output}/quarantine", records.columns, RentalHoldout.columns())
     rentals = RentalHoldout(screened.kept)
-    predictions = _linear_predictions(rentals)
-    sample = preview(predictions.select("instant", "actual", "prediction"), ["instant"], 10)
+    linear = _linear_predictions(rentals)
+    examples = linear.select("instant", "actual", "prediction").orderBy("instant")
+    findings = {
+        "n_records": screened.count(),
+        "first_records": preview(records, 5),
+        "predictions": preview(examples, 10),
+    }
+    record_findings(records.sparkSession, output, findings)
 
     trees = rentals.fit_trees()
-    predictions = _stack(predictions.withColumnRenamed("prediction", "linear_one_hot"), trees)
+    predictions = _stack(linear.withColumnRenamed("prediction", "linear_one_hot"), trees)
     n_train = rentals.records.where("is_train").count()
     models = [(name, n_train) for name in ["linear_one_hot", *trees] if n_train]
     report = regression_report(predictions, ["model"])
-    errors = for_every_setting(report, models, "model string, n_train bigint")
-    return DemandReport(screened.count(), records.take(5), sample, errors)
+    return for_every_setting(report, models, "model string, n_train bigint")
 
 
 def rental_demand_job(
     spark: SparkSession, location: str, output: str | None = None, multi_line: bool = False
 ) -> DataFrame:
-    """From hourly records to the held-out errors of one linear and two tree regressors.
+    """From hourly records to the errors of one linear and two tree regressors on one holdout.
 
     ``location`` is a folder of tables, or names CSV files with a header; set ``multi_line`` if
-    their cells may hold line breaks. The row count, the first records and a few predictions
-    are logged.
+    their cells may hold line breaks. Unusable records are written to ``<output>/quarantine``.
+    The row count, the first five records and ten linear predictions go to
+    ``<output>/findings.json`` and the log.
     """
     records = scan_rentals(spark, location, multi_line)
-    report = compare_demand_models(records, output or new_folder(spark, "rental-demand"))
-    log.info("Read %d rental records.", report.n_records)
-    for row in report.first_records:
-        log.info("Record: %s", row.asDict())
-    for row in report.sample_predictions:
-        log.info("Held-out record %d: %g rentals, %.1f predicted.", *row)
-    return report.errors
+    return compare_demand_models(records, output or new_folder(spark, "rental-demand"))
 
 
 def rental_scoring_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Session defaults, and the one setting that the library adds to Spark's own."""
+"""Session defaults, the broadcast limit, and how work is fitted to the cluster."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.fitwright.broadcastBytes"
@@ -12,9 +14,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Iterative fits run many short jobs, and these two cut the fixed cost of each.
+    # Recording where each column was made costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
@@ -44,3 +45,10 @@ def tasks_for(spark: SparkSession, n_items: float, least: int, most: int) -> int
     """One task per core, as far as that gives each between ``least`` and ``most`` of the items."""
     cores = spark.sparkContext.defaultParallelism
     return max(math.ceil(n_items / most), min(cores, math.ceil(n_items / least)), 1)
+
+
+def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run a few iterative fits at once. Each alone leaves the cluster idle between its jobs."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -1,6 +1,7 @@
 """Shared storage: working folders, checkpoints and small files on any Hadoop file system."""
 
 import json
+import logging
 import re
 import tempfile
 import uuid
@@ -8,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -28,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for output that the caller gave no place for."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -37,6 +42,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` to a new Parquet table, and return that table."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def record_findings(spark: SparkSession, output: str, findings: dict[str, Any]) -> None:
+    """Log a job's small side results, and keep them in ``<output>/findings.json``."""
+    for name, finding in findings.items():
+        for item in finding if isinstance(finding, list) else [finding]:
+            log.info("%s: %r", name, item)
+    write_json(spark, f"{output}/findings.json", findings)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a Hadoop glob pattern, sorted."""
     literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)

@@ -56,10 +56,11 @@ class StreamJob(ABC):
         batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
         stream = reader.option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
+        process = self.process
         if self.delivery_key:
-            stream = first_deliveries(stream, self.delivery_key)
+            stream, process = first_deliveries(stream, self.delivery_key), self._process_new_rows
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self._run_batch).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
         with _default_settings(self.spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
@@ -76,7 +77,7 @@ class StreamJob(ABC):
             self.start(inbox).awaitTermination()
         return self.result()
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _process_new_rows(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Spark stores the keys of a batch only once all of it is read, even if it is a rerun.
             batch.count()

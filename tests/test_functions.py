@@ -108,8 +108,6 @@ def test_logistic_functions_stay_finite(spark):
     check(spark, errors.probability, {-1e9: 0.0, 0.0: 0.5, 1e9: 1.0}, "double")
     classes = {-1.0: 0.0, 0.0: 0.0, 1e-300: 1.0, math.nan: 0.0}
     check(spark, errors.predicted_class, classes, "double")
-    losses = {-1e9: 1e9, 0.0: math.log(2), 1e9: 0.0}
-    check(spark, lambda margin: errors.logistic_loss(F.lit(1.0), margin), losses, "double")
 
 
 def test_draw_is_the_start_of_a_seeded_digest(spark):

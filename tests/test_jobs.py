@@ -1,5 +1,6 @@
 """The end-to-end jobs: other input formats, side outputs, saved models and the command line."""
 
+import json
 import logging
 
 import pytest
@@ -45,9 +46,10 @@ def test_news_job_reads_text_files_and_reports_on_request(spark, odd_folder, tmp
             spark, str(tmp_path / "news.tsv"), str(tmp_path), "Doctor, on VIRUS", "Stocks"
         )
     assert_matches_sql(report, news_sql.SMOOTHING_SWEEP, odd_folder)
-    assert f"Read {len(lines)} lines. The first is {lines[0]!r}." in caplog.text
-    assert "is classed as health" in caplog.text
-    assert caplog.text.count("Held-out line") == caplog.text.count("Related word") == 10
+    findings = json.loads((tmp_path / "findings.json").read_text())
+    assert (findings["n_lines"], findings["first_line"]) == (len(lines), lines[0])
+    assert len(findings["predictions"]) == len(findings["synonyms"]) == 10
+    assert "title_class: 'health'" in caplog.text
     short = [(line,) for line in lines if line.rstrip("\t").count("\t") < 4]
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("line")
     assert_same_rows(rows_of(quarantined), short)
@@ -67,12 +69,13 @@ def test_demand_report(spark, odd_folder, tmp_path):
     records = scan_table(spark, odd_folder, "rental_hours")
     report = rentals.compare_demand_models(records, str(tmp_path))
     n_usable = len(run_sql(rentals_sql.TYPED_RECORDS, odd_folder))
-    assert report.n_records == records.count()
-    assert [row.instant for row in report.first_records] == [1, 2, 3, 4, 5]
-    assert len(report.sample_predictions) == 10
-    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == report.n_records - n_usable
+    findings = json.loads((tmp_path / "findings.json").read_text())
+    assert findings["n_records"] == records.count()
+    assert [row["instant"] for row in findings["first_records"]] == [1, 2, 3, 4, 5]
+    assert len(findings["predictions"]) == 10
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == records.count() - n_usable
 
-    errors = {row.model: row for row in report.errors.collect()}
+    errors = {row.model: row for row in report.collect()}
     assert set(errors) == {"linear_one_hot", "tree_raw", "tree_one_hot"}
     assert {row.n_train + row.n_test for row in errors.values()} == {n_usable}
     by_value = run_sql(rentals_sql.LINEAR_ERRORS, odd_folder).to_pylist()

@@ -15,7 +15,13 @@ from fitwright.operators import gradients
 from fitwright.operators.estimators import GradientDescent
 from fitwright.operators.frames import small_frame
 from fitwright.operators.gradients import Layout
-from fitwright.operators.linear import Descent, LinearModel, fit_linear, with_margins
+from fitwright.operators.linear import (
+    Descent,
+    LinearModel,
+    fit_linear,
+    loss_and_accuracy,
+    with_margins,
+)
 from fitwright.operators.scaling import Scaler, merge_summaries, summarize_features
 from tests.support import assert_same_rows, rows_of
 
@@ -122,6 +128,13 @@ def test_fits_without_points_are_left_out_and_nothing_stays_cached(spark, points
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
 
 
+def test_loss_stays_finite_at_any_margin(spark):
+    points = small_frame(spark, [(1, [1])], "label double, features array<double>")
+    models = [LinearModel((weight,)) for weight in (-1e9, 0.0, 1e9)]
+    assert loss_and_accuracy(points, models) == [(1e9, 0), (np.log(2), 0), (0, 1)]
+    assert loss_and_accuracy(points.where("label = 0"), models) == [(None, None)] * 3
+
+
 def test_a_loaded_model_equals_the_saved_one(spark, tmp_path):
     model = LinearModel((0.1 + 0.2, -3.0), 0, Scaler((1.5, 7.0), (2.0, 0.0)), 9, 0.25)
     model.save(spark, str(tmp_path))

@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -86,6 +87,13 @@ def test_a_crash_between_the_two_tables_loses_nothing(create, deliver, monkeypat
     assert rows_of(job.quarantine.read()) == [(2, "malformed", "1;2")]
 
 
+def test_seen_ids_are_kept_on_disk_and_the_session_is_left_as_it_was(spark, create, deliver):
+    job = deliver(create(rentals.RentalScoring), [(1, None, None)] * 500)
+    assert rows_of(job.result()) == [(1, "malformed", None, None)]
+    assert "RocksDBStateStoreProvider" in Path(job.output, "checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_statistics_are_current_after_every_batch(create, deliver):
     assert rows_of(deliver(create(pages.ScalerRefresh), []).result()) == []
     one = deliver(create(pages.ScalerRefresh), [(1, page_line(1, 0, f0="1"))]).scaler()
