@@ -34,9 +34,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table``, as a ``left`` or an ``inner`` join.
 
-    The table is measured unless its size is given as ``n_bytes``. Within the broadcast limit
-    the rows stay where they are. Beyond it both sides are shuffled, and frequent keys, null
-    among them, are salted so that no task receives all the rows of one.
+    The table is measured, by an extra pass, unless its size is given as ``n_bytes``. Within the
+    broadcast limit the rows stay where they are. Beyond it both sides are shuffled, and frequent
+    keys, null among them, are salted so that no task receives all the rows of one.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a 'left' or an 'inner' join, not {how!r}.")

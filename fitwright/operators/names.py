@@ -112,47 +112,49 @@ def _candidates(segmented: DataFrame, endings: DataFrame, names: DataFrame) -> D
 
 def _describe(candidates: DataFrame, segmented: DataFrame, names: DataFrame) -> DataFrame:
     """Give each candidate ``features`` of its form, its recurrence and its neighbours."""
-    label = F.col("listed").cast("double")
-    base_rate = candidates.agg(F.avg(label)).first()[0] or 0.0
-
     by_context = candidates.groupBy("name", "before").count()
     recurrence = by_context.groupBy("name").agg(
         F.sum("count").alias("n_seen"), F.count("*").alias("n_contexts")
     )
     heads = segmented.select(F.explode("words").alias("head")).groupBy("head")
-    described = lookup(candidates, materialize(recurrence), ["name"])
+    described = lookup(_with_cues(candidates), materialize(recurrence), ["name"])
     described = lookup(described, materialize(heads.agg(F.count("*").alias("n_head"))), ["head"])
-    described = lookup(described, names.selectExpr("name head", "1 head_listed"), ["head"])
+    described = lookup(described, names.selectExpr("name head", "true head_listed"), ["head"])
+
+    length, n_seen, n_contexts = F.col("length"), F.col("n_seen"), F.col("n_contexts")
+    same_end = Window.partitionBy("sentence_id", F.col("start") + length).orderBy(length)
+    extends_candidate = length > F.min(length).over(Window.partitionBy("sentence_id", "start"))
+    features = {
+        "listed names of this form": F.log("n_names"),
+        "words per character": F.col("n_words") / length,
+        "opens with a name": (extends_candidate | F.isnotnull("head_listed")).cast("double"),
+        "different words seen before it": F.log(n_contexts),
+        "variety of those words": F.log(n_contexts / n_seen),
+        "share of its first word's uses": F.log(n_seen / F.col("n_head")),
+        "share of its tail's uses": F.zeroifnull(n_seen / F.lag(n_seen).over(same_end)),
+        "recurrence with one more word": (F.lead(n_seen, 1, 1).over(same_end) - 1) / n_seen,
+        "the word before goes with names": F.col("cue_before"),
+        "the word after goes with names": F.col("cue_after"),
+    }
+    kept = ["sentence_id", "start", "length", "name", "kind", "listed", "label"]
+    return described.repartition("sentence_id").select(
+        *kept, F.array(*features.values()).alias("features")
+    )
+
+
+def _with_cues(candidates: DataFrame) -> DataFrame:
+    """Add the 0/1 ``label``, and the listed share of other candidates with the same neighbour.
 
-    cues = []
+    A candidate's own label is taken out of that share, or the model would learn to read it back.
+    """
+    labelled = described = candidates.withColumn("label", candidates.listed.cast("double"))
+    prior = _CONTEXT_PRIOR_WEIGHT * (labelled.agg(F.avg("label")).first()[0] or 0.0)
+    cue = (F.col("hits") - F.col("label") + prior) / (F.col("uses") - 1 + _CONTEXT_PRIOR_WEIGHT)
     for side in ("before", "after"):
-        company = candidates.groupBy(side).agg(
-            F.sum(label).alias(f"listed_{side}"), F.count("*").alias(f"all_{side}")
-        )
-        described = lookup(described, materialize(company), [side])
-        # The candidate's own label is taken out, or the model would learn to read it back.
-        listed = F.col(f"listed_{side}") - label + _CONTEXT_PRIOR_WEIGHT * base_rate
-        cues.append(listed / (F.col(f"all_{side}") - 1 + _CONTEXT_PRIOR_WEIGHT))
-
-    # A fragment is seldom seen without the rest of its name, and a name seldom with one more word.
-    same_end = Window.partitionBy("sentence_id", F.expr("start + length")).orderBy("length")
-    same_start = Window.partitionBy("sentence_id", "start")
-    opens_with_name = F.col("length") > F.min("length").over(same_start)
-    n_seen, n_contexts = F.col("n_seen"), F.col("n_contexts")
-    longer_seen = F.zeroifnull(F.lead(n_seen).over(same_end))
-    features = F.array(
-        F.log("n_names"),
-        F.col("n_words") / F.col("length"),
-        (opens_with_name | F.col("head_listed").isNotNull()).cast("double"),
-        F.log(n_contexts),
-        F.log(n_contexts / n_seen),
-        F.log(n_seen / F.col("n_head")),
-        F.zeroifnull(n_seen / F.lag(n_seen).over(same_end)),
-        F.greatest(longer_seen - 1, F.lit(0)) / n_seen,
-        *cues,
-    )
-    kept = ["sentence_id", "start", "length", "name", "kind", "listed", label.alias("label")]
-    return described.repartition("sentence_id").select(*kept, features.alias("features"))
+        company = labelled.groupBy(side).agg(F.sum("label"), F.count("*"))
+        described = lookup(described, materialize(company.toDF(side, "hits", "uses")), [side])
+        described = described.withColumn(f"cue_{side}", cue).drop("hits", "uses")
+    return described
 
 
 def _score(described: DataFrame) -> DataFrame:

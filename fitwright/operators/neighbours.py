@@ -16,7 +16,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import dot, literal
@@ -29,8 +29,8 @@ from fitwright.operators.clustering import (
     to_units,
 )
 from fitwright.operators.frames import small_frame
-from fitwright.operators.lookup import lookup
 from fitwright.operators.ranking import top_rows
+from fitwright.operators.sampling import sample_exactly
 from fitwright.session import DEFAULT_BROADCAST_BYTES, task_count
 from fitwright.storage import materialize
 
@@ -39,7 +39,6 @@ TILE_QUERIES = 8192
 
 _KMEANS_STEPS = 3
 _CALIBRATION_QUERIES = 256
-_GRID_ROW_BYTES = 64
 
 # Matrix products may differ from the final, row-wise similarity by floating-point error.
 _SLACK = 1e-9
@@ -55,10 +54,12 @@ def is_usable(vector: Column, width: int) -> Column:
 def nearest_to(items: DataFrame, query_id: object, k: int) -> DataFrame:
     """The ``k`` other items closest to one item, from a single scan. An unknown id has none."""
     query = items.where(items.id == F.lit(query_id)).first()
-    target = literal(query.vector if query else [], "array<double>")
-    lengths = F.sqrt(dot(items.vector, items.vector)) * math.hypot(*(query.vector if query else []))
-    cosine = F.least(F.greatest(dot(items.vector, target) / lengths, F.lit(-1.0)), F.lit(1.0))
-    others = items.where(F.lit(query is not None) & (items.id != F.lit(query_id)))
+    if query is None:
+        return items.limit(0).selectExpr("0 as rank", "id", "0D as similarity")
+    product = dot(items.vector, literal(query.vector, "array<double>"))
+    lengths = F.sqrt(dot(items.vector, items.vector) * math.sumprod(query.vector, query.vector))
+    cosine = F.least(F.greatest(product / lengths, F.lit(-1.0)), F.lit(1.0))
+    others = items.where(items.id != F.lit(query_id))
     order = [F.desc("similarity"), F.col("id")]
     best = others.select("id", cosine.alias("similarity")).orderBy(*order).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
@@ -86,6 +87,7 @@ class _CellIndex:
     """Items with their ``cell``, and each cell's centre, angular radius and number of members."""
 
     k: int
+    n_items: int
     items: DataFrame
     members: DataFrame
     centres: np.ndarray
@@ -96,7 +98,8 @@ class _CellIndex:
     def build(cls, items: DataFrame, n_items: int, k: int) -> Self:
         # The number of cells is bounded by the bytes of their centres, which every task holds.
         most_cells = DEFAULT_BROADCAST_BYTES // (8 * len(items.first().vector))
-        seeds = items.orderBy(F.xxhash64("id")).limit(min(math.ceil(n_items**0.5 / 4), most_cells))
+        n_cells = min(math.ceil(math.sqrt(n_items) / 4), most_cells)
+        seeds = sample_exactly(items, "id", n_cells, n_items, seed=1)
         centres = refine_centres(items, to_units(seeds.toArrow()["vector"]), _KMEANS_STEPS)
         placed = items.withColumn("home", closest_centre(items.vector, centres))
         placed = materialize(placed.select("id", "vector", "home.*"))
@@ -106,7 +109,7 @@ class _CellIndex:
         extents = members.groupBy("cell").agg(F.max("angle"), F.count("*"))
         for cell, radius, size in extents.collect():
             radii[cell], sizes[cell] = radius, size
-        return cls(k, placed, members, centres, radii, sizes)
+        return cls(k, n_items, placed, members, centres, radii, sizes)
 
     def search(self, queries: DataFrame, max_probes: int | None) -> DataFrame:
         """Candidates that include each query's best. ``probe`` ranks the cell they came from."""
@@ -122,9 +125,10 @@ class _CellIndex:
 
     def calibrate(self, tolerance: float) -> int:
         """The fewest probes that lose at most half the tolerance on a sample of the queries."""
-        sample = materialize(self.items.orderBy(F.xxhash64("id", "id")).limit(_CALIBRATION_QUERIES))
+        sample = sample_exactly(self.items, "id", _CALIBRATION_QUERIES, self.n_items, seed=2)
         options = np.unique(np.geomspace(1, len(self.centres), 32).round().astype(int)).tolist()
-        found = self.search(sample, None).withColumn("probes", F.explode(F.lit(options)))
+        found = self.search(materialize(sample), None)
+        found = found.withColumn("probes", F.explode(literal(options, "array<int>")))
         best = _best(found.where("probe < probes"), ["probes", "id"], self.k)
         # Similarities are shifted to start at 0, so that a missing neighbour is the worst one.
         quality = best.groupBy("probes").agg(F.sum(best.similarity + 1), F.count("*")).collect()
@@ -157,27 +161,34 @@ class _CellIndex:
         return visits("vector", "cell", "floor")
 
     def _search_cells(self, visits: DataFrame) -> DataFrame:
-        """Compare each visiting query with the members of the visited ``cell``, tile by tile."""
-        query_parts = visits.groupBy("cell").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("rows"))
-        member_parts = self.members.groupBy("cell").agg(
-            F.ceil(F.count("*") / TILE_MEMBERS).alias("columns")
-        )
-        grid = materialize(query_parts.join(member_parts, "cell"))
-
-        def tiled(rows: DataFrame, split_over: str, copied_over: str) -> DataFrame:
-            gridded = lookup(rows, grid, ["cell"], "inner", len(self.centres) * _GRID_ROW_BYTES)
-            tiles = gridded.withColumn(split_over, F.pmod(F.xxhash64("id"), F.col(split_over)))
-            every_part = F.explode(F.sequence(F.lit(0), F.col(copied_over) - 1))
-            tiles = tiles.withColumn(copied_over, every_part)
-            return tiles.repartition(task_count(rows.sparkSession), "cell", "rows", "columns")
-
-        queries = tiled(visits, "rows", "columns").groupBy("cell", "rows", "columns")
+        """Compare each visiting query with the members of the visited ``cell``, tile by tile.
+
+        A cell's tiles form a grid. Queries are split over its rows and members over its columns.
+        """
+        n_visits = np.zeros_like(self.sizes)
+        for cell, count in visits.groupBy("cell").count().collect():
+            n_visits[cell] = count
+        parts = {"row": n_visits / TILE_QUERIES, "column": self.sizes / TILE_MEMBERS}
+        n_parts = {
+            axis: literal(np.ceil(counts).astype(int).tolist(), "array<int>")[F.col("cell")]
+            for axis, counts in parts.items()
+        }
+
+        def by_tile(rows: DataFrame, split_over: str, copied_over: str) -> GroupedData:
+            tile = ["cell", "row", "column"]
+            return (
+                rows.where(n_parts[copied_over] > 0)
+                .withColumn(split_over, F.pmod(F.hash("id"), n_parts[split_over]))
+                .withColumn(copied_over, F.explode(F.sequence(F.lit(0), n_parts[copied_over] - 1)))
+                .repartition(task_count(rows.sparkSession), *tile)
+                .groupBy(*tile)
+            )
+
+        # Both sides stem from the same items, and Spark tells them apart only by fresh aliases.
         members = self.members.selectExpr("id as id", "vector as vector", "cell as cell")
-        members = tiled(members, "columns", "rows")
+        tiles = by_tile(visits, "row", "column").cogroup(by_tile(members, "column", "row"))
         k = self.k
-        return queries.cogroup(members.groupBy("cell", "rows", "columns")).applyInArrow(
-            lambda left, right: _search_tile(left, right, k), _found_schema(visits)
-        )
+        return tiles.applyInArrow(lambda a, b: _search_tile(a, b, k), _found_schema(visits))
 
 
 def _search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:

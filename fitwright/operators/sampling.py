@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.draws import SEED, poisson_count
+from fitwright.functions.draws import SEED, draw, poisson_count
 
 
 def sample_with_replacement(
@@ -17,3 +17,13 @@ def sample_with_replacement(
     copies = F.array_repeat(F.lit(0), poisson_count(F.col(key), fraction, seed))
     copy_no = F.explode(F.transform(copies, lambda _, position: position + 1)).alias("copy_no")
     return rows.select(key, copy_no, *[name for name in rows.columns if name != key])
+
+
+def sample_exactly(rows: DataFrame, key: str, n_wanted: int, n_rows: int, seed: int) -> DataFrame:
+    """``n_wanted`` of the ``n_rows`` rows, or all if there are fewer, chosen by their unique key.
+
+    These are the rows with the lowest draws. High draws are dropped first, or every task would
+    hand in its own ``n_wanted`` candidates.
+    """
+    chance = draw(F.col(key), seed)
+    return rows.where(chance < (2 * n_wanted + 64) / n_rows).orderBy(chance, key).limit(n_wanted)

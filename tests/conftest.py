@@ -5,7 +5,7 @@ import os
 import pytest
 
 from fitwright.session import build_session
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import odd_tables, plain_tables, write_tables
 from tests.support import nothing_broadcast
 
 
@@ -50,6 +50,11 @@ def odd_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), plain_tables([]))
+
+
 @pytest.fixture
 def no_broadcast(spark):
     with nothing_broadcast(spark):

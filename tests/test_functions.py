@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions import arrays, draws, errors, labels, numbers, text
 from fitwright.operators.frames import small_frame
-from fitwright.operators.sampling import sample_with_replacement
+from fitwright.operators.sampling import sample_exactly, sample_with_replacement
 from tests.support import plan_of, rows_of
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -138,6 +138,11 @@ def test_sample_counts_are_poisson_on_both_sides_of_the_holdout(spark):
             assert abs(counts[is_train, copy_no] - expected) < 5 * math.sqrt(expected)
 
 
+@pytest.mark.parametrize(("n_rows", "expected"), [(3, 3), (100_000, 40)])
+def test_sample_of_an_exact_size(spark, n_rows, expected):
+    assert sample_exactly(spark.range(n_rows), "id", 40, n_rows, seed=1).count() == expected
+
+
 def test_sample_ignores_partitioning_and_numbers_copies_without_gaps(spark):
     rows = spark.range(500).withColumn("note", F.lit(None).cast("string"))
     sample = rows_of(sample_with_replacement(rows, "id", 2.0))

@@ -143,8 +143,8 @@ def test_dictionary_sizes_are_close_to_exact_counts(spark, request, tables):
     ],
     ids=lambda query: query.__name__,
 )
-def test_empty_tables_give_empty_results(spark, tmp_path, query):
-    assert query(spark, write_tables(tmp_path, plain_tables([]))).collect() == []
+def test_empty_tables_give_empty_results(spark, empty_folder, query):
+    assert query(spark, empty_folder).collect() == []
 
 
 def test_tree_reports_keep_their_rows_without_test_records(spark, tmp_path):

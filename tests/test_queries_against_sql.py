@@ -23,7 +23,7 @@ from fitwright.streaming import news_sql as news_streams_sql
 from fitwright.streaming import pages as page_streams
 from fitwright.streaming import rentals as rental_streams
 from fitwright.streaming import rentals_sql as rental_streams_sql
-from tests.odd_tables import is_training_key, odd_tables, plain_tables, write_tables
+from tests.odd_tables import is_training_key, plain_tables, write_tables
 from tests.support import assert_matches_sql, nothing_broadcast
 
 STATEMENTS = {
@@ -105,35 +105,31 @@ SIZE_SENSITIVE = [
     news_streams.stream_class_counts,
 ]
 
-TABLES = {
-    "odd": odd_tables,
-    "empty": lambda: plain_tables([]),
-    "training_only": lambda: plain_tables([key for key in range(20) if is_training_key(key)]),
-    "test_only": lambda: plain_tables([key for key in range(60) if not is_training_key(key)]),
-}
+# These have to cope with a holdout that has nothing on one of its sides.
+HOLDOUT_SENSITIVE = [
+    pages.page_classification_job,
+    pages.page_classifier_comparison,
+    pages.page_cross_validation,
+    pages.page_training_trace,
+    rentals.rental_linear_weights,
+    rentals.rental_linear_errors,
+    rentals.rental_sweep_step_size,
+    news.news_classification_job,
+    news.headline_labelling_job,
+    news.news_bayes_model,
+    news.news_bayes_predictions,
+    news.news_cross_validation,
+    news.news_sweep_hash_width,
+]
 
 
 def for_each(queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
-@pytest.fixture(scope="module", params=["sample", *TABLES])
-def comparisons(request, spark, small_tables, tmp_path_factory):
-    """All comparisons on one set of tables. Tiny jobs mostly wait, so they run side by side."""
-    folder = small_tables
-    if request.param in TABLES:
-        folder = write_tables(tmp_path_factory.mktemp(request.param), TABLES[request.param]())
-    return compare_all(spark, folder, STATEMENTS)
-
-
-@pytest.fixture(scope="module")
-def comparisons_without_broadcast(spark, tmp_path_factory):
-    folder = write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
-    with nothing_broadcast(spark):
-        return compare_all(spark, folder, SIZE_SENSITIVE)
-
-
 def compare_all(spark, folder, queries):
+    """The outcome of each comparison. Tiny jobs mostly wait, so they run side by side."""
+
     def compare(query):
         assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
 
@@ -141,11 +137,34 @@ def compare_all(spark, folder, queries):
         return {query: pool.submit(compare, query) for query in queries}
 
 
+@pytest.fixture(scope="module", params=["small_tables", "odd_folder", "empty_folder"])
+def outcomes(request, spark):
+    return compare_all(spark, request.getfixturevalue(request.param), STATEMENTS)
+
+
+@pytest.fixture(scope="module", params=[True, False], ids=["training_only", "test_only"])
+def one_sided_outcomes(request, spark, tmp_path_factory):
+    keys = [key for key in range(60) if is_training_key(key) == request.param]
+    folder = write_tables(tmp_path_factory.mktemp("one_sided"), plain_tables(keys))
+    return compare_all(spark, folder, HOLDOUT_SENSITIVE)
+
+
+@pytest.fixture(scope="module")
+def outcomes_without_broadcast(spark, odd_folder):
+    with nothing_broadcast(spark):
+        return compare_all(spark, odd_folder, SIZE_SENSITIVE)
+
+
 @for_each(STATEMENTS)
-def test_result_equals_sql(comparisons, query):
-    comparisons[query].result()
+def test_result_equals_sql(outcomes, query):
+    outcomes[query].result()
+
+
+@for_each(HOLDOUT_SENSITIVE)
+def test_result_equals_sql_when_one_side_is_empty(one_sided_outcomes, query):
+    one_sided_outcomes[query].result()
 
 
 @for_each(SIZE_SENSITIVE)
-def test_result_equals_sql_when_nothing_can_be_broadcast(comparisons_without_broadcast, query):
-    comparisons_without_broadcast[query].result()
+def test_result_equals_sql_when_nothing_can_be_broadcast(outcomes_without_broadcast, query):
+    outcomes_without_broadcast[query].result()
