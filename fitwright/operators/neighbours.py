@@ -31,12 +31,13 @@ from fitwright.operators.clustering import (
 from fitwright.operators.frames import small_frame
 from fitwright.operators.ranking import top_rows
 from fitwright.operators.sampling import sample_exactly
-from fitwright.session import DEFAULT_BROADCAST_BYTES, task_count
+from fitwright.session import DEFAULT_BROADCAST_BYTES, tasks_for
 from fitwright.storage import materialize
 
 TILE_MEMBERS = 4096
 TILE_QUERIES = 8192
 
+_TILES_PER_TASK = (1, 256)
 _KMEANS_STEPS = 3
 _CALIBRATION_QUERIES = 256
 
@@ -168,10 +169,11 @@ class _CellIndex:
         n_visits = np.zeros_like(self.sizes)
         for cell, count in visits.groupBy("cell").count().collect():
             n_visits[cell] = count
-        parts = {"row": n_visits / TILE_QUERIES, "column": self.sizes / TILE_MEMBERS}
+        n_rows, n_columns = -(-n_visits // TILE_QUERIES), -(-self.sizes // TILE_MEMBERS)
+        n_tasks = tasks_for(visits.sparkSession, n_rows @ n_columns, *_TILES_PER_TASK)
         n_parts = {
-            axis: literal(np.ceil(counts).astype(int).tolist(), "array<int>")[F.col("cell")]
-            for axis, counts in parts.items()
+            axis: literal(counts.tolist(), "array<int>")[F.col("cell")]
+            for axis, counts in {"row": n_rows, "column": n_columns}.items()
         }
 
         def by_tile(rows: DataFrame, split_over: str, copied_over: str) -> GroupedData:
@@ -180,7 +182,7 @@ class _CellIndex:
                 rows.where(n_parts[copied_over] > 0)
                 .withColumn(split_over, F.pmod(F.hash("id"), n_parts[split_over]))
                 .withColumn(copied_over, F.explode(F.sequence(F.lit(0), n_parts[copied_over] - 1)))
-                .repartition(task_count(rows.sparkSession), *tile)
+                .repartition(n_tasks, *tile)
                 .groupBy(*tile)
             )
 

@@ -1,8 +1,9 @@
-"""Skip-gram word vectors for a vocabulary of any size.
+"""Skip-gram word vectors for a corpus and a vocabulary of any size.
 
-``pyspark.ml`` trains on all partitions at once but broadcasts the whole model, so it is used
-only while the model is measured to fit the broadcast limit. Beyond that the vectors stay in a
-table, and each shard of sentences is joined to just the vectors of its own words.
+``pyspark.ml`` broadcasts the whole model, and averages its partitions only once, at the end. It
+is used while the model is measured to fit the broadcast limit and there are few partitions.
+Beyond that the vectors stay in a table, each shard of sentences is joined to just the vectors of
+its own words, and the shards are averaged several times along the way.
 """
 
 from dataclasses import dataclass
@@ -25,9 +26,7 @@ from fitwright.storage import materialize
 
 _TOKENS_PER_TASK = (50_000, 2_000_000)
 
-# Sharded training averages its shards after these shares of the corpus. The short early stages
-# settle a common orientation, without which the shards' vectors could not be averaged.
-_STAGES = (0.0, 0.125, 0.25, 0.5, 1.0)
+_MAX_TASKS_AVERAGED_ONCE = 32
 _NEGATIVES = 5
 _SHARED_NEGATIVES = 32
 _STRETCH = 96
@@ -45,9 +44,12 @@ class SkipGram:
 
 
 def learn_word_vectors(sentences: DataFrame, settings: SkipGram | None = None) -> DataFrame:
-    """``n_occurrences`` and a ``vector`` for each frequent ``word`` in the column ``tokens``."""
-    settings = settings or SkipGram()
-    turn = draw(F.monotonically_increasing_id(), settings.seed).alias("turn")
+    """``n_occurrences`` and a ``vector`` for each frequent ``word``.
+
+    Sentences have a unique ``id`` and ``tokens``. Contexts never cross sentences.
+    """
+    spark, settings = sentences.sparkSession, settings or SkipGram()
+    turn = draw(sentences.id, settings.seed).alias("turn")
     sentences = materialize(sentences.select(turn, "tokens"))
     counts = sentences.select(F.explode("tokens").alias("word")).groupBy("word").count()
     vocabulary = materialize(
@@ -58,19 +60,20 @@ def learn_word_vectors(sentences: DataFrame, settings: SkipGram | None = None) -
     ).first()
     n_bytes += n_words * 2 * settings.dimensions * 4
 
+    n_tasks = tasks_for(spark, n_tokens or 0, *_TOKENS_PER_TASK)
     if n_words < 2:
         vectors = _initial_state(vocabulary, settings)
-    elif fits_broadcast(sentences.sparkSession, n_bytes):
-        vectors = _train_broadcast(sentences, n_tokens, settings)
+    elif fits_broadcast(spark, n_bytes) and n_tasks <= _MAX_TASKS_AVERAGED_ONCE:
+        vectors = _train_broadcast(sentences, n_tasks, settings)
     else:
         vectors = _initial_state(vocabulary, settings)
-        for stage in pairwise(_STAGES):
+        for stage in _stages(n_tokens):
             vectors = _train_stage(sentences, vectors, stage, n_tokens, settings)
     vector = F.slice("state", 1, settings.dimensions).alias("vector")
     return vocabulary.join(vectors.hint("merge"), "word").select("word", "n_occurrences", vector)
 
 
-def _train_broadcast(sentences: DataFrame, n_tokens: int, settings: SkipGram) -> DataFrame:
+def _train_broadcast(sentences: DataFrame, n_tasks: int, settings: SkipGram) -> DataFrame:
     trainer = Word2Vec(
         inputCol="tokens",
         vectorSize=settings.dimensions,
@@ -78,7 +81,7 @@ def _train_broadcast(sentences: DataFrame, n_tokens: int, settings: SkipGram) ->
         minCount=settings.min_count,
         stepSize=settings.learning_rate,
         seed=settings.seed,
-        numPartitions=tasks_for(sentences.sparkSession, n_tokens, *_TOKENS_PER_TASK),
+        numPartitions=n_tasks,
         maxSentenceLength=sentences.agg(F.max(F.size("tokens"))).first()[0],
     )
     learned = trainer.fit(sentences).getVectors()
@@ -100,6 +103,18 @@ def _initial_state(vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
     return vocabulary.select("word", state.alias("state"))
 
 
+def _stages(n_tokens: int) -> list[tuple[float, float]]:
+    """Growing shares of the corpus, of which the first fits a single task.
+
+    The short early stages settle a common orientation. Without it every shard would find its
+    own, and their average would mean nothing.
+    """
+    ends = [0.125, 0.25, 0.5, 1.0]
+    while ends[0] * n_tokens > max(_TOKENS_PER_TASK):
+        ends.insert(0, ends[0] / 8)
+    return list(pairwise([0.0, *ends]))
+
+
 def _train_stage(
     sentences: DataFrame,
     vectors: DataFrame,

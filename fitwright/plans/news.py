@@ -341,7 +341,8 @@ def _with_origin(articles: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def _title_vectors(articles: DataFrame) -> DataFrame:
-    return learn_word_vectors(articles.select(tokenize(articles.title).alias("tokens")))
+    titles = articles.select("line_id", tokenize(articles.title))
+    return learn_word_vectors(titles.toDF("id", "tokens"))
 
 
 def _models(counts: DataFrame, widths: Sequence[int]) -> list[NaiveBayes]:

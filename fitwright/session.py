@@ -25,14 +25,14 @@ def build_session(name: str = "fitwright", settings: dict[str, str] | None = Non
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that a table or model may take if it is to be copied to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     """Whether data of this measured size may be broadcast; beyond it, operators shuffle."""
-    return n_bytes <= broadcast_limit(spark)
+    return n_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def task_count(spark: SparkSession) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fitwright.functions.draws import fold_of
 from fitwright.operators.frames import cached
+from fitwright.session import is_local
 from fitwright.sources.tables import SCHEMAS, scan_table
 
 N_DELIVERIES = 3
@@ -61,7 +62,7 @@ class StreamJob(ABC):
             stream, process = first_deliveries(stream, self.delivery_key), self._process_new_rows
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        with _state_settings(self.spark):
             return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
     def replay(self, folder: str, n_deliveries: int = N_DELIVERIES) -> DataFrame:
@@ -101,8 +102,12 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings that the user has not made. A stream keeps those that it started with."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the user has not made. A stream keeps those that it started with."""
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged, and Spark's 200 would swamp a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

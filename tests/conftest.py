@@ -8,6 +8,17 @@ from fitwright.session import build_session
 from tests.odd_tables import odd_tables, plain_tables, write_tables
 from tests.support import nothing_broadcast
 
+# The suite runs thousands of tiny jobs. These cut their fixed cost and change no plan.
+CHEAP_SMALL_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,13 +30,10 @@ def spark(tmp_path_factory):
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",
-        # The same small plans come up many times, and should be compiled only once.
-        "spark.sql.codegen.cache.maxEntries": "3000",
-        "spark.python.unix.domain.socket.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    session = build_session("fitwright-tests", settings)
+    session = build_session("fitwright-tests", settings | CHEAP_SMALL_JOBS)
     yield session
     session.stop()
 

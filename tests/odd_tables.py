@@ -102,9 +102,15 @@ def plain_tables(keys):
     }
 
 
-def odd_tables():
-    """Plain rows, followed by the awkward ones."""
-    tables = plain_tables(range(1, 61))
+def read_tables(folder):
+    """The rows of stored tables, in the form that :func:`write_tables` takes."""
+    stored = {name: pq.read_table(f"{folder}/{name}.parquet") for name in SCHEMAS}
+    return {name: [tuple(row.values()) for row in t.to_pylist()] for name, t in stored.items()}
+
+
+def odd_tables(tables=None):
+    """The given rows, or some plain ones, followed by the awkward ones."""
+    tables = tables or plain_tables(range(1, 61))
     odd = {
         "page_lines": [(line,) for line in _odd_page_lines()],
         "news_lines": _odd_news_lines(),
@@ -120,11 +126,11 @@ def odd_tables():
     tables["rental_hours"] += _odd_rentals()
     for name in ("headline_feed", "rental_requests"):
         tables[name] += tables[name][::4] + tables[name][:1] * 40
-    tables["lexicon"] = [
+    tables["lexicon"] += [
         *{"研究": 40, "研究生": 10, "生命": 30, "命": 5, "生": 5, "起源": 10}.items(),
         *{"北京": 20, "大学": 20, "a": 7, "aa": 7, "𠀥": 1, " a": 2, "": 9, "大": 0, "学": -3}.items(),
     ]
-    tables["gazetteer"] = [
+    tables["gazetteer"] += [
         *[("北京", "place")] * 2,
         *[("北京大学", "organization"), ("生命", "place"), ("生命", "organization")],
         *[("究生", "place"), ("", "place"), ("😀", "face"), ("aaa", "place")],

@@ -57,7 +57,7 @@ def brute_force_neighbours(ids, matrix, k):
 
 def run_sql(sql, folder):
     """The result of DuckDB SQL over a folder of tables."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 1}) as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")

@@ -119,6 +119,20 @@ def test_least_squares_reads_the_points_once(points, monkeypatch):
     assert len(passes) == 1
 
 
+def test_a_fit_survives_losing_its_cache_before_every_pass(spark, points, monkeypatch):
+    lost, one_pass = [], gradients.sum_over_batches
+
+    def lose_cache_first(*arguments):
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            lost.append(rdd.unpersist(True))
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(gradients, "sum_over_batches", lose_cache_first)
+    fit = Descent(iterations=3)
+    assert fit.fit(points, Layout(3, 5)).weights == pytest.approx(descend(DENSE, LABELS, fit)[0])
+    assert lost
+
+
 def test_fits_without_points_are_left_out_and_nothing_stays_cached(spark, points):
     cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
     fits = {(fold,): Descent(iterations=2, held_out_fold=fold) for fold in (0, 1)}

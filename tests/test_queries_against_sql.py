@@ -23,7 +23,7 @@ from fitwright.streaming import news_sql as news_streams_sql
 from fitwright.streaming import pages as page_streams
 from fitwright.streaming import rentals as rental_streams
 from fitwright.streaming import rentals_sql as rental_streams_sql
-from tests.odd_tables import is_training_key, plain_tables, write_tables
+from tests.odd_tables import is_training_key, odd_tables, plain_tables, read_tables, write_tables
 from tests.support import assert_matches_sql, nothing_broadcast
 
 STATEMENTS = {
@@ -137,7 +137,12 @@ def compare_all(spark, folder, queries):
         return {query: pool.submit(compare, query) for query in queries}
 
 
-@pytest.fixture(scope="module", params=["small_tables", "odd_folder", "empty_folder"])
+@pytest.fixture(scope="module")
+def sample_with_odd_rows(small_tables, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("sample"), odd_tables(read_tables(small_tables)))
+
+
+@pytest.fixture(scope="module", params=["sample_with_odd_rows", "empty_folder"])
 def outcomes(request, spark):
     return compare_all(spark, request.getfixturevalue(request.param), STATEMENTS)
 

@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, brute_force_neighbours, rows_of
 
 
 def learn(spark, sentences):
-    frame = small_frame(spark, [(tokens,) for tokens in sentences], "tokens array<string>")
+    frame = small_frame(spark, enumerate(sentences), "id int, tokens array<string>")
     return learn_word_vectors(frame).toPandas()
 
 
