@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from fitwright.session import fits_broadcast
 
 _RESULT_BATCH_ROWS = 512
+_TASK_RESULT_BYTES = 4096
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -71,7 +72,7 @@ def sum_over_batches(
 
     partials = rows.mapInArrow(sum_partition, "cells array<double>")
     size = math.prod(shape)
-    if n_tasks is not None and fits_broadcast(rows.sparkSession, 8 * size * n_tasks):
+    if n_tasks and fits_broadcast(rows.sparkSession, n_tasks * (8 * size + _TASK_RESULT_BYTES)):
         return pc.list_flatten(partials.toArrow()["cells"]).to_numpy().reshape(-1, *shape).sum(0)
 
     cells = partials.select(F.posexplode("cells").alias("cell", "value"))

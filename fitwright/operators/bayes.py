@@ -209,6 +209,7 @@ def _predict_by_broadcast(documents: DataFrame, models: Sequence[NaiveBayes]) ->
         columns = [predictions, pa.array(scores, mask=winners < 0)]
         return pa.StructArray.from_arrays(columns, ["prediction", "score"])
 
+    # Marked so only to keep Catalyst from running it again in a filter on the prediction.
     classified = documents.withColumn("_best", classify.asNondeterministic()("model", "buckets"))
     return classified.select(*documents.columns, "_best.*")
 

@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.operators.batches import to_lists, to_matrix
+from fitwright.functions.arrays import literal
+from fitwright.functions.draws import SEED
+from fitwright.operators.binning import bin_numbers
 from fitwright.operators.ranking import running_totals
 
+_POINTS_PER_CUT = 200
+
 
 def score_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many ``positives`` (``label`` 1) and ``negatives`` have each distinct ``score``."""
@@ -87,25 +90,22 @@ def _bin_features(points: DataFrame, max_bins: int) -> DataFrame:
     """Replace features by the numbers of bins that are cut at quantiles of the positives.
 
     Both areas are integrals along recall, which such cuts divide evenly. A cut value gets a
-    bin of its own, so a heavily tied score is never mixed with its neighbours.
+    bin of its own, so a heavily tied score is never mixed with its neighbours. The cuts are
+    placed by a bounded sample, but every point is then counted.
     """
     if max_bins < 5:
         raise ValueError(f"At least 5 thresholds are needed, not {max_bins}.")
     n_cuts = (max_bins - 1) // 2
-    shares = F.expr(f"array({', '.join(f'{share}D' for share in np.linspace(0, 1, n_cuts))})")
+    positives = points.where("label = 1")
+    sample = positives.sample(min(n_cuts * _POINTS_PER_CUT / (positives.count() + 1), 1.0), SEED)
+    shares = literal(np.linspace(0, 1, n_cuts).tolist(), "array<double>")
     quantiles = (
-        _feature_scores(points.where("label = 1"))
+        _feature_scores(sample)
         .groupBy("feature")
         .agg(F.percentile_approx("score", shares, 5 * max_bins))
     )
-    cuts = {feature: np.unique(values) for feature, values in quantiles.collect()}
-
-    @F.arrow_udf("array<bigint>")
-    def bin_numbers(features: pa.Array) -> pa.Array:
-        bins = [
-            sum(np.searchsorted(cuts.get(feature, []), scores, side) for side in ("left", "right"))
-            for feature, scores in enumerate(to_matrix(features).T)
-        ]
-        return to_lists(np.column_stack(bins))
-
-    return points.select("label", bin_numbers.asNondeterministic()("features").alias("features"))
+    cuts = {
+        feature: np.union1d(np.nextafter(values, -np.inf), values)
+        for feature, values in quantiles.collect()
+    }
+    return points.select("label", bin_numbers("features", cuts).alias("features"))

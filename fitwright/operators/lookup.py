@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from fitwright.session import fits_broadcast, task_count
+from fitwright.storage import materialize
 
-# A key that holds at least this share of the rows is spread over all tasks.
+# A key with at least this share of the rows is spread over all tasks. Milder skew is left to
+# adaptive execution, which splits oversized partitions of a sort-merge join.
 HOT_SHARE = 0.001
 
+_HOT_SAMPLE_SHARE = 0.01
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -50,11 +53,16 @@ def lookup(
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     # Hashed as text, so that both sides agree even if their key types differ in width.
     key = F.xxhash64(*[F.col(name).cast("string") for name in on])
-    # The sketch returns at most 1 / HOT_SHARE keys and never misses one above that share.
-    hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = key.isin(hot_keys)
+    is_hot = key.isin(_hot_keys(rows.select(key.alias("key"))))
     n_salts = task_count(rows.sparkSession)
     salt = F.when(is_hot, F.pmod(F.spark_partition_id(), n_salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     replicated = table.withColumn("_salt", every_salt).hint("merge")
     return rows.withColumn("_salt", salt).join(replicated, [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(keys: DataFrame) -> list[int]:
+    """At most ``1 / HOT_SHARE`` keys. A sample will do, as they affect only the load balance."""
+    counts = materialize(keys.sample(_HOT_SAMPLE_SHARE, seed=0).groupBy("key").count())
+    hot = counts.where(F.col("count") >= HOT_SHARE * counts.agg(F.sum("count")).scalar())
+    return [row.key for row in hot.collect()]

@@ -39,6 +39,7 @@ TILE_QUERIES = 8192
 
 _TILES_PER_TASK = (1, 256)
 _KMEANS_STEPS = 3
+_EXAMPLES_PER_CELL = 512
 _CALIBRATION_QUERIES = 256
 
 # Matrix products may differ from the final, row-wise similarity by floating-point error.
@@ -97,11 +98,7 @@ class _CellIndex:
 
     @classmethod
     def build(cls, items: DataFrame, n_items: int, k: int) -> Self:
-        # The number of cells is bounded by the bytes of their centres, which every task holds.
-        most_cells = DEFAULT_BROADCAST_BYTES // (8 * len(items.first().vector))
-        n_cells = min(math.ceil(math.sqrt(n_items) / 4), most_cells)
-        seeds = sample_exactly(items, "id", n_cells, n_items, seed=1)
-        centres = refine_centres(items, to_units(seeds.toArrow()["vector"]), _KMEANS_STEPS)
+        centres = _fit_centres(items, n_items)
         placed = items.withColumn("home", closest_centre(items.vector, centres))
         placed = materialize(placed.select("id", "vector", "home.*"))
         # Of many equal vectors, only those with the k + 1 lowest ids can be anyone's neighbour.
@@ -193,6 +190,18 @@ class _CellIndex:
         return tiles.applyInArrow(lambda a, b: _search_tile(a, b, k), _found_schema(visits))
 
 
+def _fit_centres(items: DataFrame, n_items: int) -> np.ndarray:
+    """Centres for the cells, learned from a sample. Every task holds them, which bounds them."""
+    most_cells = DEFAULT_BROADCAST_BYTES // (8 * len(items.first().vector))
+    n_cells = min(math.ceil(math.sqrt(n_items) / 4), most_cells)
+    seeds = sample_exactly(items, "id", n_cells, n_items, seed=1).toArrow()["vector"]
+    n_examples = n_cells * _EXAMPLES_PER_CELL
+    if n_examples < n_items:
+        n_tasks = tasks_for(items.sparkSession, n_examples, TILE_QUERIES, 16 * TILE_QUERIES)
+        items = materialize(items.sample(n_examples / n_items, seed=1).repartition(n_tasks, "id"))
+    return refine_centres(items, to_units(seeds), _KMEANS_STEPS)
+
+
 def _search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` best members that reach its floor, never the query itself."""
     picked = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]

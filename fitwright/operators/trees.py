@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import inline_rows
-from fitwright.functions.draws import SEED
+from fitwright.functions.draws import SEED, draw
+from fitwright.operators.binning import Cuts, bin_numbers, cuts_between_values
+from fitwright.operators.frames import cached
 from fitwright.session import side_by_side
 from fitwright.storage import new_folder
 
 NODE_SCHEMA = "node int, feature int, threshold double, n_rows bigint, prediction double"
 
+_BINNING_SAMPLE = 20_000
+
 
 class Node(NamedTuple):
     """The root is node 1. Node n sends values up to its threshold to 2n, and others to 2n + 1."""
@@ -42,7 +46,8 @@ class RegressionTree:
     """A tree that lowers the variance of ``label``, with all features taken as continuous."""
 
     spark: SparkSession
-    settings: TreeSettings
+    features: str
+    cuts: Cuts
     model: DecisionTreeRegressionModel
 
     @cached_property
@@ -57,7 +62,8 @@ class RegressionTree:
             number, row = pending.pop()
             split = (None, None)
             if row.leftChild >= 0:
-                split = (row.split.featureIndex, row.split.leftCategoriesOrThreshold[0])
+                feature, last_bin = row.split.featureIndex, row.split.leftCategoriesOrThreshold[0]
+                split = (feature, float(self.cuts[feature][int(last_bin)]))
                 pending.append((2 * number + 1, saved[row.rightChild]))
                 pending.append((2 * number, saved[row.leftChild]))
             nodes[number] = Node(number, *split, row.rawCount, row.prediction)
@@ -69,7 +75,7 @@ class RegressionTree:
 
     def predict(self, points: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the mean training label of the leaf that each point reaches."""
-        vectors = _with_vector(points, self.settings)
+        vectors = self._with_vector(points)
         return self.model.transform(vectors, {self.model.predictionCol: name}).drop("_vector")
 
     def predict_at_depths(self, points: DataFrame, depths: Sequence[int]) -> DataFrame:
@@ -79,7 +85,7 @@ class RegressionTree:
         one fit serves a whole sweep of depths.
         """
         columns = {self.model.predictionCol: "", self.model.leafCol: "_leaf"}
-        routed = self.model.transform(_with_vector(points, self.settings), columns)
+        routed = self.model.transform(self._with_vector(points), columns)
         cuts = [(d, [node.prediction for node in self._leaves_cut_at(d)]) for d in depths]
         return (
             routed.select("*", inline_rows(cuts, "max_depth int, _by_leaf array<double>"))
@@ -87,45 +93,38 @@ class RegressionTree:
             .drop("_vector", "_leaf", "_by_leaf")
         )
 
+    def _with_vector(self, points: DataFrame) -> DataFrame:
+        return points.withColumn("_vector", array_to_vector(bin_numbers(self.features, self.cuts)))
+
     def _leaves_cut_at(self, max_depth: int) -> list[Node]:
         """For each leaf from left to right, its deepest ancestor within ``max_depth``."""
         leaves = [number for number, node in self.nodes.items() if node.feature is None]
         return [self.nodes[n >> max(n.bit_length() - 1 - max_depth, 0)] for n in leaves]
 
 
-def fit_trees[K](points: DataFrame, fits: Mapping[K, TreeSettings]) -> dict[K, RegressionTree]:
-    """Grow one tree per entry of ``fits``, or none if there are no points."""
-    if points.isEmpty():
+def fit_trees[K](
+    points: DataFrame, key: str, fits: Mapping[K, TreeSettings]
+) -> dict[K, RegressionTree]:
+    """Grow one tree per entry of ``fits`` on all the points, or none if there are no points.
+
+    Left to itself, Spark places thresholds by a sample that changes with the partitioning, and
+    may then make one bin more than was asked for. So the features are binned here, by a sample
+    that follows the unique column ``key``, and Spark only chooses among those bins.
+    """
+    spark, n_points = points.sparkSession, points.count()
+    if not n_points:
         return {}
-    spark = points.sparkSession
+    sample = points.where(draw(F.col(key), f"{SEED}:bins") < _BINNING_SAMPLE / n_points)
 
     def grow(settings: TreeSettings) -> RegressionTree:
+        cuts = cuts_between_values(sample, settings.features, settings.max_bins)
+        bins = bin_numbers(settings.features, cuts).alias("bins")
         regressor = DecisionTreeRegressor(
             featuresCol="_vector", maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=SEED
         )
-        return RegressionTree(spark, settings, regressor.fit(_with_vector(points, settings)))
+        with cached(points.select("label", bins)) as binned:
+            model = regressor.fit(binned.withColumn("_vector", array_to_vector(binned.bins)))
+        return RegressionTree(spark, settings.features, cuts, model)
 
     trees = side_by_side(spark, *[partial(grow, settings) for settings in fits.values()])
     return dict(zip(fits, trees, strict=True))
-
-
-def quantile_thresholds(
-    points: DataFrame, features: str, n_bins: int, rank_error: float = 0.001
-) -> DataFrame:
-    """The values that cut each feature into ``n_bins`` bins of about equal size.
-
-    One row per ``feature`` and ``cut`` from 1. Mergeable sketches keep each ``threshold``
-    within ``rank_error`` of its quantile, in one pass and without sorting the points.
-    """
-    shares = [cut / n_bins for cut in range(1, n_bins)]
-    return (
-        points.select(F.posexplode(features).alias("feature", "value"))
-        .groupBy("feature")
-        .agg(F.percentile_approx("value", shares, int(1 / rank_error)).alias("thresholds"))
-        .select("feature", F.posexplode("thresholds").alias("cut", "threshold"))
-        .withColumn("cut", F.col("cut") + 1)
-    )
-
-
-def _with_vector(points: DataFrame, settings: TreeSettings) -> DataFrame:
-    return points.withColumn("_vector", array_to_vector(F.col(settings.features)))

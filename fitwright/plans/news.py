@@ -42,6 +42,7 @@ _EVIDENCE = ("line_id", "line")
 
 # 2^16 registers give a distinct count with a standard error of 0.4%.
 _SKETCH_BITS = 16
+_SKETCH_GROUPS = 1024
 
 
 def text_buckets(text: str, n_buckets: int = N_BUCKETS) -> Column:
@@ -198,8 +199,12 @@ def approx_dictionary_sizes(spark: SparkSession, folder: str) -> DataFrame:
     values = lists.select("feature", F.explode_outer("items").alias("value")).dropna()
     # The sketch skips empty text, and the empty token has to count, so it is given hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("value"), _SKETCH_BITS)
-    sizes = values.groupBy("feature").agg(
-        F.count("*").alias("n_values"), F.hll_sketch_estimate(sketch).alias("approx_distinct")
+    # Every input task makes a sketch, and they are too many to be merged by one task at once.
+    groups = values.groupBy("feature", F.pmod(F.spark_partition_id(), _SKETCH_GROUPS))
+    partial = groups.agg(F.count("*").alias("n_values"), sketch.alias("sketch"))
+    sizes = partial.groupBy("feature").agg(
+        F.sum("n_values").alias("n_values"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
     )
     return for_every_setting(sizes, [("token",), ("story",), ("publisher",)], "feature string")
 
@@ -267,6 +272,7 @@ def news_cross_validation(spark: SparkSession, folder: str, n_folds: int = N_FOL
     predictions = predict_with(documents, _models(counts, [N_BUCKETS] * n_folds))
 
     report = multiclass_report(confusion_counts(predictions, ["model"]), ["model"])
+    # The report has one row per fold, and every article is tested in exactly one of them.
     n_train = F.sum("n_test").over(Window.partitionBy()) - F.col("n_test")
     report = report.withColumn("n_train", n_train).where("n_train > 0")
     return report.selectExpr("model as fold", "n_train", "n_test", "n_correct", "accuracy")

@@ -11,19 +11,14 @@ from pyspark.sql import functions as F
 from fitwright.functions.arrays import literal
 from fitwright.functions.draws import SEED, in_training
 from fitwright.functions.errors import absolute_error, squared_error, squared_log_error
+from fitwright.operators.binning import quantile_thresholds
 from fitwright.operators.categories import CategoryIndex
 from fitwright.operators.frames import preview, small_frame, union_all
 from fitwright.operators.gradients import Layout
 from fitwright.operators.linear import Descent, LinearModel, fit_linear, with_margins
 from fitwright.operators.metrics import for_every_setting, regression_report
 from fitwright.operators.sampling import sample_with_replacement
-from fitwright.operators.trees import (
-    NODE_SCHEMA,
-    RegressionTree,
-    TreeSettings,
-    fit_trees,
-    quantile_thresholds,
-)
+from fitwright.operators.trees import NODE_SCHEMA, RegressionTree, TreeSettings, fit_trees
 from fitwright.sources.files import spread, write_header_csv
 from fitwright.sources.quarantine import accepted, quarantine
 from fitwright.sources.rentals import CATEGORIES, LABEL, MEASURES, check_rentals, check_requests
@@ -127,7 +122,7 @@ class RentalHoldout:
 
     def fit_trees(self) -> dict[str, RegressionTree]:
         """A tree on the raw training vectors and one on the one-hot vectors."""
-        return fit_trees(self.training, TREES)
+        return fit_trees(self.training, "instant", TREES)
 
 
 def as_points(records: DataFrame, categories: CategoryIndex) -> DataFrame:
@@ -266,7 +261,8 @@ def rental_raw_features(spark: SparkSession, folder: str) -> DataFrame:
 def approx_bin_thresholds(spark: SparkSession, folder: str, n_bins: int = 8) -> DataFrame:
     """The quantiles that cut each raw feature of the training records into equal bins."""
     training = _records(spark, folder).where(in_training(F.col("instant")))
-    return quantile_thresholds(training, "raw_features", n_bins)
+    points = training.selectExpr("raw_features as features")
+    return quantile_thresholds(points, len(CATEGORIES) + len(MEASURES), n_bins)
 
 
 def rental_linear_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,7 +341,7 @@ def rental_sweep_tree_params(
     """
     records = RentalHoldout.read(spark, folder).records.withColumn("actual", F.col("label"))
     fits = {bins: TreeSettings("raw_features", max(depths), bins) for bins in bin_counts}
-    trees = fit_trees(records.where("is_train"), fits)
+    trees = fit_trees(records.where("is_train"), "instant", fits)
     schema = "max_depth int, max_bins int, is_train boolean, actual double, prediction double"
     nothing = small_frame(spark, [], schema)
     predictions = [

@@ -1,7 +1,7 @@
 """What all streaming jobs share: the feed, dropping of redeliveries, checkpoints and replay."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
@@ -15,6 +15,8 @@ from fitwright.functions.draws import fold_of
 from fitwright.operators.frames import cached
 from fitwright.session import is_local
 from fitwright.sources.tables import SCHEMAS, scan_table
+from fitwright.storage import glob, new_folder
+from fitwright.streaming.tables import BatchFolders
 
 N_DELIVERIES = 3
 
@@ -56,7 +58,8 @@ class StreamJob(ABC):
         """Process the files waiting in ``inbox`` and stop, or look again ``every`` interval."""
         batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
-        stream = reader.option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
+        reader = reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+        stream = reader.parquet(inbox)
         process = self.process
         if self.delivery_key:
             stream, process = first_deliveries(stream, self.delivery_key), self._process_new_rows
@@ -69,12 +72,15 @@ class StreamJob(ABC):
         """Backfill from a stored table, and return the result.
 
         The rows land in ``<output>/inbox`` in several deliveries, in no particular order, and
-        the stream is started for each and stopped after it.
+        the stream is started for each and stopped after it. A replay that is run again, for
+        instance after a failure, leaves out the deliveries that have landed already.
         """
         rows, inbox = scan_table(self.spark, folder, self.table), f"{self.output}/inbox"
         place = F.concat_ws(":", "_metadata.file_name", "_metadata.row_index")
-        for delivery in range(n_deliveries):
-            rows.where(fold_of(place, n_deliveries) == delivery).write.mode("append").parquet(inbox)
+        for number in range(n_deliveries):
+            delivery = f"{inbox}/delivery-{number}"
+            if not glob(self.spark, delivery, "_SUCCESS"):
+                rows.where(fold_of(place, n_deliveries) == number).write.parquet(delivery, "append")
             self.start(inbox).awaitTermination()
         return self.result()
 
@@ -85,6 +91,20 @@ class StreamJob(ABC):
             self.process(batch, batch_id)
 
 
+def train_and_replay(
+    train: Callable[[SparkSession, str, str], object],
+    job: Callable[[SparkSession, str, str], StreamJob],
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+) -> DataFrame:
+    """Save a model under ``<output>/model``, unless one is there, and replay a job that uses it."""
+    output = output or new_folder(spark, "stream")
+    model = BatchFolders(spark, f"{output}/model")
+    model.publish(0, lambda model_path: train(spark, folder, model_path))
+    return job(spark, output, model.latest()).replay(folder)
+
+
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Drop rows whose ``key`` came before, however long ago.
 

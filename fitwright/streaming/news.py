@@ -10,7 +10,7 @@ from fitwright.plans.news import as_documents, classify_titles, train_title_clas
 from fitwright.sources.news import check_news
 from fitwright.sources.quarantine import accepted
 from fitwright.storage import new_folder
-from fitwright.streaming.jobs import StreamJob
+from fitwright.streaming.jobs import StreamJob, train_and_replay
 from fitwright.streaming.tables import BatchFolders, BatchTable, add_up
 
 
@@ -111,12 +111,12 @@ def stream_article_classes(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Each article's current class, after all headlines have passed through the stream."""
-    return _train_and_replay(ArticleClasses, spark, folder, output)
+    return train_and_replay(train_title_classifier, ArticleClasses, spark, folder, output)
 
 
 def stream_class_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Messages per hour and class, after all headlines have passed through the stream."""
-    return _train_and_replay(ClassCounts, spark, folder, output)
+    return train_and_replay(train_title_classifier, ClassCounts, spark, folder, output)
 
 
 def stream_bayes_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -124,14 +124,6 @@ def stream_bayes_refresh(spark: SparkSession, folder: str, output: str | None =
     return BayesRefresh(spark, output or new_folder(spark, "bayes-refresh")).replay(folder)
 
 
-def _train_and_replay(
-    job: type[_HeadlineJob], spark: SparkSession, folder: str, output: str | None
-) -> DataFrame:
-    output = output or new_folder(spark, "headline-stream")
-    train_title_classifier(spark, folder, f"{output}/model")
-    return job(spark, output, f"{output}/model").replay(folder)
-
-
 def _newest_per_article(messages: DataFrame) -> DataFrame:
     """An aggregate and not a window, so a much-edited article shrinks before the shuffle."""
     order = ["edited_at", "message_id"]

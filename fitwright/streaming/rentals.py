@@ -9,8 +9,7 @@ from fitwright.operators.linear import Descent, LinearModel, with_margins
 from fitwright.operators.metrics import ERROR_SUMS_SCHEMA, error_figures, error_sums
 from fitwright.plans.rentals import DemandModel, layout_of, train_demand_model
 from fitwright.sources.rentals import check_requests
-from fitwright.storage import new_folder
-from fitwright.streaming.jobs import StreamJob
+from fitwright.streaming.jobs import StreamJob, train_and_replay
 from fitwright.streaming.tables import BatchFolders, BatchTable, add_up
 
 ONLINE_DESCENT = Descent("squared", iterations=50, step_size=0.1)
@@ -111,29 +110,21 @@ class OnlineRegression(_RequestJob):
 
 def stream_rental_scoring(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each distinct request's status and prediction, after all have passed through the stream."""
-    return _train_and_replay(RentalScoring, spark, folder, output)
+    return train_and_replay(train_demand_model, RentalScoring, spark, folder, output)
 
 
 def stream_rental_hourly_errors(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """The demand model's errors per hour, after all requests have passed through the stream."""
-    return _train_and_replay(HourlyErrors, spark, folder, output)
+    return train_and_replay(train_demand_model, HourlyErrors, spark, folder, output)
 
 
 def stream_online_regression(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Errors per batch of a demand model that goes on learning, and of one that does not."""
-    return _train_and_replay(OnlineRegression, spark, folder, output)
-
-
-def _train_and_replay(
-    job: type[_RequestJob], spark: SparkSession, folder: str, output: str | None
-) -> DataFrame:
-    output = output or new_folder(spark, "rental-stream")
-    train_demand_model(spark, folder, f"{output}/model")
-    return job(spark, output, f"{output}/model").replay(folder)
+    return train_and_replay(train_demand_model, OnlineRegression, spark, folder, output)
 
 
 def _is_plausible() -> Column:

@@ -73,6 +73,12 @@ def test_binned_areas_stay_close_on_hard_scores(spark):
     assert {row[2:] for row in rows_of(one_label)} == {(None, None)}
 
 
+def test_binned_areas_stay_close_when_the_cuts_come_from_a_sample(spark):
+    labelled = spark.range(400_000).selectExpr("int(rand(1) < 0.6) as label")
+    points = labelled.selectExpr("label", "array(randn(2) + label) as features").checkpoint()
+    assert_close_areas(curves.feature_curve_areas(points, 1000), curves.feature_curve_areas(points))
+
+
 def test_binned_areas_stay_close_on_pages(spark, medium_tables):
     binned = pages.approx_curve_areas(spark, medium_tables)
     assert_close_areas(binned, pages.page_feature_curve_areas(spark, medium_tables))

@@ -22,6 +22,7 @@ def clustered(n_items):
 def test_exact_search_over_many_tiles_with_a_third_of_the_items_equal(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_MEMBERS", 40)
     monkeypatch.setattr(neighbours, "TILE_QUERIES", 70)
+    monkeypatch.setattr(neighbours, "_EXAMPLES_PER_CELL", 20)
     matrix, ids = clustered(600), list(range(600))
     matrix[::3] = matrix[0]
     found = all_neighbours(items_frame(spark, ids, matrix), 5)

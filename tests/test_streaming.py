@@ -1,3 +1,5 @@
+"""Restarts, crashes and late data. The faulty records are made up for these tests."""
+
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -40,7 +42,7 @@ def deliver(tmp_path):
             delivery = inbox / str(len(list(inbox.glob("*"))))
             delivery.mkdir(parents=True)
             write_tables(delivery, {job.table: rows})
-        job.start(f"{inbox}/*").awaitTermination()
+        job.start(str(inbox)).awaitTermination()
         return job
 
     return run
@@ -73,6 +75,12 @@ def test_reversed_arrival_and_a_crash_after_writing_change_nothing(
     assert_matches_sql(deliver(create(job), rows[80:]).result(), sql, odd_folder)
 
 
+@pytest.mark.parametrize("query", [pages.stream_scaler_refresh, news.stream_class_counts])
+def test_replaying_into_the_same_output_again_changes_nothing(spark, odd_folder, tmp_path, query):
+    first = rows_of(query(spark, odd_folder, str(tmp_path)))
+    assert first and rows_of(query(spark, odd_folder, str(tmp_path))) == first
+
+
 def test_a_crash_between_the_two_tables_loses_nothing(create, deliver, monkeypatch):
     def lose_power(*_):
         raise RuntimeError("lost power")

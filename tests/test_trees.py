@@ -46,8 +46,21 @@ def baseline_rmse(points):
     ],
 )
 def test_small_trees_by_hand(spark, rows, expected):
-    points = small_frame(spark, rows, "features array<double>, label double")
-    assert list(fit_trees(points, {"tree": TreeSettings()})["tree"].nodes.values()) == expected
+    keyed = [(key, *row) for key, row in enumerate(rows)]
+    points = small_frame(spark, keyed, "id int, features array<double>, label double")
+    tree = fit_trees(points, "id", {"tree": TreeSettings()})["tree"]
+    assert list(tree.nodes.values()) == expected
+
+
+def test_bins_of_a_sampled_feature_keep_their_number_whatever_the_partitioning(spark):
+    grown = []
+    for n_partitions in (1, 2, 5):
+        ids = spark.range(60_000, numPartitions=n_partitions)
+        points = ids.selectExpr("id", "array(double(id)) as features", "double(id) as label")
+        nodes = fit_trees(points, "id", {"tree": TreeSettings()})["tree"].nodes.values()
+        grown.append(sorted(node.threshold for node in nodes if node.feature is not None))
+    assert grown[0] == grown[1] == grown[2]
+    assert grown[0] == pytest.approx(range(7500, 60_000, 7500), abs=600)
 
 
 def test_every_node_holds_its_rows_and_takes_the_best_threshold(spark, medium_tables, points):
@@ -80,7 +93,7 @@ def test_every_node_holds_its_rows_and_takes_the_best_threshold(spark, medium_ta
 
 def test_a_cut_tree_predicts_like_a_shallow_one(holdout, points):
     fits = {depth: TreeSettings("raw_features", depth, 16) for depth in (3, 7)}
-    trees = fit_trees(holdout.points.where("is_train"), fits)
+    trees = fit_trees(holdout.points.where("is_train"), "instant", fits)
     cut = trees[7].predict_at_depths(holdout.points, [3, 7]).orderBy("instant").toPandas()
     for depth, tree in trees.items():
         reached = [walk(trees[7].nodes, features, depth) for features in points.raw_features]
