@@ -123,6 +123,8 @@ def fit_trees[K](
             featuresCol="_vector", maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=SEED
         )
         with cached(points.select("label", bins)) as binned:
+            # The fit begins with a look at one row, which would fill the cache one task at a time.
+            binned.count()
             model = regressor.fit(binned.withColumn("_vector", array_to_vector(binned.bins)))
         return RegressionTree(spark, settings.features, cuts, model)
 
