@@ -40,7 +40,7 @@ class Dictionary:
     """
 
     entries: DataFrame
-    lengths: list[int]
+    longest: int
     unknown_cost: int
     n_bytes: int
 
@@ -52,30 +52,42 @@ class Dictionary:
             names = distinct_names(gazetteer).selectExpr("name piece", "null freq", "kind")
             entries = entries.union(names)
         entries = entries.where("piece != ''")
-        total, lengths, n_bytes = entries.agg(
+        total, longest, n_bytes = entries.agg(
             F.greatest(F.sum(F.col("freq").cast("decimal(38, 0)")).cast("double"), F.lit(1.0)),
-            F.collect_set(F.length("piece")),
+            F.max(F.length("piece")),
             size_in_bytes(entries),
         ).first()
         return cls(
             entries=entries.select("piece", to_cost(total / entries.freq).alias("cost"), "kind"),
-            lengths=sorted({1, *lengths}),
+            longest=longest or 1,
             unknown_cost=round((math.log(total) + 1) * MICROS),
             n_bytes=n_bytes,
         )
 
     def match(self, sentences: DataFrame) -> DataFrame:
-        """Each ``piece`` that is listed or is a single character, with ``start`` and ``length``."""
-        length, start, longest = F.col("length"), F.col("start"), max(self.lengths)
-        pieces = (
+        """Each ``piece`` that is listed or is a single character, with ``start`` and ``length``.
+
+        The first two characters at a position tell which lengths can match there at all, so
+        only those are cut out and looked up.
+        """
+        start, length = F.col("start"), F.col("length")
+        ahead = F.array_join(F.slice("characters", start + 1, self.longest), "")
+        positions = (
             sentences.where("text != ''")
             .select("sentence_id", F.split("text", "").alias("characters"))
             .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("characters") - 1)))
-            .withColumn("ahead", F.array_join(F.slice("characters", start + 1, longest), ""))
-            .withColumn("length", F.explode(F.lit(self.lengths)))
-            .where(start + length <= F.size("characters"))
-            .withColumn("piece", F.substring("ahead", 1, length))
-            .drop("characters", "ahead")
+            .select("sentence_id", start, ahead.alias("ahead"))
+            .withColumn("head", F.substring("ahead", 1, 2))
+        )
+        # This table is no larger than the entries that it sums up.
+        heads = self.entries.groupBy(F.substring("piece", 1, 2).alias("head")).agg(
+            F.array_union(F.lit([1]), F.collect_set(F.length("piece"))).alias("lengths")
+        )
+        pieces = (
+            lookup(positions, heads, ["head"], n_bytes=self.n_bytes)
+            .withColumn("length", F.explode(F.coalesce("lengths", F.lit([1]))))
+            .where(length <= F.length("ahead"))
+            .select("sentence_id", start, length, F.substring("ahead", 1, length).alias("piece"))
         )
         matched = lookup(pieces, self.entries, ["piece"], n_bytes=self.n_bytes)
         return matched.where("cost is not null or kind is not null or length = 1")

@@ -126,10 +126,10 @@ def odd_tables(tables=None):
     tables["rental_hours"] += _odd_rentals()
     for name in ("headline_feed", "rental_requests"):
         tables[name] += tables[name][::4] + tables[name][:1] * 40
-    tables["lexicon"] += [
-        *{"研究": 40, "研究生": 10, "生命": 30, "命": 5, "生": 5, "起源": 10}.items(),
-        *{"北京": 20, "大学": 20, "a": 7, "aa": 7, "𠀥": 1, " a": 2, "": 9, "大": 0, "学": -3}.items(),
-    ]
+    words = dict(tables["lexicon"])
+    words |= {"研究": 40, "研究生": 10, "生命": 30, "命": 5, "生": 5, "起源": 10}
+    words |= {"北京": 20, "大学": 20, "a": 7, "aa": 7, "𠀥": 1, " a": 2, "": 9, "大": 0, "学": -3}
+    tables["lexicon"] = list(words.items())
     tables["gazetteer"] += [
         *[("北京", "place")] * 2,
         *[("北京大学", "organization"), ("生命", "place"), ("生命", "organization")],

@@ -32,6 +32,15 @@ def nothing_broadcast(spark):
     return settings(spark, {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+def lose_executor_data(spark):
+    """Forget all shuffle output and cached blocks, as happens when executors are lost."""
+    context = spark.sparkContext
+    environment = context._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in context._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def rows_of(frame):
     """A DataFrame's rows as sorted tuples."""
     return sorted(map(tuple, frame.collect()), key=_sort_key)

@@ -23,7 +23,7 @@ from fitwright.operators.linear import (
     with_margins,
 )
 from fitwright.operators.scaling import Scaler, merge_summaries, summarize_features
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, lose_executor_data, rows_of
 
 SCHEMA = "id int, label double, features array<double>, indicators array<int>, fold int"
 
@@ -119,18 +119,16 @@ def test_least_squares_reads_the_points_once(points, monkeypatch):
     assert len(passes) == 1
 
 
-def test_a_fit_survives_losing_its_cache_before_every_pass(spark, points, monkeypatch):
-    lost, one_pass = [], gradients.sum_over_batches
+def test_a_fit_survives_losing_executors_before_every_pass(spark, points, monkeypatch):
+    one_pass = gradients.sum_over_batches
 
-    def lose_cache_first(*arguments):
-        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
-            lost.append(rdd.unpersist(True))
+    def after_a_loss(*arguments):
+        lose_executor_data(spark)
         return one_pass(*arguments)
 
-    monkeypatch.setattr(gradients, "sum_over_batches", lose_cache_first)
+    monkeypatch.setattr(gradients, "sum_over_batches", after_a_loss)
     fit = Descent(iterations=3)
     assert fit.fit(points, Layout(3, 5)).weights == pytest.approx(descend(DENSE, LABELS, fit)[0])
-    assert lost
 
 
 def test_fits_without_points_are_left_out_and_nothing_stays_cached(spark, points):

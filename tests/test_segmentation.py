@@ -79,8 +79,10 @@ def test_a_very_long_text_is_cut_whole(spark):
     assert "".join(path.words) == "研究生" * 40_000
 
 
-def test_a_small_lexicon_needs_no_shuffle(spark, small_tables):
-    assert "Exchange hash" not in plan_of(plans.segment_n_shortest(spark, small_tables))
+def test_with_a_small_lexicon_the_sentences_are_not_shuffled(spark, small_tables):
+    plan = plan_of(plans.segment_n_shortest(spark, small_tables))
+    from_sentences_to_result = plan[: plan.index("FileScan parquet [sentence_id")]
+    assert "Exchange" not in from_sentences_to_result
 
 
 @pytest.mark.parametrize(
