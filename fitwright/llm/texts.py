@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2**20
+CHUNK_BYTES = 2**21
 
 
 def whole_text() -> Column:

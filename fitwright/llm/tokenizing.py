@@ -5,24 +5,24 @@ as they are and ``numpy.frombuffer(ids, ID_TYPE)`` reads.
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import islice
+from itertools import batched, chain
 from pathlib import Path
-from struct import pack as pack_numbers
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fitwright.llm.texts import pack, per_worker, to_bytes, unpack
+from fitwright.llm.texts import bounds_of, hash_strings, pack, per_worker, to_bytes, unpack
 
 ID_TYPE = "<u4"
 
-_CACHED_SLICES = 400_000
-_LONGEST_CACHED_BYTES = 48
-_WORDS_PER_CALL = 2048
+_CACHE_BYTES = 40 * 2**20
+_CACHE_SLOTS = 2**23
+_SLICES_PER_CALL = 64
 _PROBE = "It's 3.14, e.g.  two\n\nlines \u00a0 ΟΔΟΣ. Café, e\u0301, 'll...\t \n 漢字 ok.\n(x), y "
 
 
@@ -32,32 +32,41 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class SliceCache:
-    """Encodes texts as independent slices, and remembers the ids of a bounded number of those."""
+    """Encodes texts as independent slices, and remembers the ids of a bounded amount of those.
 
-    def __init__(self, encode_slices: Callable[[list[bytes]], list[list[int]]]):
+    The cache is a table of slices and ids, with a hash slot pointing at each row. It takes a
+    quarter of the memory of a dictionary and is searched for a whole chunk at once.
+    """
+
+    def __init__(self, encode_slices: Callable[[Sequence[bytes]], list[list[int]]]):
         self._encode_slices = encode_slices
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.record_batch({"slice": [b""], "ids": [b""]})
+        self._row_in_slot = np.zeros(_CACHE_SLOTS, np.int32)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> pa.Array:
         """The ids of the texts between ``bounds`` in ``data``, whose slices begin at ``starts``."""
         slices = pack(data, np.append(starts, len(data))).dictionary_encode()
-        distinct = pa.array(self._look_up(to_bytes(slices.dictionary)), pa.binary())
-        ids, slice_bounds = unpack(distinct.take(slices.indices), ID_TYPE)
+        ids, slice_bounds = unpack(self._look_up(slices.dictionary).take(slices.indices), ID_TYPE)
         return pack(ids, slice_bounds[np.searchsorted(starts, bounds)])
 
-    def _look_up(self, slices: list[bytes]) -> list[bytes]:
-        if len(self._known) > _CACHED_SLICES:
-            # Frequent slices turn up early, so the older part is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_SLICES * 2 // 3))
-        found = list(map(self._known.get, slices))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            some = missing[first : first + _WORDS_PER_CALL]
-            for at, ids in zip(some, self._encode_slices([slices[at] for at in some]), strict=True):
-                found[at] = pack_numbers(f"<{len(ids)}I", *ids)
-                if len(slices[at]) <= _LONGEST_CACHED_BYTES:
-                    self._known[slices[at]] = found[at]
-        return found
+    def _look_up(self, slices: pa.Array) -> pa.Array:
+        while self._known.nbytes > _CACHE_BYTES:
+            # Frequent slices turn up early, so the older rows are the ones worth keeping.
+            self._known = self._known[: len(self._known) * 3 // 4]
+            self._row_in_slot[self._row_in_slot >= len(self._known)] = 0
+        slots = hash_strings(slices) % _CACHE_SLOTS
+        rows = self._row_in_slot[slots]
+        missing = np.flatnonzero(pc.not_equal(self._known["slice"].take(rows), slices))
+        rows[missing] = len(self._known) + np.arange(len(missing))
+        self._row_in_slot[slots[missing]] = rows[missing]
+        self._known = pa.concat_batches([self._known, self._new_rows(slices.take(missing))])
+        return self._known["ids"].take(rows)
+
+    def _new_rows(self, slices: pa.Array) -> pa.RecordBatch:
+        calls = batched(to_bytes(slices), _SLICES_PER_CALL)
+        lists = [ids for some in calls for ids in self._encode_slices(some)]
+        ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
+        return pa.record_batch({"slice": slices, "ids": pack(ids, bounds_of(list(map(len, lists))))})
 
 
 class TextEncoder:
@@ -90,7 +99,7 @@ class TextEncoder:
             is_start[_word_ends(data)] = True
         return self._cache.encode(data, bounds, np.flatnonzero(is_start[:-1]))
 
-    def _encode_slices(self, slices: list[bytes]) -> list[list[int]]:
+    def _encode_slices(self, slices: Sequence[bytes]) -> list[list[int]]:
         texts = [text.decode() for text in slices]
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
