@@ -1,7 +1,4 @@
-"""Corpus jobs: each applies one operator to a whole table and reports on every row.
-
-A folder of tables holds ``documents``, their ``labels`` and ``embeddings`` as ``<name>.parquet``.
-"""
+"""Corpus jobs: each applies one operator to a whole table and reports on every row."""
 
 from collections.abc import Sequence
 
@@ -10,27 +7,72 @@ from pyspark.sql import functions as F
 
 from fitwright.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from fitwright.llm.expressions import count_where
+from fitwright.llm.minhash import MinHash
+from fitwright.llm.near_duplicates import find_near_duplicates
+from fitwright.llm.packing import SEQUENCE_TOKENS, pack_documents
 from fitwright.llm.personal_data import SEED_RULES, find_personal_data
 from fitwright.llm.quality_rules import BASE_THRESHOLDS, apply_quality_rules
 from fitwright.llm.secret_scan import BASE_RULES, find_secrets
 from fitwright.llm.spans import Rule, format_spans
+from fitwright.llm.tables import judge_quality, read_corpus_table, training_labels
 from fitwright.llm.token_files import read_token_files, write_token_files
 from fitwright.llm.tokenizing import vocabulary_path
-from fitwright.sources.files import spread
+from fitwright.llm.toxicity import THRESHOLD, ToxicityModel
+from fitwright.llm.training import is_held_out
+from fitwright.llm.vector_index import VectorIndex
 from fitwright.storage import new_folder
 
 STORAGE_TOKENIZER = "byte_bpe_50k.json"
+PACKING_TOKENIZER = "word_bpe_49k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
+def toxicity_scores(spark: SparkSession, tables: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Each document's chance of being toxic, from a model that has not seen held-out labels."""
+    docs = read_corpus_table(spark, tables)
+    model = ToxicityModel.fit(docs, training_labels(spark, tables))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's chance of being good, by its text and its source, and whether it is kept."""
+    scored = judge_quality(read_corpus_table(spark, tables), training_labels(spark, tables))
+    return scored.withColumn("held_out", is_held_out())
+
+
+def embedding_neighbours(
+    spark: SparkSession, tables: str, k: int = 5, query_every: int = 50
+) -> DataFrame:
+    """Index all embeddings, and find the nearest to each whose id ``query_every`` divides."""
+    embeddings = read_corpus_table(spark, tables, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return VectorIndex.build(embeddings).search(queries, k)
+
+
+def near_duplicate_components(
+    spark: SparkSession, tables: str, shingle_words: int = 4, percent: int = 80
+) -> DataFrame:
+    """Each document's group of near copies, named by its smallest id, which is the one kept."""
+    return find_near_duplicates(read_corpus_table(spark, tables), MinHash(shingle_words, percent))
+
+
+def packed_pieces(
+    spark: SparkSession, tables: str, capacity: int = SEQUENCE_TOKENS, tokenizers: str | None = None
+) -> DataFrame:
+    """Pack all documents into training sequences, and give each piece's place and checksum."""
+    tokenizer_file = vocabulary_path(PACKING_TOKENIZER, tokenizers)
+    return pack_documents(read_corpus_table(spark, tables), tokenizer_file, capacity, keep_ids=False)
+
+
 def secret_report(spark: SparkSession, tables: str) -> DataFrame:
     """The secrets in each document: counts of the general kinds, their digest, and all spans."""
-    return _span_report(find_secrets(_documents(spark, tables)), BASE_RULES)
+    return _span_report(find_secrets(read_corpus_table(spark, tables)), BASE_RULES)
 
 
 def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
     """The personal data in each document: counts of the seeds, their digest, and all spans."""
-    return _span_report(find_personal_data(_documents(spark, tables)), SEED_RULES)
+    return _span_report(find_personal_data(read_corpus_table(spark, tables)), SEED_RULES)
 
 
 def quality_rule_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,7 +80,7 @@ def quality_rule_report(spark: SparkSession, tables: str) -> DataFrame:
 
     ``base_failed`` marks those with under 50 words, or with over half of them in repeats.
     """
-    judged = apply_quality_rules(_documents(spark, tables)).select("doc_id", "quality.*")
+    judged = apply_quality_rules(read_corpus_table(spark, tables)).select("doc_id", "quality.*")
     base_rules = F.lit([rule.name for rule in BASE_THRESHOLDS])
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = F.arrays_overlap("failed", base_rules).alias("base_failed")
@@ -51,7 +93,7 @@ def token_file_export(
     """Write all documents as token files, and give each one's place and checksum as read back."""
     output = output or new_folder(spark, "tokens")
     tokenizer_file = vocabulary_path(STORAGE_TOKENIZER, tokenizers)
-    write_token_files(_documents(spark, tables), output, tokenizer_file)
+    write_token_files(read_corpus_table(spark, tables), output, tokenizer_file)
     stored = read_token_files(spark, output)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -61,7 +103,7 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Encode each document by byte-level BPE and decode it again, and give digests of both."""
     ranks = read_ranks(vocabulary_path(MULTILINGUAL_RANKS, tokenizers))
-    return decode_ids(encode_texts(_documents(spark, tables), ranks), ranks).select(
+    return decode_ids(encode_texts(read_corpus_table(spark, tables), ranks), ranks).select(
         "doc_id",
         (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -69,10 +111,6 @@ def byte_pair_round_trip(
     )
 
 
-def _documents(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{tables}/documents.parquet"))
-
-
 def _span_report(marked: DataFrame, base_rules: Sequence[Rule]) -> DataFrame:
     kinds = [rule.kind for rule in base_rules]
     base = F.filter("spans", lambda span: span["kind"].isin(kinds))
