@@ -22,13 +22,13 @@ from fitwright.operators.ranking import top_rows
 from fitwright.storage import materialize
 
 THRESHOLD = 0.7
-STEM_LETTERS = (4, 5)
+STEM_LETTERS = range(3, 9)
 
-# The G statistic that chance exceeds once in ten thousand times.
-_SIGNIFICANT = 15.1
-_CUES_PER_EXAMPLE = 8
-_CUE_PENALTY = 0.1
-_CONTEXT_PENALTY = 2.0
+# The G statistic that chance exceeds once in two thousand times.
+_SIGNIFICANT = 12.1
+_CUES_PER_EXAMPLE = 16
+_CUE_PENALTY = 0.3
+_CONTEXT_PENALTY = 4.0
 _SCORED_ROWS = 1024
 
 
