@@ -1,7 +1,7 @@
 """Array constants and vector arithmetic."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -18,6 +18,11 @@ def literal(value: Any, data_type: str | ArrayType) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body mentions it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def inline_rows(rows: Iterable[Sequence[Any]], schema: str) -> Column:
     """A generator that repeats each input row once for each of a few constant ``rows``."""
     struct = StructType.fromDDL(schema)
