@@ -1,6 +1,7 @@
 """Cutting continuous features into bins."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +10,21 @@ from pyspark.sql import functions as F
 
 from fitwright.operators.batches import to_lists, to_matrix
 from fitwright.operators.frames import small_frame
+from fitwright.operators.ranking import running_totals
+from fitwright.storage import materialize
 
-Cuts = Mapping[int, np.ndarray]
+# Up to this many distinct values in all, those of a feature are summed up by a single task.
+_FEW_VALUES = 1_000_000
 
 
-def bin_numbers(features: Column | str, cuts: Cuts) -> Column:
+class Cut(NamedTuple):
+    """Divides points by whether the element at position ``feature`` exceeds ``threshold``."""
+
+    feature: int
+    threshold: float
+
+
+def bin_numbers(features: Column | str, cuts: Mapping[int, np.ndarray]) -> Column:
     """For each feature, how many of its ascending ``cuts`` lie below its value."""
 
     @F.arrow_udf("array<int>")
@@ -26,22 +37,31 @@ def bin_numbers(features: Column | str, cuts: Cuts) -> Column:
     return search.asNondeterministic()(features)
 
 
-def cuts_between_values(sample: DataFrame, features: str, n_bins: int) -> Cuts:
-    """At most ``n_bins - 1`` cuts per feature, each midway between two values of a small sample.
+def cuts_between_values(points: DataFrame, features: str, n_bins: int) -> list[Cut]:
+    """From one to ``n_bins - 1`` cuts for every feature that varies, each midway between values.
 
     A feature with few values is cut between all of them, and any other nearest its quantiles.
+    These come from exact counts of all points, so they do not depend on the partitioning.
     """
-    values = sample.select(F.posexplode(features).alias("feature", "value"))
-    counts = values.groupBy("feature", "value").count().toArrow().to_pandas()
-    cuts = {}
-    for feature, seen in counts.sort_values("value").groupby("feature"):
-        distinct, shares = seen["value"].to_numpy(), seen["count"].cumsum() / seen["count"].sum()
-        gaps = np.arange(len(distinct) - 1)
-        if len(distinct) > n_bins:
-            targets = np.arange(1, n_bins)[:, None] / n_bins
-            gaps = np.unique(np.abs(shares.to_numpy()[:-1] - targets).argmin(axis=1))
-        cuts[feature] = distinct[gaps] / 2 + distinct[gaps + 1] / 2
-    return cuts
+    values = points.select(F.posexplode_outer(features).alias("feature", "value"))
+    counts = values.groupBy("feature", "value").agg(F.count("*").alias("n"), F.lit(1).alias("one"))
+    counts = materialize(counts)
+    is_bounded = counts.count() <= _FEW_VALUES
+    totals = running_totals(counts, ["feature"], F.col("value"), ["n", "one"], is_bounded)
+
+    def amount(prefix: str) -> Column:
+        has_few = F.col("total_one") <= n_bins
+        return F.when(has_few, F.col(f"{prefix}one")).otherwise(F.col(f"{prefix}n"))
+
+    def beside_best_gap(gap: Column) -> Column:
+        beyond = gap * n_bins - F.col("cut") * amount("total_")
+        distance = 2 * F.abs(beyond) + (beyond > 0).cast("int")
+        return F.min_by("value", F.when((gap > 0) & (gap < amount("total_")), distance))
+
+    below, above = map(beside_best_gap, (amount("running_"), amount("running_") - amount("")))
+    by_cut = totals.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(n_bins - 1))))
+    found = by_cut.groupBy("feature", "cut").agg((below / 2 + above / 2).alias("threshold"))
+    return sorted({Cut(row.feature, row.threshold) for row in found.dropna().collect()})
 
 
 def quantile_thresholds(

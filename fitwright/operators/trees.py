@@ -2,25 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.functions.arrays import inline_rows
-from fitwright.functions.draws import SEED, draw
-from fitwright.operators.binning import Cuts, bin_numbers, cuts_between_values
+from fitwright.functions.arrays import let, literal
+from fitwright.operators.binning import Cut, cuts_between_values
 from fitwright.operators.frames import cached
 from fitwright.session import side_by_side
 from fitwright.storage import new_folder
 
 NODE_SCHEMA = "node int, feature int, threshold double, n_rows bigint, prediction double"
 
-_BINNING_SAMPLE = 20_000
-
 
 class Node(NamedTuple):
     """The root is node 1. Node n sends values up to its threshold to 2n, and others to 2n + 1."""
@@ -43,40 +40,20 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class RegressionTree:
-    """A tree that lowers the variance of ``label``, with all features taken as continuous."""
-
-    spark: SparkSession
-    features: str
-    cuts: Cuts
-    model: DecisionTreeRegressionModel
-
-    @cached_property
-    def nodes(self) -> dict[int, Node]:
-        """The nodes by number, parents before children and left before right."""
-        # Python sees a tree's nodes only in its saved form. The depth limit bounds their number.
-        folder = new_folder(self.spark, "tree")
-        self.model.save(folder)
-        saved = {row.id: row for row in self.spark.read.parquet(f"{folder}/data").collect()}
-        nodes, pending = {}, [(1, saved[0])]
-        while pending:
-            number, row = pending.pop()
-            split = (None, None)
-            if row.leftChild >= 0:
-                feature, last_bin = row.split.featureIndex, row.split.leftCategoriesOrThreshold[0]
-                split = (feature, float(self.cuts[feature][int(last_bin)]))
-                pending.append((2 * number + 1, saved[row.rightChild]))
-                pending.append((2 * number, saved[row.leftChild]))
-            nodes[number] = Node(number, *split, row.rawCount, row.prediction)
-        return nodes
+    """A tree that lowers the variance of ``label``. ``cuts`` are the splits it could choose from."""
+
+    settings: TreeSettings
+    cuts: list[Cut]
+    nodes: dict[int, Node]
 
     def count_leaves(self, max_depth: int) -> int:
         """The number of leaves left when the tree is cut at ``max_depth``."""
-        return len(set(self._leaves_cut_at(max_depth)))
+        splits = (node for node in self.nodes.values() if node.feature is not None)
+        return 1 + sum(node.number < 2**max_depth for node in splits)
 
     def predict(self, points: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the mean training label of the leaf that each point reaches."""
-        vectors = self._with_vector(points)
-        return self.model.transform(vectors, {self.model.predictionCol: name}).drop("_vector")
+        return points.withColumn(name, self._walk(F.lit(self.settings.max_depth)))
 
     def predict_at_depths(self, points: DataFrame, depths: Sequence[int]) -> DataFrame:
         """One row per point and ``max_depth``, with the ``prediction`` of the tree cut there.
@@ -84,49 +61,84 @@ class RegressionTree:
         Trees grow greedily, so the top of a deep tree is the tree of a lower depth limit, and
         one fit serves a whole sweep of depths.
         """
-        columns = {self.model.predictionCol: "", self.model.leafCol: "_leaf"}
-        routed = self.model.transform(self._with_vector(points), columns)
-        cuts = [(d, [node.prediction for node in self._leaves_cut_at(d)]) for d in depths]
-        return (
-            routed.select("*", inline_rows(cuts, "max_depth int, _by_leaf array<double>"))
-            .withColumn("prediction", F.col("_by_leaf")[F.col("_leaf").cast("int")])
-            .drop("_vector", "_leaf", "_by_leaf")
-        )
-
-    def _with_vector(self, points: DataFrame) -> DataFrame:
-        return points.withColumn("_vector", array_to_vector(bin_numbers(self.features, self.cuts)))
-
-    def _leaves_cut_at(self, max_depth: int) -> list[Node]:
-        """For each leaf from left to right, its deepest ancestor within ``max_depth``."""
-        leaves = [number for number, node in self.nodes.items() if node.feature is None]
-        return [self.nodes[n >> max(n.bit_length() - 1 - max_depth, 0)] for n in leaves]
-
-
-def fit_trees[K](
-    points: DataFrame, key: str, fits: Mapping[K, TreeSettings]
-) -> dict[K, RegressionTree]:
+        at_depths = points.withColumn("max_depth", F.explode(literal(list(depths), "array<int>")))
+        return at_depths.withColumn("prediction", self._walk(F.col("max_depth")))
+
+    def _walk(self, n_steps: Column) -> Column:
+        """The prediction that many steps below the root. A leaf leads back to itself."""
+        place = {number: at for at, number in enumerate(self.nodes)}
+        rows = [
+            node._asdict() | {"low": place.get(2 * number, at), "high": place.get(2 * number + 1, at)}
+            for at, (number, node) in enumerate(self.nodes.items())
+        ]
+        fields = "feature: int, threshold: double, prediction: double, low: int, high: int"
+
+        def descend(table: Column, values: Column) -> Column:
+            def step(at: Column, _: Column) -> Column:
+                goes_low = F.get(values, table[at]["feature"]) <= table[at]["threshold"]
+                return F.when(goes_low, table[at]["low"]).otherwise(table[at]["high"])
+
+            reached = F.aggregate(F.array_repeat(F.lit(0), n_steps), F.lit(place[1]), step)
+            return table[reached]["prediction"]
+
+        nodes, features = literal(rows, f"array<struct<{fields}>>"), F.col(self.settings.features)
+        return let(nodes, lambda table: let(features, partial(descend, table)))
+
+
+def fit_trees[K](points: DataFrame, fits: Mapping[K, TreeSettings]) -> dict[K, RegressionTree]:
     """Grow one tree per entry of ``fits`` on all the points, or none if there are no points.
 
-    Left to itself, Spark places thresholds by a sample that changes with the partitioning, and
-    may then make one bin more than was asked for. So the features are binned here, by a sample
-    that follows the unique column ``key``, and Spark only chooses among those bins.
+    Spark places the thresholds of a continuous feature by a sample, which misses rare values and
+    changes with the partitioning. So cuts are placed here, from all rows, and each reaches Spark
+    as a yes-or-no feature of its own, which it takes as it is.
     """
-    spark, n_points = points.sparkSession, points.count()
+    n_points, mean = points.agg(F.count("*"), F.avg("label")).first()
     if not n_points:
         return {}
-    sample = points.where(draw(F.col(key), f"{SEED}:bins") < _BINNING_SAMPLE / n_points)
 
     def grow(settings: TreeSettings) -> RegressionTree:
-        cuts = cuts_between_values(sample, settings.features, settings.max_bins)
-        bins = bin_numbers(settings.features, cuts).alias("bins")
-        regressor = DecisionTreeRegressor(
-            featuresCol="_vector", maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=SEED
-        )
-        with cached(points.select("label", bins)) as binned:
+        if not (cuts := cuts_between_values(points, settings.features, settings.max_bins)):
+            return RegressionTree(settings, cuts, {1: Node(1, None, None, n_points, mean)})
+        binary = [{"idx": at} for at in range(len(cuts))]
+        marking = {"ml_attr": {"attrs": {"binary": binary}, "num_attrs": len(cuts)}}
+        regressor = DecisionTreeRegressor(maxDepth=settings.max_depth, maxBins=2)
+        with cached(points.select("label", _sides(settings.features, cuts))) as examples:
             # The fit begins with a look at one row, which would fill the cache one task at a time.
-            binned.count()
-            model = regressor.fit(binned.withColumn("_vector", array_to_vector(binned.bins)))
-        return RegressionTree(spark, settings.features, cuts, model)
+            examples.count()
+            vector = array_to_vector(examples.sides).alias("features", metadata=marking)
+            model = regressor.fit(examples.select("label", vector))
+        return RegressionTree(settings, cuts, _read_nodes(points.sparkSession, model, cuts))
 
-    trees = side_by_side(spark, *[partial(grow, settings) for settings in fits.values()])
+    trees = side_by_side(points.sparkSession, *[partial(grow, each) for each in fits.values()])
     return dict(zip(fits, trees, strict=True))
+
+
+def _sides(features: str, cuts: list[Cut]) -> Column:
+    """For each cut, 1 if the point lies above it and otherwise 0."""
+    tests = literal([cut._asdict() for cut in cuts], "array<struct<feature: int, threshold: double>>")
+
+    def compare(values: Column) -> Column:
+        return F.transform(tests, lambda cut: (values[cut.feature] > cut.threshold).cast("tinyint"))
+
+    return let(F.col(features), compare).alias("sides")
+
+
+def _read_nodes(
+    spark: SparkSession, model: DecisionTreeRegressionModel, cuts: list[Cut]
+) -> dict[int, Node]:
+    """The nodes by number, parents before children and left before right."""
+    # Python sees a tree's nodes only in its saved form. The depth limit bounds their number.
+    folder = new_folder(spark, "tree")
+    model.save(folder)
+    saved = {row.id: row for row in spark.read.parquet(f"{folder}/data").collect()}
+    nodes, pending = {}, [(1, saved[0])]
+    while pending:
+        number, row = pending.pop()
+        split = (None, None)
+        if row.leftChild >= 0:
+            split, low, high = cuts[row.split.featureIndex], row.leftChild, row.rightChild
+            if row.split.leftCategoriesOrThreshold == [1.0]:
+                low, high = high, low
+            pending += [(2 * number + 1, saved[high]), (2 * number, saved[low])]
+        nodes[number] = Node(number, *split, row.rawCount, row.prediction)
+    return nodes

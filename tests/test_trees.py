@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
 
+from fitwright.operators.binning import cuts_between_values
 from fitwright.operators.frames import small_frame
 from fitwright.operators.trees import Node, TreeSettings, fit_trees
 from fitwright.plans import rentals
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -48,28 +49,43 @@ def baseline_rmse(points):
 def test_small_trees_by_hand(spark, rows, expected):
     keyed = [(key, *row) for key, row in enumerate(rows)]
     points = small_frame(spark, keyed, "id int, features array<double>, label double")
-    tree = fit_trees(points, "id", {"tree": TreeSettings()})["tree"]
+    tree = fit_trees(points, {"tree": TreeSettings()})["tree"]
     assert list(tree.nodes.values()) == expected
 
 
-def test_bins_of_a_sampled_feature_keep_their_number_whatever_the_partitioning(spark):
+def test_cuts_lie_at_exact_quantiles_whatever_the_partitioning(spark):
     grown = []
     for n_partitions in (1, 2, 5):
         ids = spark.range(60_000, numPartitions=n_partitions)
         points = ids.selectExpr("id", "array(double(id)) as features", "double(id) as label")
-        nodes = fit_trees(points, "id", {"tree": TreeSettings()})["tree"].nodes.values()
+        nodes = fit_trees(points, {"tree": TreeSettings()})["tree"].nodes.values()
         grown.append(sorted(node.threshold for node in nodes if node.feature is not None))
     assert grown[0] == grown[1] == grown[2]
-    assert grown[0] == pytest.approx(range(7500, 60_000, 7500), abs=600)
+    assert grown[0] == [cut - 0.5 for cut in range(7500, 60_000, 7500)]
 
 
-def test_every_node_holds_its_rows_and_takes_the_best_threshold(spark, medium_tables, points):
+@pytest.mark.parametrize("n_partitions", [2, 4, 5])
+def test_a_flag_on_four_of_400000_rows_is_split(spark, n_partitions):
+    flag = "double(id % 100000 = 7)"
+    ids = spark.range(400_000, numPartitions=n_partitions)
+    points = ids.selectExpr(f"array(double(id % 3), {flag}) as features", f"9 - 9 * {flag} as label")
+    tree = fit_trees(points, {"tree": TreeSettings()})["tree"]
+    assert [node[:4] for node in tree.nodes.values()] == [
+        (1, 1, 0.5, 400_000),
+        (2, None, None, 399_996),
+        (3, None, None, 4),
+    ]
+    assert "Python" not in plan_of(tree.predict(points))
+
+
+def test_every_node_holds_its_rows_and_takes_the_best_cut(spark, medium_tables, holdout, points):
     table = rentals.rental_tree_models(spark, medium_tables).collect()
     training = points[points.is_train]
     for name, tree in rentals.TREES.items():
         x, y = np.stack(training[tree.features]), training.label.to_numpy()
         nodes = sorted(Node(*row[1:]) for row in table if row.model == name)
-        candidates = {(node.feature, node.threshold) for node in nodes if node.feature is not None}
+        candidates = cuts_between_values(holdout.training, tree.features, tree.max_bins)
+        assert {feature for feature, _ in candidates} == set(np.flatnonzero(np.ptp(x, axis=0)))
         assert np.bincount([feature for feature, _ in candidates]).max() <= 7
         reaching = {1: np.arange(len(y))}
         for node in nodes:
@@ -93,7 +109,7 @@ def test_every_node_holds_its_rows_and_takes_the_best_threshold(spark, medium_ta
 
 def test_a_cut_tree_predicts_like_a_shallow_one(holdout, points):
     fits = {depth: TreeSettings("raw_features", depth, 16) for depth in (3, 7)}
-    trees = fit_trees(holdout.points.where("is_train"), "instant", fits)
+    trees = fit_trees(holdout.points.where("is_train"), fits)
     cut = trees[7].predict_at_depths(holdout.points, [3, 7]).orderBy("instant").toPandas()
     for depth, tree in trees.items():
         reached = [walk(trees[7].nodes, features, depth) for features in points.raw_features]
