@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fitwright.functions.arrays import inline_rows, literal
 from fitwright.operators.batches import sum_over_batches, to_matrix
 from fitwright.operators.gradients import SLOPES, Layout, Objective, gradient_source
+from fitwright.operators.lookup import INLINE_CELLS, with_matrix_rows
 from fitwright.operators.scaling import Scaler
 from fitwright.storage import read_json, write_json
 
@@ -91,7 +92,7 @@ def with_margins(points: DataFrame, models: Mapping[tuple, LinearModel], keys: s
         slopes = model.weights * factors
         offset = 0.0 - centres[:split] @ slopes[:split]
         rows.append((*key, position, offset, centres[split:].tolist(), slopes[split:].tolist()))
-        by_indicator.append(slopes[:split].tolist())
+        by_indicator.append(slopes[:split])
     schema = f"{keys}, _model int, margin double, _centres array<double>, _slopes array<double>"
 
     # Spelled out, the sum compiles to straight code; a fold over the arrays is interpreted.
@@ -101,10 +102,23 @@ def with_margins(points: DataFrame, models: Mapping[tuple, LinearModel], keys: s
     ]
     margin = F.expr(_sum_of(["margin", *terms]))
     if split:
-        own = F.get(literal(by_indicator, "array<array<double>>"), "_model")
-        margin += F.aggregate("indicators", F.lit(0.0), lambda total, at: total + F.get(own, at))
+        points = _with_indicator_slopes(points, np.column_stack(by_indicator))
+        own = F.col("_model")
+        margin += F.aggregate("_by_indicator", F.lit(0.0), lambda total, row: total + row[own])
     scored = points.select("*", inline_rows(rows, schema)).withColumn("margin", margin)
-    return scored.drop("_model", "_centres", "_slopes")
+    return scored.drop("_model", "_centres", "_slopes", "_by_indicator")
+
+
+def _with_indicator_slopes(points: DataFrame, slopes: np.ndarray) -> DataFrame:
+    """Add ``_by_indicator``: for each of a point's indicators, its slope in every model."""
+    if slopes.size <= INLINE_CELLS:
+        constant = literal(slopes.tolist(), "array<array<double>>")
+        found = F.transform("indicators", lambda at: F.get(constant, at))
+        return points.withColumn("_by_indicator", found)
+    n_slots = points.agg(F.max(F.size("indicators"))).first()[0] or 1
+    slots = {f"_slot{slot}": F.get("indicators", slot) for slot in range(n_slots)}
+    found = F.slice(F.array(*slots), 1, F.size("indicators"))
+    return with_matrix_rows(points, slopes, slots).withColumn("_by_indicator", found).drop(*slots)
 
 
 def loss_and_accuracy(

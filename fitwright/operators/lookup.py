@@ -1,11 +1,15 @@
 """Joining many rows to a dictionary, whatever its size and however skewed the keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from fitwright.functions.arrays import literal
+from fitwright.operators.batches import to_lists
 from fitwright.session import fits_broadcast, task_count
 from fitwright.storage import materialize
 
@@ -13,6 +17,9 @@ from fitwright.storage import materialize
 # adaptive execution, which splits oversized partitions of a sort-merge join.
 HOT_SHARE = 0.001
 
+# A matrix of up to this many numbers is a constant in the plan.
+INLINE_CELLS = 2048
+
 _HOT_SAMPLE_SHARE = 0.01
 _ROW_OVERHEAD_BYTES = 32
 
@@ -50,6 +57,25 @@ def lookup(
     return _salted_join(rows, table, on, how)
 
 
+def with_matrix_rows(
+    rows: DataFrame, matrix: np.ndarray, positions: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name in ``positions``, the row of ``matrix`` at that position, or null.
+
+    Only a tiny matrix goes into the plan. Any other becomes a table for :func:`lookup`.
+    """
+    spark, n_bytes = rows.sparkSession, matrix.nbytes + 2 * _ROW_OVERHEAD_BYTES * len(matrix)
+    if matrix.size <= INLINE_CELLS and fits_broadcast(spark, n_bytes):
+        constant = literal(matrix.tolist(), "array<array<double>>")
+        return rows.withColumns({name: F.get(constant, at) for name, at in positions.items()})
+    table = pa.table({"_position": np.arange(len(matrix)), "row": to_lists(matrix)})
+    table = materialize(spark.createDataFrame(table))
+    for name, at in positions.items():
+        keyed, named = rows.withColumn("_position", at), table.toDF("_position", name)
+        rows = lookup(keyed, named, ["_position"], n_bytes=n_bytes).drop("_position")
+    return rows
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     # Hashed as text, so that both sides agree even if their key types differ in width.
     key = F.xxhash64(*[F.col(name).cast("string") for name in on])

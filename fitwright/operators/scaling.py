@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -85,11 +86,10 @@ class Scaler:
     def fit_indicators(cls, points: DataFrame, width: int) -> Self:
         """Fit to 0/1 features that are given sparsely, as the positions in ``indicators``."""
         n_points = points.count()
-        share = F.count("*") / n_points
-        variance = share * (1 - share) * (n_points / max(n_points - 1, 1))
-        ones = points.select(F.explode("indicators").alias("feature")).groupBy("feature")
-        summary = ones.agg(share.alias("mean"), variance.alias("variance"))
-        return cls.from_summary(summary.collect(), width)
+        ones = points.select(F.explode("indicators").alias("at")).groupBy("at").count().toArrow()
+        shares = np.bincount(ones["at"].to_numpy(), ones["count"].to_numpy(), width) / max(n_points, 1)
+        deviations = np.sqrt(shares * (1 - shares) * n_points / max(n_points - 1, 1))
+        return cls(tuple(shares.tolist()), tuple(deviations.tolist()))
 
     @classmethod
     def from_summary(cls, summary: Iterable[Row], width: int) -> Self:

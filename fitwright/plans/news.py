@@ -87,7 +87,7 @@ def evaluate_news_classifier(
 
     findings = {
         "n_lines": screened.count(),
-        "first_line": next((row.line for row in lines.take(1)), None),
+        "first_line": next((row.line for row in lines.orderBy("line_id").take(1)), None),
         "predictions": preview(predictions.orderBy("line_id"), 10),
     }
     if title is not None:

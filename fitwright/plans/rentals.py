@@ -5,10 +5,10 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.functions.arrays import literal
 from fitwright.functions.draws import SEED, in_training
 from fitwright.functions.errors import absolute_error, squared_error, squared_log_error
 from fitwright.operators.binning import quantile_thresholds
@@ -16,12 +16,20 @@ from fitwright.operators.categories import CategoryIndex
 from fitwright.operators.frames import preview, small_frame, union_all
 from fitwright.operators.gradients import Layout
 from fitwright.operators.linear import Descent, LinearModel, fit_linear, with_margins
+from fitwright.operators.lookup import with_matrix_rows
 from fitwright.operators.metrics import for_every_setting, regression_report
 from fitwright.operators.sampling import sample_with_replacement
 from fitwright.operators.trees import NODE_SCHEMA, RegressionTree, TreeSettings, fit_trees
 from fitwright.sources.files import spread, write_header_csv
 from fitwright.sources.quarantine import accepted, quarantine
-from fitwright.sources.rentals import CATEGORIES, LABEL, MEASURES, check_rentals, check_requests
+from fitwright.sources.rentals import (
+    CATEGORIES,
+    LABEL,
+    MEASURES,
+    check_rentals,
+    check_requests,
+    first_records,
+)
 from fitwright.sources.tables import read_table, scan_rentals, scan_table
 from fitwright.storage import materialize, new_folder, record_findings
 
@@ -122,7 +130,7 @@ class RentalHoldout:
 
     def fit_trees(self) -> dict[str, RegressionTree]:
         """A tree on the raw training vectors and one on the one-hot vectors."""
-        return fit_trees(self.training, "instant", TREES)
+        return fit_trees(self.training, TREES)
 
 
 def as_points(records: DataFrame, categories: CategoryIndex) -> DataFrame:
@@ -146,14 +154,14 @@ def compare_demand_models(records: DataFrame, output: str) -> DataFrame:
     examples = linear.select("instant", "actual", "prediction").orderBy("instant")
     findings = {
         "n_records": screened.count(),
-        "first_records": preview(records, 5),
+        "first_records": preview(first_records(records, 5), 5),
         "predictions": preview(examples, 10),
     }
     record_findings(records.sparkSession, output, findings)
 
     trees = rentals.fit_trees()
     predictions = _stack(linear.withColumnRenamed("prediction", "linear_one_hot"), trees)
-    n_train = rentals.records.where("is_train").count()
+    n_train = max((tree.nodes[1].n_rows for tree in trees.values()), default=0)
     models = [(name, n_train) for name in ["linear_one_hot", *trees] if n_train]
     report = regression_report(predictions, ["model"])
     return for_every_setting(report, models, "model string, n_train bigint")
@@ -272,11 +280,10 @@ def rental_linear_weights(spark: SparkSession, folder: str) -> DataFrame:
     positions = model.categories.positions().unionByName(
         small_frame(spark, measures, "position int, feature string, value string")
     )
-    return positions.where(F.lit(model.is_trained)).withColumns(
-        {
-            "weight": literal(model.linear.weights, "array<double>")[F.col("position")],
-            "iterations_run": F.lit(model.linear.iterations_run),
-        }
+    weights = np.array(model.linear.weights)[:, None]
+    weighted = with_matrix_rows(positions, weights, {"weight": F.col("position")})
+    return weighted.where(F.lit(model.is_trained)).withColumns(
+        {"weight": F.col("weight")[0], "iterations_run": F.lit(model.linear.iterations_run)}
     )
 
 
@@ -341,7 +348,7 @@ def rental_sweep_tree_params(
     """
     records = RentalHoldout.read(spark, folder).records.withColumn("actual", F.col("label"))
     fits = {bins: TreeSettings("raw_features", max(depths), bins) for bins in bin_counts}
-    trees = fit_trees(records.where("is_train"), "instant", fits)
+    trees = fit_trees(records.where("is_train"), fits)
     schema = "max_depth int, max_bins int, is_train boolean, actual double, prediction double"
     nothing = small_frame(spark, [], schema)
     predictions = [

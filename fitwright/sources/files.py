@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.storage import input_bytes
@@ -31,18 +31,18 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(min(cores, n_bytes // _MIN_TASK_BYTES + 1), scan.columns[0])
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per ``line`` of UTF-8 text files.
-
-    ``line_id`` says where the line came from. It is a struct that sorts by file name and then
-    by position in the file.
-    """
-    line_id = F.struct(
+def place_in_files() -> Column:
+    """Where a row of a file scan came from, as a struct that sorts by file and then by position."""
+    return F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return spark.read.text(path).select(line_id.alias("line_id"), F.col("value").alias("line"))
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per ``line`` of UTF-8 text files, with its :func:`place_in_files` as ``line_id``."""
+    return spark.read.text(path).select(place_in_files(), "value").toDF("line_id", "line")
 
 
 def write_text_lines(lines: DataFrame, path: str) -> None:

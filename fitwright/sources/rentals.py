@@ -7,7 +7,7 @@ from fitwright.functions.arrays import first_null, literal
 from fitwright.functions.numbers import parse_number, parse_numbers
 from fitwright.functions.text import select_fields, split_fields
 from fitwright.operators.frames import with_columns_once
-from fitwright.sources.files import MALFORMED_ROW, read_header_csv
+from fitwright.sources.files import MALFORMED_ROW, place_in_files, read_header_csv
 
 # The cells of a record, in file order. The label, cnt, is the sum of casual and registered.
 CATEGORIES = ("season", "yr", "mnth", "hr", "holiday", "weekday", "workingday", "weathersit")
@@ -23,6 +23,12 @@ def read_rental_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     return cells.withColumn("instant", F.col("instant").try_cast("bigint"))
 
 
+def first_records(records: DataFrame, n_records: int) -> DataFrame:
+    """The first records of CSV files by file and position, or those of a table by ``instant``."""
+    place = place_in_files() if MALFORMED_ROW in records.columns else F.col("instant")
+    return records.withColumn("place", place).orderBy("place").limit(n_records).drop("place")
+
+
 def check_rentals(records: DataFrame) -> DataFrame:
     """Add ``raw_features`` (categories and measures as numbers), ``measures`` and ``label``.
 
