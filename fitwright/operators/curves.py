@@ -7,12 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import literal
-from fitwright.functions.draws import SEED
 from fitwright.operators.binning import bin_numbers
 from fitwright.operators.ranking import running_totals
 
-_POINTS_PER_CUT = 200
-
 
 def score_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many ``positives`` (``label`` 1) and ``negatives`` have each distinct ``score``."""
@@ -90,17 +87,15 @@ def _bin_features(points: DataFrame, max_bins: int) -> DataFrame:
     """Replace features by the numbers of bins that are cut at quantiles of the positives.
 
     Both areas are integrals along recall, which such cuts divide evenly. A cut value gets a
-    bin of its own, so a heavily tied score is never mixed with its neighbours. The cuts are
-    placed by a bounded sample, but every point is then counted.
+    bin of its own, so a heavily tied score is never mixed with its neighbours. The cuts come
+    from a mergeable sketch of all positives.
     """
     if max_bins < 5:
         raise ValueError(f"At least 5 thresholds are needed, not {max_bins}.")
     n_cuts = (max_bins - 1) // 2
-    positives = points.where("label = 1")
-    sample = positives.sample(min(n_cuts * _POINTS_PER_CUT / (positives.count() + 1), 1.0), SEED)
     shares = literal(np.linspace(0, 1, n_cuts).tolist(), "array<double>")
     quantiles = (
-        _feature_scores(sample)
+        _feature_scores(points.where("label = 1"))
         .groupBy("feature")
         .agg(F.percentile_approx("score", shares, 5 * max_bins))
     )
