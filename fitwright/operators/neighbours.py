@@ -3,15 +3,13 @@
 An item is a row with a unique ``id`` of any ordered type and a ``vector``. Results have ``rank``
 from 1 and ``similarity``, and ties go to the lower id.
 
-Searching for all items at once goes through an inverted index. Spherical k-means cuts the space
-into cells. Each item first searches its own cell, which gives a floor that any other neighbour
-must reach, and is then sent only to cells whose cone can still reach that floor. Crowded cells
-are split into tiles of bounded size, and a tile emits no more than ``k`` rows per query.
+All work is done in *tiles*: bounded sets of queries and members that one task compares by matrix
+products, and that emit no more than ``k`` rows per query.
 """
 
 import math
 from dataclasses import dataclass
-from typing import Self
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,30 +19,26 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import dot, literal
 from fitwright.functions.numbers import is_finite
-from fitwright.operators.clustering import (
-    closest_centre,
-    refine_centres,
-    row_cosines,
-    row_slices,
-    to_units,
-)
+from fitwright.operators.batches import to_lists
+from fitwright.operators.cosines import row_cosines, row_slices, to_units
 from fitwright.operators.frames import small_frame
+from fitwright.operators.lookup import lookup
 from fitwright.operators.ranking import top_rows
 from fitwright.operators.sampling import sample_exactly
-from fitwright.session import DEFAULT_BROADCAST_BYTES, tasks_for
+from fitwright.session import tasks_for
 from fitwright.storage import materialize
 
-TILE_MEMBERS = 4096
-TILE_QUERIES = 8192
+TILE_MEMBERS = 32_768
+TILE_QUERIES = (1024, 32_768)
+BUCKET_MEMBERS = 64
 
-_TILES_PER_TASK = (1, 256)
-_KMEANS_STEPS = 3
-_EXAMPLES_PER_CELL = 512
-_CALIBRATION_QUERIES = 256
+_BUCKETED_ROWS_PER_TASK = (2048, 1_000_000)
+_FIRST_TABLES = 4
+_CELLS_PER_PROJECTION = 256
+_CALIBRATION_QUERIES = 128
 
 # Matrix products may differ from the final, row-wise similarity by floating-point error.
 _SLACK = 1e-9
-_ANGLE_SLACK = 1e-6
 
 
 def is_usable(vector: Column, width: int) -> Column:
@@ -67,139 +61,127 @@ def nearest_to(items: DataFrame, query_id: object, k: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
-def all_neighbours(items: DataFrame, k: int, tolerance: float = 0.0) -> DataFrame:
-    """For every ``id``, its ``k`` closest others as ``neighbour``, or all others if fewer.
+def all_neighbours(items: DataFrame, k: int) -> DataFrame:
+    """For every ``id``, exactly its ``k`` closest others as ``neighbour``, or all if fewer.
 
-    The result is exact by default. With a ``tolerance``, items visit only their closest cells.
-    How many is calibrated against an exact search for some of the items, so that the mean
-    similarity stays within ``tolerance`` of the exact one.
+    In a hundred dimensions no exact bound rules out more than a few pairs, so this is a blocked
+    matrix product and its work is quadratic. See :func:`approximate_neighbours` for large tables.
     """
     items = materialize(items.select("id", "vector"))
     n_items = items.count()
-    if n_items:
-        index = _CellIndex.build(items, n_items, k)
-        found = index.search(index.items, index.calibrate(tolerance) if tolerance else None)
-    else:
-        found = small_frame(items.sparkSession, [], _found_schema(items))
-    return _best(found, ["id"], k).select("id", "rank", "neighbour", "similarity")
+    return _exact_search(items, n_items, items, n_items, k)
 
 
 @dataclass(frozen=True)
-class _CellIndex:
-    """Items with their ``cell``, and each cell's centre, angular radius and number of members."""
-
-    k: int
-    n_items: int
-    items: DataFrame
-    members: DataFrame
-    centres: np.ndarray
-    radii: np.ndarray
-    sizes: np.ndarray
-
-    @classmethod
-    def build(cls, items: DataFrame, n_items: int, k: int) -> Self:
-        centres = _fit_centres(items, n_items)
-        placed = items.withColumn("home", closest_centre(items.vector, centres))
-        placed = materialize(placed.select("id", "vector", "home.*"))
-        # Of many equal vectors, only those with the k + 1 lowest ids can be anyone's neighbour.
-        members = materialize(top_rows(placed, ["vector"], [F.col("id")], k + 1).drop("rank"))
-        radii, sizes = np.zeros(len(centres)), np.zeros(len(centres), np.int64)
-        extents = members.groupBy("cell").agg(F.max("angle"), F.count("*"))
-        for cell, radius, size in extents.collect():
-            radii[cell], sizes[cell] = radius, size
-        return cls(k, n_items, placed, members, centres, radii, sizes)
-
-    def search(self, queries: DataFrame, max_probes: int | None) -> DataFrame:
-        """Candidates that include each query's best. ``probe`` ranks the cell they came from."""
-        at_home = queries.selectExpr("id", "vector", "cell", "0L probe", "-1D floor")
-        near = materialize(self._search_cells(at_home))
-        kth_best = _best(near, ["id"], self.k).where(F.col("rank") == self.k)
-        floors = queries.join(kth_best.hint("merge"), "id", "left").selectExpr(
-            "id", "vector", "cell", "coalesce(similarity, -1D) floor"
+class NeighbourGraph:
+    """Rows as from :func:`all_neighbours`, and how many comparisons it took to find them."""
+
+    edges: DataFrame
+    n_comparisons: int
+
+
+def approximate_neighbours(items: DataFrame, k: int, tolerance: float) -> NeighbourGraph:
+    """About the ``k`` closest others of every item, from comparisons within small buckets.
+
+    Each round buckets the items by fresh random projections, and by whose neighbours they are so
+    far, which lets neighbours of neighbours meet. Rounds end once the mean similarity of a few
+    items is safely within ``tolerance`` of their exact one. All choices follow from the ids and
+    vectors, so partitioning does not matter.
+    """
+    items = materialize(items.select("id", "vector"))
+    n_items, bucket_size = items.count(), max(BUCKET_MEMBERS, 6 * k)
+    sample = materialize(sample_exactly(items, "id", _CALIBRATION_QUERIES, n_items or 1, seed=2))
+    exact = materialize(_exact_search(sample, _CALIBRATION_QUERIES, items, n_items, k))
+    n_comparisons = min(_CALIBRATION_QUERIES, n_items) * n_items
+
+    edges = _best(small_frame(items.sparkSession, [], _found_schema(items)), k)
+    # One table of arbitrary, even buckets gives every item enough neighbours to start with.
+    evenly = F.pmod(F.xxhash64("id"), max(n_items // bucket_size, 1))
+    groups = items.select("id", F.array(evenly).alias("groups"), F.lit(-1.0).alias("floor"))
+    for number in count():
+        n_tables = math.ceil(_FIRST_TABLES * 1.4**number)
+        projected = _projection_buckets(n_items / bucket_size, n_tables, number)
+        seats = items.join(groups.hint("merge"), "id").withColumn("projected", projected)
+        found, n_compared = _search_buckets(materialize(seats), bucket_size, k)
+        edges = materialize(_best(edges.drop("rank").union(found).distinct(), k))
+        n_comparisons += n_compared
+        if _likely_loss(edges, exact) <= tolerance:
+            return NeighbourGraph(edges, n_comparisons)
+        groups = edges.groupBy("id").agg(
+            F.array_append(F.collect_list(F.xxhash64("neighbour")), F.xxhash64("id")).alias("groups"),
+            F.when(F.count("*") == k, F.min("similarity")).otherwise(-1.0).alias("floor"),
         )
-        visits = materialize(floors.withColumn("visits", self._visits(max_probes)))
-        away = visits.select("id", "vector", F.inline("visits"), "floor")
-        return near.unionByName(self._search_cells(away))
-
-    def calibrate(self, tolerance: float) -> int:
-        """The fewest probes that lose at most half the tolerance on a sample of the queries."""
-        sample = sample_exactly(self.items, "id", _CALIBRATION_QUERIES, self.n_items, seed=2)
-        options = np.unique(np.geomspace(1, len(self.centres), 32).round().astype(int)).tolist()
-        found = self.search(materialize(sample), None)
-        found = found.withColumn("probes", F.explode(literal(options, "array<int>")))
-        best = _best(found.where("probe < probes"), ["probes", "id"], self.k)
-        # Similarities are shifted to start at 0, so that a missing neighbour is the worst one.
-        quality = best.groupBy("probes").agg(F.sum(best.similarity + 1), F.count("*")).collect()
-        _, exact, n_pairs = max(quality, default=(1, 0.0, 0))
-        allowed = n_pairs * tolerance / 2
-        return min((probes for probes, total, _ in quality if exact - total <= allowed), default=1)
-
-    def _visits(self, max_probes: int | None) -> Column:
-        """The other cells that a query has to search."""
-        centres, radii, sizes, k = self.centres, self.radii, self.sizes, self.k
-
-        @F.arrow_udf("array<struct<cell: bigint, probe: bigint>>")
-        def visits(vectors: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
-            units, homes, reach = to_units(vectors), homes.to_numpy(), np.arccos(floors.to_numpy())
-            lists = []
-            for rows in row_slices(len(units), len(centres)):
-                angles = np.arccos(np.clip(units[rows] @ centres.T, -1, 1))
-                useful = (angles - radii <= reach[rows, None] + _ANGLE_SLACK) & (sizes > 0)
-                cells = np.argsort(angles, axis=1, kind="stable")
-                wanted = np.take_along_axis(useful, cells, 1) & (cells != homes[rows, None])
-                if max_probes is not None:
-                    too_few_yet = np.cumsum(sizes[cells], axis=1) - sizes[cells] <= k
-                    wanted &= (np.arange(len(centres)) < max_probes) | too_few_yet
-                pairs = [cells[wanted], np.nonzero(wanted)[1]]
-                offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
-                pairs = pa.StructArray.from_arrays(pairs, ["cell", "probe"])
-                lists.append(pa.ListArray.from_arrays(offsets, pairs))
-            return pa.concat_arrays(lists)
-
-        return visits("vector", "cell", "floor")
-
-    def _search_cells(self, visits: DataFrame) -> DataFrame:
-        """Compare each visiting query with the members of the visited ``cell``, tile by tile.
-
-        A cell's tiles form a grid. Queries are split over its rows and members over its columns.
-        """
-        n_visits = np.zeros_like(self.sizes)
-        for cell, count in visits.groupBy("cell").count().collect():
-            n_visits[cell] = count
-        n_rows, n_columns = -(-n_visits // TILE_QUERIES), -(-self.sizes // TILE_MEMBERS)
-        n_tasks = tasks_for(visits.sparkSession, n_rows @ n_columns, *_TILES_PER_TASK)
-        n_parts = {
-            axis: literal(counts.tolist(), "array<int>")[F.col("cell")]
-            for axis, counts in {"row": n_rows, "column": n_columns}.items()
-        }
-
-        def by_tile(rows: DataFrame, split_over: str, copied_over: str) -> GroupedData:
-            tile = ["cell", "row", "column"]
-            return (
-                rows.where(n_parts[copied_over] > 0)
-                .withColumn(split_over, F.pmod(F.hash("id"), n_parts[split_over]))
-                .withColumn(copied_over, F.explode(F.sequence(F.lit(0), n_parts[copied_over] - 1)))
-                .repartition(n_tasks, *tile)
-                .groupBy(*tile)
-            )
-
-        # Both sides stem from the same items, and Spark tells them apart only by fresh aliases.
-        members = self.members.selectExpr("id as id", "vector as vector", "cell as cell")
-        tiles = by_tile(visits, "row", "column").cogroup(by_tile(members, "column", "row"))
-        k = self.k
-        return tiles.applyInArrow(lambda a, b: _search_tile(a, b, k), _found_schema(visits))
-
-
-def _fit_centres(items: DataFrame, n_items: int) -> np.ndarray:
-    """Centres for the cells, learned from a sample. Every task holds them, which bounds them."""
-    most_cells = DEFAULT_BROADCAST_BYTES // (8 * len(items.first().vector))
-    n_cells = min(math.ceil(math.sqrt(n_items) / 4), most_cells)
-    seeds = sample_exactly(items, "id", n_cells, n_items, seed=1).toArrow()["vector"]
-    n_examples = n_cells * _EXAMPLES_PER_CELL
-    if n_examples < n_items:
-        n_tasks = tasks_for(items.sparkSession, n_examples, TILE_QUERIES, 16 * TILE_QUERIES)
-        items = materialize(items.sample(n_examples / n_items, seed=1).repartition(n_tasks, "id"))
-    return refine_centres(items, to_units(seeds), _KMEANS_STEPS)
+
+
+def _exact_search(
+    queries: DataFrame, n_queries: int, items: DataFrame, n_items: int, k: int
+) -> DataFrame:
+    """Tiles form a grid. Queries are split over its rows and members over its columns."""
+    n_parts = {
+        "row": tasks_for(items.sparkSession, n_queries, *TILE_QUERIES),
+        "column": max(math.ceil(n_items / TILE_MEMBERS), 1),
+    }
+
+    def by_tile(rows: DataFrame, split_over: str, copied_over: str) -> GroupedData:
+        n_tasks = tasks_for(items.sparkSession, math.prod(n_parts.values()), 1, 16)
+        return (
+            # Both sides stem from the same items, and Spark tells them apart only by fresh aliases.
+            rows.selectExpr("id as id", "vector as vector", "-1D as floor")
+            .withColumn(split_over, F.pmod(F.hash("id"), n_parts[split_over]))
+            .withColumn(copied_over, F.explode(F.sequence(F.lit(0), F.lit(n_parts[copied_over] - 1))))
+            .repartition(n_tasks, *n_parts)
+            .groupBy(*n_parts)
+        )
+
+    # Of many equal vectors, only those with the k + 1 lowest ids can be anyone's neighbour.
+    members = top_rows(items, ["vector"], [F.col("id")], k + 1)
+    tiles = by_tile(queries, "row", "column").cogroup(by_tile(members, "column", "row"))
+    return _best(tiles.applyInArrow(lambda a, b: _search_tile(a, b, k), _found_schema(items)), k)
+
+
+def _projection_buckets(n_buckets: float, n_tables: int, seed: int) -> Column:
+    """In each table, the bucket of ``vector``: the random directions that it is closest to."""
+    n_projections = max(math.ceil(math.log(n_buckets + 1, _CELLS_PER_PROJECTION)), 1)
+    n_cells = max(round(n_buckets ** (1 / n_projections)), 1)
+
+    @F.arrow_udf("array<bigint>")
+    def project(vectors: pa.Array) -> pa.Array:
+        units, random = to_units(vectors), np.random.default_rng(seed)
+        buckets = np.tile(random.integers(2**61, 2**62, n_tables), (len(units), 1))
+        for table, digit in np.ndindex(n_tables, n_projections):
+            directions = random.normal(size=(units.shape[1], n_cells))
+            cells = (units @ (directions / np.linalg.norm(directions, axis=0))).argmax(axis=1)
+            buckets[:, table] += cells * n_cells**digit
+        return to_lists(buckets)
+
+    return project("vector")
+
+
+def _search_buckets(seats: DataFrame, bucket_size: int, k: int) -> tuple[DataFrame, int]:
+    """Compare the items of each bucket, and count the comparisons. Crowded ones are dealt anew."""
+    bucket = F.explode(F.concat("groups", "projected")).alias("bucket")
+    # The projections differ from round to round, and so does the deal.
+    rows = seats.select("id", "vector", "floor", F.xxhash64("id", "projected").alias("lot"), bucket)
+    size, n_parts = F.col("count"), F.greatest(F.floor(F.col("count") / bucket_size / 1.5), F.lit(1))
+    sizes = materialize(rows.groupBy("bucket").count().withColumn("n_parts", n_parts))
+    n_rows, n_pairs = sizes.agg(F.sum(size), F.sum(size * (size - 1) / n_parts)).first()
+
+    dealt = lookup(rows, sizes.where("n_parts > 1").drop("count"), ["bucket"])
+    part = F.pmod(F.xxhash64("lot", "bucket"), F.coalesce("n_parts", F.lit(1)))
+    dealt = dealt.select(F.xxhash64("bucket", part).alias("tile"), "id", "vector", "floor")
+    n_tasks = tasks_for(seats.sparkSession, n_rows or 0, *_BUCKETED_ROWS_PER_TASK)
+    tiles = dealt.repartition(n_tasks, "tile").groupBy("tile")
+    found = tiles.applyInArrow(lambda tile: _search_tile(tile, tile, k), _found_schema(seats))
+    return found, round(n_pairs or 0)
+
+
+def _likely_loss(edges: DataFrame, exact: DataFrame) -> float:
+    """The mean similarity that the exactly searched items lose, plus three standard errors."""
+    found = edges.select("id", "rank", F.col("similarity").alias("found"))
+    losses = found.join(F.broadcast(exact), ["id", "rank"]).groupBy("id")
+    losses = losses.agg(F.avg(F.col("similarity") - F.col("found")).alias("loss"))
+    margin = 3 * F.stddev_pop("loss") / F.sqrt(F.count("*"))
+    return losses.agg(F.avg("loss") + F.when(F.count("*") > 0, margin)).first()[0] or 0.0
 
 
 def _search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
@@ -223,15 +205,16 @@ def _search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
             order = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
             picked.append((query[order], member[order], similarity[order]))
     query, member, similarity = map(np.concatenate, zip(*picked, strict=True))
-    found = queries.select(["id", "probe"]).take(query)
+    found = queries.select(["id"]).take(query)
     found = found.append_column("neighbour", members["id"].take(member))
     return found.append_column("similarity", pa.array(similarity))
 
 
-def _best(found: DataFrame, by: list[str], k: int) -> DataFrame:
-    return top_rows(found, by, [F.desc("similarity"), F.col("neighbour")], k)
+def _best(found: DataFrame, k: int) -> DataFrame:
+    ranked = top_rows(found, ["id"], [F.desc("similarity"), F.col("neighbour")], k)
+    return ranked.select("id", "rank", "neighbour", "similarity")
 
 
 def _found_schema(items: DataFrame) -> str:
     id_type = items.schema["id"].dataType.simpleString()
-    return f"id {id_type}, probe bigint, neighbour {id_type}, similarity double"
+    return f"id {id_type}, neighbour {id_type}, similarity double"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.operators.neighbours import all_neighbours, is_usable, nearest_to
+from fitwright.operators.neighbours import approximate_neighbours, is_usable, nearest_to
 from fitwright.sources.tables import read_table
 
 WIDTH = 64
@@ -27,7 +27,7 @@ def approx_vector_neighbours(
 
     The mean similarity is at most ``tolerance`` below that of the truly closest entries.
     """
-    neighbours = all_neighbours(_usable_vectors(spark, folder), k, tolerance)
+    neighbours = approximate_neighbours(_usable_vectors(spark, folder), k, tolerance).edges
     return neighbours.toDF("vec_id", "rank", "neighbour_id", "similarity")
 
 

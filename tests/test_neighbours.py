@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from fitwright.operators import neighbours
-from fitwright.operators.neighbours import all_neighbours, nearest_to
+from fitwright.operators.neighbours import all_neighbours, approximate_neighbours, nearest_to
 from fitwright.plans import vectors
 from tests.support import assert_same_rows, brute_force_neighbours, rows_of
 
@@ -21,8 +21,7 @@ def clustered(n_items):
 
 def test_exact_search_over_many_tiles_with_a_third_of_the_items_equal(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_MEMBERS", 40)
-    monkeypatch.setattr(neighbours, "TILE_QUERIES", 70)
-    monkeypatch.setattr(neighbours, "_EXAMPLES_PER_CELL", 20)
+    monkeypatch.setattr(neighbours, "TILE_QUERIES", (70, 70))
     matrix, ids = clustered(600), list(range(600))
     matrix[::3] = matrix[0]
     found = all_neighbours(items_frame(spark, ids, matrix), 5)
@@ -38,7 +37,7 @@ def test_text_ids_break_ties_by_code_point(spark, no_broadcast):
 @pytest.mark.parametrize("n_items", [0, 1, 4, 20])
 def test_approximate_search_gives_every_item_all_the_neighbours_it_can_have(spark, n_items):
     items = items_frame(spark, list(range(20)), clustered(20)).where(f"id < {n_items}")
-    found = rows_of(all_neighbours(items, 15, tolerance=1.0))
+    found = rows_of(approximate_neighbours(items, 15, tolerance=1.0).edges)
     assert len({(key, other) for key, _, other, _ in found if key != other}) == len(found)
     assert len(found) == n_items * min(15, n_items - 1)
 
@@ -56,6 +55,27 @@ def test_approximate_search_stays_within_its_tolerance(spark, large_tables):
     assert list(found.similarity) == pytest.approx(cosines)
 
 
+def test_comparisons_per_item_grow_far_more_slowly_than_the_table(spark):
+    per_item = []
+    for n_items in (1000, 16_000):
+        matrix = np.random.default_rng(3).normal(size=(n_items, 24))
+        graph = approximate_neighbours(items_frame(spark, range(n_items), matrix), 10, 0.03)
+        per_item.append(graph.n_comparisons / n_items)
+        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        exact = np.sort(units[:1000] @ units.T)[:, -11:-1].mean()
+        assert exact - graph.edges.where("id < 1000").toPandas().similarity.mean() < 0.03
+    assert per_item[1] < 3 * per_item[0]
+
+
+def test_approximate_search_ignores_partitioning_and_splits_equal_vectors(spark):
+    matrix = np.random.default_rng(5).normal(size=(3000, 16))
+    matrix[::3] = matrix[0]
+    items = items_frame(spark, range(3000), matrix)
+    one, other = (approximate_neighbours(items.repartition(n), 5, 0.03) for n in (2, 7))
+    assert rows_of(one.edges) == rows_of(other.edges)
+    assert one.n_comparisons < 3000 * 1000
+
+
 def test_nearest_to_one_item(spark):
     matrix, ids = clustered(100), list(range(100))
     matrix[[7, 9]] = matrix[8]
