@@ -14,7 +14,8 @@ import numpy as np
 
 Configuration = tuple[int, ...]
 
-_PHASES = 8
+_PHASES = (8, 32)
+_GOOD_ENOUGH = 1.001
 _RATE = 0.1
 _LEAST_USES_OF_A_TABLE = 128
 _SCALES = (1.0, 0.97, 0.9, 0.8, 0.6)
@@ -23,31 +24,42 @@ _SCALES = (1.0, 0.97, 0.9, 0.8, 0.6)
 def plan_bins(demand: np.ndarray) -> Counter[Configuration]:
     """Whole numbers of configurations that hold exactly the demanded items.
 
-    The fractional solution is rounded, fullest bins first and as far as the items last, and what
-    is left goes where it fits best. Scaling it down first leaves more small items to close gaps
-    with, so a few scales are tried, until one needs no more bins than the items' volume does.
+    A coarse solution is rounded in a few ways. Only if all of them need clearly more bins than
+    the items' volume does is the program solved again, more finely.
     """
-    amounts = solve_relaxation(demand)
-    fullest_first = sorted(amounts, key=lambda lengths: (sum(lengths), lengths), reverse=True)
     least_possible = -(-int(demand @ np.arange(len(demand))) // (len(demand) - 1))
     plans = []
-    for scale in _SCALES:
-        left, plan, owed = demand.tolist(), Counter(), Counter()
-        for configuration in fullest_first:
-            # Fractions are carried over to the next configuration with the same longest item.
-            owed[configuration[0]] += scale * amounts[configuration]
-            in_stock = min(left[length] // uses for length, uses in Counter(configuration).items())
-            plan[configuration] = min(int(owed[configuration[0]] + 1e-6), in_stock)
-            owed[configuration[0]] -= plan[configuration]
-            for length in configuration:
-                left[length] -= plan[configuration]
-        plans.append(best_fit(np.array(left), +plan))
-        if plans[-1].total() == least_possible:
+    for n_phases in _PHASES:
+        amounts = solve_relaxation(demand, n_phases)
+        for scale in _SCALES:
+            plans.append(round_solution(amounts, demand, scale))
+            if plans[-1].total() == least_possible:
+                break
+        if min(map(Counter.total, plans)) <= _GOOD_ENOUGH * least_possible:
             break
     return min(plans, key=Counter.total)
 
 
-def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
+def round_solution(
+    amounts: dict[Configuration, float], demand: np.ndarray, scale: float
+) -> Counter[Configuration]:
+    """Round down, fullest bins first and as far as the items last, and fit in what is left.
+
+    A ``scale`` below 1 leaves more small items to close gaps with.
+    """
+    left, plan, owed = demand.tolist(), Counter(), Counter()
+    for configuration in sorted(amounts, key=lambda lengths: (sum(lengths), lengths), reverse=True):
+        # Fractions are carried over to the next configuration with the same longest item.
+        owed[configuration[0]] += scale * amounts[configuration]
+        in_stock = min(left[length] // uses for length, uses in Counter(configuration).items())
+        plan[configuration] = min(int(owed[configuration[0]] + 1e-6), in_stock)
+        owed[configuration[0]] -= plan[configuration]
+        for length in configuration:
+            left[length] -= plan[configuration]
+    return best_fit(np.array(left), +plan)
+
+
+def solve_relaxation(demand: np.ndarray, n_phases: int = 8) -> dict[Configuration, float]:
     """Fractional amounts of configurations that cover the demand, by multiplicative weights.
 
     Every length has a price, at first its size. As in Garg and Könemann (1998), each phase covers
@@ -59,16 +71,16 @@ def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
     covered, amounts = [0.0] * len(demand), Counter()
     prices = np.where(demand > 0, np.arange(len(demand)), 0.0)
     table, n_uses = knapsack_table(prices), 0
-    for phase in range(1, _PHASES + 1):
+    for phase in range(1, n_phases + 1):
         for length in np.flatnonzero(demand)[::-1].tolist():
-            while (due := phase / _PHASES - covered[length]) > 1e-9:
+            while (due := phase / n_phases - covered[length]) > 1e-9:
                 others = best_filling(capacity - length, prices, table)
                 is_stale = prices[others].sum() < table[capacity - length] - 1
                 if is_stale and n_uses >= _LEAST_USES_OF_A_TABLE:
                     table, n_uses = knapsack_table(prices), 0
                     continue
                 shares = {n: uses / wanted[n] for n, uses in Counter([length, *others]).items()}
-                amount = min(due / shares[length], 1 / _PHASES / max(shares.values()))
+                amount = min(due / shares[length], 1 / n_phases / max(shares.values()))
                 amounts[tuple(sorted([length, *others], reverse=True))] += amount
                 for n, share in shares.items():
                     covered[n] += amount * share
