@@ -8,7 +8,7 @@ from typing import Self
 
 import numpy as np
 
-from fitwright.operators.clustering import row_slices
+from fitwright.operators.cosines import row_slices
 
 _SPLIT_STEPS = 8
 _NEAR_LINKS = 24

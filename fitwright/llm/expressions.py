@@ -5,12 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCAN_BLOCK = 256
-
+from fitwright.functions.arrays import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body mentions it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+_SCAN_BLOCK = 256
 
 
 def prefix_scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -40,6 +40,8 @@ class FactorizationMachine:
         that others do not. With ``rank`` 0 the model is a plain logistic regression.
         """
         width, prior_bias = inputs.shape[1], base_log_odds(labels)
+        if not width:
+            return cls(prior_bias, np.zeros(0), np.zeros((0, rank)))
         # The search runs on rescaled parameters, so that rare and common inputs settle alike.
         scales = (1 + inputs.sum(axis=0)[:, None]) ** -0.25
 

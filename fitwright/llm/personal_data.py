@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.llm.expressions import let
+from fitwright.functions.arrays import let
 from fitwright.llm.joins import measured, spare_name
 from fitwright.llm.spans import Rule, bare_spans, find_matches, merge_spans, reach_before
 from fitwright.llm.stop_words import STOP_WORDS

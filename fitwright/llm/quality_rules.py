@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.llm.expressions import count_where, let
+from fitwright.functions.arrays import let
+from fitwright.llm.expressions import count_where
 from fitwright.llm.stop_words import STOP_WORDS
 
 WINDOW_WORDS = 3

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitwright.llm.expressions import let, prefix_scan
+from fitwright.functions.arrays import let
+from fitwright.llm.expressions import prefix_scan
 
 CONTEXT_CHARS = 48
 

@@ -23,7 +23,7 @@ from fitwright.llm.centroid_graph import CentroidGraph
 from fitwright.llm.joins import measured
 from fitwright.llm.texts import per_worker
 from fitwright.operators.batches import to_matrix
-from fitwright.operators.clustering import row_slices, to_units
+from fitwright.operators.cosines import row_slices, to_units
 from fitwright.operators.frames import small_frame
 from fitwright.operators.ranking import top_rows
 from fitwright.storage import materialize
