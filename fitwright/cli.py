@@ -7,17 +7,18 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitwright.plans import datasets, news, pages, rentals, sentences, vectors
+from fitwright.plans import analysis, datasets, news, pages, rentals, sentences, vectors
 from fitwright.session import build_session
 from fitwright.streaming import news as news_streams
 from fitwright.streaming import pages as page_streams
 from fitwright.streaming import rentals as rental_streams
 
-_MODULES = (pages, rentals, news, sentences, vectors, datasets)
+_MODULES = (pages, rentals, news, sentences, analysis, vectors, datasets)
 _STREAM_MODULES = (page_streams, rental_streams, news_streams)
 _STREAMS = {
     "rental_scoring": rental_streams.RentalScoring,
@@ -31,11 +32,11 @@ _STREAMS = {
 _SHOWN_ROWS = 50
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = (*_MODULES, *_STREAM_MODULES)) -> dict[str, Callable]:
     """The public functions that take a session and a place to read from."""
     return {
         name: function
-        for module in (*_MODULES, *_STREAM_MODULES)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -43,23 +44,27 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    batch_jobs: Mapping[str, Callable] | None = None, streams: Mapping[str, type] = _STREAMS
+) -> argparse.ArgumentParser:
     """One subcommand per job, and one named ``follow_<stream>`` per stream."""
     parser = argparse.ArgumentParser("fitwright", description="Run a batch or a streaming job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (batch_jobs or jobs()).items():
         command = _add_command(commands, name, job, _run_job)
         command.add_argument("--save-to", help="write the result to this new Parquet folder")
-    for name, stream in _STREAMS.items():
+    for name, stream in streams.items():
         command = _add_command(commands, f"follow_{name}", stream, _run_stream)
         command.add_argument("--inbox", required=True, help="the folder where Parquet files land")
         command.add_argument("--every", help="such as '1 minute'; otherwise stop when caught up")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fitwright").setLevel(logging.INFO)
     options.pop("run")(SparkSession.getActiveSession() or build_session(), **options)

@@ -1,180 +1,101 @@
-"""Recognizing names that no list holds, by what they have in common with listed ones.
+"""What place and organization names look like, learned from a name list and annotated text.
 
-The gazetteer shows which endings mark a name and of what kind, as "-ville" or "Bank" would.
-Every run of words with such an ending is a candidate. A logistic model then learns, from the
-candidates that happen to be listed, how a whole name differs from a fragment or a chance run,
-and is applied to the rest. As the rest is unlabelled rather than negative, its scores are
-corrected as in Elkan and Noto, "Learning Classifiers from Only Positive and Unlabeled Data" (2008).
+A name is one that is known from either, an ordinary word used as a name, or a new spelling of any
+length. Each way has the chance that the annotated text shows for it. In a new spelling, every
+character is weighed by its distance from the end, which captures endings such as "-ville" or
+"Bank" without requiring one. Costs are facts as in :mod:`fitwright.operators.word_pairs`.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from itertools import product
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.arrays import dot, literal
-from fitwright.functions.errors import probability
+from fitwright.operators.frames import small_frame, union_all
 from fitwright.operators.lookup import lookup
-from fitwright.operators.ranking import top_rows
-from fitwright.operators.segmentation import Dictionary, distinct_names, segment
+from fitwright.operators.word_pairs import (
+    NAME_KINDS,
+    escape_chance,
+    facts,
+    smoothed_chance,
+    smoothing_totals,
+)
 from fitwright.storage import materialize
 
-# An ending marks names if this many have it, and it is this much commoner there than in words.
-MIN_NAMES_PER_ENDING = 5
-MIN_ENDING_LIFT = 10.0
-
-_MAX_ENDING_LENGTH = 3
-_SAME_ENDING_SHARE = 0.9
-_CONTEXT_PRIOR_WEIGHT = 20
-
-
-def name_endings(names: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each ``ending`` that marks names, for each ``length`` of name that it is listed with.
-
-    ``kind`` is the usual kind of those names, and ``n_names`` their number.
-    """
-    listed = materialize(
-        _with_endings(names.withColumn("length", F.length("name")))
-        .groupBy("ending", "length", "kind")
-        .count()
-    )
-    words = lexicon.where("freq > 0").selectExpr("word as name").join(names, "name", "anti")
-    in_names = listed.groupBy("ending").agg(F.sum("count").alias("in_names"))
-    in_words = _with_endings(words).groupBy("ending").agg(F.count("*").alias("in_words"))
-    lift = (F.col("in_names") / (names.count() + 1)) / (
-        (F.zeroifnull("in_words") + 0.5) / (words.count() + 1)
-    )
-    # An ending that nearly always comes with the same character before it is part of a longer one.
-    extended = in_names.groupBy(F.expr("substring(ending, 2) as ending")).agg(
-        F.max("in_names").alias("in_longer")
-    )
-    marking = (
-        in_names.join(in_words, "ending", "left")
-        .join(extended, "ending", "left")
-        .where(F.col("in_names") >= MIN_NAMES_PER_ENDING)
-        .where(lift >= MIN_ENDING_LIFT)
-        .where(F.zeroifnull("in_longer") < _SAME_ENDING_SHARE * F.col("in_names"))
-    )
-    usual_kind = F.min_by("kind", F.struct(-F.col("count"), "kind"))
-    by_length = listed.join(marking, "ending", "semi").groupBy("ending", "length")
-    return by_length.agg(usual_kind.alias("kind"), F.sum("count").alias("n_names"))
-
-
-def recognize_names(
-    sentences: DataFrame, lexicon: DataFrame, gazetteer: DataFrame, min_confidence: float = 0.5
-) -> DataFrame:
-    """Every occurrence of an unlisted name: ``start``, ``name``, ``kind`` and ``confidence``.
-
-    Names consist of whole words of the cheapest segmentation, and never overlap each other.
-    One may begin with a listed name, as organizations often begin with their place.
-    """
-    names = materialize(distinct_names(gazetteer))
-    endings = materialize(name_endings(names, lexicon))
-    segmented = materialize(segment(sentences, Dictionary.build(lexicon)))
-    candidates = materialize(_candidates(segmented, endings, names))
-    scored = _score(materialize(_describe(candidates, segmented, names)))
-    chosen = _without_overlaps(scored.where(scored.listed | (scored.confidence >= min_confidence)))
-    return chosen.where("not listed").select("sentence_id", "start", "name", "kind", "confidence")
-
-
-def _with_endings(names: DataFrame) -> DataFrame:
-    sized = names.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(_MAX_ENDING_LENGTH))))
-    proper = sized.where(sized.size < F.length("name"))
-    return proper.withColumn("ending", F.right("name", "size")).drop("size")
-
-
-def _candidates(segmented: DataFrame, endings: DataFrame, names: DataFrame) -> DataFrame:
-    """Runs of words, all letters, that have the ending and the length of some listed name."""
-    longest = endings.agg(F.max("length")).first()[0] or 1
-    first, n_words = F.col("first"), F.col("n_words")
-    most_words = F.least(F.size("words") - first, F.lit(longest))
-    runs = (
-        segmented.select("*", F.posexplode("starts").alias("first", "start"))
-        .withColumn("n_words", F.explode(F.sequence(F.lit(1), most_words)))
-        .where(F.get("starts", first + n_words - 1) - F.col("start") < longest)
-        .select(
-            "sentence_id",
-            "start",
-            n_words,
-            F.array_join(F.slice("words", first + 1, n_words), "").alias("name"),
-            F.get("words", first).alias("head"),
-            F.coalesce(F.get("words", first - 1), F.lit("")).alias("before"),
-            F.coalesce(F.get("words", first + n_words), F.lit("")).alias("after"),
+# Characters at least this far from a name's end share their statistics.
+FAR_FROM_END = 7
+
+_USES_PER_LISTING = 1.0
+_NAMES_PER_UNSEEN_LENGTH = 0.1
+
+
+def name_facts(pairs: DataFrame, words: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Costs of whole pieces as a ``name``, and the ``length`` and ``letter`` costs of spellings."""
+    used = pairs.select("word", "kind", "n", F.lit(False).alias("listed"))
+    known = used.union(gazetteer.select("name", "kind", F.lit(0), F.lit(True)))
+    known = known.where(F.col("kind").isin(*NAME_KINDS) & (F.col("word") != ""))
+    known = known.groupBy("word", "kind").agg(F.sum("n").alias("n"), F.max("listed").alias("listed"))
+    names = materialize(
+        known.join(words.select("word", "freq"), "word", "left").select(
+            "word",
+            "kind",
+            F.length("word").alias("length"),
+            F.isnotnull("freq").alias("is_word"),
+            (F.col("n") + _USES_PER_LISTING * F.col("listed").cast("int")).alias("uses"),
+            # Each unlisted name was new once, and stands for one more that is yet to be seen.
+            (~F.col("listed")).cast("int").alias("new"),
         )
-        .withColumn("length", F.length("name"))
     )
-    marked = lookup(_with_endings(runs), endings, ["ending", "length"], "inner")
-    best_ending = F.max(F.struct("n_names", "kind")).alias("form")
-    candidates = marked.groupBy(runs.columns).agg(best_ending).select(*runs.columns, "form.*")
-    candidates = lookup(candidates, names.select("name", F.lit(True).alias("listed")), ["name"])
-    return candidates.fillna(False, ["listed"]).where(F.col("name").rlike(r"\A\p{L}++\z"))
-
-
-def _describe(candidates: DataFrame, segmented: DataFrame, names: DataFrame) -> DataFrame:
-    """Give each candidate ``features`` of its form, its recurrence and its neighbours."""
-    by_context = candidates.groupBy("name", "before").count()
-    recurrence = by_context.groupBy("name").agg(
-        F.sum("count").alias("n_seen"), F.count("*").alias("n_contexts")
+    # Like the other tables broadcast below, this has a few rows per kind.
+    totals = F.broadcast(
+        names.groupBy("kind").agg(
+            (F.sum("uses") + F.sum("new") + 1).alias("total"),
+            (F.count_if(~F.col("is_word") & (F.col("new") == 1)) + 1).alias("new_spellings"),
+            F.count_if(~F.col("is_word")).alias("n_spellings"),
+        )
     )
-    heads = segmented.select(F.explode("words").alias("head")).groupBy("head")
-    described = lookup(_with_cues(candidates), materialize(recurrence), ["name"])
-    described = lookup(described, materialize(heads.agg(F.count("*").alias("n_head"))), ["head"])
-    described = lookup(described, names.selectExpr("name head", "true head_listed"), ["head"])
-
-    length, n_seen, n_contexts = F.col("length"), F.col("n_seen"), F.col("n_contexts")
-    same_end = Window.partitionBy("sentence_id", F.col("start") + length).orderBy(length)
-    extends_candidate = length > F.min(length).over(Window.partitionBy("sentence_id", "start"))
-    features = {
-        "listed names of this form": F.log("n_names"),
-        "words per character": F.col("n_words") / length,
-        "opens with a name": (extends_candidate | F.isnotnull("head_listed")).cast("double"),
-        "different words seen before it": F.log(n_contexts),
-        "variety of those words": F.log(n_contexts / n_seen),
-        "share of its first word's uses": F.log(n_seen / F.col("n_head")),
-        "share of its tail's uses": F.zeroifnull(n_seen / F.lag(n_seen).over(same_end)),
-        "recurrence with one more word": (F.lead(n_seen, 1, 1).over(same_end) - 1) / n_seen,
-        "the word before goes with names": F.col("cue_before"),
-        "the word after goes with names": F.col("cue_after"),
-    }
-    kept = ["sentence_id", "start", "length", "name", "kind", "listed", "label"]
-    return described.repartition("sentence_id").select(
-        *kept, F.array(*features.values()).alias("features")
+    spelt = names.where(~F.col("is_word"))
+    return union_all(
+        [_whole_names(names, words, totals), _lengths(spelt, totals), _letters(spelt, words)]
     )
 
 
-def _with_cues(candidates: DataFrame) -> DataFrame:
-    """Add the 0/1 ``label``, and the listed share of other candidates with the same neighbour.
-
-    A candidate's own label is taken out of that share, or the model would learn to read it back.
-    """
-    labelled = described = candidates.withColumn("label", candidates.listed.cast("double"))
-    prior = _CONTEXT_PRIOR_WEIGHT * (labelled.agg(F.avg("label")).first()[0] or 0.0)
-    cue = (F.col("hits") - F.col("label") + prior) / (F.col("uses") - 1 + _CONTEXT_PRIOR_WEIGHT)
-    for side in ("before", "after"):
-        company = labelled.groupBy(side).agg(F.sum("label"), F.count("*"))
-        described = lookup(described, materialize(company.toDF(side, "hits", "uses")), [side])
-        described = described.withColumn(f"cue_{side}", cue).drop("hits", "uses")
-    return described
-
-
-def _score(described: DataFrame) -> DataFrame:
-    if described.select("label").distinct().count() < 2:
-        return described.withColumn("confidence", F.lit(0.0))
-    examples = described.select("label", array_to_vector(described.features).alias("features"))
-    model = LogisticRegression(maxIter=20, regParam=0.001).fit(examples)
-    weights = literal(model.coefficients.tolist(), "array<double>")
-    margin = dot(described.features, weights) + model.intercept
-    scored = described.withColumn("p", probability(margin))
-    listed_share = scored.where("listed").agg(F.avg("p")).first()[0]
-    return scored.withColumn("confidence", F.least(scored.p / listed_share, F.lit(1.0)))
-
-
-def _without_overlaps(spans: DataFrame) -> DataFrame:
-    """Keep the longest span from each start, if it is the best claim on all that it covers."""
-    longest = top_rows(spans, ["sentence_id", "start"], [F.desc("length")], 1)
-    covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
-    strength = F.struct("listed", "confidence", "length", "start")
-    strongest = F.max(strength).over(Window.partitionBy("sentence_id", "at"))
-    claims = longest.withColumn("at", covered).withColumn("wins", strength == strongest)
-    by_span = claims.groupBy("sentence_id", "start", "name", "kind", "confidence", "listed")
-    return by_span.agg(F.every("wins").alias("wins")).where("wins")
+def _whole_names(names: DataFrame, words: DataFrame, totals: DataFrame) -> DataFrame:
+    sized = words.select("word", F.length("word").alias("length"))
+    borrowed = names.where("is_word").groupBy("kind", "length").agg(F.sum("new").alias("new"))
+    rates = borrowed.where("new > 0").join(sized.groupBy("length").count(), "length")
+    as_names = lookup(sized, materialize(rates), ["length"], "inner")
+    uses = names.select("word", "kind", "uses").union(as_names.selectExpr("word", "kind", "new / count"))
+    weighed = uses.groupBy("word", "kind").agg(F.sum("uses").alias("uses")).join(totals, "kind")
+    return facts(weighed, F.col("word"), ["name", F.col("kind")], F.col("uses") / F.col("total"))
+
+
+def _lengths(spelt: DataFrame, totals: DataFrame) -> DataFrame:
+    """The cost of starting a new spelling with ``to_go`` characters after the first."""
+    places = product(NAME_KINDS, range(FAR_FROM_END + 1), [_NAMES_PER_UNSEEN_LENGTH])
+    unseen = small_frame(spelt.sparkSession, places, "kind string, to_go int, n double")
+    seen = spelt.groupBy("kind", F.least(F.col("length") - 1, F.lit(FAR_FROM_END))).count()
+    counts = unseen.union(seen).groupBy("kind", "to_go").agg(F.sum("n").alias("n"))
+    chance = F.col("new_spellings") / F.col("total") * F.col("n") / (F.col("n_spellings") + 1)
+    name = ["length", F.col("kind"), F.col("to_go")]
+    return facts(counts.join(totals, "kind"), F.lit(""), name, chance)
+
+
+def _letters(spelt: DataFrame, words: DataFrame) -> DataFrame:
+    """A letter unseen at a place costs that place's ``rare`` plus its overall ``letter`` cost."""
+    texts = spelt.select("word", "kind").union(words.select("word", F.lit("")))
+    letters = texts.select("kind", F.posexplode(F.reverse(F.split("word", ""))).alias("at", "letter"))
+    to_go = F.least("at", F.lit(FAR_FROM_END)).alias("to_go")
+    counts = materialize(letters.groupBy("kind", to_go, "letter").agg(F.count("*").alias("n")))
+    share = F.sum("n") / (counts.agg(F.sum("n")).first()[0] or 1)
+    shares = counts.groupBy("letter").agg(share.alias("share"))
+    places = counts.where(F.col("kind") != "").groupBy("kind", "to_go").agg(*smoothing_totals())
+    seen = counts.join(F.broadcast(places), ["kind", "to_go"]).join(shares, "letter")
+    place = [F.col("kind"), F.col("to_go")]
+    return union_all(
+        [
+            facts(shares, F.col("letter"), ["letter"], F.col("share")),
+            facts(places, F.lit(""), ["rare", *place], escape_chance()),
+            facts(seen, F.col("letter"), ["letter", *place], smoothed_chance()),
+        ]
+    )

@@ -9,7 +9,7 @@ Sentences have a unique ``sentence_id`` and a ``text``. Positions count Unicode
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -25,10 +25,7 @@ from fitwright.session import fits_broadcast
 # Costs are whole millionths, so that sums are exact and ties are real ties.
 MICROS = 1_000_000
 
-_PATHS = (
-    "sentence_id bigint, rank int, starts array<int>, words array<string>, kinds array<string>, "
-    "cost_micros bigint"
-)
+_PATHS = "rank int, starts array<int>, words array<string>, kinds array<string>, cost_micros bigint"
 
 
 @dataclass(frozen=True)
@@ -40,7 +37,6 @@ class Dictionary:
     """
 
     entries: DataFrame
-    longest: int
     unknown_cost: int
     n_bytes: int
 
@@ -52,45 +48,62 @@ class Dictionary:
             names = distinct_names(gazetteer).selectExpr("name piece", "null freq", "kind")
             entries = entries.union(names)
         entries = entries.where("piece != ''")
-        total, longest, n_bytes = entries.agg(
-            F.greatest(F.sum(F.col("freq").cast("decimal(38, 0)")).cast("double"), F.lit(1.0)),
-            F.max(F.length("piece")),
-            size_in_bytes(entries),
-        ).first()
+        total, n_bytes = entries.agg(total_frequency(), size_in_bytes(entries)).first()
         return cls(
             entries=entries.select("piece", to_cost(total / entries.freq).alias("cost"), "kind"),
-            longest=longest or 1,
             unknown_cost=round((math.log(total) + 1) * MICROS),
             n_bytes=n_bytes,
         )
 
-    def match(self, sentences: DataFrame) -> DataFrame:
-        """Each ``piece`` that is listed or is a single character, with ``start`` and ``length``.
-
-        The first two characters at a position tell which lengths can match there at all, so
-        only those are cut out and looked up.
-        """
-        start, length = F.col("start"), F.col("length")
-        ahead = F.array_join(F.slice("characters", start + 1, self.longest), "")
-        positions = (
-            sentences.where("text != ''")
-            .select("sentence_id", F.split("text", "").alias("characters"))
-            .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("characters") - 1)))
-            .select("sentence_id", start, ahead.alias("ahead"))
-            .withColumn("head", F.substring("ahead", 1, 2))
-        )
-        # This table is no larger than the entries that it sums up.
-        heads = self.entries.groupBy(F.substring("piece", 1, 2).alias("head")).agg(
-            F.array_union(F.lit([1]), F.collect_set(F.length("piece"))).alias("lengths")
-        )
-        pieces = (
-            lookup(positions, heads, ["head"], n_bytes=self.n_bytes)
-            .withColumn("length", F.explode(F.coalesce("lengths", F.lit([1]))))
-            .where(length <= F.length("ahead"))
-            .select("sentence_id", start, length, F.substring("ahead", 1, length).alias("piece"))
-        )
-        matched = lookup(pieces, self.entries, ["piece"], n_bytes=self.n_bytes)
-        return matched.where("cost is not null or kind is not null or length = 1")
+
+def map_matches(
+    sentences: DataFrame,
+    entries: DataFrame,
+    n_bytes: int,
+    function: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Apply ``function`` to each sentence's pieces that are in ``entries`` or one character long.
+
+    A piece comes as its sentence's id, its start and the columns of ``entries``, whose size is
+    ``n_bytes``. The first two characters at a position tell which lengths can match there at all,
+    so only those are cut out and looked up.
+    """
+    is_small = fits_broadcast(sentences.sparkSession, n_bytes)
+    start, length = F.col("start"), F.col("length")
+
+    def cut(size: Column | int) -> Column:
+        return F.array_join(F.slice("characters", start + 1, size), "")
+
+    texts = sentences.where("text != ''").select("sentence_id", F.split("text", "").alias("characters"))
+    positions = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("characters") - 1)))
+    positions = positions.withColumn("head", cut(2))
+    # This table is no larger than the entries that it sums up.
+    heads = entries.groupBy(F.substring("piece", 1, 2).alias("head")).agg(
+        F.array_union(F.lit([1]), F.collect_set(F.length("piece"))).alias("lengths")
+    )
+    if is_small:
+        positions = lookup(positions, heads, ["head"], n_bytes=n_bytes)
+    else:
+        # A shuffle would copy the text for each of its positions, so it is joined back afterwards.
+        positions = lookup(positions.drop("characters"), heads, ["head"], n_bytes=n_bytes)
+        positions = positions.join(texts.hint("merge"), "sentence_id")
+    pieces = (
+        positions.withColumn("length", F.explode(F.coalesce("lengths", F.lit([1]))))
+        .where(start + length <= F.size("characters"))
+        .select("sentence_id", start, length, cut(length).alias("piece"))
+    )
+    matched = lookup(pieces, entries.withColumn("listed", F.lit(True)), ["piece"], n_bytes=n_bytes)
+    matched = matched.where("listed or length = 1").select("sentence_id", start, *entries.columns)
+    # A broadcast join leaves each sentence's pieces side by side. Only a shuffle scatters them.
+    if not is_small:
+        matched = matched.repartition("sentence_id").sortWithinPartitions("sentence_id")
+    return map_runs(matched, function, f"{sentences.select('sentence_id').schema.toDDL()}, {schema}")
+
+
+def total_frequency() -> Column:
+    """The sum of ``freq``, at least 1, as an aggregate that cannot overflow."""
+    return F.greatest(F.sum(F.col("freq").cast("decimal(38, 0)")).cast("double"), F.lit(1.0))
 
 
 def to_cost(odds_against: Column) -> Column:
@@ -113,23 +126,19 @@ def segment(sentences: DataFrame, dictionary: Dictionary, n_paths: int = 1) -> D
     """
     if n_paths < 1:
         raise ValueError(f"At least one path is needed, not {n_paths}.")
-    pieces = dictionary.match(sentences)
-    pieces = pieces.select("sentence_id", "start", "length", "piece", "cost", "kind")
-    # A broadcast join leaves each sentence's pieces side by side. Only a shuffle scatters them.
-    if not fits_broadcast(sentences.sparkSession, dictionary.n_bytes):
-        pieces = pieces.repartition("sentence_id").sortWithinPartitions("sentence_id")
-    return map_runs(pieces, partial(_best_paths, dictionary.unknown_cost, n_paths), _PATHS)
+    search = partial(_best_paths, dictionary.unknown_cost, n_paths)
+    return map_matches(sentences, dictionary.entries, dictionary.n_bytes, search, _PATHS)
 
 
 def _best_paths(unknown_cost: int, n_paths: int, pieces: Iterator[tuple]) -> Iterator[tuple]:
     characters, words, names = {}, {}, {}
-    for _, start, length, piece, cost, kind in pieces:
-        if length == 1:
+    for _, start, piece, cost, kind in pieces:
+        if len(piece) == 1:
             characters[start] = piece
         if cost is not None:
-            words.setdefault(start, []).append((start + length, cost))
+            words.setdefault(start, []).append((start + len(piece), cost))
         if kind is not None:
-            names.setdefault(start, []).append((start + length, kind))
+            names.setdefault(start, []).append((start + len(piece), kind))
     text = "".join(characters[start] for start in range(len(characters)))
 
     # From the end backwards: the best ways on as (cost, next cut, rank of the way from there).

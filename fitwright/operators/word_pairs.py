@@ -1,136 +1,109 @@
-"""Segmentation that weighs each word by the word before it.
+"""Which word follows which in an annotated corpus, and what that makes each step of a path cost.
 
-No annotated corpus is needed. A first segmentation by word frequency alone supplies counts of
-neighbouring words, and the lattice is then searched again under the bigram model that they give.
+Costs are *facts*: rows of a ``piece`` of text, the name of a ``fact`` about it, and its ``cost``
+in millionths of a natural logarithm. A pair is a fact about its two words written together, so
+one dictionary join finds everything that is known about a sentence. Facts about the empty piece
+hold for all sentences.
+
+For context, all names of a kind count as one word. It is spelt as empty text and has a ``kind``,
+whereas ordinary words have an empty kind. The start of a sentence has both empty.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.arrays import literal
-from fitwright.operators.batches import map_runs
+from fitwright.operators.frames import small_frame, union_all
 from fitwright.operators.lookup import lookup
-from fitwright.operators.segmentation import MICROS, Dictionary, segment, to_cost
-from fitwright.operators.word_classes import induce_classes, with_parts_of_speech
-from fitwright.session import task_count
+from fitwright.operators.segmentation import to_cost, total_frequency
 from fitwright.storage import materialize
 
-# Stands before the first word of a sentence. No real word is empty.
-BOUNDARY = ""
+NAME_KINDS = ("organization", "place")
 
-_PRIOR_WEIGHTS = [4.0**power for power in range(13)]
+# How many unseen outcomes each distinct seen one stands for, in Witten-Bell smoothing.
+NOVELTY = 3.0
 
-_TAGGED = (
-    "sentence_id bigint, words array<string>, parts_of_speech array<string>, cost_micros bigint"
-)
 
+def count_pairs(sentences: DataFrame) -> DataFrame:
+    """How often (``n``) each ``word`` of a ``kind`` has each ``previous`` of a ``previous_kind``."""
 
-@dataclass(frozen=True)
-class BigramModel:
-    """How likely each word is after each other one.
+    def parts(token: Column, word: str, kind: str) -> list[Column]:
+        name_kind = F.when(token["tag"].isin(*NAME_KINDS), token["tag"]).otherwise("")
+        return [F.coalesce(token["word"], F.lit("")).alias(word), name_kind.alias(kind)]
 
-    A word's overall frequency, half from the lexicon and half from the corpus, is a Dirichlet
-    prior on the pair counts, as in MacKay and Peto, "A Hierarchical Dirichlet Language Model"
-    (1995). Every count is taken as one less, since the sentence at hand has cast one vote.
-    """
+    tokens = sentences.select("tokens", F.posexplode("tokens").alias("at", "token"))
+    previous = parts(F.get("tokens", tokens.at - 1), "previous", "previous_kind")
+    return tokens.groupBy(*previous, *parts(tokens.token, "word", "kind")).agg(F.count("*").alias("n"))
 
-    pairs: DataFrame
-    contexts: DataFrame
-    shares: DataFrame
-    prior_weight: float = 1.0
-
-    @classmethod
-    def fit(cls, segmented: DataFrame, dictionary: Dictionary) -> Self:
-        """Count pairs in ``words``, and pick the prior weight that predicts left-out pairs best.
-
-        Equal sentences count once, so a stock phrase cannot vouch for its own segmentation.
-        """
-        words = segmented.select("words").distinct().select("*", F.posexplode("words"))
-        previous = F.coalesce(F.get("words", words.pos - 1), F.lit(BOUNDARY)).alias("previous")
-        by_pair = words.groupBy(previous, words.col.alias("word"))
-        pairs = materialize(by_pair.agg(F.count("*").alias("n")))
-        share = (F.sum("n") - 1) / (pairs.agg(F.sum("n")).first()[0] or 1)
-        model = cls(
-            pairs,
-            contexts=materialize(pairs.groupBy("previous").agg(F.sum("n").alias("seen"))),
-            shares=materialize(pairs.groupBy("word").agg(share.alias("share"))),
-        )
-
-        costs = dictionary.entries.selectExpr("piece as word", "cost").dropna()
-        steps = lookup(pairs, costs, ["word"], n_bytes=dictionary.n_bytes)
-        steps = steps.withColumnRenamed("n", "uses").fillna(dictionary.unknown_cost, ["cost"])
-        tried = model._with_likelihood(steps, _PRIOR_WEIGHTS)
-        fit = F.sum(tried.uses * F.log("likelihood")).alias("fit")
-        best = tried.groupBy("weight").agg(fit).orderBy(F.desc("fit"), "weight").first()
-        return replace(model, prior_weight=best.weight) if best else model
-
-    def price(self, steps: DataFrame) -> DataFrame:
-        """Replace the lexicon ``cost`` of each ``word`` by its cost after ``previous``."""
-        priced = self._with_likelihood(steps, [self.prior_weight])
-        return priced.withColumn("cost", to_cost(1 / priced.likelihood)).select(steps.columns)
-
-    def _with_likelihood(self, steps: DataFrame, prior_weights: Sequence[float]) -> DataFrame:
-        steps = lookup(lookup(steps, self.contexts, ["previous"]), self.shares, ["word"])
-        steps = lookup(steps, self.pairs.where("n > 1"), ["previous", "word"])
-        steps = steps.fillna({"n": 1, "seen": 1, "share": 0.0})
-        steps = steps.withColumn("weight", F.explode(literal(prior_weights, "array<double>")))
-        prior = steps.weight * (F.exp(-steps.cost / MICROS) + steps.share) / 2
-        likelihood = (steps.n - 1 + prior) / (steps.seen - 1 + steps.weight)
-        return steps.withColumn("likelihood", likelihood)
-
-
-def segment_by_pairs(sentences: DataFrame, lexicon: DataFrame, n_classes: int = 8) -> DataFrame:
-    """The likeliest ``words`` of every non-empty sentence, and their ``parts_of_speech``.
-
-    An unlisted character may stand alone anywhere, at the dictionary's cost for it.
-    """
-    dictionary = Dictionary.build(lexicon)
-    model = BigramModel.fit(segment(sentences, dictionary), dictionary)
-    classes = materialize(induce_classes(model.pairs, n_classes))
 
-    # Shuffling the texts up front spares shuffling their far more numerous edges and steps.
-    n_tasks = task_count(sentences.sparkSession)
-    edges = dictionary.match(sentences.repartition(n_tasks, "sentence_id"))
-    edges = edges.selectExpr("sentence_id", "start", "piece as word", "cost")
-    edges = with_parts_of_speech(edges.fillna(dictionary.unknown_cost, ["cost"]), classes, lexicon)
-    steps = model.price(_steps(edges)).repartition(n_tasks, "sentence_id")
-    steps = steps.select("sentence_id", "start", "previous", "word", "part_of_speech", "cost")
-    return map_runs(steps.sortWithinPartitions("sentence_id"), _cheapest_path, _TAGGED)
+def pair_statistics(pairs: DataFrame) -> DataFrame:
+    """Per pair of words: ``n_pair``, and the first word's ``n_previous`` and ``n_successors``."""
+    counts = materialize(pairs.groupBy("previous", "word").agg(F.sum("n").alias("n_pair")))
+    totals = counts.groupBy("previous").agg(
+        F.sum("n_pair").alias("n_previous"), F.count("*").alias("n_successors")
+    )
+    return lookup(counts, materialize(totals), ["previous"])
 
 
-def _steps(edges: DataFrame) -> DataFrame:
-    """Each edge once for every ``previous`` token that can end where it starts.
+def context_facts(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """A bigram model over the lexicon's ``words``, single characters and the kinds of names.
 
-    Edges meet within their own sentence, so this needs no further shuffle. A position has no
-    more edges in or out than the dictionary has word lengths.
+    A seen pair has a ``pair`` cost. Any other costs the ``escape`` from its first word plus the
+    second word ``alone``, whose share comes half from the corpus and half from the lexicon.
     """
-    ends = F.posexplode(F.array("start", F.col("start") + F.length("word")))
-    both_ends = edges.select("*", ends.alias("is_end", "at"))
-    is_end, edge = both_ends.is_end == 1, F.struct("start", "word", "part_of_speech", "cost")
-    positions = both_ends.groupBy("sentence_id", "at").agg(
-        F.collect_list(F.when(is_end, both_ends.word)).alias("arriving"),
-        F.collect_list(F.when(~is_end, edge)).alias("leaving"),
+    spark = pairs.sparkSession
+    state = ["previous", "previous_kind", "word", "kind"]
+    unnamed = pairs.withColumns(
+        {
+            word: F.when(F.col(kind) == "", F.col(word)).otherwise("")
+            for word, kind in (state[:2], state[2:])
+        }
     )
-    previous = F.when(positions.at == 0, F.array(F.lit(BOUNDARY))).otherwise(positions.arriving)
-    arrivals = positions.withColumn("previous", F.explode(previous))
-    return arrivals.select("sentence_id", "previous", F.inline("leaving"))
-
-
-def _cheapest_path(steps: Iterator[tuple]) -> Iterator[tuple]:
-    """The Viterbi search. A state is a position and the word that ends there."""
-    best = {(0, BOUNDARY): (0, None, None)}
-    for _, start, previous, word, tag, cost in sorted(steps):
-        way = (best[start, previous][0] + cost, (start, previous), tag)
-        state = (start + len(word), word)
-        best[state] = min(way, best.get(state, way))
-    state = min(best, key=lambda each: (-each[0], best[each][0], each[1]))
-    words, tags, total = [], [], best[state][0]
-    while state != (0, BOUNDARY):
-        words.append(state[1])
-        _, state, tag = best[state]
-        tags.append(tag)
-    yield words[::-1], tags[::-1], total
+    steps = materialize(unnamed.groupBy(*state).agg(F.sum("n").alias("n")))
+    n_tokens = steps.agg(F.sum("n")).first()[0] or 1
+    total = words.agg(total_frequency()).first()[0]
+    unknown_share = 1 / (2 * math.e * total)
+
+    is_token = F.col("listed") | (F.length("word") <= 1)
+    unseen = [("", kind, unknown_share, True) for kind in ("", *NAME_KINDS)]
+    parts = [
+        small_frame(spark, unseen, "word string, kind string, share double, listed boolean"),
+        words.select("word", F.lit(""), F.col("freq") / total / 2, F.lit(True)),
+        steps.select("word", "kind", F.col("n") / n_tokens / 2, F.lit(False)),
+    ]
+    by_word = union_all(part.toDF(*parts[0].columns) for part in parts).groupBy("word", "kind")
+    shares = by_word.agg(F.sum("share").alias("share"), F.max("listed").alias("listed"))
+    shares = materialize(shares.where(is_token).drop("listed"))
+
+    contexts = materialize(steps.groupBy(*state[:2]).agg(*smoothing_totals()))
+    seen = lookup(lookup(steps, shares, state[2:], "inner"), contexts, state[:2])
+    pair = ["pair", F.length("previous"), F.col("previous_kind"), F.col("kind")]
+    return union_all(
+        [
+            facts(shares, F.col("word"), ["alone", F.col("kind")], F.col("share")),
+            facts(contexts, F.col("previous"), ["escape", F.col("previous_kind")], escape_chance()),
+            facts(seen, F.concat("previous", "word"), pair, smoothed_chance()),
+        ]
+    )
+
+
+def facts(rows: DataFrame, piece: Column, name: list[str | Column], chance: Column) -> DataFrame:
+    """One fact per row. The parts of its name are joined by colons."""
+    fact = F.concat_ws(":", *map(F.lit, name)).alias("fact")
+    return rows.select(piece.alias("piece"), fact, to_cost(1 / chance).alias("cost"))
+
+
+def smoothing_totals() -> list[Column]:
+    """Aggregates over a context's outcomes, each seen ``n`` times, for the two chances below."""
+    return [F.sum("n").alias("seen"), (NOVELTY * F.count("*")).alias("novel")]
+
+
+def escape_chance() -> Column:
+    """The chance that a context is followed by an outcome drawn from the overall shares."""
+    return F.col("novel") / (F.col("seen") + F.col("novel"))
+
+
+def smoothed_chance() -> Column:
+    """The chance in a context of an outcome seen ``n`` times there, with an overall ``share``."""
+    return (F.col("n") + F.col("novel") * F.col("share")) / (F.col("seen") + F.col("novel"))

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.text import hash_buckets
-from fitwright.operators.names import recognize_names
 from fitwright.operators.segmentation import Dictionary, segment
 from fitwright.operators.tfidf import N_BUCKETS, count_terms, inverse_frequencies, tfidf
-from fitwright.operators.word_pairs import segment_by_pairs
 from fitwright.sources.tables import read_table, scan_table
 from fitwright.storage import materialize
 
@@ -86,19 +84,6 @@ def segment_tfidf_features(spark: SparkSession, folder: str) -> DataFrame:
     return tfidf(documents, idf, N_BUCKETS).select("sentence_id", "bucket", "tf", "weight")
 
 
-def segment_in_context(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sentence cut by how likely words are to follow each other, with parts of speech."""
-    sentences, lexicon, _ = _inputs(spark, folder)
-    return segment_by_pairs(sentences, lexicon)
-
-
-def recognize_unlisted_names(
-    spark: SparkSession, folder: str, min_confidence: float = 0.5
-) -> DataFrame:
-    """Places and organizations that the gazetteer lacks, found by their form and context."""
-    return recognize_names(*_inputs(spark, folder), min_confidence)
-
-
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     sentences = read_table(spark, folder, "unspaced_sentences")
     return sentences, scan_table(spark, folder, "lexicon"), scan_table(spark, folder, "gazetteer")

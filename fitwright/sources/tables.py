@@ -16,8 +16,9 @@ SCHEMAS = {
     "rental_hours": ", ".join(["instant bigint", *(f"{name} string" for name in TEXT_COLUMNS)]),
     "rental_requests": "request_id bigint, sent_at timestamp_ntz, raw_record string",
     "unspaced_sentences": "sentence_id bigint, text string",
-    # A word's part of speech is optional, and reads as null where the table has no such column.
-    "lexicon": "word string, freq bigint, tag string",
+    "tagged_sentences": "sentence_id bigint, tokens array<struct<word: string, tag: string>>",
+    "lexicon": "word string, freq bigint",
+    "word_tags": "word string, tag string, freq bigint",
     "gazetteer": "name string, kind string",
     "documents": "doc_id bigint, text string, lang string",
     "embeddings": "vec_id bigint, embedding array<float>",

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -15,7 +16,11 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<float>": pa.list_(pa.float32()),
+    "array<struct<word: string, tag: string>>": pa.list_(
+        pa.struct({"word": pa.string(), "tag": pa.string()})
+    ),
 }
+_TAGGED = [("研究", "verb"), ("生命", "noun"), ("起源", "noun"), ("北京", "place"), ("研究生", "noun")]
 _TOPICS = {
     "b": "stocks bank rates profit",
     "t": "phone chip cloud robot",
@@ -28,7 +33,7 @@ _NOON = datetime(2024, 12, 30, 12)
 def write_tables(folder, tables):
     """Write lists of tuples under their declared schemas, and return the folder as text."""
     for name, rows in tables.items():
-        fields = [column.split() for column in SCHEMAS[name].split(", ")]
+        fields = [column.split(" ", 1) for column in re.split(r", (?!\w+:)", SCHEMAS[name])]
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
         records = [dict(zip(schema.names, row, strict=False)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
@@ -97,7 +102,9 @@ def plain_tables(keys):
         "unspaced_sentences": [
             (key, "".join(random.Random(key).choices("研究生命起源北京大学", k=9))) for key in keys
         ],
+        "tagged_sentences": [(key, random.Random(key).choices(_TAGGED, k=5)) for key in keys],
         "lexicon": [],
+        "word_tags": [(word, tag, 3) for word, tag in _TAGGED if keys and tag != "place"],
         "gazetteer": [],
     }
 
@@ -119,6 +126,7 @@ def odd_tables(tables=None):
         "documents": _odd_documents(),
         "embeddings": [(vector,) for vector in _odd_vectors()],
         "unspaced_sentences": [(text,) for text in _odd_sentences()],
+        "tagged_sentences": [(tokens,) for tokens in _odd_annotations()],
     }
     for name, rows in odd.items():
         tables[name] += [(2**40 + number, *row) for number, row in enumerate(rows)]
@@ -221,6 +229,12 @@ def _odd_vectors():
     return [None, [], first[:63], [*first, 1.0], [0.0] * 64, *spoiled, first, first]
 
 
+def _odd_annotations():
+    unusable = [None, [], [None], [(None, "noun")], [("", "noun")], [("a", None)], [("a", "")]]
+    strange = [[(word, "other"), ("北京大学", "organization")] for word in [" ", "\n", "𠀥", "A", "a"]]
+    return [*unusable, *strange, *strange, _TAGGED * 200]
+
+
 def _odd_sentences():
     return [
         *[None, "", " ", "\n", "研究生命起源", "研究生命起源", "北京大学在北京", "大", "aaaaa", "a a"],

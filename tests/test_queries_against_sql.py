@@ -5,6 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fitwright.plans import (
+    analysis,
+    analysis_sql,
     datasets,
     datasets_sql,
     news,
@@ -81,6 +83,7 @@ STATEMENTS = {
     sentences.tag_places_and_orgs: sentences_sql.LISTED_NAMES,
     sentences.segment_word_counts: sentences_sql.WORD_COUNTS,
     sentences.segment_tfidf_features: sentences_sql.TFIDF_FEATURES,
+    analysis.segment_word_pairs: analysis_sql.WORD_PAIRS,
     rental_streams.stream_rental_scoring: rental_streams_sql.REQUEST_SCORES,
     rental_streams.stream_rental_hourly_errors: rental_streams_sql.HOURLY_ERRORS,
     news_streams.stream_article_classes: news_streams_sql.ARTICLE_CLASSES,

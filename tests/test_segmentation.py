@@ -8,9 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitwright.operators.frames import small_frame
-from fitwright.operators.names import recognize_names
 from fitwright.operators.segmentation import Dictionary, segment
-from fitwright.operators.word_pairs import segment_by_pairs
 from fitwright.plans import sentences as plans
 from fitwright.sources.tables import scan_table
 from tests.support import plan_of, rows_of
@@ -103,61 +101,9 @@ def test_names_are_joined_leftmost_longest_and_can_be_switched_off(spark, switch
     assert " ".join(f"{word}:{tag}" for word, tag in tagged if word != "，") == expected
 
 
-def test_the_previous_word_settles_a_cut_that_frequency_gets_wrong(spark, either_way):
-    """After "x" the corpus always has "ab", which frequency alone loses to "a" and "bc"."""
-    lexicon = {"x": 20, "ab": 9, "c": 10, "a": 10, "bc": 10} | dict.fromkeys("defghijk", 10)
-    texts = ["xabc"] + [f"{first}xab{last}" for first in "defg" for last in "hijk"]
-    frames = sentences_frame(spark, texts), lexicon_frame(spark, lexicon)
-    by_frequency = segment(frames[0], Dictionary.build(frames[1])).where("sentence_id = 0")
-    assert by_frequency.first().words == ["x", "a", "bc"]
-    assert segment_by_pairs(*frames).where("sentence_id = 0").first().words == ["x", "ab", "c"]
-
-
-def test_parts_of_speech_follow_lexicon_form_and_company(spark):
-    slots = [["the", "this", "my"], ["cat", "dog", "owl", "fox"], ["runs", "eats", "naps"]]
-    chance = random.Random(2)
-    texts = ["".join(map(chance.choice, [*slots, "123", ".!"])) for _ in range(400)]
-    entries = [(word, 9, "verb" if word == "naps" else None) for word in sum(slots, [])]
-    lexicon = small_frame(spark, entries, "word string, freq bigint, tag string")
-    tags = {}
-    for row in segment_by_pairs(sentences_frame(spark, texts), lexicon, n_classes=6).collect():
-        tags |= zip(row.words, row.parts_of_speech, strict=True)
-    assert (tags.pop("naps"), tags["1"], tags["!"]) == ("verb", "numeral", "punctuation")
-    classes = [{tags[word] for word in slot if word in tags} for slot in slots]
-    assert [len(each) for each in classes] == [1, 1, 1]
-    assert len(set.union(*classes)) == 3
-
-
-def test_segmentation_in_context_gives_back_every_text(spark, odd_folder):
-    texts = dict(scan_table(spark, odd_folder, "unspaced_sentences").where("text != ''").collect())
-    rows = plans.segment_in_context(spark, odd_folder).collect()
-    assert {row.sentence_id: "".join(row.words) for row in rows} == texts
-    assert all(len(row.parts_of_speech) == len(row.words) for row in rows)
-
-
-def test_names_hidden_from_the_gazetteer_are_found_again(spark, large_tables):
-    sentences, lexicon, gazetteer = (
-        scan_table(spark, large_tables, name)
-        for name in ("unspaced_sentences", "lexicon", "gazetteer")
-    )
-    is_hidden = F.xxhash64("name") % 5 == 0
-    listed = {row.name for row in gazetteer.where(~is_hidden).collect()}
-    recognized = recognize_names(sentences, lexicon, gazetteer.where(~is_hidden))
-    found = {row[:4] for row in rows_of(recognized)}
-
-    # Names of two characters have no ending to be known by.
-    occurrences = rows_of(plans.tag_places_and_orgs(spark, large_tables))
-    wanted = {row for row in occurrences if row[2] not in listed and len(row[2]) > 2}
-    assert len(found & wanted) > 0.8 * len(wanted)
-    # The texts also hold names that were never listed, so this bounds the precision from below.
-    assert len(found & wanted) > 0.4 * len(found)
-
-    texts = dict(sentences.collect())
-    assert all(texts[key].startswith(name, start) for key, start, name, _ in found)
-    assert not listed & {name for _, _, name, _ in found}
-    covered = Counter((key, start + at) for key, start, name, _ in found for at in range(len(name)))
-    assert max(covered.values()) == 1
-
-
-def test_too_few_listed_names_give_no_guesses(spark, odd_folder):
-    assert plans.recognize_unlisted_names(spark, odd_folder).count() == 0
+def test_a_long_entry_is_cut_out_only_where_its_head_stands(spark, either_way):
+    lexicon = lexicon_frame(spark, {"ab": 5, "xy" * 1000: 1})
+    sentences = sentences_frame(spark, ["ab" + "xy" * 1000 + "ab", "abxy"])
+    paths = segment(sentences, Dictionary.build(lexicon)).orderBy("sentence_id")
+    assert [row.words for row in paths.collect()] == [["ab", "xy" * 1000, "ab"], ["ab", "x", "y"]]
+    assert ", 2000)" not in plan_of(paths)
