@@ -1,18 +1,17 @@
 """Skip-gram word vectors for a corpus and a vocabulary of any size.
 
-``pyspark.ml`` broadcasts the whole model, and averages its partitions only once, at the end. It
-is used while the model is measured to fit the broadcast limit and there are few partitions.
-Beyond that the vectors stay in a table, each shard of sentences is joined to just the vectors of
-its own words, and the shards are averaged several times along the way.
+The vectors stay in a table. Training goes through the corpus once, in stages. In each, every shard
+of sentences is joined to just the vectors of its own words, and the shards' changes are combined.
+Stages and shards follow from the data alone, so the vectors do not depend on the cluster.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -20,16 +19,17 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.draws import SEED, draw
 from fitwright.operators.batches import to_lists, to_matrix
-from fitwright.operators.lookup import size_in_bytes
-from fitwright.session import fits_broadcast, tasks_for
 from fitwright.storage import materialize
 
-_TOKENS_PER_TASK = (50_000, 2_000_000)
+_TOKENS_PER_SHARD = (25_000, 2_000_000)
+_SMALL_SHARDS = 64
 
-_MAX_TASKS_AVERAGED_ONCE = 32
+# About how many updates it takes until a word's vector has settled, and more change little.
+_SETTLING_USES = 100.0
 _NEGATIVES = 5
 _SHARED_NEGATIVES = 32
 _STRETCH = 96
+_TURNS = [("turn", "ascending"), ("tie", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -48,44 +48,20 @@ def learn_word_vectors(sentences: DataFrame, settings: SkipGram | None = None) -
 
     Sentences have a unique ``id`` and ``tokens``. Contexts never cross sentences.
     """
-    spark, settings = sentences.sparkSession, settings or SkipGram()
+    settings = settings or SkipGram()
     turn = draw(sentences.id, settings.seed).alias("turn")
-    sentences = materialize(sentences.select(turn, "tokens"))
+    sentences = materialize(sentences.select(turn, F.xxhash64("id").alias("tie"), "tokens"))
     counts = sentences.select(F.explode("tokens").alias("word")).groupBy("word").count()
     vocabulary = materialize(
         counts.where(F.col("count") >= settings.min_count).toDF("word", "n_occurrences")
     )
-    n_words, n_tokens, n_bytes = vocabulary.agg(
-        F.count("*"), F.sum("n_occurrences"), size_in_bytes(vocabulary)
-    ).first()
-    n_bytes += n_words * 2 * settings.dimensions * 4
-
-    n_tasks = tasks_for(spark, n_tokens or 0, *_TOKENS_PER_TASK)
-    if n_words < 2:
-        vectors = _initial_state(vocabulary, settings)
-    elif fits_broadcast(spark, n_bytes) and n_tasks <= _MAX_TASKS_AVERAGED_ONCE:
-        vectors = _train_broadcast(sentences, n_tasks, settings)
-    else:
-        vectors = _initial_state(vocabulary, settings)
-        for stage in _stages(n_tokens):
-            vectors = _train_stage(sentences, vectors, stage, n_tokens, settings)
+    n_tokens = vocabulary.agg(F.sum("n_occurrences")).first()[0]
+
+    vectors = _initial_state(vocabulary, settings)
+    for stage in _stages(n_tokens) if n_tokens else []:
+        vectors = _train_stage(sentences, vectors, stage, n_tokens, settings)
     vector = F.slice("state", 1, settings.dimensions).alias("vector")
-    return vocabulary.join(vectors.hint("merge"), "word").select("word", "n_occurrences", vector)
-
-
-def _train_broadcast(sentences: DataFrame, n_tasks: int, settings: SkipGram) -> DataFrame:
-    trainer = Word2Vec(
-        inputCol="tokens",
-        vectorSize=settings.dimensions,
-        windowSize=settings.window,
-        minCount=settings.min_count,
-        stepSize=settings.learning_rate,
-        seed=settings.seed,
-        numPartitions=n_tasks,
-        maxSentenceLength=sentences.agg(F.max(F.size("tokens"))).first()[0],
-    )
-    learned = trainer.fit(sentences).getVectors()
-    return learned.select("word", vector_to_array(learned.vector, "float32").alias("state"))
+    return vectors.select("word", "n_occurrences", vector)
 
 
 def _initial_state(vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
@@ -100,18 +76,18 @@ def _initial_state(vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
         return (uniform * F.when(at <= size, 0.001).otherwise(1.0) / size**0.5).cast("float")
 
     state = F.transform(F.sequence(F.lit(1), F.lit(2 * size)), element)
-    return vocabulary.select("word", state.alias("state"))
+    return vocabulary.withColumn("state", state)
 
 
 def _stages(n_tokens: int) -> list[tuple[float, float]]:
-    """Growing shares of the corpus, of which the first fits a single task.
+    """Quarters of the corpus, the first cut into growing shares that start at one shard's size.
 
     The short early stages settle a common orientation. Without it every shard would find its
-    own, and their average would mean nothing.
+    own, and their sum would mean nothing.
     """
-    ends = [0.125, 0.25, 0.5, 1.0]
-    while ends[0] * n_tokens > max(_TOKENS_PER_TASK):
-        ends.insert(0, ends[0] / 8)
+    ends = [0.25, 0.5, 0.75, 1.0]
+    while ends[0] * n_tokens > 2 * min(_TOKENS_PER_SHARD):
+        ends.insert(0, ends[0] / 4)
     return list(pairwise([0.0, *ends]))
 
 
@@ -122,9 +98,14 @@ def _train_stage(
     n_tokens: int,
     settings: SkipGram,
 ) -> DataFrame:
-    """Train on one share of the sentences, then average each word over the shards that had it."""
+    """Train on one share of the sentences, then combine each word's changes over the shards.
+
+    A rare word's changes are added up, as each shard has moved it only a little. A frequent word
+    has settled in every shard, so its changes are averaged. Words in between get something of both.
+    """
     start, end = stage
-    n_shards = tasks_for(sentences.sparkSession, n_tokens * (end - start), *_TOKENS_PER_TASK)
+    most, least = (math.ceil(n_tokens * (end - start) / size) for size in _TOKENS_PER_SHARD)
+    n_shards = max(least, min(most, _SMALL_SHARDS)) if start else 1
     progress = (F.col("turn") - start) / (end - start)
     shards = sentences.where((progress >= 0) & (progress < 1)).withColumn(
         "shard", F.floor(progress * n_shards).cast("int")
@@ -133,20 +114,24 @@ def _train_stage(
     needed = shards.select(F.col("shard").alias("needed_in"), F.explode("tokens").alias("word"))
     states = needed.distinct().join(vectors.hint("merge"), "word")
 
-    rate, window = settings.learning_rate * (1 - start), settings.window
+    rate, window = settings.learning_rate * (1 - start / 2), settings.window
     trained = (
         shards.repartitionById(n_shards, "shard")
         .groupBy("shard")
         .cogroup(states.repartitionById(n_shards, "needed_in").groupBy("needed_in"))
         .applyInArrow(
             lambda text, words: _train_shard(text, words, rate, window),
-            "word string, state array<float>, weight double",
+            "word string, change array<float>, uses double",
         )
     )
-    mean = Summarizer.mean(array_to_vector(trained.state), trained.weight)
-    averaged = trained.groupBy("word").agg(vector_to_array(mean, "float32").alias("updated"))
-    merged = vectors.join(averaged.hint("merge"), "word", "left")
-    return materialize(merged.select("word", F.coalesce("updated", "state").alias("state")))
+    added = vector_to_array(Summarizer.sum(array_to_vector(trained.change)))
+    settling = trained.uses / _SETTLING_USES
+    share = F.expm1(-F.sum(settling)) / F.sum(F.expm1(-settling))
+    changes = trained.groupBy("word").agg(added.alias("added"), share.alias("share"))
+    moved = F.zip_with("state", "added", lambda old, by: (old + F.col("share") * by).cast("float"))
+    merged = vectors.join(changes.hint("merge"), "word", "left")
+    merged = merged.withColumn("state", F.coalesce(moved, "state"))
+    return materialize(merged.select(vectors.columns))
 
 
 def _train_shard(sentences: pa.Table, words: pa.Table, rate: float, window: int) -> pa.Table:
@@ -156,8 +141,8 @@ def _train_shard(sentences: pa.Table, words: pa.Table, rate: float, window: int)
     in Ji et al., "Parallelizing Word2Vec in Shared and Distributed Memory" (2016).
     """
     if not len(words):
-        return words.select(["word", "state"]).append_column("weight", pa.array([], pa.float64()))
-    words, tokens = words.sort_by("word"), sentences.sort_by("turn")["tokens"].combine_chunks()
+        return pa.table({"word": words["word"], "change": words["state"], "uses": np.zeros(0)})
+    words, tokens = words.sort_by("word"), sentences.sort_by(_TURNS)["tokens"].combine_chunks()
     ids = pc.index_in(tokens.flatten(), words["word"].combine_chunks())
     owners = pc.list_parent_indices(tokens).filter(ids.is_valid()).to_numpy()
     ids = ids.drop_null().to_numpy()
@@ -177,8 +162,8 @@ def _train_shard(sentences: pa.Table, words: pa.Table, rate: float, window: int)
         _add_rows(vectors, near, pull @ wanted - push @ unwanted)
         _add_rows(contexts, near, pull.T @ own)
         _add_rows(contexts, far, -push.T @ own)
-    state = to_lists(np.hstack([vectors, contexts]))
-    return pa.table({"word": words["word"], "state": state, "weight": counts})
+    change = to_lists(np.hstack([vectors, contexts]) - to_matrix(words["state"]))
+    return pa.table({"word": words["word"], "change": change, "uses": counts})
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:

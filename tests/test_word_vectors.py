@@ -13,7 +13,7 @@ from fitwright.plans import news
 from fitwright.sources.news import check_news
 from fitwright.sources.quarantine import accepted
 from fitwright.sources.tables import read_table
-from tests.support import assert_same_rows, brute_force_neighbours, rows_of
+from tests.support import assert_same_rows, brute_force_neighbours, rows_of, settings
 
 
 def learn(spark, sentences):
@@ -26,7 +26,7 @@ def share_of_alike_neighbours(vectors, group_of, k):
     return np.mean([group_of(word) == group_of(other) for word, _, other, _ in pairs])
 
 
-def test_words_of_one_topic_come_together_beside_a_dominant_word(spark, either_way):
+def test_words_of_one_topic_come_together_beside_a_dominant_word(spark):
     chance = random.Random(1)
     sentences = [
         [f"{topic}{chance.randrange(12)}" if chance.random() > 1 / 3 else "" for _ in range(9)]
@@ -41,18 +41,31 @@ def test_words_of_one_topic_come_together_beside_a_dominant_word(spark, either_w
 
 
 @pytest.mark.parametrize("words", ["", "a", "ab"])
-def test_words_without_any_context_still_get_a_direction(spark, either_way, words):
+def test_words_without_any_context_still_get_a_direction(spark, words):
     vectors = learn(spark, [[word] for word in words * 5] + [["rare"]])
     assert sorted(vectors.word) == list(words)
     assert all(len(v) == 100 and np.any(v) and np.isfinite(v).all() for v in vectors.vector)
 
 
-def test_neighbours_in_news_titles_share_their_main_category(spark, large_tables, either_way):
+def test_vectors_do_not_depend_on_the_partitioning(spark):
+    word = "concat(id % 7, '-', pmod(hash(id, at), 40))"
+    learned = []
+    for n_partitions in (1, 5):
+        ids = spark.range(20_000, numPartitions=n_partitions)
+        sentences = ids.selectExpr("id", f"transform(sequence(1, 8), at -> {word}) as tokens")
+        with settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+            learned.append(
+                np.stack(learn_word_vectors(sentences).orderBy("word").toPandas().vector)
+            )
+    np.testing.assert_allclose(*learned, atol=1e-5)
+
+
+def test_neighbours_in_news_titles_share_their_main_category(spark, large_tables):
     articles = accepted(check_news(read_table(spark, large_tables, "news_lines")))
     uses = articles.select(F.explode(tokenize(articles.title)).alias("word"), "label")
     main_label = dict(uses.groupBy("word").agg(F.mode("label", deterministic=True)).collect())
     vectors = news.news_word_vectors(spark, large_tables)
-    assert share_of_alike_neighbours(vectors.toPandas(), main_label.get, 10) > 0.5
+    assert share_of_alike_neighbours(vectors.toPandas(), main_label.get, 10) > 0.72
     synonyms = news.find_synonyms(vectors, "STOCKS").collect()
     assert sum(main_label[row.word] == 0 for row in synonyms) >= 8
 
