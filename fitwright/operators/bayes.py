@@ -13,6 +13,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,7 +77,10 @@ class TermStatistics:
     @cached_property
     def arrays(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The sorted labels, the IDF, and counts by bucket and class with class sizes last."""
-        counts = self.counts.toArrow()
+        # Held-out documents count only towards the IDF, so their labels are summed away first.
+        label = F.when(F.col("is_train"), F.col("label")).alias("label")
+        sums = [F.sum(name).alias(name) for name in ("tf", "doc_freq")]
+        counts = self.counts.groupBy("is_train", label, "bucket").agg(*sums).toArrow()
         training = counts.filter(counts["is_train"])
         labels = pc.unique(training["label"]).sort()
         tf = np.zeros((self.n_buckets + 1, len(labels)))
@@ -158,6 +162,11 @@ class NaiveBayes:
         """
         return predict_with(documents.withColumn("model", F.lit(0)), [self]).drop("model")
 
+    @cached_property
+    def shared_scores(self) -> Broadcast:
+        """The table of scores, sent to the executors once however many batches it is used for."""
+        return self.statistics.counts.sparkSession.sparkContext.broadcast(_score_table(self))
+
 
 def predict_with(documents: DataFrame, models: Sequence[NaiveBayes]) -> DataFrame:
     """Like :meth:`NaiveBayes.predict`, each row using the model at its position ``model``.
@@ -191,15 +200,15 @@ def _best_classes(table: np.ndarray, buckets: pa.ListArray) -> tuple[np.ndarray,
 
 
 def _predict_by_broadcast(documents: DataFrame, models: Sequence[NaiveBayes]) -> DataFrame:
-    tables = documents.sparkSession.sparkContext.broadcast([_score_table(m) for m in models])
+    tables = [model.shared_scores for model in models]
     label_type = models[0].statistics.counts.schema["label"].dataType.simpleString()
 
     @F.arrow_udf(f"prediction {label_type}, score double")
     def classify(model: pa.Array, buckets: pa.Array) -> pa.Array:
-        all_labels = pa.concat_arrays([labels for labels, _ in tables.value])
+        all_labels = pa.concat_arrays([shared.value[0] for shared in tables])
         winners, scores = np.full(len(model), -1), np.zeros(len(model))
         first_label = 0
-        for position, (labels, table) in enumerate(tables.value):
+        for position, (labels, table) in enumerate(shared.value for shared in tables):
             rows = np.flatnonzero(pc.and_(pc.equal(model, position), buckets.is_valid()))
             if len(labels):
                 found, scores[rows] = _best_classes(table, buckets.take(rows))

@@ -60,11 +60,15 @@ def record_findings(spark: SparkSession, output: str, findings: dict[str, Any])
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a Hadoop glob pattern, sorted."""
-    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
-    file_system, location = _resolve(spark, f"{literal_folder}/{pattern}")
+    file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def escape_glob(path: str) -> str:
+    """The Hadoop glob pattern that matches only this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def input_bytes(scan: DataFrame) -> int:
     """Spark's estimate of a scan's size, from the file listing that it already has."""
     return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fitwright.functions.draws import fold_of
 from fitwright.operators.frames import cached
 from fitwright.session import is_local
 from fitwright.sources.tables import SCHEMAS, scan_table
-from fitwright.storage import glob, new_folder
+from fitwright.storage import escape_glob, new_folder
 from fitwright.streaming.tables import BatchFolders
 
 N_DELIVERIES = 3
@@ -71,17 +70,21 @@ class StreamJob(ABC):
     def replay(self, folder: str, n_deliveries: int = N_DELIVERIES) -> DataFrame:
         """Backfill from a stored table, and return the result.
 
-        The rows land in ``<output>/inbox`` in several deliveries, in no particular order, and
-        the stream is started for each and stopped after it. A replay that is run again, for
-        instance after a failure, leaves out the deliveries that have landed already.
+        The rows land in ``<output>/inbox`` in several deliveries, and the stream is started for
+        each and stopped after it. Deliveries are equal ranges of the id in the first column, which
+        rises with arrival, so they do not depend on how the table is stored. The stream is shown
+        only deliveries that were written completely, so a failed replay can simply be run again.
         """
-        rows, inbox = scan_table(self.spark, folder, self.table), f"{self.output}/inbox"
-        place = F.concat_ws(":", "_metadata.file_name", "_metadata.row_index")
+        rows = scan_table(self.spark, folder, self.table)
+        key, inbox = F.col(rows.columns[0]), BatchFolders(self.spark, f"{self.output}/inbox")
+        first, last = (bound or 0 for bound in rows.agg(F.min(key), F.max(key)).first())
+        cuts = [first + (last + 1 - first) * n // n_deliveries for n in range(1, n_deliveries)]
+        delivery = sum(((key >= cut).cast("int") for cut in cuts), F.lit(0))
+        landed = []
         for number in range(n_deliveries):
-            delivery = f"{inbox}/delivery-{number}"
-            if not glob(self.spark, delivery, "_SUCCESS"):
-                rows.where(fold_of(place, n_deliveries) == number).write.parquet(delivery, "append")
-            self.start(inbox).awaitTermination()
+            complete = inbox.publish(number, rows.where(delivery == number).write.parquet)
+            landed.append("/".join(complete.split("/")[-2:]))
+            self.start(f"{escape_glob(inbox.path)}/{{{','.join(landed)}}}").awaitTermination()
         return self.result()
 
     def _process_new_rows(self, batch: DataFrame, batch_id: int) -> None:
@@ -113,12 +116,13 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     redeliveries of one record does not fall on one task.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch[key].dictionary_encode("encode").indices.to_numpy()
-            yield batch.take(np.unique(keys, return_index=True)[1])
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        numbers = keys.dictionary_encode("encode").indices.to_numpy()
+        return pa.array(np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0)
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    # Only the key goes to Python. Its answer depends on the other rows, so it must not be moved.
+    return stream.where(is_first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
 
 
 @contextmanager

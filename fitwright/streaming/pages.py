@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitwright.operators.frames import small_frame
 from fitwright.operators.scaling import SUMMARY_SCHEMA, Scaler, merge_summaries, summarize_features
 from fitwright.sources.pages import N_FEATURES, check_pages
 from fitwright.sources.quarantine import accepted
 from fitwright.storage import new_folder
 from fitwright.streaming.jobs import StreamJob
-from fitwright.streaming.tables import BatchTable
+from fitwright.streaming.tables import BatchFolders
 
 
 class ScalerRefresh(StreamJob):
@@ -17,15 +18,16 @@ class ScalerRefresh(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.summary = BatchTable(
-            spark, f"{output}/summary", SUMMARY_SCHEMA, merge_summaries, snapshot_every=1
-        )
+        self.summary = BatchFolders(spark, f"{output}/summary")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.summary.commit(batch_id, summarize_features(accepted(check_pages(batch))))
+        summaries = self.result().unionByName(summarize_features(accepted(check_pages(batch))))
+        self.summary.publish(batch_id, merge_summaries(summaries).write.parquet)
 
     def result(self) -> DataFrame:
-        return self.summary.read()
+        if folder := self.summary.latest():
+            return self.spark.read.schema(SUMMARY_SCHEMA).parquet(folder)
+        return small_frame(self.spark, [], SUMMARY_SCHEMA)
 
     def scaler(self) -> Scaler:
         """The scaler of all points so far."""

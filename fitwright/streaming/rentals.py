@@ -1,10 +1,12 @@
 """Scoring rental requests as they arrive, watching the errors, and learning from them."""
 
+import math
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.functions.arrays import dot
 from fitwright.operators.linear import Descent, LinearModel, with_margins
 from fitwright.operators.metrics import ERROR_SUMS_SCHEMA, error_figures, error_sums
 from fitwright.plans.rentals import DemandModel, layout_of, train_demand_model
@@ -14,6 +16,8 @@ from fitwright.streaming.tables import BatchFolders, BatchTable, add_up
 
 ONLINE_DESCENT = Descent("squared", iterations=50, step_size=0.1)
 
+_QUARANTINED = "request_id bigint, status string, raw_record string"
+
 
 class _RequestJob(StreamJob):
     """Scores each request once, with the saved demand model at ``model_path``."""
@@ -34,9 +38,9 @@ class RentalScoring(_RequestJob):
 
     def __init__(self, spark: SparkSession, output: str, model_path: str) -> None:
         super().__init__(spark, output, model_path)
-        key, numbers = "request_id bigint, status string", "actual double, prediction double"
-        self.scores = BatchTable(spark, f"{output}/scores", f"{key}, {numbers}")
-        self.quarantine = BatchTable(spark, f"{output}/quarantine", f"{key}, raw_record string")
+        schema = "request_id bigint, status string, actual double, prediction double"
+        self.scores = BatchTable(spark, f"{output}/scores", schema)
+        self.quarantine = BatchTable(spark, f"{output}/quarantine", _QUARANTINED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         scored = self.score(batch)
@@ -74,15 +78,16 @@ class OnlineRegression(_RequestJob):
     """Predicts each batch and only then learns from it, so every error is out of sample.
 
     The weights after each batch are kept in ``<output>/weights``. The errors, beside those of
-    the unchanged model, are kept in ``<output>/errors``. Records with a negative count or a
-    measure outside 0 to 1 come from faulty senders, and are neither judged by nor learned from.
+    the unchanged model, are kept in ``<output>/errors``. Every request is either scored, whatever
+    its values, or written with its status to ``<output>/quarantine``.
     """
 
     def __init__(self, spark: SparkSession, output: str, model_path: str) -> None:
         super().__init__(spark, output, model_path)
         self.weights = BatchFolders(spark, f"{output}/weights")
-        schema = f"batch_id bigint, model string, {ERROR_SUMS_SCHEMA}"
+        schema = f"batch_id bigint, model string, n_quarantined bigint, {ERROR_SUMS_SCHEMA}"
         self.errors = BatchTable(spark, f"{output}/errors", schema)
+        self.quarantine = BatchTable(spark, f"{output}/quarantine", _QUARANTINED)
 
     def current_model(self, before: int | None = None) -> DemandModel:
         """The model after the last batch, or as it was ``before`` a given one."""
@@ -92,21 +97,31 @@ class OnlineRegression(_RequestJob):
         return replace(self.model, linear=LinearModel.load(self.spark, folder))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        points = self.score(batch).where((F.col("status") == "ok") & _is_plausible())
+        requests, is_ok = self.score(batch), F.col("status") == "ok"
+        self.quarantine.commit(batch_id, requests.where(~is_ok))
         online = self.current_model(before=batch_id).linear
         models = {(batch_id, "online"): online, (batch_id, "unchanged"): self.model.linear}
-        scored = with_margins(points, models, "batch_id bigint, model string")
-        by_model = scored.withColumn("prediction", scored.margin).groupBy("batch_id", "model")
-        self.errors.commit(batch_id, by_model.agg(*error_sums()))
+        scored = with_margins(requests, models, "batch_id bigint, model string")
+        scored = scored.withColumn("prediction", F.when(is_ok, scored.margin))
+        sums = [F.count_if(~is_ok).alias("n_quarantined"), *error_sums()]
+        self.errors.commit(batch_id, scored.groupBy("batch_id", "model").agg(*sums))
 
-        descent = replace(ONLINE_DESCENT, initial_weights=online.weights)
-        learned = descent.fit(points, layout_of(self.model.categories)) or online
+        learned = self._learn(online, requests.where(is_ok))
         self.weights.publish(batch_id, lambda folder: learned.save(self.spark, folder))
 
     def result(self) -> DataFrame:
-        errors = self.errors.read().select("batch_id", "model", *error_figures())
+        errors = self.errors.read().select("batch_id", "model", "n_quarantined", *error_figures())
         return errors.withColumnRenamed("n_test", "n_scored")
 
+    def _learn(self, model: LinearModel, points: DataFrame) -> LinearModel:
+        """Steps are at most the inverse mean squared length of a point, so none can diverge."""
+        squared_length = F.size("indicators") + dot(points.features, points.features)
+        mean_square = points.agg(F.avg(squared_length)).first()[0] or 1
+        step_size = min(ONLINE_DESCENT.step_size, 1 / mean_square)
+        descent = replace(ONLINE_DESCENT, step_size=step_size, initial_weights=model.weights)
+        learned = descent.fit(points, layout_of(self.model.categories))
+        return learned if learned and all(map(math.isfinite, learned.weights)) else model
+
 
 def stream_rental_scoring(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each distinct request's status and prediction, after all have passed through the stream."""
@@ -125,7 +140,3 @@ def stream_online_regression(
 ) -> DataFrame:
     """Errors per batch of a demand model that goes on learning, and of one that does not."""
     return train_and_replay(train_demand_model, OnlineRegression, spark, folder, output)
-
-
-def _is_plausible() -> Column:
-    return (F.col("label") >= 0) & F.forall("measures", lambda value: value.between(0, 1))

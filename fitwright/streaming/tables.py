@@ -4,10 +4,12 @@ Spark runs a batch again if it stopped before recording it as done. Every attemp
 writes to a folder of its own and marks it when complete. Readers see one marked folder per
 batch, and a batch that already has one is skipped. Nothing is overwritten, renamed or removed,
 so this also holds on object stores and for readers that are under way.
+
+Batches are numbered from 0 without gaps, so folders are found by number and never by listing.
 """
 
-import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,8 +20,6 @@ from fitwright.operators.frames import small_frame
 from fitwright.storage import glob, write_json
 
 _MARKER = "_COMPLETE"
-_SNAPSHOT = "_SNAPSHOT"
-_MARKED_FOLDER = re.compile(rf"(.*/batch-(\d+)-\w+)/{_MARKER}")
 
 
 @dataclass(frozen=True)
@@ -29,22 +29,29 @@ class BatchFolders:
     spark: SparkSession
     path: str
 
-    def publish(self, batch_id: int, write: Callable[[str], None]) -> None:
-        """Have ``write`` fill a new folder for the batch, unless it has one already."""
-        if not glob(self.spark, self.path, f"batch-{batch_id:08d}-*/{_MARKER}"):
-            folder = f"{self.path}/batch-{batch_id:08d}-{uuid.uuid4().hex}"
+    def publish(self, batch_id: int, write: Callable[[str], None]) -> str:
+        """The batch's complete folder. If it has none yet, ``write`` fills a new one."""
+        if not (folder := self.find(batch_id)):
+            folder = f"{self.path}/batch-{batch_id:08d}/{uuid.uuid4().hex}"
             write(folder)
             write_json(self.spark, f"{folder}/{_MARKER}", batch_id)
+        return folder
+
+    def find(self, batch_id: int) -> str | None:
+        """The complete folder of a batch, if it has one."""
+        markers = glob(self.spark, f"{self.path}/batch-{batch_id:08d}", f"*/{_MARKER}")
+        return markers[0].removesuffix(f"/{_MARKER}") if markers else None
 
-    def complete(self) -> dict[int, str]:
-        """The complete folders by batch, oldest first."""
-        found = map(_MARKED_FOLDER.fullmatch, glob(self.spark, self.path, f"batch-*/{_MARKER}"))
-        return dict(sorted((int(match[2]), match[1]) for match in found if match))
+    def count(self) -> int:
+        """How many batches are complete, from a logarithmic number of looks."""
+        bound = 1
+        while self.find(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, bound // 2, key=lambda at: not self.find(at))
 
     def latest(self, before: int | None = None) -> str | None:
-        """The newest complete folder, or the newest of those ``before`` a batch."""
-        folders = [f for at, f in self.complete().items() if before is None or at < before]
-        return folders[-1] if folders else None
+        """The newest complete folder, or that of the batch ``before`` a given one."""
+        return self.find((self.count() if before is None else before) - 1)
 
 
 @dataclass(frozen=True)
@@ -53,46 +60,46 @@ class BatchTable:
 
     Without ``merge`` the parts are appended. With it the table is keyed: ``merge`` reduces any
     rows to one per key, by adding them up or by keeping the newest. A batch writes only its own
-    keys, and reading merges the parts. Every ``snapshot_every`` batches the merged table is
-    written out instead, so that neither a write nor a read has to go through all of history.
-    Folders before the latest snapshot are no longer read and may be expired.
+    rows, except that every ``fan_in`` parts of one size are written again as one. So a table of
+    any age is read from few parts. The Parquet files of replaced parts may be expired.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int = 16
+    fan_in: int = 16
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Append or upsert a batch's rows. Committing a batch again changes nothing."""
 
         def write(folder: str) -> None:
-            part = rows.to(self._read_parts([]).schema)
-            live = self._live_folders() if self.merge else []
-            if self.merge and len(live) >= self.snapshot_every:
-                self.merge(self._read_parts(live).union(part)).write.parquet(folder)
-                write_json(self.spark, f"{folder}/{_SNAPSHOT}", batch_id)
-            else:
-                part.write.parquet(folder)
+            part = rows.to(self._parts(0, 0).schema)
+            if (first := self._first_covered(batch_id)) < batch_id:
+                part = self._parts(first, batch_id).union(part)
+                part = self.merge(part) if self.merge else part
+            part.write.parquet(folder)
 
         BatchFolders(self.spark, self.path).publish(batch_id, write)
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        parts = self._read_parts(self._live_folders())
+        parts = self._parts(0, BatchFolders(self.spark, self.path).count())
         return self.merge(parts) if self.merge else parts
 
-    def _live_folders(self) -> list[str]:
-        """The latest snapshot and the parts after it."""
-        live = []
-        for folder in reversed(BatchFolders(self.spark, self.path).complete().values()):
-            live.append(folder)
-            if self.merge and glob(self.spark, folder, _SNAPSHOT):
-                break
-        return live
-
-    def _read_parts(self, folders: list[str]) -> DataFrame:
+    def _first_covered(self, batch_id: int) -> int:
+        """The earliest batch whose rows are in this one's part."""
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return batch_id + 1 - span
+
+    def _parts(self, first: int, end: int) -> DataFrame:
+        """The rows of the batches from ``first`` up to but without ``end``."""
+        folders = []
+        while end > first:
+            folders.append(BatchFolders(self.spark, self.path).find(end - 1))
+            end = self._first_covered(end - 1)
         if not folders:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)

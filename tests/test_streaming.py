@@ -1,9 +1,11 @@
 """Restarts, crashes and late data. The faulty records are made up for these tests."""
 
+import math
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,10 +13,12 @@ from fitwright.operators.frames import small_frame
 from fitwright.plans import pages_sql
 from fitwright.plans.news import train_title_classifier
 from fitwright.plans.rentals import train_demand_model
+from fitwright.sources.tables import scan_table
+from fitwright.storage import write_json
 from fitwright.streaming import news, news_sql, pages, rentals, rentals_sql
 from fitwright.streaming.tables import BatchFolders, BatchTable, add_up
 from tests.odd_tables import odd_tables, page_line, rental_row, request_record, write_tables
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, settings
 
 
 @pytest.fixture(scope="module")
@@ -111,33 +115,86 @@ def test_statistics_are_current_after_every_batch(create, deliver):
     assert (two.means[0], two.deviations[0]) == (2, 2**0.5)
 
 
-def test_online_model_follows_a_rise_in_demand_and_ignores_faulty_records(create, deliver):
+def test_online_model_follows_a_rise_in_demand_and_survives_wild_records(create, deliver):
     def doubled(key):
         return key, datetime(2025, 1, 1), request_record(key, cnt=2 * int(rental_row(key)[-1]))
 
     faulty = [(-1, None, request_record(1, cnt="-1")), (-2, None, request_record(2, temp="1e9"))]
-    deliver(create(rentals.OnlineRegression), [*map(doubled, range(200)), *faulty])
+    deliver(create(rentals.OnlineRegression), list(map(doubled, range(200))))
     job = deliver(create(rentals.OnlineRegression), list(map(doubled, range(150, 400))))
     errors = {(row.batch_id, row.model): row for row in job.result().collect()}
     assert errors[0, "online"][2:] == errors[0, "unchanged"][2:]
     assert errors[0, "online"].n_scored == errors[1, "online"].n_scored == 200
     assert errors[1, "online"].rmse < 0.6 * errors[1, "unchanged"].rmse
 
-    learned = job.current_model().linear
-    assert deliver(create(rentals.OnlineRegression), faulty).current_model().linear == learned
+    learned = job.current_model().linear.weights
+    job = deliver(create(rentals.OnlineRegression), faulty)
+    assert job.result().where("batch_id = 2").first().n_scored == 2
+    assert math.dist(job.current_model().linear.weights, learned) < math.hypot(*learned)
+
+
+def test_online_regression_accounts_for_every_request_in_order(spark, odd_folder, tmp_path):
+    report = rentals.stream_online_regression(spark, odd_folder, str(tmp_path / "out"))
+    requests = scan_table(spark, odd_folder, "rental_requests")
+    online = report.where("model = 'online'").toPandas()
+    assert (online.n_scored + online.n_quarantined).sum() == requests.distinct().count()
+    set_aside = spark.read.parquet(str(tmp_path / "out/quarantine/*/*")).select(
+        "request_id", "status"
+    )
+    statuses = run_sql(rentals_sql.REQUEST_SCORES, odd_folder).to_pylist()
+    assert dict(set_aside.collect()) == {
+        r["request_id"]: r["status"] for r in statuses if r["status"] != "ok"
+    }
+    assert set_aside.count() == online.n_quarantined.sum()
+    deliveries = sorted((tmp_path / "out/inbox").glob("batch-*/*"))
+    arrivals = [
+        key for at in deliveries for key in sorted(pq.read_table(at)["request_id"].to_pylist())
+    ]
+    assert arrivals == sorted(arrivals)
+
+    requests.repartition(5).write.parquet(str(tmp_path / "rental_requests.parquet"))
+    resplit = write_tables(tmp_path, {"rental_hours": odd_tables()["rental_hours"]})
+    assert_same_rows(rows_of(rentals.stream_online_regression(spark, resplit)), rows_of(report))
 
 
-def test_keyed_table_reads_only_since_its_last_snapshot(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (pages.stream_scaler_refresh, pages_sql.FEATURE_SUMMARY),
+        (news.stream_bayes_refresh, news_sql.REFRESHED_MODEL),
+    ],
+    ids=["scaler", "bayes"],
+)
+def test_a_half_committed_delivery_is_not_counted_twice(spark, odd_folder, tmp_path, query, sql):
+    def lose_power_in_the_last_delivery(session, path, content):
+        if "inbox/batch-00000002" in path:
+            raise RuntimeError("lost power")
+        write_json(session, path, content)
+
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="lost power"):
+            patch.setattr("fitwright.streaming.tables.write_json", lose_power_in_the_last_delivery)
+            query(spark, odd_folder, str(tmp_path))
+        for _ in range(2):
+            assert_matches_sql(query(spark, odd_folder, str(tmp_path)), sql, odd_folder)
+    assert len(list(tmp_path.glob("inbox/batch-00000002/*"))) == 2
+    assert not list(tmp_path.rglob("_SUCCESS"))
+
+
+@pytest.mark.parametrize("merge", [None, add_up("key")], ids=["appended", "keyed"])
+def test_tables_are_read_from_few_parts(spark, tmp_path, merge):
     schema = "key int, n bigint"
-    table = BatchTable(spark, str(tmp_path), schema, add_up("key"), snapshot_every=3)
+    table = BatchTable(spark, str(tmp_path), schema, merge, fan_in=2)
     expected = Counter()
-    for batch_id in range(8):
+    for batch_id in range(9):
         rows = [(0, 1), (batch_id + 1, 10)]
         expected.update(dict(rows))
         for _ in range(2):
             table.commit(batch_id, small_frame(spark, rows, schema))
-        assert dict(table.read().collect()) == expected
-        assert len({name.rsplit("/", 1)[0] for name in table.read().inputFiles()}) <= 3
+        assert dict(add_up("key")(table.read()).collect()) == expected
+        parts = {name.rsplit("/", 1)[0] for name in table.read().inputFiles()}
+        assert len(parts) == (batch_id + 1).bit_count()
+    assert table.read().count() == (10 if merge else 18)
 
 
 def test_an_unfinished_folder_is_never_seen(spark, tmp_path):
