@@ -7,19 +7,28 @@ import pytest
 
 from fitwright import cli
 from fitwright.plans import (
+    analysis,
     news,
     news_sql,
     pages,
     pages_sql,
     rentals,
     rentals_sql,
-    sentences,
     vectors,
 )
 from fitwright.sources.files import write_header_csv
+from fitwright.sources.rentals import COLUMNS
 from fitwright.sources.tables import scan_table
-from tests.odd_tables import is_training_key, odd_tables, plain_tables, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.odd_tables import (
+    is_training_key,
+    news_line,
+    odd_tables,
+    page_line,
+    plain_tables,
+    request_record,
+    write_tables,
+)
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql
 
 
 def write_lines(path, table):
@@ -70,8 +79,9 @@ def test_demand_report(spark, odd_folder, tmp_path):
     report = rentals.compare_demand_models(records, str(tmp_path))
     n_usable = len(run_sql(rentals_sql.TYPED_RECORDS, odd_folder))
     findings = json.loads((tmp_path / "findings.json").read_text())
+    lowest = sorted(row[0] for row in odd_tables()["rental_hours"])[:5]
     assert findings["n_records"] == records.count()
-    assert [row["instant"] for row in findings["first_records"]] == [1, 2, 3, 4, 5]
+    assert [row["instant"] for row in findings["first_records"]] == lowest
     assert len(findings["predictions"]) == 10
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == records.count() - n_usable
 
@@ -89,6 +99,37 @@ def test_demand_job_reads_csv_files(spark, small_tables, tmp_path):
     assert_same_rows(rows_of(from_files), rows_of(rentals.rental_demand_job(spark, small_tables)))
 
 
+def test_first_line_comes_from_the_first_file_although_it_is_the_smaller(spark, tmp_path):
+    for name, keys in [("a.tsv", [9, 8]), ("b.tsv", range(100, 300))]:
+        (tmp_path / name).write_text("".join(f"{news_line(key, 'bank', 'b')}\n" for key in keys))
+    news.news_classification_job(spark, str(tmp_path / "*.tsv"), str(tmp_path / "out"))
+    findings = json.loads((tmp_path / "out/findings.json").read_text())
+    assert findings["first_line"] == news_line(9, "bank", "b")
+
+
+def test_first_records_come_from_the_first_file_although_it_is_the_smaller(spark, tmp_path):
+    for name, keys in [("a.csv", [903, 901, 902]), ("b.csv", range(100, 200))]:
+        (tmp_path / name).write_text("\n".join([",".join(COLUMNS), *map(request_record, keys)]))
+    rentals.rental_demand_job(spark, str(tmp_path / "*.csv"), str(tmp_path / "out"))
+    findings = json.loads((tmp_path / "out/findings.json").read_text())
+    assert [row["instant"] for row in findings["first_records"]] == [903, 901, 902, 100, 101]
+
+
+def test_weights_of_100000_topics_stay_out_of_the_plan(spark, tmp_path):
+    """Numeric features say nothing here, and four frequent topics give away half of the labels."""
+    line = page_line(0, 0, "{topic}").replace('{""title"":""a""}', "").split("\t")
+    line = "\t".join([line[0], "{key}", *line[2:-1], "{label}"])
+    topics = (key if key < 100_000 else f"common{key % 4}" for key in range(200_000))
+    rows = [(key, line.format(key=key, topic=t, label=key % 2)) for key, t in enumerate(topics)]
+    report = pages.page_added_topic_feature(spark, write_tables(tmp_path, {"page_lines": rows}))
+    assert len(plan_of(report)) < 50_000
+    figures = {row.feature_set: (row.n_features, row.accuracy) for row in report.collect()}
+    assert figures == {
+        "numeric": (22, pytest.approx(0.5, abs=0.02)),
+        "numeric_and_topic": (100_026, pytest.approx(0.75, abs=0.02)),
+    }
+
+
 def test_scoring_needs_only_the_saved_model_and_the_feed(spark, odd_folder, tmp_path):
     feeds = {name: odd_tables()[name] for name in ("rental_requests", "headline_feed")}
     folder = write_tables(tmp_path, feeds)
@@ -138,8 +179,9 @@ def test_dictionary_sizes_are_close_to_exact_counts(spark, request, tables):
         news.news_synonyms_job,
         news.news_all_synonyms,
         vectors.approx_vector_neighbours,
-        sentences.segment_in_context,
-        sentences.recognize_unlisted_names,
+        analysis.sentence_analysis_job,
+        analysis.segment_in_context,
+        analysis.recognize_unlisted_names,
     ],
     ids=lambda query: query.__name__,
 )
