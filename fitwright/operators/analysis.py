@@ -65,12 +65,14 @@ class Analyser:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a model that :meth:`save` wrote."""
-        read = {name: spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in _TABLES.items()}
-        return cls(**read)
+        readers = {name: spark.read.schema(schema) for name, schema in _TABLES.items()}
+        return cls(**{name: read.parquet(f"{folder}/{name}") for name, read in readers.items()})
 
     def save(self, folder: str) -> None:
         """Write the model as Parquet tables in a new folder."""
-        writes = [partial(getattr(self, name).write.parquet, f"{folder}/{name}") for name in _TABLES]
+        writes = [
+            partial(getattr(self, name).write.parquet, f"{folder}/{name}") for name in _TABLES
+        ]
         side_by_side(self.pairs.sparkSession, *writes)
 
     def analyse(self, sentences: DataFrame, kinds: Sequence[str] = NAME_KINDS) -> DataFrame:
@@ -149,7 +151,7 @@ class _Spelling:
         self._ways = [(math.inf, None)] * len(places)
 
     def extend(self, cost: float, chain: tuple, letter: str, facts: dict) -> tuple[float, tuple]:
-        """Go on with a letter, or start with it by the given way. Returns the way that ends here."""
+        """Go on with a letter, or start with it by the given way. Gives the way ending here."""
         overall = facts.get("letter", self._unknown_cost) if letter.isalnum() else math.inf
         ways = []
         for (fact, length, rare), (going, via) in zip(self._places, self._ways, strict=True):

@@ -34,7 +34,9 @@ def name_facts(pairs: DataFrame, words: DataFrame, gazetteer: DataFrame) -> Data
     used = pairs.select("word", "kind", "n", F.lit(False).alias("listed"))
     known = used.union(gazetteer.select("name", "kind", F.lit(0), F.lit(True)))
     known = known.where(F.col("kind").isin(*NAME_KINDS) & (F.col("word") != ""))
-    known = known.groupBy("word", "kind").agg(F.sum("n").alias("n"), F.max("listed").alias("listed"))
+    known = known.groupBy("word", "kind").agg(
+        F.sum("n").alias("n"), F.max("listed").alias("listed")
+    )
     names = materialize(
         known.join(words.select("word", "freq"), "word", "left").select(
             "word",
@@ -65,7 +67,8 @@ def _whole_names(names: DataFrame, words: DataFrame, totals: DataFrame) -> DataF
     borrowed = names.where("is_word").groupBy("kind", "length").agg(F.sum("new").alias("new"))
     rates = borrowed.where("new > 0").join(sized.groupBy("length").count(), "length")
     as_names = lookup(sized, materialize(rates), ["length"], "inner")
-    uses = names.select("word", "kind", "uses").union(as_names.selectExpr("word", "kind", "new / count"))
+    imagined = as_names.selectExpr("word", "kind", "new / count")
+    uses = names.select("word", "kind", "uses").union(imagined)
     weighed = uses.groupBy("word", "kind").agg(F.sum("uses").alias("uses")).join(totals, "kind")
     return facts(weighed, F.col("word"), ["name", F.col("kind")], F.col("uses") / F.col("total"))
 
@@ -84,7 +87,8 @@ def _lengths(spelt: DataFrame, totals: DataFrame) -> DataFrame:
 def _letters(spelt: DataFrame, words: DataFrame) -> DataFrame:
     """A letter unseen at a place costs that place's ``rare`` plus its overall ``letter`` cost."""
     texts = spelt.select("word", "kind").union(words.select("word", F.lit("")))
-    letters = texts.select("kind", F.posexplode(F.reverse(F.split("word", ""))).alias("at", "letter"))
+    backwards = F.reverse(F.split("word", ""))
+    letters = texts.select("kind", F.posexplode(backwards).alias("at", "letter"))
     to_go = F.least("at", F.lit(FAR_FROM_END)).alias("to_go")
     counts = materialize(letters.groupBy("kind", to_go, "letter").agg(F.count("*").alias("n")))
     share = F.sum("n") / (counts.agg(F.sum("n")).first()[0] or 1)

@@ -23,10 +23,13 @@ NAME_KINDS = ("organization", "place")
 
 # How many unseen outcomes each distinct seen one stands for, in Witten-Bell smoothing.
 NOVELTY = 3.0
+# Other text is less regular than annotated prose, so each use of a word also stands for this many
+# that are followed by just any word.
+FREE_USES = 0.25
 
 
 def count_pairs(sentences: DataFrame) -> DataFrame:
-    """How often (``n``) each ``word`` of a ``kind`` has each ``previous`` of a ``previous_kind``."""
+    """Counts ``n`` of each ``word`` and its ``kind`` after ``previous`` and ``previous_kind``."""
 
     def parts(token: Column, word: str, kind: str) -> list[Column]:
         name_kind = F.when(token["tag"].isin(*NAME_KINDS), token["tag"]).otherwise("")
@@ -34,7 +37,8 @@ def count_pairs(sentences: DataFrame) -> DataFrame:
 
     tokens = sentences.select("tokens", F.posexplode("tokens").alias("at", "token"))
     previous = parts(F.get("tokens", tokens.at - 1), "previous", "previous_kind")
-    return tokens.groupBy(*previous, *parts(tokens.token, "word", "kind")).agg(F.count("*").alias("n"))
+    by_pair = tokens.groupBy(*previous, *parts(tokens.token, "word", "kind"))
+    return by_pair.agg(F.count("*").alias("n"))
 
 
 def pair_statistics(pairs: DataFrame) -> DataFrame:
@@ -66,17 +70,18 @@ def context_facts(pairs: DataFrame, words: DataFrame) -> DataFrame:
     unknown_share = 1 / (2 * math.e * total)
 
     is_token = F.col("listed") | (F.length("word") <= 1)
+    from_corpus = F.when(F.col("kind") == "", 0.5).otherwise(1.0)
     unseen = [("", kind, unknown_share, True) for kind in ("", *NAME_KINDS)]
     parts = [
         small_frame(spark, unseen, "word string, kind string, share double, listed boolean"),
         words.select("word", F.lit(""), F.col("freq") / total / 2, F.lit(True)),
-        steps.select("word", "kind", F.col("n") / n_tokens / 2, F.lit(False)),
+        steps.select("word", "kind", F.col("n") / n_tokens * from_corpus, F.lit(False)),
     ]
     by_word = union_all(part.toDF(*parts[0].columns) for part in parts).groupBy("word", "kind")
     shares = by_word.agg(F.sum("share").alias("share"), F.max("listed").alias("listed"))
     shares = materialize(shares.where(is_token).drop("listed"))
 
-    contexts = materialize(steps.groupBy(*state[:2]).agg(*smoothing_totals()))
+    contexts = materialize(steps.groupBy(*state[:2]).agg(*smoothing_totals(FREE_USES)))
     seen = lookup(lookup(steps, shares, state[2:], "inner"), contexts, state[:2])
     pair = ["pair", F.length("previous"), F.col("previous_kind"), F.col("kind")]
     return union_all(
@@ -94,9 +99,10 @@ def facts(rows: DataFrame, piece: Column, name: list[str | Column], chance: Colu
     return rows.select(piece.alias("piece"), fact, to_cost(1 / chance).alias("cost"))
 
 
-def smoothing_totals() -> list[Column]:
+def smoothing_totals(free_uses: float = 0.0) -> list[Column]:
     """Aggregates over a context's outcomes, each seen ``n`` times, for the two chances below."""
-    return [F.sum("n").alias("seen"), (NOVELTY * F.count("*")).alias("novel")]
+    novel = NOVELTY * F.count("*") + free_uses * F.sum("n")
+    return [F.sum("n").alias("seen"), novel.alias("novel")]
 
 
 def escape_chance() -> Column:

@@ -35,8 +35,8 @@ def sentence_analysis_job(
     )
     analysed = Analyser.load(spark, f"{output}/model").analyse(texts, _kinds(places, organizations))
     key = F.split("sentence_id", ":")
-    keyed = analysed.select(key[0].alias("source"), key[1].cast("bigint").alias("sentence_id"), "words", "tags")
-    result = store(keyed, f"{output}/sentences")
+    keyed = analysed.withColumns({"source": key[0], "sentence_id": key[1].cast("bigint")})
+    result = store(keyed.select("source", "sentence_id", "words", "tags"), f"{output}/sentences")
 
     is_name = F.col("tag").isin(*NAME_KINDS)
     tokens = _compare_tokens(test, result.where("source = 'test'"), ["word", "tag"])
@@ -72,7 +72,8 @@ def segment_word_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_in_context(spark: SparkSession, folder: str) -> DataFrame:
     """Every sentence cut by how likely words are to follow each other, with parts of speech."""
-    analysed = _fit(spark, folder).analyse(read_table(spark, folder, "unspaced_sentences"), kinds=())
+    sentences = read_table(spark, folder, "unspaced_sentences")
+    analysed = _fit(spark, folder).analyse(sentences, kinds=())
     return analysed.selectExpr("sentence_id", "words", "tags as parts_of_speech", "cost_micros")
 
 
