@@ -48,7 +48,7 @@ class MinHash:
         n_words = np.bincount(rows, minlength=len(texts))
         starts = bounds_of(n_words + gap)[:-1]
         ends = starts + np.maximum(n_words - gap, n_words > 0)
-        return [_sorted_distinct(windows[start:end]) for start, end in zip(starts, ends, strict=True)]
+        return [_sorted_distinct(windows[a:b]) for a, b in zip(starts, ends, strict=True)]
 
     def signatures(self, sets: Sequence[np.ndarray]) -> np.ndarray:
         """A row for each set: its minimum under each of many multiply-add-shift hash functions."""

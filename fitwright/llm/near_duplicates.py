@@ -179,8 +179,8 @@ def _link_tiles(seats: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFram
 
     seated = sets.join(measured(seats.toDF("tile", "node", "digest")), "digest")
     tiles = seated.select("tile", "node", "signature", "shingles").repartition("tile")
-    links = map_runs(tiles.sortWithinPartitions("tile"), link, "tile bigint, node bigint, root bigint")
-    return links.drop("tile")
+    schema = "tile bigint, node bigint, root bigint"
+    return map_runs(tiles.sortWithinPartitions("tile"), link, schema).drop("tile")
 
 
 def _rank() -> Column:

@@ -159,7 +159,9 @@ def _trusted_patterns(votes: DataFrame, settings: Bootstrap) -> DataFrame:
     best = F.max(F.struct("support", "kind"))
     # Rounded, so that the order of addition cannot tip a pattern over the threshold.
     confidence = F.round(best["support"] / (F.sum("n_values") + settings.doubt), 9)
-    rated = by_kind.groupBy("pattern").agg(best["kind"].alias("kind"), confidence.alias("confidence"))
+    rated = by_kind.groupBy("pattern").agg(
+        best["kind"].alias("kind"), confidence.alias("confidence")
+    )
     return materialize(rated.where(F.col("confidence") >= settings.min_confidence))
 
 

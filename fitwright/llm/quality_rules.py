@@ -69,7 +69,9 @@ def apply_quality_rules(
         broken = [F.when(_breaks(counts, rule), rule.name) for rule in thresholds]
         return let(
             F.filter(F.array(*broken).cast("array<string>"), F.isnotnull),
-            lambda failed: counts.withField("failed", failed).withField("kept", F.size(failed) == 0),
+            lambda failed: counts.withField("failed", failed).withField(
+                "kept", F.size(failed) == 0
+            ),
         )
 
     text = F.coalesce("text", F.lit(""))

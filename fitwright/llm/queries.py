@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.llm.byte_pairs import decode_ids, encode_texts, read_ranks
@@ -62,7 +62,8 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into training sequences, and give each piece's place and checksum."""
     tokenizer_file = vocabulary_path(PACKING_TOKENIZER, tokenizers)
-    return pack_documents(read_corpus_table(spark, tables), tokenizer_file, capacity, keep_ids=False)
+    docs = read_corpus_table(spark, tables)
+    return pack_documents(docs, tokenizer_file, capacity, keep_ids=False)
 
 
 def secret_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -114,12 +115,13 @@ def byte_pair_round_trip(
 def _span_report(marked: DataFrame, base_rules: Sequence[Rule]) -> DataFrame:
     kinds = [rule.kind for rule in base_rules]
     base = F.filter("spans", lambda span: span["kind"].isin(kinds))
-    counts = [
-        count_where(F.col("spans.kind"), F.lit(kind).eqNullSafe).alias(f"n_{kind}") for kind in kinds
-    ]
+
+    def count(kind: str) -> Column:
+        return count_where(F.col("spans"), lambda span: span["kind"] == kind).alias(f"n_{kind}")
+
     return marked.select(
         "doc_id",
-        *counts,
+        *map(count, kinds),
         F.sha2(format_spans(base), 256).alias("base_sha256"),
         format_spans(F.col("spans")).alias("spans"),
     )

@@ -15,8 +15,8 @@ _ASSIGNMENT = (
 
 # Secrets in general: a value given to a telling name, a cloud access key, and a long hex string.
 BASE_RULES = (
-    Rule("assign", _ASSIGNMENT, lambda value: F.length(F.regexp_extract(value, _ASSIGNMENT, 2)) >= 8),
-    Rule("access", r"AKIA[A-Z0-9]+", lambda value: F.length(value) >= 16),
+    Rule("assign", _ASSIGNMENT, lambda v: F.length(F.regexp_extract(v, _ASSIGNMENT, 2)) >= 8),
+    Rule("access", r"AKIA[A-Z0-9]+", lambda v: F.length(v) >= 16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 # Credentials whose formats are published.

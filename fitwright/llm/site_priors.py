@@ -45,7 +45,8 @@ def with_site_priors(rows: DataFrame) -> DataFrame:
 
     known = lookup(rows, hosts.select("host", "host_n", "host_good"), ["host"])
     known = lookup(known, paths.drop("squares"), ["host", "path"])
-    host_n, host_good, path_n, path_good = map(F.col, ["host_n", "host_good", "path_n", "path_good"])
+    host_n, host_good = F.col("host_n"), F.col("host_good")
+    path_n, path_good = F.col("path_n"), F.col("path_good")
     rest_of_host = _shrink(host_good - path_good, host_n - path_n, F.lit(mean), host_strength)
     return known.select(
         *rows.columns,
@@ -96,7 +97,8 @@ def _hyperparameters(hosts: DataFrame) -> tuple[float, float, float]:
         sums.by_path - sums.by_host - (sums.n_paths - sums.n_hosts) * of_rows,
         sums.n - sums.nested_sizes,
     )
-    explained = (sums.n_hosts - 1) * of_rows + (sums.nested_sizes - sums.path_sizes / sums.n) * of_paths
+    path_weight = sums.nested_sizes - sums.path_sizes / sums.n
+    explained = (sums.n_hosts - 1) * of_rows + path_weight * of_paths
     of_hosts = variance(
         sums.by_host - sums.good**2 / sums.n - explained, sums.n - sums.host_sizes / sums.n
     )

@@ -133,9 +133,10 @@ def _read_shard(folder: str, shard: dict) -> Iterator[pa.RecordBatch]:
             bounds = all_bounds[rows.start : rows.stop + 1]
             data = tokens.read_buffer((bounds[-1] - bounds[0]) * shard["id_bytes"])
             ids = np.frombuffer(data, f"<u{shard['id_bytes']}", count=bounds[-1] - bounds[0])
+            doc_ids = pa.array(records["doc_id"][rows].copy(), mask=records["is_null"][rows])
             yield pa.record_batch(
                 {
-                    "doc_id": pa.array(records["doc_id"][rows].copy(), mask=records["is_null"][rows]),
+                    "doc_id": doc_ids,
                     "start": shard["base"] + bounds[:-1],
                     "n_tokens": np.diff(bounds),
                     "ids": pack(ids.astype(ID_TYPE), bounds - bounds[0]),

@@ -66,7 +66,8 @@ class SliceCache:
         calls = batched(to_bytes(slices), _SLICES_PER_CALL)
         lists = [ids for some in calls for ids in self._encode_slices(some)]
         ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
-        return pa.record_batch({"slice": slices, "ids": pack(ids, bounds_of(list(map(len, lists))))})
+        bounds = bounds_of(np.fromiter(map(len, lists), np.int64))
+        return pa.record_batch({"slice": slices, "ids": pack(ids, bounds)})
 
 
 class TextEncoder:

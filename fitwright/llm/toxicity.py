@@ -72,7 +72,8 @@ class ToxicityModel:
         bits = unpack(table["bits"].combine_chunks())[0].reshape(len(table), -(-len(terms) // 8))
         inputs = np.unpackbits(bits, axis=1, count=len(terms))
         penalties = np.where(np.isin(terms, cues), _CUE_PENALTY, _CONTEXT_PENALTY)
-        return cls(terms, FactorizationMachine.fit(inputs, table["label"].to_numpy(), penalties, rank))
+        truth = table["label"].to_numpy()
+        return cls(terms, FactorizationMachine.fit(inputs, truth, penalties, rank))
 
     def score(self) -> Column:
         """The chance, from 0 to 1, that ``text`` is toxic. A null or empty one has no terms."""

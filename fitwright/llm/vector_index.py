@@ -94,7 +94,8 @@ class VectorIndex:
         once, by their best score. Unusable queries have no rows. ``sampled_recall`` is the recall
         against brute force of the queries that the distance ratio was set on.
         """
-        queries = materialize(_usable(queries).where(F.size("embedding") == self.dimension).distinct())
+        comparable = _usable(queries).where(F.size("embedding") == self.dimension)
+        queries = materialize(comparable.distinct())
         if self.graph is None or not (n_queries := queries.count()):
             pairs, recall = small_frame(queries.sparkSession, [], _PAIR), 1.0
         else:
@@ -105,7 +106,7 @@ class VectorIndex:
         return _nearest(pairs, k).withColumn("sampled_recall", F.lit(recall))
 
     def _calibrate(self, sample: pa.Table, k: int, target: float) -> tuple[ListChooser, float]:
-        """The narrowest search and least ratio that reach enough of the sample's true neighbours."""
+        """The narrowest search and least ratio that reach enough of the true neighbours."""
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_best_pairs(sample, batch, k) for batch in batches if batch.num_rows)
@@ -113,7 +114,8 @@ class VectorIndex:
         truth = _nearest(self.vectors.mapInArrow(brute_force, _PAIR), k)
         homes = self.postings.join(F.broadcast(truth), "vec_id")
         homes = homes.select("query_id", "rank", "tile", "lists").distinct().toPandas()
-        asker = homes["query_id"].map({id_: n for n, id_ in enumerate(sample["vec_id"].to_pylist())})
+        row_of = {vec_id: row for row, vec_id in enumerate(sample["vec_id"].to_pylist())}
+        asker = homes["query_id"].map(row_of)
         graph, units, width = self.graph(), to_units(sample["embedding"]), _FIRST_WIDTH
         if homes.empty:
             return partial(_probed_lists, width=width, ratio=1.0), 1.0
@@ -142,8 +144,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _sample(vectors: DataFrame, n_rows: int, most: int) -> pa.Table:
     """From one to ``most`` rows by a hash of the id, thinned before they are gathered."""
     lot = draw(F.col("vec_id"))
-    thinned = vectors.where(lot <= F.greatest(F.lit(most / n_rows), vectors.agg(F.min(lot)).scalar()))
-    return thinned.orderBy(lot, *vectors.columns).limit(most).toArrow()
+    bar = F.greatest(F.lit(most / n_rows), vectors.agg(F.min(lot)).scalar())
+    return vectors.where(lot <= bar).orderBy(lot, *vectors.columns).limit(most).toArrow()
 
 
 def _home_lists(
@@ -177,7 +179,9 @@ def _probed_lists(
     return lists, ratios <= ratio
 
 
-def _route(vectors: DataFrame, graph: Callable[[], CentroidGraph], choose: ListChooser) -> DataFrame:
+def _route(
+    vectors: DataFrame, graph: Callable[[], CentroidGraph], choose: ListChooser
+) -> DataFrame:
     """Each vector once for every ``tile`` with lists chosen for it, and those ``lists`` as bits."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,8 +221,9 @@ def _search_tiles(probes: DataFrame, postings: DataFrame, k: int, block_rows: in
     postings = top_rows(postings.distinct(), ["tile", "embedding"], [F.col("vec_id")], k + 1)
     postings = materialize(postings.drop("rank"))
     blocks = measured(n_blocks(probes, "n_asking").join(n_blocks(postings, "n_stored"), "tile"))
-    asking = probes.join(blocks, "tile").withColumns({"a": own("n_asking"), "b": every("n_stored")})
-    stored = postings.join(blocks, "tile").withColumns({"a": every("n_asking"), "b": own("n_stored")})
+    asking, stored = probes.join(blocks, "tile"), postings.join(blocks, "tile")
+    asking = asking.withColumns({"a": own("n_asking"), "b": every("n_stored")})
+    stored = stored.withColumns({"a": every("n_asking"), "b": own("n_stored")})
     meetings = asking.groupBy("tile", "a", "b").cogroup(stored.groupBy("tile", "a", "b"))
     return meetings.applyInArrow(search, _PAIR)
 
@@ -254,7 +259,9 @@ def _first_per_query(
     once = np.concatenate([by_pair[:1], by_pair[1:][differs]])
     order = once[np.lexsort((-scores[once], query_ids[once]))]
     best = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
-    return pa.record_batch({"query_id": query_ids[best], "vec_id": ids[best], "score": scores[best]})
+    return pa.record_batch(
+        {"query_id": query_ids[best], "vec_id": ids[best], "score": scores[best]}
+    )
 
 
 def _nearest(pairs: DataFrame, k: int) -> DataFrame:

@@ -33,7 +33,9 @@ def prose(seed, n_words=120):
         return chance.choice(["the", "of", "and", "in"]) if chance.random() < 0.3 else invented
 
     words = [word() for _ in range(n_words)]
-    return "\n".join(" ".join(words[at : at + 12]).capitalize() + "." for at in range(0, n_words, 12))
+    return "\n".join(
+        " ".join(words[at : at + 12]).capitalize() + "." for at in range(0, n_words, 12)
+    )
 
 
 def junk(seed, n_words=120):

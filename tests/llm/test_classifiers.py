@@ -33,17 +33,19 @@ def test_factors_learn_pairs_that_additive_weights_cannot(spark):
     toxic = np.arange(1200) % 4 < 2
     docs = frame(spark, list(enumerate(texts)))
     labels = labels_frame(spark, enumerate(map(int, toxic[:800])), "toxic")
-    accuracy = {
-        rank: ((scores_of(spark, ToxicityModel.fit(docs, labels, rank=rank), texts) >= 0.7) == toxic)[800:].mean()
-        for rank in (0, 8)
-    }
+    accuracy = {}
+    for rank in (0, 8):
+        scores = scores_of(spark, ToxicityModel.fit(docs, labels, rank=rank), texts[800:])
+        accuracy[rank] = ((scores >= 0.7) == toxic[800:]).mean()
     assert accuracy[0] < 0.76 and accuracy[8] > 0.98
 
 
 def test_toxicity_of_long_empty_and_awkward_rows(spark):
     texts = [prose(seed, 40) + " You nitwit!" * (seed % 5 == 0) for seed in range(300)]
     docs = with_clashes(frame(spark, odd_rows(texts)))
-    marks = [(key, int(key % 5 == 0)) for key in range(300)] + [(None, 1), (301, None), (302, 7), (0, 0)]
+    marks = [(key, int(key % 5 == 0)) for key in range(300)] + [
+        (None, 1), (301, None), (302, 7), (0, 0)
+    ]
     model = ToxicityModel.fit(docs, labels_frame(spark, marks, "toxic"), max_training_rows=250)
     long = prose(0, 100_000)
     scores = scores_of(spark, model, [f"{long} “NITWITS”, you", long, *ODD_TEXTS])
@@ -100,16 +102,22 @@ def test_each_quality_rule_catches_its_kind_of_text(spark):
 def test_rule_counts_by_hand_with_an_own_table(spark):
     rows = [(None, "a b c 😀 a b c a b\n#\n \n \n#"), (1, None), (1, None)]
     table = [Threshold("few", "n_words", most=5), Threshold("plain", "n_symbols", "n_words", 0.5)]
-    judged = apply_quality_rules(with_clashes(frame(spark, rows)), table).select("doc_id", "quality.*")
+    judged = apply_quality_rules(with_clashes(frame(spark, rows)), table).select(
+        "doc_id", "quality.*"
+    )
     counts = judged["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "failed"]
-    assert sorted(counts.collect()) == [*[(0, 0, 0, 0, 0, [])] * 2, (11, 11, 2, 1, 6, ["few", "plain"])]
+    assert sorted(counts.collect()) == [
+        *[(0, 0, 0, 0, 0, [])] * 2, (11, 11, 2, 1, 6, ["few", "plain"])
+    ]
     assert apply_quality_rules(frame(spark, [])).collect() == []
 
 
 def test_rule_report_equals_sql_and_is_only_a_projection(spark, small_tables, tmp_path):
     odd = frame(spark, list(enumerate([*ODD_TEXTS, prose(1, 9000), "to be " * 4000], 10**6)))
     docs = spark.read.parquet(f"{small_tables}/documents.parquet")
-    assert not any(node in plan_of(apply_quality_rules(docs)) for node in ["Exchange", "Python", "Generate"])
+    assert not any(
+        node in plan_of(apply_quality_rules(docs)) for node in ["Exchange", "Python", "Generate"]
+    )
     docs.union(odd).write.parquet(str(tmp_path / "documents.parquet"))
     report = queries.quality_rule_report(spark, str(tmp_path))
     assert_matches_sql(report, queries_sql.QUALITY_RULE_REPORT, tmp_path)
@@ -122,7 +130,9 @@ def test_sparse_sites_are_shrunk_and_priors_beat_raw_shares(spark, either_way):
         for path in "abc":
             truth[str(host), path] = chance.beta(20 * share, 20 * (1 - share))
             size = 3000 if host == 0 else chance.choice([2, 30])
-            rows += [(str(host), path, float(x)) for x in chance.random(size) < truth[str(host), path]]
+            rows += [
+                (str(host), path, float(x)) for x in chance.random(size) < truth[str(host), path]
+            ]
     rows += [("lone", "a", 0.0)] + [("sparse", "a", 0.0)] * 3 + [("dense", "a", 0.0)] * 200
     table = spark.createDataFrame(rows, "host string, path string, chance double")
     sites = with_site_priors(table).toPandas().groupby(["host", "path"]).mean()
@@ -136,8 +146,14 @@ def test_sparse_sites_are_shrunk_and_priors_beat_raw_shares(spark, either_way):
 
 def test_the_site_decides_a_doubtful_text_but_not_a_clear_one(spark):
     chance, doubtful = random.Random(0), "Short note."
-    sites = {"https://www.good.example/news/": 0.97, "http://good.example/ads/": 0.1, "http://spam.example/": 0.03}
-    pages = [(f"{site}{n}", chance.random() < share) for site, share in sites.items() for n in range(100)]
+    sites = {
+        "https://www.good.example/news/": 0.97,
+        "http://good.example/ads/": 0.1,
+        "http://spam.example/": 0.03,
+    }
+    pages = [
+        (f"{site}{n}", chance.random() < share) for site, share in sites.items() for n in range(100)
+    ]
     texts = [prose(n) if good else junk(n) for n, (_, good) in enumerate(pages)] + [doubtful] * 20
     marks = [int(good) for _, good in pages] + [0, 1] * 10
     asked = [(f"{site}x", text) for text in (doubtful, prose(999), junk(999)) for site in sites]
@@ -149,8 +165,12 @@ def test_the_site_decides_a_doubtful_text_but_not_a_clear_one(spark):
 
     rows = odd_rows([prose(1), junk(2), prose(3, 100_000)])
     for some in (rows, []):
-        odd = score_quality(with_clashes(frame(spark, some)), classifier, F.col("source"), F.col("lang"))
-        assert Counter(r.doc_id for r in odd.collect() if 0 <= r.score <= 1) == Counter(k for k, _ in some)
+        odd = score_quality(
+            with_clashes(frame(spark, some)), classifier, F.col("source"), F.col("lang")
+        )
+        assert Counter(
+            r.doc_id for r in odd.collect() if 0 <= r.score <= 1
+        ) == Counter(k for k, _ in some)
 
 
 def test_quality_on_held_out_documents(spark, large_tables):

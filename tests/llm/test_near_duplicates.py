@@ -32,7 +32,9 @@ def smallest_reachable(nodes, links):
 def by_all_pairs(rows, size):
     sets = [(key, shingles(text, size)) for key, text in rows]
     linkable = [(key, found) for key, found in sets if found and key is not None]
-    links = [(i, j) for (i, a), (j, b) in combinations(linkable, 2) if 5 * len(a & b) >= 4 * len(a | b)]
+    links = [
+        (i, j) for (i, a), (j, b) in combinations(linkable, 2) if 5 * len(a & b) >= 4 * len(a | b)
+    ]
     root = smallest_reachable(dict(rows), links)
     return Counter((key, len(found), root[key], root[key] == key) for key, found in sets)
 
@@ -43,7 +45,9 @@ def crowded_corpus():
     texts = []
     for number in range(150):
         changed = chance.sample(range(len(base)), chance.randint(1, 5))
-        texts.append(" ".join(f"new{number % 40}" if at in changed else w for at, w in enumerate(base)))
+        texts.append(
+            " ".join(f"new{number % 40}" if at in changed else w for at, w in enumerate(base))
+        )
     texts += [" ".join(long[start : start + 100]) for start in range(0, 300, 8)]
     texts += [f"{prose(3, 90)} {prose(100 + n, 6 + n // 2)}" for n in range(80)]
     texts += [prose(4), prose(4).upper(), prose(4).replace(" ", "\t ")] * 30
@@ -80,7 +84,9 @@ def test_report_equals_sql(spark, medium_tables):
 def test_stars_form_from_a_long_path_a_hub_and_random_links(spark):
     chance = random.Random(1)
     path = chance.sample(range(200), 200)
-    links = [*zip(path, path[1:], strict=False), *((999, spoke) for spoke in range(500, 900)), (7, 7)]
+    links = [
+        *zip(path, path[1:], strict=False), *((999, spoke) for spoke in range(500, 900)), (7, 7)
+    ]
     links += [(chance.randrange(200, 500), chance.randrange(200, 500)) for _ in range(200)]
     roots = smallest_reachable(range(1000), links)
     found = connected_components(spark.createDataFrame(links, "one bigint, other bigint"))

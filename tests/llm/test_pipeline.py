@@ -59,6 +59,8 @@ def test_every_stage_takes_awkward_and_empty_input(spark, tables, name, stage):
         assert Counter(piece.doc_id for piece in firsts) == Counter(key for key, _ in rows)
     else:
         assert result.dtypes == docs.dtypes
-        assert Counter(docs.where("doc_id between 3 and 199").collect()) <= Counter(result.collect())
+        assert Counter(
+            docs.where("doc_id between 3 and 199").collect()
+        ) <= Counter(result.collect())
         assert Counter(result.collect()) <= Counter(docs.collect())
     assert stage(spark, frame(spark, []), tables).collect() == []

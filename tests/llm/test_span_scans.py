@@ -63,7 +63,10 @@ def jumbles(parts):
 
 
 def spans_by_id(marked):
-    return {row.doc_id: [(s.kind, row.text[s.start : s.end]) for s in row.spans] for row in marked.collect()}
+    return {
+        row.doc_id: [(s.kind, row.text[s.start : s.end]) for s in row.spans]
+        for row in marked.collect()
+    }
 
 
 @pytest.mark.parametrize(
@@ -100,7 +103,9 @@ def test_no_documents_and_very_long_runs(spark, find):
     ids=["secrets", "personal_data"],
 )
 def test_reports_count_and_digest_the_spans(spark, medium_tables, report, kinds):
-    texts = dict(spark.read.parquet(f"{medium_tables}/documents.parquet")["doc_id", "text"].collect())
+    texts = dict(
+        spark.read.parquet(f"{medium_tables}/documents.parquet")["doc_id", "text"].collect()
+    )
     for row in report(spark, medium_tables).collect():
         spans = by_plain_regex(texts.pop(row.doc_id), kinds)
         listed = ",".join(":".join(map(str, span)) for span in spans)
@@ -140,7 +145,9 @@ def test_a_stored_index_decides_which_documents_are_verified(spark, tmp_path):
     token = "ghp_" + "X" * 36
     docs = frame(spark, [(1, f"a {token} zz"), (2, f"{token} zz"), (3, "db://user:made-up@host")])
     trigram_postings(docs.where("doc_id != 2")).write.parquet(str(tmp_path / "index"))
-    marked = find_secrets(docs, [*RULES, Rule("z", "z+")], spark.read.parquet(str(tmp_path / "index")))
+    marked = find_secrets(
+        docs, [*RULES, Rule("z", "z+")], spark.read.parquet(str(tmp_path / "index"))
+    )
     assert spans_by_id(marked) == {
         1: [("github_token", token), ("z", "zz")],
         2: [("z", "zz")],
@@ -151,7 +158,9 @@ def test_a_stored_index_decides_which_documents_are_verified(spark, tmp_path):
 
 def test_redaction_joins_overlaps_and_keeps_everything_else(spark):
     line = f"﻿😀 token='{'ab' * 20}'﻿, AKIA{'Z' * 12}"
-    marked = find_secrets(frame(spark, list(enumerate([(line + "\n") * 300, line, "", None]))), BASE_RULES)
+    marked = find_secrets(
+        frame(spark, list(enumerate([(line + "\n") * 300, line, "", None]))), BASE_RULES
+    )
     clean = "﻿😀 #'﻿, #"
     redacted = marked.select("doc_id", redact(marked.text, marked.spans, "#"))
     assert dict(redacted.collect()) == {0: (clean + "\n") * 300, 1: clean, 2: "", 3: None}
@@ -163,12 +172,16 @@ def test_patterns_spread_from_seeds_to_unseen_identifiers(spark, either_way):
     texts += [f"Do ring {number}." for number in local] + [f"Our hotline: {n}." for n in local]
     texts += [f"See invoice {100_000 + n}." for n in range(9)] + ["See invoice +1 202 555 0100."]
     texts += ["Fax +1 202 555 0100."] * 50 + [f"Of the +1 202 555 03{n:02d}." for n in range(50)]
-    asked = ["Just ring (020) 7946 0000.", "Hotline: 555-0199", "An invoice 555-0198", "Fax 555-0197"]
+    asked = [
+        "Just ring (020) 7946 0000.", "Hotline: 555-0199", "An invoice 555-0198", "Fax 555-0197"
+    ]
     rows = [*enumerate([*asked, "Of the 555-0196", "Do ring twice"]), *enumerate(texts, 100)]
 
     def discoveries(max_rounds):
         marked = find_personal_data(frame(spark, rows), Bootstrap(max_rounds=max_rounds))
-        return {key: spans for key, spans in spans_by_id(marked.where("doc_id < 100")).items() if spans}
+        return {
+            key: spans for key, spans in spans_by_id(marked.where("doc_id < 100")).items() if spans
+        }
 
     first = {0: [("likely_phone", "(020) 7946 0000")]}
     assert discoveries(1) == first

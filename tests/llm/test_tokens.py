@@ -58,7 +58,9 @@ def tokenizer_pair(request):
 
 def library_ids(name, rows):
     tokenizer = Tokenizer.from_file(vocabulary_path(name))
-    encoded = tokenizer.encode_batch_fast([text or "" for _, text in rows], add_special_tokens=False)
+    encoded = tokenizer.encode_batch_fast(
+        [text or "" for _, text in rows], add_special_tokens=False
+    )
     return [(key, [*each.ids, 0]) for (key, _), each in zip(rows, encoded, strict=True)]
 
 
@@ -128,7 +130,9 @@ def test_token_files_are_one_ordered_array(spark, tmp_path, end_id, id_type):
     stored = read_token_files(spark, str(folder)).orderBy("start").collect()
     keys = [-np.inf if row.doc_id is None else row.doc_id for row in stored]
     assert keys == sorted(keys)
-    assert [*(row.start for row in stored), len(flat)] == [0, *accumulate(r.n_tokens for r in stored)]
+    assert [*(row.start for row in stored), len(flat)] == [
+        0, *accumulate(r.n_tokens for r in stored)
+    ]
     assert b"".join(row.ids for row in stored) == packed(flat)
     expected = library_ids(queries.STORAGE_TOKENIZER, ROWS)
     assert Counter((row.doc_id, row.ids) for row in stored) == Counter(
@@ -168,12 +172,15 @@ def test_the_linear_program_beats_best_fit_where_that_is_weak():
         np.add.at(covered, list(configuration), amount)
     assert (covered >= demand - 1e-6).all()
     volume = lengths.sum() / 512
-    assert plan_bins(demand).total() < 1.025 * volume < 1.04 * volume < best_fit(demand, Counter()).total()
+    assert plan_bins(demand).total() < 1.025 * volume
+    assert best_fit(demand, Counter()).total() > 1.04 * volume
 
 
 def test_sequences_hold_every_piece_once_and_without_gaps(spark):
     chance, tokenizer_file = random.Random(0), vocabulary_path(queries.PACKING_TOKENIZER)
-    rows = odd_rows([prose(seed, chance.choice([5, 40, 90, 3000])) for seed in range(60)] + ["a " * 255])
+    rows = odd_rows(
+        [prose(seed, chance.choice([5, 40, 90, 3000])) for seed in range(60)] + ["a " * 255]
+    )
     pieces = pack_documents(with_clashes(frame(spark, rows)), tokenizer_file, capacity=256)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(pieces).collect()}
     lose_executor_data(spark)

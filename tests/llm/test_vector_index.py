@@ -13,7 +13,9 @@ from tests.support import assert_same_rows, brute_force_neighbours, rows_of
 
 
 def vectors_frame(spark, ids, vectors):
-    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
+    columns = {
+        "vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))
+    }
     return with_clashes(spark.createDataFrame(pa.table(columns)).repartition(3))
 
 
@@ -25,7 +27,9 @@ def clustered(n_vectors):
 
 
 def recall_and_check_scores(found, matrix):
-    exact = [row for row in brute_force_neighbours(range(len(matrix)), matrix, 5) if row[0] % 50 == 0]
+    exact = [
+        row for row in brute_force_neighbours(range(len(matrix)), matrix, 5) if row[0] % 50 == 0
+    ]
     rows = sorted(found.collect())
     assert [row[:2] for row in rows] == [row[:2] for row in exact]
     assert rows == sorted(rows, key=lambda row: (row.query_id, -row.score, row.vec_id))
@@ -48,12 +52,18 @@ def test_recall_in_small_blocks_with_a_third_of_the_vectors_equal(spark, no_broa
     index = VectorIndex.build(rows, list_size=32, max_sample=1500)
     found = index.search(rows.where("vec_id % 50 = 0"), max_calibration_queries=30, block_rows=100)
     assert recall_and_check_scores(found, matrix) >= 0.9
-    assert [row.vec_id for row in sorted(found.where("query_id = 0").collect())] == [3, 6, 9, 12, 15]
+    assert [
+        row.vec_id for row in sorted(found.where("query_id = 0").collect())
+    ] == [3, 6, 9, 12, 15]
 
 
 def test_every_vector_is_posted_and_lists_are_balanced(spark):
-    index = VectorIndex.build(vectors_frame(spark, range(6000), list(clustered(6000))), max_replicas=4)
-    copies = index.postings.groupBy("vec_id").agg(F.sum(F.bit_count("lists")).alias("n")).toPandas().n
+    index = VectorIndex.build(
+        vectors_frame(spark, range(6000), list(clustered(6000))), max_replicas=4
+    )
+    copies = index.postings.groupBy("vec_id").agg(
+        F.sum(F.bit_count("lists")).alias("n")
+    ).toPandas().n
     assert len(copies) == 6000 and copies.min() == 1 and 1 < copies.max() <= 4
     lists = index.postings.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(7))))
     sizes = lists.where("getbit(lists, bit) = 1").groupBy("tile", "bit").count().toPandas()["count"]
@@ -74,7 +84,9 @@ def test_unusable_repeated_and_tied_vectors(spark):
     ids = [*usable, 7, 0, None, *range(50, 57)]
     rows = vectors_frame(spark, ids, [*usable.values(), [2, 0], [1, 0], [1, 0], *unusable])
     found = VectorIndex.build(rows).search(rows).drop("sampled_recall")
-    assert_same_rows(rows_of(found), brute_force_neighbours(list(usable), np.array([*usable.values()]), 5))
+    assert_same_rows(
+        rows_of(found), brute_force_neighbours(list(usable), np.array([*usable.values()]), 5)
+    )
 
 
 @pytest.mark.parametrize("ids", [[], [0], [1, 2]])
