@@ -40,7 +40,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank out every secret and correct ``n_chars``. Rows without secrets are left as they are."""
     spans = spare_name(docs, "spans")
-    redacted = find_secrets(docs, output=spans).withColumn("text", redact(F.col("text"), F.col(spans)))
+    marked = find_secrets(docs, output=spans)
+    redacted = marked.withColumn("text", redact(F.col("text"), F.col(spans)))
     n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).drop(spans)
 
