@@ -34,6 +34,8 @@ BUCKET_MEMBERS = 64
 
 _BUCKETED_ROWS_PER_TASK = (2048, 1_000_000)
 _FIRST_TABLES = 4
+_TABLE_GROWTH = 1.4
+_CROWDED = 1.5
 _CELLS_PER_PROJECTION = 256
 _CALIBRATION_QUERIES = 128
 
@@ -99,7 +101,7 @@ def approximate_neighbours(items: DataFrame, k: int, tolerance: float) -> Neighb
     evenly = F.pmod(F.xxhash64("id"), max(n_items // bucket_size, 1))
     groups = items.select("id", F.array(evenly).alias("groups"), F.lit(-1.0).alias("floor"))
     for number in count():
-        n_tables = math.ceil(_FIRST_TABLES * 1.4**number)
+        n_tables = math.ceil(_FIRST_TABLES * _TABLE_GROWTH**number)
         projected = _projection_buckets(n_items / bucket_size, n_tables, number)
         seats = items.join(groups.hint("merge"), "id").withColumn("projected", projected)
         found, n_compared = _search_buckets(materialize(seats), bucket_size, k)
@@ -107,8 +109,9 @@ def approximate_neighbours(items: DataFrame, k: int, tolerance: float) -> Neighb
         n_comparisons += n_compared
         if _likely_loss(edges, exact) <= tolerance:
             return NeighbourGraph(edges, n_comparisons)
+        circles = F.array_append(F.collect_list(F.xxhash64("neighbour")), F.xxhash64("id"))
         groups = edges.groupBy("id").agg(
-            F.array_append(F.collect_list(F.xxhash64("neighbour")), F.xxhash64("id")).alias("groups"),
+            circles.alias("groups"),
             F.when(F.count("*") == k, F.min("similarity")).otherwise(-1.0).alias("floor"),
         )
 
@@ -124,11 +127,12 @@ def _exact_search(
 
     def by_tile(rows: DataFrame, split_over: str, copied_over: str) -> GroupedData:
         n_tasks = tasks_for(items.sparkSession, math.prod(n_parts.values()), 1, 16)
+        every_part = F.explode(F.sequence(F.lit(0), F.lit(n_parts[copied_over] - 1)))
         return (
             # Both sides stem from the same items, and Spark tells them apart only by fresh aliases.
             rows.selectExpr("id as id", "vector as vector", "-1D as floor")
             .withColumn(split_over, F.pmod(F.hash("id"), n_parts[split_over]))
-            .withColumn(copied_over, F.explode(F.sequence(F.lit(0), F.lit(n_parts[copied_over] - 1))))
+            .withColumn(copied_over, every_part)
             .repartition(n_tasks, *n_parts)
             .groupBy(*n_parts)
         )
@@ -162,7 +166,8 @@ def _search_buckets(seats: DataFrame, bucket_size: int, k: int) -> tuple[DataFra
     bucket = F.explode(F.concat("groups", "projected")).alias("bucket")
     # The projections differ from round to round, and so does the deal.
     rows = seats.select("id", "vector", "floor", F.xxhash64("id", "projected").alias("lot"), bucket)
-    size, n_parts = F.col("count"), F.greatest(F.floor(F.col("count") / bucket_size / 1.5), F.lit(1))
+    size = F.col("count")
+    n_parts = F.greatest(F.floor(size / bucket_size / _CROWDED), F.lit(1))
     sizes = materialize(rows.groupBy("bucket").count().withColumn("n_parts", n_parts))
     n_rows, n_pairs = sizes.agg(F.sum(size), F.sum(size * (size - 1) / n_parts)).first()
 

@@ -87,7 +87,8 @@ class Scaler:
         """Fit to 0/1 features that are given sparsely, as the positions in ``indicators``."""
         n_points = points.count()
         ones = points.select(F.explode("indicators").alias("at")).groupBy("at").count().toArrow()
-        shares = np.bincount(ones["at"].to_numpy(), ones["count"].to_numpy(), width) / max(n_points, 1)
+        counts = np.bincount(ones["at"].to_numpy(), ones["count"].to_numpy(), width)
+        shares = counts / max(n_points, 1)
         deviations = np.sqrt(shares * (1 - shares) * n_points / max(n_points - 1, 1))
         return cls(tuple(shares.tolist()), tuple(deviations.tolist()))
 

@@ -75,7 +75,7 @@ def map_matches(
     def cut(size: Column | int) -> Column:
         return F.array_join(F.slice("characters", start + 1, size), "")
 
-    texts = sentences.where("text != ''").select("sentence_id", F.split("text", "").alias("characters"))
+    texts = sentences.where("text != ''").selectExpr("sentence_id", "split(text, '') characters")
     positions = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("characters") - 1)))
     positions = positions.withColumn("head", cut(2))
     # This table is no larger than the entries that it sums up.
@@ -98,7 +98,8 @@ def map_matches(
     # A broadcast join leaves each sentence's pieces side by side. Only a shuffle scatters them.
     if not is_small:
         matched = matched.repartition("sentence_id").sortWithinPartitions("sentence_id")
-    return map_runs(matched, function, f"{sentences.select('sentence_id').schema.toDDL()}, {schema}")
+    key = sentences.select("sentence_id").schema.toDDL()
+    return map_runs(matched, function, f"{key}, {schema}")
 
 
 def total_frequency() -> Column:

@@ -40,7 +40,7 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class RegressionTree:
-    """A tree that lowers the variance of ``label``. ``cuts`` are the splits it could choose from."""
+    """A tree that lowers the variance of ``label``. It chose its splits from ``cuts``."""
 
     settings: TreeSettings
     cuts: list[Cut]
@@ -68,8 +68,8 @@ class RegressionTree:
         """The prediction that many steps below the root. A leaf leads back to itself."""
         place = {number: at for at, number in enumerate(self.nodes)}
         rows = [
-            node._asdict() | {"low": place.get(2 * number, at), "high": place.get(2 * number + 1, at)}
-            for at, (number, node) in enumerate(self.nodes.items())
+            node._asdict() | {"low": place.get(2 * n, at), "high": place.get(2 * n + 1, at)}
+            for at, (n, node) in enumerate(self.nodes.items())
         ]
         fields = "feature: int, threshold: double, prediction: double, low: int, high: int"
 
@@ -115,7 +115,9 @@ def fit_trees[K](points: DataFrame, fits: Mapping[K, TreeSettings]) -> dict[K, R
 
 def _sides(features: str, cuts: list[Cut]) -> Column:
     """For each cut, 1 if the point lies above it and otherwise 0."""
-    tests = literal([cut._asdict() for cut in cuts], "array<struct<feature: int, threshold: double>>")
+    tests = literal(
+        [cut._asdict() for cut in cuts], "array<struct<feature: int, threshold: double>>"
+    )
 
     def compare(values: Column) -> Column:
         return F.transform(tests, lambda cut: (values[cut.feature] > cut.threshold).cast("tinyint"))

@@ -68,7 +68,9 @@ def test_cuts_lie_at_exact_quantiles_whatever_the_partitioning(spark):
 def test_a_flag_on_four_of_400000_rows_is_split(spark, n_partitions):
     flag = "double(id % 100000 = 7)"
     ids = spark.range(400_000, numPartitions=n_partitions)
-    points = ids.selectExpr(f"array(double(id % 3), {flag}) as features", f"9 - 9 * {flag} as label")
+    points = ids.selectExpr(
+        f"array(double(id % 3), {flag}) as features", f"9 - 9 * {flag} as label"
+    )
     tree = fit_trees(points, {"tree": TreeSettings()})["tree"]
     assert [node[:4] for node in tree.nodes.values()] == [
         (1, 1, 0.5, 400_000),
