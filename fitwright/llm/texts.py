@@ -11,7 +11,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark hand over a few chunks at a time, unless the session has a limit of its own.
+
+    Spark's default is 64 MB, of which every task holds several copies outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * CHUNK_BYTES))
 
 
 def whole_text() -> Column:
@@ -31,6 +42,7 @@ def map_chunks(
         for doc_ids, payloads in chunks(batches):
             yield pa.record_batch(function(doc_ids, payloads))
 
+    limit_batch_bytes(rows.sparkSession)
     narrow = rows.select(F.col("doc_id").cast("bigint"), payload.alias("payload"))
     return narrow.mapInArrow(map_partition, schema)
 
@@ -42,6 +54,7 @@ def text_column(function: Callable[[pa.Array], pa.Array], data_type: str) -> Col
     def of_text(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in _chunk_rows(texts)])
 
+    limit_batch_bytes(SparkSession.active())
     return of_text(whole_text())
 
 
@@ -114,4 +127,7 @@ def to_bytes(strings: pa.Array) -> list[bytes]:
 
 
 def _chunk_rows(values: pa.Array) -> Iterator[slice]:
-    return weighted_slices(pc.binary_length(values).to_numpy(), CHUNK_BYTES)
+    for rows in weighted_slices(pc.binary_length(values).to_numpy(), CHUNK_BYTES):
+        yield rows
+        # Workers outlive their tasks, and Arrow would keep what the hungriest of them needed.
+        pa.default_memory_pool().release_unused()

@@ -24,7 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fitwright.llm.texts import CHUNK_BYTES, chunks, pack, weighted_slices, whole_text
+from fitwright.llm.texts import (
+    CHUNK_BYTES,
+    chunks,
+    limit_batch_bytes,
+    pack,
+    weighted_slices,
+    whole_text,
+)
 from fitwright.llm.tokenizing import ID_TYPE, shared_encoder, with_end_ids
 from fitwright.session import task_count
 
@@ -47,6 +54,7 @@ def write_token_files(
     all written, in an order fixed by their texts. An empty input gives a manifest without rows.
     """
     spark = docs.sparkSession
+    limit_batch_bytes(spark)
     encoder = shared_encoder(spark, tokenizer_file, specials_as_text)
     largest_id = max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab().values())
     id_bytes = 2 if largest_id < 2**16 else 4
