@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.llm.cutting_stock import Configuration, plan_bins
+from fitwright.llm.joins import measured
 from fitwright.llm.texts import bounds_of, map_chunks, pack, whole_text
 from fitwright.llm.tokenizing import shared_encoder, with_end_ids
 from fitwright.operators.frames import small_frame
@@ -41,7 +42,12 @@ def pack_documents(
     """
     pieces = cut_pieces(docs, tokenizer_file, capacity, end_id, specials_as_text)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    return place_pieces(materialize(pieces if keep_ids else pieces.drop("ids")), capacity)
+    if not keep_ids:
+        return place_pieces(pieces.drop("ids"), capacity)
+    # The ids stay behind while the pieces are ranked, and are found again by a row number.
+    numbered = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
+    places = place_pieces(numbered.select("row", "doc_id", "piece", "length"), capacity)
+    return numbered.join(measured(places.select("row", "sequence_id", "offset")), "row").drop("row")
 
 
 def cut_pieces(
@@ -68,7 +74,8 @@ def cut_pieces(
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id``, from 0 without gaps, and ``offset`` to pieces that are read twice."""
+    """Add ``sequence_id``, from 0 without gaps, and ``offset`` to pieces that fit ``capacity``."""
+    pieces = materialize(pieces)
     demand = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         demand[length] = count
