@@ -112,7 +112,7 @@ def plain_tables(keys):
 def read_tables(folder):
     """The rows of stored tables, in the form that :func:`write_tables` takes."""
     stored = {name: pq.read_table(f"{folder}/{name}.parquet") for name in SCHEMAS}
-    return {name: [tuple(row.values()) for row in t.to_pylist()] for name, t in stored.items()}
+    return {name: _as_tuples(table.to_pylist()) for name, table in stored.items()}
 
 
 def odd_tables(tables=None):
@@ -146,6 +146,12 @@ def odd_tables(tables=None):
     return tables
 
 
+def _as_tuples(value):
+    if isinstance(value, dict):
+        return tuple(map(_as_tuples, value.values()))
+    return list(map(_as_tuples, value)) if isinstance(value, list) else value
+
+
 def _vector(seed):
     chance = random.Random(seed)
     return [chance.gauss(0, 1) for _ in range(64)]
