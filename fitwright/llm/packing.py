@@ -23,7 +23,7 @@ from fitwright.storage import materialize
 SEQUENCE_TOKENS = 2048
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_SLOT = "length bigint, first_rank bigint, copies bigint, first_sequence bigint, offset bigint"
+_SLOT = "length long, first_rank long, n_pieces long, each long, first_sequence long, offset long"
 
 
 def pack_documents(
@@ -83,10 +83,14 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     # Pieces that tie come from repeated ids, and may take each other's places.
     ranked = number_rows(pieces, ["length"], F.struct("doc_id", "piece"), "rank")
-    copy = F.col("rank") - F.col("first_rank")
-    placed = ranked.join(F.broadcast(slots), "length").where((copy >= 0) & (copy < F.col("copies")))
-    sequence_id = (F.col("first_sequence") + copy).alias("sequence_id")
-    return placed.select(*pieces.columns, sequence_id, "offset")
+    nth = F.col("rank") - F.col("first_rank")
+    # Like the plan, the slots are bounded by the capacity and do not grow with the corpus.
+    placed = ranked.join(F.broadcast(slots), "length").where((nth >= 0) & (nth < F.col("n_pieces")))
+    return placed.withColumn("nth", nth).select(
+        *pieces.columns,
+        F.expr("first_sequence + nth div each as sequence_id"),
+        F.expr("offset + nth % each * length as offset"),
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -105,13 +109,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _slots(plan: Counter[Configuration]) -> list[tuple[int, ...]]:
-    """Each position of each configuration, with the ranks of the pieces that fill its copies."""
+    """Each length of each configuration, with the ranks of the pieces that fill its copies."""
     slots, n_placed, n_sequences = [], Counter(), 0
     for configuration, copies in sorted(plan.items(), reverse=True):
         offset = 0
-        for length in configuration:
-            slots.append((length, n_placed[length], copies, n_sequences, offset))
-            n_placed[length] += copies
-            offset += length
+        for length, each in Counter(configuration).items():
+            slots.append((length, n_placed[length], copies * each, each, n_sequences, offset))
+            n_placed[length] += copies * each
+            offset += each * length
         n_sequences += copies
     return slots
