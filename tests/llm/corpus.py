@@ -16,8 +16,8 @@ CLASHING = (
 ODD_TEXTS = [
     *[None, "", " ", "\n\t\r\x0b\x0c", "a", "a b", "a b c", "A b C d", "a a a a", "\x00 \x00"],
     "It's 'we'll' 're I'M ''s 'd'v 3.14's \n\n  two  \n",
-    "é ÉÎ ΟΔΟΣ. İ K   x　 y z\x1c\x85 ½Ⅷ٣",
-    "﻿😀𠀥 漢字。<|endoftext|> end, <|startoftext|>.",
+    "e\u0301 ÉÎ ΟΔΟΣ. İ \u212a \u00a0 x\u3000 y\u2028z\x1c\x85 ½Ⅷ٣",
+    "\ufeff😀𠀥 漢字。<|endoftext|> end, <|startoftext|>.",
     "same line\nsame line\n \n \nsame line \r\n- item...\n• more…",
 ]
 

@@ -41,7 +41,7 @@ PERSONAL = {
     "card": ("[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
 }
-SECRET_PARTS = ["token", "PassWd", "api_key", "ApiKey", "toKen", "secret", "=", ": ", '"', " "]
+SECRET_PARTS = ["token", "PassWd", "api_key", "ApiKey", "to\u212aen", "secret", "=", ": ", '"', " "]
 SECRET_PARTS += ["AKIA", "ABCDEF", "0123456789abcdef", "0123456789abcdef", "😀", "İ", "x-y.z", "\n"]
 PERSONAL_PARTS = ["a@b.c", "_x", "@", ".", "255.0", ".1", "256", "0001", "4111 1111 1111 1111", "-"]
 PERSONAL_PARTS += ["+1 (555) ", "555-0100", " ", "𠀥", "9.9.9.9", "+", "79927398713", "0", "\n"]
@@ -157,11 +157,11 @@ def test_a_stored_index_decides_which_documents_are_verified(spark, tmp_path):
 
 
 def test_redaction_joins_overlaps_and_keeps_everything_else(spark):
-    line = f"﻿😀 token='{'ab' * 20}'﻿, AKIA{'Z' * 12}"
+    line = f"\ufeff😀 token='{'ab' * 20}'\ufeff, AKIA{'Z' * 12}"
     marked = find_secrets(
         frame(spark, list(enumerate([(line + "\n") * 300, line, "", None]))), BASE_RULES
     )
-    clean = "﻿😀 #'﻿, #"
+    clean = "\ufeff😀 #'\ufeff, #"
     redacted = marked.select("doc_id", redact(marked.text, marked.spans, "#"))
     assert dict(redacted.collect()) == {0: (clean + "\n") * 300, 1: clean, 2: "", 3: None}
 

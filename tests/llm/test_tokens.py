@@ -25,7 +25,9 @@ from tests.support import lose_executor_data
 from tests.support import settings as spark_settings
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-TRICKY = [*"'''stmd   \n\n\t.,,a1é!Σ", "re", "ll", "ve", "́", " ", " ", "\x1c", "\x00"]
+TRICKY = [
+    *"'''stmd   \n\n\t.,,a1é!Σ", "re", "ll", "ve", "\u0301", "\u00a0", "\u2003", "\x1c", "\x00"
+]
 TEXTS = st.lists(
     st.lists(st.sampled_from([*TRICKY, "<|endoftext|>"]), max_size=30).map("".join) | st.text(),
     max_size=5,
