@@ -117,6 +117,7 @@ def _from_blocks(blocks: DataFrame, layout: Layout) -> GradientSums:
     ) -> tuple[np.ndarray, np.ndarray]:
         targets = [(SLOPES[each.loss], each.held_out_fold) for each in objectives]
 
+        # MAX_WIDTH bounds the coefficients, and Spark broadcasts any closure of over a megabyte.
         def summand(batch: pa.RecordBatch) -> np.ndarray:
             return sum(
                 _block_sums(block, coefficients, targets, n_indicators)

@@ -13,11 +13,14 @@ ERROR_SUMS_SCHEMA = (
 )
 
 
-def binary_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def binary_report(
+    predictions: DataFrame, by: Sequence[str] = (), start_precision: float | None = None
+) -> DataFrame:
     """Confusion counts, accuracy and curve areas of a 0/1 ``prediction`` against ``label``.
 
     A hard prediction gives curves with a single inner point, so their areas follow from the
-    counts. They are null unless both labels occur.
+    counts. They are null unless both labels occur. The precision-recall curve starts at
+    ``start_precision`` if that is given, and otherwise at the precision of its first point.
     """
     called, positive = F.col("prediction") == 1, F.col("label") == 1
     counts = predictions.groupBy(*by).agg(
@@ -31,7 +34,9 @@ def binary_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     both_labels = (tp + fn > 0) & (fp + tn > 0)
     recall, base_rate = tp / (tp + fn), (tp + fn) / n_test
     precision = F.coalesce(F.try_divide(tp, tp + fp), base_rate)
-    area_pr = recall * precision + (1 - recall) * (precision + base_rate) / 2
+    start = F.coalesce(F.lit(start_precision), precision)
+    reached = F.when(tp + fp > 0, recall).otherwise(1.0)
+    area_pr = (reached * (start + precision) + (1 - reached) * (precision + base_rate)) / 2
     return counts.withColumns(
         {
             "accuracy": F.try_divide(tp + tn, n_test),

@@ -94,13 +94,17 @@ class PageHoldout:
 
 
 def page_classification_job(
-    spark: SparkSession, location: str, output: str | None = None
+    spark: SparkSession,
+    location: str,
+    output: str | None = None,
+    start_precision: float | None = None,
 ) -> DataFrame:
     """From raw page lines to a report on 15 logistic models, all tested on the same holdout.
 
     The experiments compare raw with standardized features, then vary the iteration limit and
     the step size. ``location`` is a folder of tables, or names tab-separated text files.
-    Lines that cannot be trained on are written to ``<output>/quarantine``.
+    Lines that cannot be trained on are written to ``<output>/quarantine``. A ``start_precision``
+    of 1 gives precision-recall areas as Spark reported them before 2.3.
     """
     output = output or new_folder(spark, "page-classification")
     checked = check_pages(spread(scan_lines(spark, location, "page_lines")))
@@ -118,7 +122,7 @@ def page_classification_job(
         for descent in descents
     }
     keys = "experiment string, iterations int, step_size double"
-    report = _evaluate(pages.test, pages.fit(fits), keys)
+    report = _evaluate(pages.test, pages.fit(fits), keys, start_precision)
     return report.select("experiment", "iterations", "step_size", "n_test", *_FIGURES)
 
 
@@ -341,8 +345,14 @@ def _predict(points: DataFrame, models: Mapping[tuple, LinearModel], keys: str)
     return scored.withColumn("prediction", predicted_class(scored.margin))
 
 
-def _evaluate(test: DataFrame, models: Mapping[tuple, LinearModel], keys: str) -> DataFrame:
+def _evaluate(
+    test: DataFrame,
+    models: Mapping[tuple, LinearModel],
+    keys: str,
+    start_precision: float | None = None,
+) -> DataFrame:
     """One row per model: its key, how it ended and its figures on ``test``."""
-    report = binary_report(_predict(test, models, keys), StructType.fromDDL(keys).names)
+    by = StructType.fromDDL(keys).names
+    report = binary_report(_predict(test, models, keys), by, start_precision)
     fitted = [(*key, m.iterations_run, math.hypot(*m.weights)) for key, m in models.items()]
     return for_every_setting(report, fitted, f"{keys}, iterations_run int, weight_norm double")

@@ -38,10 +38,13 @@ def test_areas_over_many_ranges_equal_those_of_the_evaluator_in_spark(spark):
         assert area == pytest.approx(theirs.setMetricName(metric).evaluate(scored), rel=1e-10)
 
 
-def test_precision_curve_can_start_at_one(spark):
-    counts = curves.score_counts(predictions(spark, 3, 2, 1, 4).toDF("label", "score"))
+@pytest.mark.parametrize(("cells", "area"), [((3, 2, 1, 4), 0.725), ((0, 0, 1, 3), 0.625)])
+def test_precision_curve_can_start_at_one(spark, cells, area):
+    called = predictions(spark, *cells)
+    counts = curves.score_counts(called.toDF("label", "score"))
     areas = curves.curve_areas(counts, bounded=True, start_precision=1.0)
-    assert areas.first().area_pr == pytest.approx(0.725)
+    assert areas.first().area_pr == pytest.approx(area)
+    assert metrics.binary_report(called, start_precision=1.0).first().area_pr == pytest.approx(area)
 
 
 def test_threshold_curve_by_hand(spark):
