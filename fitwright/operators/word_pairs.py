@@ -23,9 +23,6 @@ NAME_KINDS = ("organization", "place")
 
 # How many unseen outcomes each distinct seen one stands for, in Witten-Bell smoothing.
 NOVELTY = 3.0
-# Other text is less regular than annotated prose, so each use of a word also stands for this many
-# that are followed by just any word.
-FREE_USES = 0.25
 
 
 def count_pairs(sentences: DataFrame) -> DataFrame:
@@ -54,7 +51,8 @@ def context_facts(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """A bigram model over the lexicon's ``words``, single characters and the kinds of names.
 
     A seen pair has a ``pair`` cost. Any other costs the ``escape`` from its first word plus the
-    second word ``alone``, whose share comes half from the corpus and half from the lexicon.
+    second word ``alone``, whose share comes half from the corpus and half from the lexicon. The
+    share of a kind of name comes from the corpus alone.
     """
     spark = pairs.sparkSession
     state = ["previous", "previous_kind", "word", "kind"]
@@ -81,7 +79,7 @@ def context_facts(pairs: DataFrame, words: DataFrame) -> DataFrame:
     shares = by_word.agg(F.sum("share").alias("share"), F.max("listed").alias("listed"))
     shares = materialize(shares.where(is_token).drop("listed"))
 
-    contexts = materialize(steps.groupBy(*state[:2]).agg(*smoothing_totals(FREE_USES)))
+    contexts = materialize(steps.groupBy(*state[:2]).agg(*smoothing_totals()))
     seen = lookup(lookup(steps, shares, state[2:], "inner"), contexts, state[:2])
     pair = ["pair", F.length("previous"), F.col("previous_kind"), F.col("kind")]
     return union_all(
@@ -99,10 +97,9 @@ def facts(rows: DataFrame, piece: Column, name: list[str | Column], chance: Colu
     return rows.select(piece.alias("piece"), fact, to_cost(1 / chance).alias("cost"))
 
 
-def smoothing_totals(free_uses: float = 0.0) -> list[Column]:
+def smoothing_totals() -> list[Column]:
     """Aggregates over a context's outcomes, each seen ``n`` times, for the two chances below."""
-    novel = NOVELTY * F.count("*") + free_uses * F.sum("n")
-    return [F.sum("n").alias("seen"), novel.alias("novel")]
+    return [F.sum("n").alias("seen"), (NOVELTY * F.count("*")).alias("novel")]
 
 
 def escape_chance() -> Column:
