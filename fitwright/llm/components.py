@@ -7,8 +7,7 @@ gathers a node's neighbours: their minimum is an aggregate, which is joined back
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.llm.joins import measured
-from fitwright.storage import materialize
+from fitwright.llm.joins import compacted, measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") > F.col("low")).distinct())
+    edges = compacted(edges.where(F.col("high") > F.col("low")).distinct())
     while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = compacted(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

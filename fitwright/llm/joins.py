@@ -4,9 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.operators.lookup import size_in_bytes
-from fitwright.session import fits_broadcast
+from fitwright.session import fits_broadcast, tasks_for
 from fitwright.storage import materialize
 
+_BYTES_PER_TASK = (2**18, 2**27)
+
+
+def compacted(table: DataFrame) -> DataFrame:
+    """``table``, computed once, and from then on read by no more tasks than its size calls for."""
+    return _stored_with_size(table)[0]
+
 
 def measured(table: DataFrame, n_bytes: Column | None = None) -> DataFrame:
     """``table``, computed once, and marked for broadcast only if it is measured to be small.
@@ -14,8 +21,7 @@ def measured(table: DataFrame, n_bytes: Column | None = None) -> DataFrame:
     Then the texts that it is joined to stay where they are. A larger one is joined by a shuffle,
     whose oversized partitions adaptive execution splits. ``n_bytes`` is the measuring aggregate.
     """
-    table = materialize(table)
-    size = table.agg(size_in_bytes(table) if n_bytes is None else n_bytes).first()[0] or 0
+    table, size = _stored_with_size(table, n_bytes)
     return F.broadcast(table) if fits_broadcast(table.sparkSession, size) else table.hint("merge")
 
 
@@ -32,3 +38,11 @@ def spare_name(frame: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def _stored_with_size(table: DataFrame, n_bytes: Column | None = None) -> tuple[DataFrame, int]:
+    """Findings are often spread thinly over as many partitions as the whole corpus needs."""
+    spark, table = table.sparkSession, materialize(table)
+    per_core = table.coalesce(spark.sparkContext.defaultParallelism)
+    size = per_core.agg(size_in_bytes(table) if n_bytes is None else n_bytes).first()[0] or 0
+    return table.coalesce(tasks_for(spark, size, *_BYTES_PER_TASK)), size

@@ -21,11 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.llm.components import connected_components
-from fitwright.llm.joins import measured, without
+from fitwright.llm.joins import compacted, measured, without
 from fitwright.llm.minhash import SIGNATURE_TYPE, MinHash
 from fitwright.llm.texts import map_chunks, whole_text
 from fitwright.operators.batches import map_runs, to_lists
-from fitwright.storage import materialize
 
 BLOCK_SHINGLES = 2**20
 
@@ -43,22 +42,22 @@ def find_near_duplicates(
     component. Rows that share an id are one document with the links of all its texts.
     ``block_shingles`` bounds the memory of a task and does not change the result.
     """
-    sketches = materialize(_sketches(docs, minhash))
+    sketches = compacted(_sketches(docs, minhash))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     with_first = linkable.join(_first_of_several(linkable, "digest", "doc_id"), "digest", "left")
     is_copy = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
 
-    members = materialize(_group_members(with_first.where(~is_copy)))
-    sets = materialize(_member_sets(docs, members, minhash))
+    members = compacted(_group_members(with_first.where(~is_copy)))
+    sets = compacted(_member_sets(docs, members, minhash))
     sizes = members.groupBy("group").agg(_n_blocks(F.lit(True), block_shingles).alias("n_blocks"))
     members = members.join(measured(sizes.where(F.col("n_blocks") > 1)), "group", "left")
 
     copy_links = with_first.where(is_copy).select("doc_id", "first")
     roots = connected_components(_link_tiles(_own_blocks(members), sets, minhash).union(copy_links))
-    crowded = materialize(members.where(F.col("n_blocks").isNotNull()))
+    crowded = compacted(members.where(F.col("n_blocks").isNotNull()))
     if crowded.count():
         seats = _block_pairs(_with_possible_partner(crowded, sets, minhash), roots, block_shingles)
-        late_links = materialize(_link_tiles(seats, sets, minhash))
+        late_links = compacted(_link_tiles(seats, sets, minhash))
         if late_links.count():
             roots = connected_components(roots.union(late_links))
 
@@ -74,7 +73,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """
     verdicts = find_near_duplicates(docs, minhash).where(F.col("doc_id").isNotNull())
     by_id = verdicts.groupBy("doc_id", "kept").count()
-    surplus = materialize(by_id.where(~F.col("kept") | (F.col("count") > 1)))
+    surplus = compacted(by_id.where(~F.col("kept") | (F.col("count") > 1)))
     single, repeated_ids = without(docs, surplus), surplus.where("kept").select("doc_id")
     if not repeated_ids.count():
         return single
@@ -151,7 +150,7 @@ def _with_possible_partner(members: DataFrame, sets: DataFrame, minhash: MinHash
 def _block_pairs(members: DataFrame, roots: DataFrame, block_shingles: int) -> DataFrame:
     """Seats members so that all meet, unless both are in their group's largest component."""
     rooted = members.join(measured(roots.toDF("doc_id", "root")), "doc_id", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "doc_id")))
+    rooted = compacted(rooted.withColumn("root", F.coalesce("root", "doc_id")))
     counts = rooted.groupBy("group", "root").count()
     largest = counts.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
     rooted = rooted.join(measured(largest), "group")
