@@ -8,6 +8,7 @@ import numpy as np
 from fitwright.llm.training import base_log_odds, log_loss, minimize
 
 _BLOCK_ROWS = 512
+_RIDGE = 0.03
 _SMOOTHING = 0.1
 _START_SPREAD = 0.1
 
@@ -34,10 +35,11 @@ class FactorizationMachine:
         max_steps: int = 200,
         seed: int = 0,
     ) -> Self:
-        """Minimize the logistic loss, plus each input's penalty on its weight and factor length.
+        """Minimize the logistic loss, with a slight ridge on the weights and two lasso penalties.
 
-        These lasso penalties leave an input out, alone or in pairs, unless it explains something
-        that others do not. With ``rank`` 0 the model is a plain logistic regression.
+        ``penalties`` has a row for each input: that on its weight and that on its factors' length.
+        They leave an input out, alone or in pairs, unless it explains something that others do
+        not. With ``rank`` 0 the model is a plain logistic regression.
         """
         width, prior_bias = inputs.shape[1], base_log_odds(labels)
         if not width:
@@ -52,10 +54,13 @@ class FactorizationMachine:
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             model = machine(point)
             loss, by_bias, by_table = model._loss(inputs, labels)
-            for part, values in ((np.s_[:1], model.weights[:, None]), (np.s_[1:], model.factors)):
+            loss += _RIDGE * (model.weights @ model.weights) / 2
+            by_table[:, 0] += _RIDGE * model.weights
+            parts = ((np.s_[:1], model.weights[:, None]), (np.s_[1:], model.factors))
+            for (part, values), penalty in zip(parts, penalties.T, strict=True):
                 lengths = np.sqrt(np.square(values).sum(axis=1) + _SMOOTHING**2)
-                loss += penalties @ (lengths - _SMOOTHING)
-                by_table[:, part] += values * (penalties / lengths)[:, None]
+                loss += penalty @ (lengths - _SMOOTHING)
+                by_table[:, part] += values * (penalty / lengths)[:, None]
             return loss, np.append(by_bias, by_table * scales)
 
         start = np.random.default_rng(seed).normal(0, _START_SPREAD, width * (1 + rank))

@@ -1,8 +1,10 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
-A text's terms are its lower-cased words and their stems. The model sees only whether a term is
-present, so one abusive line weighs as much in a long text as in a short one. Besides a weight for
-each term it learns how terms act in pairs, such as an insult with the mention of a group.
+A text's terms are its lower-cased words and their stems. A stem that several different words of
+the text share is a further term, which tells a tirade from one word that merely looks like abuse.
+The model sees only whether a term is present, so one abusive line weighs as much in a long text as
+in a short one. Besides a weight for each term it learns how terms act in pairs, such as an insult
+with the mention of a group.
 """
 
 from dataclasses import dataclass
@@ -27,8 +29,10 @@ STEM_LETTERS = range(3, 9)
 # The G statistic that chance exceeds once in two thousand times.
 _SIGNIFICANT = 12.1
 _CUES_PER_EXAMPLE = 16
-_CUE_PENALTY = 0.3
-_CONTEXT_PENALTY = 4.0
+# The lasso penalties on a term's weight and on its factors. A cue has shown its worth already, and
+# without a lasso on their weights, cues that occur together share the credit.
+_CUE_PENALTIES = (0.0, 2.0)
+_CONTEXT_PENALTIES = (4.0, 4.0)
 _SCORED_ROWS = 1024
 
 
@@ -71,7 +75,7 @@ class ToxicityModel:
         table = first_by_hash(narrow, max_training_rows).toArrow()
         bits = unpack(table["bits"].combine_chunks())[0].reshape(len(table), -(-len(terms) // 8))
         inputs = np.unpackbits(bits, axis=1, count=len(terms))
-        penalties = np.where(np.isin(terms, cues), _CUE_PENALTY, _CONTEXT_PENALTY)
+        penalties = np.where(np.isin(terms, cues)[:, None], _CUE_PENALTIES, _CONTEXT_PENALTIES)
         truth = table["label"].to_numpy()
         return cls(terms, FactorizationMachine.fit(inputs, truth, penalties, rank))
 
@@ -123,27 +127,47 @@ def _association(toxic: Column, n: Column, all_toxic: int, all_examples: int) ->
 def _hashed_terms(
     texts: pa.Array, wanted: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the row of each use of a term. Distinct tokens are taken apart only once."""
+    """The hash and the row of each distinct term of each text, in the order of the rows.
+
+    The term for a stem in several words is the complement of the stem's own hash.
+    """
+    words, rows = _distinct_words(texts)
+    spellings = words.dictionary
+    stems = (pc.utf8_slice_codeunits(spellings, 0, n) for n in STEM_LETTERS)
+    forms = pa.concat_arrays([spellings, *stems]).dictionary_encode()
+    hashes = hash_strings(forms.dictionary).view(np.int64)
+    numbers = forms.indices.to_numpy().reshape(1 + len(STEM_LETTERS), len(spellings)).T
+
+    keep = pc.utf8_length(spellings).to_numpy()[:, None] > [0, *STEM_LETTERS]
+    if wanted is not None:
+        keep &= np.asarray(pc.is_in(hashes, pa.array(np.append(wanted, ~wanted))))[numbers]
+    by_word = pa.LargeListArray.from_arrays(bounds_of(keep.sum(axis=1)), numbers[keep])
+    rows, numbers, n_words = _count_by_row(by_word.take(words.indices), rows)
+    terms = np.column_stack([hashes[numbers], ~hashes[numbers]])
+    return terms[n_words[:, None] > [0, 1]], np.repeat(rows, n_words.clip(max=2))
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Each text's distinct words and their rows. Equal tokens are taken apart only once."""
     tokens, rows = split_words(texts)
     parts = pc.split_pattern_regex(pc.utf8_lower(tokens.dictionary), r"[^\pL\pM\pN]+")
-    words, owners = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
-    forms = [words, *(pc.utf8_slice_codeunits(words, 0, n) for n in STEM_LETTERS)]
-    distinct = pa.concat_arrays(forms).dictionary_encode()
-    hashes = hash_strings(distinct.dictionary).view(np.int64)[distinct.indices.to_numpy()]
-    hashes = hashes.reshape(len(forms), len(words)).T
+    words = parts.flatten().dictionary_encode()
+    by_token = pa.ListArray.from_arrays(parts.offsets, words.indices)
+    rows, numbers, _ = _count_by_row(by_token.take(tokens.indices), rows)
+    return pa.DictionaryArray.from_arrays(numbers, words.dictionary), rows
 
-    keep = np.broadcast_to(pc.binary_length(words).to_numpy()[:, None] > 0, hashes.shape)
-    if wanted is not None:
-        keep = keep & np.asarray(pc.is_in(hashes.ravel(), pa.array(wanted))).reshape(keep.shape)
-    n_terms = np.bincount(owners[np.nonzero(keep)[0]], minlength=len(parts))
-    uses = pa.LargeListArray.from_arrays(bounds_of(n_terms), hashes[keep]).take(tokens.indices)
-    return uses.flatten().to_numpy(), rows[pc.list_parent_indices(uses).to_numpy()]
+
+def _count_by_row(lists: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of a list's row and a 32-bit number in it, and how often it occurs."""
+    pairs = rows[pc.list_parent_indices(lists).to_numpy()] << 32 | lists.flatten().to_numpy()
+    distinct, counts = (field.to_numpy() for field in pc.value_counts(pairs).flatten())
+    return distinct >> 32, distinct & 0xFFFFFFFF, counts
 
 
 def _term_sets(texts: pa.Array) -> pa.Array:
     hashes, rows = _hashed_terms(texts)
-    by_row = np.split(hashes, np.searchsorted(rows, np.arange(1, len(texts))))
-    return pa.array([pc.unique(terms).to_numpy() for terms in by_row], pa.list_(pa.int64()))
+    bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), hashes)
 
 
 def _presence(terms: np.ndarray, hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:

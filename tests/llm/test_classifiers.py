@@ -40,6 +40,20 @@ def test_factors_learn_pairs_that_additive_weights_cannot(spark):
     assert accuracy[0] < 0.76 and accuracy[8] > 0.98
 
 
+def test_several_words_of_one_stem_tell_more_than_one(spark):
+    """Every text has the stem twice, and no ending is in more than one text."""
+
+    def text(seed):
+        endings = (seed, -seed - 1 if seed % 4 == 0 else seed)
+        return " ".join([prose(seed, 20), *(f"nitwitty{ending % 1000}" for ending in endings)])
+
+    texts = [text(seed) for seed in range(300)]
+    toxic = np.arange(300) % 4 == 0
+    labels = labels_frame(spark, enumerate(map(int, toxic[:200])), "toxic")
+    model = ToxicityModel.fit(frame(spark, list(enumerate(texts))), labels)
+    assert list(scores_of(spark, model, texts[200:]) >= 0.7) == list(toxic[200:])
+
+
 def test_toxicity_of_long_empty_and_awkward_rows(spark):
     texts = [prose(seed, 40) + " You nitwit!" * (seed % 5 == 0) for seed in range(300)]
     docs = with_clashes(frame(spark, odd_rows(texts)))
@@ -67,10 +81,16 @@ def test_without_both_classes_no_text_is_evidence(spark, marks, score):
 
 def test_toxicity_on_held_out_documents(spark, large_tables):
     rows = held_out(spark, queries.toxicity_scores, large_tables)
-    assert rows.predicted[rows.toxic == 1].mean() > 0.85
+    assert rows.predicted[rows.toxic == 1].mean() > 0.89
     assert rows.toxic[rows.predicted == 1].mean() > 0.97
 
 
+def test_toxicity_from_a_few_dozen_toxic_examples(spark, medium_tables):
+    rows = held_out(spark, queries.toxicity_scores, medium_tables)
+    assert rows.predicted[rows.toxic == 1].mean() > 0.75
+    assert rows.toxic[rows.predicted == 1].mean() > 0.9
+
+
 def test_held_out_labels_do_not_reach_the_scores(spark, medium_tables, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{medium_tables}/documents.parquet")
     labels = spark.read.parquet(f"{medium_tables}/labels.parquet").repartition(3)
