@@ -64,6 +64,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with the scheme of the file system where Spark would look for it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def escape_glob(path: str) -> str:
     """The Hadoop glob pattern that matches only this path."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
