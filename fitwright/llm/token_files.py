@@ -13,8 +13,6 @@ that succeed are listed, so what a lost executor leaves behind is never read.
 
 import uuid
 from collections.abc import Iterable, Iterator
-from os.path import abspath
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +32,7 @@ from fitwright.llm.texts import (
 )
 from fitwright.llm.tokenizing import ID_TYPE, shared_encoder, with_end_ids
 from fitwright.session import task_count
+from fitwright.storage import qualified
 
 _OFFSET_TYPE = np.dtype("<u8")
 _DOC_TYPE = np.dtype([("doc_id", "<i8"), ("is_null", "?")])
@@ -49,11 +48,12 @@ def write_token_files(
 ) -> DataFrame:
     """Encode all texts, end each with ``end_id``, and write them in ascending order of ``doc_id``.
 
-    ``folder`` must be new, and reachable by PyArrow from every executor. Returns the manifest.
+    ``folder`` must be new, and reachable by PyArrow from every executor. Without a scheme it is
+    on Spark's default file system, as any other output would be. Returns the manifest.
     A null or empty text is its end id alone. Null ids come first, and rows with equal ids are
     all written, in an order fixed by their texts. An empty input gives a manifest without rows.
     """
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, qualified(docs.sparkSession, folder)
     limit_batch_bytes(spark)
     encoder = shared_encoder(spark, tokenizer_file, specials_as_text)
     largest_id = max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab().values())
@@ -85,6 +85,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document's ``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids``."""
+    folder = qualified(spark, folder)
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,6 +155,6 @@ def _read_shard(folder: str, shard: dict) -> Iterator[pa.RecordBatch]:
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     """A mounted folder's files are memory-mapped. Those of a remote store are read by ranges."""
-    if urlsplit(folder).scheme in ("", "file"):
-        return fs.LocalFileSystem(use_mmap=True), abspath(folder.removeprefix("file:"))
+    if folder.startswith("file:"):
+        return fs.LocalFileSystem(use_mmap=True), folder.removeprefix("file:")
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

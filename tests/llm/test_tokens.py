@@ -152,6 +152,15 @@ def test_token_file_report(spark, small_tables, tmp_path):
     assert read_token_files(spark, str(tmp_path)).collect() == []
 
 
+def test_shards_lie_beside_their_manifest_however_the_folder_is_named(spark, tmp_path):
+    tokenizer_file = vocabulary_path(queries.STORAGE_TOKENIZER)
+    docs = frame(spark, [(1, prose(1))])
+    (shard,) = write_token_files(docs, f"file://{tmp_path}/a/../b/", tokenizer_file).collect()
+    assert [folder.name for folder in tmp_path.iterdir()] == ["b"]
+    assert (tmp_path / "b" / f"{shard.name}.tokens").exists()
+    assert read_token_files(spark, str(tmp_path / "b")).first().n_tokens == shard.n_tokens
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 10**11]), min_size=1, max_size=20))
 def test_a_plan_holds_exactly_the_demand(counts):
