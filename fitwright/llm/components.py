@@ -1,13 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). No step adds edges or
-gathers a node's neighbours: their minimum is an aggregate, which is joined back to the edges.
+gathers a node's neighbours: their minimum is an aggregate, which is joined back to the edges,
+salted where one node has a large share of them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.llm.joins import compacted, measured
+from fitwright.llm.joins import attach, compacted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,19 +26,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to the smallest of itself and its neighbours."""
-    handed = edges.join(_smallest_neighbours(edges, "low"), "low", "left")
+    handed = attach(edges, _smallest_neighbours(edges, "low"), "low", "left")
     return handed.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands itself and its smaller neighbours to the smallest of those."""
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    handed = edges.join(_smallest_neighbours(edges, "high"), "high")
+    handed = attach(edges, _smallest_neighbours(edges, "high"), "high")
     return handed.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
 def _smallest_neighbours(edges: DataFrame, node_name: str) -> DataFrame:
-    return measured(edges.groupBy("high").agg(F.min("low")).toDF(node_name, "smallest"))
+    return edges.groupBy("high").agg(F.min("low")).toDF(node_name, "smallest")
 
 
 def _all_stars(edges: DataFrame) -> bool:

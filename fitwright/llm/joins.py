@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.operators.lookup import size_in_bytes
+from fitwright.operators.lookup import lookup, size_in_bytes
 from fitwright.session import fits_broadcast, tasks_for
 from fitwright.storage import materialize
 
@@ -25,11 +25,28 @@ def measured(table: DataFrame, n_bytes: Column | None = None) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table.sparkSession, size) else table.hint("merge")
 
 
+def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``table``, computed once, to ``rows`` of which any share may have the same ``key``.
+
+    A table that is measured to be small is broadcast. Otherwise the frequent keys are salted.
+    """
+    table, size = _stored_with_size(table)
+    return lookup(rows, table, [key], how, size)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``. Null counts as an id."""
-    name = spare_name(docs, "unwanted_id")
-    ids = measured(unwanted.select(F.col("doc_id").alias(name)))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(name)), "left_anti")
+    return _without_keys(docs, F.col("doc_id"), unwanted.select("doc_id"))
+
+
+def without_texts(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are not a row of ``unwanted``."""
+    return _without_keys(docs, row_key(), unwanted.select(F.struct("doc_id", "text_hash")))
+
+
+def row_key() -> Column:
+    """A row's ``doc_id`` and ``text_hash``, which tell apart texts with one id or with none."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def spare_name(frame: DataFrame, name: str) -> str:
@@ -40,6 +57,11 @@ def spare_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def _without_keys(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    name = spare_name(docs, "unwanted_id")
+    return docs.join(measured(keys.toDF(name)), key.eqNullSafe(F.col(name)), "left_anti")
+
+
 def _stored_with_size(table: DataFrame, n_bytes: Column | None = None) -> tuple[DataFrame, int]:
     """Findings are often spread thinly over as many partitions as the whole corpus needs."""
     spark, table = table.sparkSession, materialize(table)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.llm.components import connected_components
-from fitwright.llm.joins import compacted, measured, without
+from fitwright.llm.joins import attach, compacted, measured, without
 from fitwright.llm.minhash import SIGNATURE_TYPE, MinHash
 from fitwright.llm.texts import map_chunks, whole_text
 from fitwright.operators.batches import map_runs, to_lists
@@ -44,13 +44,13 @@ def find_near_duplicates(
     """
     sketches = compacted(_sketches(docs, minhash))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    with_first = linkable.join(_first_of_several(linkable, "digest", "doc_id"), "digest", "left")
+    with_first = attach(linkable, _first_of_several(linkable, "digest", "doc_id"), "digest", "left")
     is_copy = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
 
     members = compacted(_group_members(with_first.where(~is_copy)))
     sets = compacted(_member_sets(docs, members, minhash))
     sizes = members.groupBy("group").agg(_n_blocks(F.lit(True), block_shingles).alias("n_blocks"))
-    members = members.join(measured(sizes.where(F.col("n_blocks") > 1)), "group", "left")
+    members = attach(members, sizes.where(F.col("n_blocks") > 1), "group", "left")
 
     copy_links = with_first.where(is_copy).select("doc_id", "first")
     roots = connected_components(_link_tiles(_own_blocks(members), sets, minhash).union(copy_links))
@@ -61,7 +61,7 @@ def find_near_duplicates(
         if late_links.count():
             roots = connected_components(roots.union(late_links))
 
-    rooted = sketches.join(measured(roots.toDF("doc_id", "root")), "doc_id", "left")
+    rooted = attach(sketches, roots.toDF("doc_id", "root"), "doc_id", "left")
     component_id = F.coalesce("root", "doc_id").alias("component_id")
     return rooted.select("doc_id", "n_shingles", component_id, F.isnull("root").alias("kept"))
 
@@ -116,13 +116,13 @@ def _member_sets(docs: DataFrame, members: DataFrame, minhash: MinHash) -> DataF
 def _first_of_several(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Each key that has different values, with the ``first`` of them."""
     ranges = rows.groupBy(key).agg(F.min(value).alias("first"), F.max(value).alias("last"))
-    return measured(ranges.where(F.col("first") < F.col("last")).drop("last"))
+    return ranges.where(F.col("first") < F.col("last")).drop("last")
 
 
 def _group_members(sketches: DataFrame) -> DataFrame:
     member = ["doc_id", "digest", "n_shingles"]
     banded = sketches.select(*member, _rank().alias("rank"), F.explode("buckets").alias("bucket"))
-    shared = banded.join(_first_of_several(banded, "bucket", "rank"), "bucket")
+    shared = attach(banded, _first_of_several(banded, "bucket", "rank"), "bucket")
     return shared.select(F.col("first").alias("group"), *member).distinct()
 
 
@@ -153,7 +153,7 @@ def _block_pairs(members: DataFrame, roots: DataFrame, block_shingles: int) -> D
     rooted = compacted(rooted.withColumn("root", F.coalesce("root", "doc_id")))
     counts = rooted.groupBy("group", "root").count()
     largest = counts.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    rooted = rooted.join(measured(largest), "group")
+    rooted = attach(rooted, largest, "group")
 
     is_loose, n_loose, n_rest = F.col("root") != F.col("largest"), F.col("n_loose"), F.col("n_rest")
     sizes = rooted.groupBy("group").agg(
@@ -162,7 +162,7 @@ def _block_pairs(members: DataFrame, roots: DataFrame, block_shingles: int) -> D
     )
     block = F.when(is_loose, _deal(n_loose)).otherwise(n_loose + _deal(n_rest))
     partners = F.sequence(F.lit(0), n_loose + F.when(is_loose, n_rest).otherwise(0) - 1)
-    seats = rooted.join(measured(sizes.where(n_loose > 0)), "group")
+    seats = attach(rooted, sizes.where(n_loose > 0), "group")
     seats = seats.withColumn("partner", F.explode(partners))
     tile = F.xxhash64("group", F.least(block, "partner"), F.greatest(block, "partner"))
     return seats.select(tile, "root", "digest")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import let
-from fitwright.llm.joins import measured, spare_name
+from fitwright.llm.joins import measured, row_key, spare_name
 from fitwright.llm.spans import Rule, bare_spans, find_matches, merge_spans, reach_before
 from fitwright.llm.stop_words import STOP_WORDS
 from fitwright.operators.lookup import lookup
@@ -101,7 +101,7 @@ def find_personal_data(
     key, learned = spare_name(docs, "row_key"), spare_name(docs, "learned_spans")
     by_row = measured(by_row.toDF(key, learned), F.sum(F.size(learned)) * _SPAN_BYTES)
     # Seeds are found before the join, so that texts are not shuffled unless the caller keeps them.
-    seeded = docs.withColumns({output: bare_spans(_matches(SEED_RULES)), key: _row_key()})
+    seeded = docs.withColumns({output: bare_spans(_matches(SEED_RULES)), key: row_key()})
     joined = seeded.join(by_row, key, "left")
     spans = merge_spans([F.col(output), F.coalesce(learned, F.array())])
     return joined.withColumn(output, spans).drop(key, learned)
@@ -122,7 +122,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         _matches((*SEED_RULES, _IDENTIFIER)),
         lambda found: let(reach_before(found), lambda reach: outside_seeds(found, reach)),
     )
-    keyed = docs.select(_row_key().alias("row_key"), "text")
+    keyed = docs.select(row_key().alias("row_key"), "text")
     return keyed.select("row_key", F.inline(matches)).select(
         "row_key",
         "start",
@@ -186,7 +186,3 @@ def _patterns(before: Column, after: Column) -> Column:
     )
     telling = F.filter(shapes, lambda shape: F.exists(shape, lambda w: ~w.isin("_", *STOP_WORDS)))
     return F.transform(telling, lambda shape: F.array_join(shape, " "))
-
-
-def _row_key() -> Column:
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))

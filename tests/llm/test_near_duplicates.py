@@ -6,13 +6,15 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fitwright.llm import queries, queries_sql
 from fitwright.llm.components import connected_components
+from fitwright.llm.joins import attach
 from fitwright.llm.minhash import MinHash
 from fitwright.llm.near_duplicates import BLOCK_SHINGLES, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import frame, odd_rows, prose, with_clashes
-from tests.support import assert_matches_sql, lose_executor_data
+from tests.support import assert_matches_sql, lose_executor_data, settings
 
 
 def shingles(text, size):
@@ -72,6 +74,20 @@ def test_one_row_of_each_group_stays_when_nothing_can_be_broadcast(spark, no_bro
     assert Counter(row.doc_id for row in kept.collect()) == Counter([3, 4, 7, 8, None])
 
 
+def test_a_group_with_a_third_of_the_rows_is_spread_without_adaptive_execution(spark, no_broadcast):
+    rows = spark.range(0, 24_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) as group")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = attach(rows, rows.groupBy("group").agg(F.count("*").alias("size")), "group")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("size") == 8000))
+        shares = [share for _, share in tasks.collect()]
+    assert sum(shares) == 8000 and max(shares) <= 4000
+
+
+def test_a_hub_becomes_one_star_when_nothing_can_be_broadcast(spark, no_broadcast):
+    spokes = spark.range(0, 3000, numPartitions=8).selectExpr("id", "1500L as hub")
+    assert sorted(connected_components(spokes).collect()) == [(n, 0) for n in range(1, 3000)]
+
+
 def test_no_documents(spark):
     assert find_near_duplicates(frame(spark, [])).collect() == []
 
