@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitwright.llm.joins import row_key
 from fitwright.llm.site_priors import with_site_priors
 from fitwright.llm.stop_words import STOP_WORDS
 from fitwright.llm.texts import split_words, text_column
@@ -96,10 +97,12 @@ def score_quality(
     ``text_score`` is the chance of being good by the text alone, and ``host_prior`` and
     ``path_prior`` are those by the site alone. Null hosts count as one unnamed host, and null
     paths as one path of their host. A null or empty text is scored as one without words.
+    ``text_hash`` says which text a verdict is about where ids are repeated or null.
     """
     sites = {"host": host, "path": path}
     named = [F.coalesce(site.cast("string"), F.lit("")).alias(name) for name, site in sites.items()]
-    weighed = materialize(docs.select("doc_id", *named, classifier.evidence().alias("evidence")))
+    findings = [row_key()["text_hash"].alias("text_hash"), classifier.evidence().alias("evidence")]
+    weighed = materialize(docs.select("doc_id", *named, *findings))
     chance = _sigmoid(F.col("evidence") + classifier.base_log_odds)
     prior = F.col("path_prior")
     score = _sigmoid(F.col("evidence") + F.log(prior / (1 - prior)))
@@ -110,6 +113,7 @@ def score_quality(
         F.col("chance").alias("text_score"),
         "host_prior",
         "path_prior",
+        "text_hash",
     )
 
 
