@@ -8,7 +8,7 @@ ones included. A null text counts as empty, and no documents in give no rows out
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.llm.joins import spare_name, without
+from fitwright.llm.joins import spare_name, without_texts
 from fitwright.llm.near_duplicates import drop_near_duplicates
 from fitwright.llm.packing import pack_documents
 from fitwright.llm.queries import PACKING_TOKENIZER
@@ -21,9 +21,9 @@ from fitwright.storage import new_folder, store
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Rows with the same id, or none, go together."""
+    """Drop what the quality classifier rejects. Only rows equal in id and text go together."""
     verdicts = judge_quality(docs, training_labels(spark, sf_dir))
-    return without(docs, verdicts.where(~F.col("kept")))
+    return without_texts(docs, verdicts.where(~F.col("kept")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
