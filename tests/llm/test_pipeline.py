@@ -49,6 +49,13 @@ def test_every_decision_takes_effect(spark, tables, tmp_path):
     assert b"".join(p.ids for p in pieces) == b"".join(packed([*each.ids, 0]) for each in encoded)
 
 
+def test_a_clean_text_stays_though_junk_has_its_id(spark, tables, either_way):
+    clean = [(500, prose(500)), (None, prose(501))]
+    docs = frame(spark, [*TEXTS.items(), *clean, (500, junk(500)), (None, junk(501))])
+    kept = corpus_pipeline.drop_low_quality(spark, docs, tables)
+    assert set(kept.where("coalesce(doc_id, 500) = 500")["doc_id", "text"].collect()) == set(clean)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_awkward_and_empty_input(spark, tables, name, stage):
     rows = odd_rows([TEXTS[key] for key in range(320)])
