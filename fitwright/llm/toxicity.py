@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.llm.factorization import FactorizationMachine
+from fitwright.llm.near_duplicates import find_near_duplicates
 from fitwright.llm.texts import bounds_of, hash_strings, pack, split_words, text_column, unpack
 from fitwright.llm.training import MAX_TRAINING_ROWS, first_by_hash, labelled_sample, sigmoid
-from fitwright.operators.lookup import lookup
-from fitwright.operators.ranking import top_rows
 from fitwright.storage import materialize
 
 THRESHOLD = 0.7
@@ -28,7 +27,6 @@ STEM_LETTERS = range(3, 9)
 
 # The G statistic that chance exceeds once in two thousand times.
 _SIGNIFICANT = 12.1
-_CUES_PER_EXAMPLE = 16
 # The lasso penalties on a term's weight and on its factors. A cue has shown its worth already, and
 # without a lasso on their weights, cues that occur together share the credit.
 _CUE_PENALTIES = (0.0, 2.0)
@@ -50,19 +48,18 @@ class ToxicityModel:
         labels: DataFrame,
         label: str = "toxic",
         max_training_rows: int = MAX_TRAINING_ROWS,
-        max_cues: int = 2048,
         max_context_terms: int = 128,
         rank: int = 8,
     ) -> Self:
         """Learn from at most ``max_training_rows`` of the documents that ``labels`` marks 0 or 1.
 
-        The inputs are cues, which mark toxic examples most clearly on their own, and the commonest
-        terms, which may matter only in pairs. Without any labels every text scores 0.5.
+        The inputs are all cues, which mark toxic examples on their own, and the commonest terms,
+        which may matter only in pairs. Copies count once. Without any labels every text scores 0.5.
         """
-        sample = labelled_sample(docs, labels, label, max_training_rows)
+        sample = _without_copies(labelled_sample(docs, labels, label, max_training_rows))
         hashed = text_column(_term_sets, "array<bigint>").alias("terms")
         examples = materialize(sample.select("doc_id", "label", hashed))
-        cues, context = _choose_terms(examples, max_cues, max_context_terms)
+        cues, context = _choose_terms(examples, max_context_terms)
         terms = np.array(sorted({*cues, *context}), np.int64)
 
         @F.arrow_udf("binary")
@@ -93,21 +90,30 @@ class ToxicityModel:
         return text_column(score_chunk, "double")
 
 
-def _choose_terms(examples: DataFrame, max_cues: int, max_context: int) -> tuple[list, list]:
-    """Each toxic example names only its few best cues, so copies of one cannot crowd out others."""
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One example for each label in each group of equal or near-equal texts, under a new id.
+
+    Copies would make their ordinary words look like cues. Near copies with different labels both
+    stay, as what differs between them is just what has to be learned.
+    """
+    keyed = sample.withColumn("doc_id", F.xxhash64("text", "label"))
+    distinct = materialize(keyed.dropDuplicates(["doc_id"]))
+    groups = find_near_duplicates(distinct).join(distinct.select("doc_id", "label"), "doc_id")
+    firsts = groups.groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id"))
+    return distinct.join(F.broadcast(firsts.select("doc_id")), "doc_id", "left_semi")
+
+
+def _choose_terms(examples: DataFrame, max_context: int) -> tuple[list, list]:
+    """Every term that leans towards toxic beyond chance, and the commonest terms."""
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_toxic in (0, n_examples):
         return [], []
-    uses = examples.select("doc_id", "label", F.explode("terms").alias("term"))
+    uses = examples.select("label", F.explode("terms").alias("term"))
     counts = uses.groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
     strength = _association(F.col("toxic"), F.col("n"), n_toxic, n_examples).alias("strength")
     rated = materialize(counts.where(F.col("n") > 1).select("term", "n", strength))
 
-    strongest = [F.desc("strength"), F.col("term")]
-    significant = rated.where(F.col("strength") >= _SIGNIFICANT)
-    evidence = lookup(uses.where(F.col("label") == 1), significant, ["term"], "inner")
-    named = top_rows(evidence, ["doc_id"], strongest, _CUES_PER_EXAMPLE)
-    cues = named.select("term", "strength").distinct().orderBy(*strongest).limit(max_cues)
+    cues = rated.where(F.col("strength") >= _SIGNIFICANT)
     context = rated.orderBy(F.desc("n"), "term").limit(max_context)
     return [row.term for row in cues.collect()], [row.term for row in context.collect()]
 

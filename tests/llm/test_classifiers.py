@@ -11,7 +11,9 @@ from fitwright.llm import queries, queries_sql
 from fitwright.llm.quality_classifier import QualityClassifier, score_quality, site_of
 from fitwright.llm.quality_rules import Threshold, apply_quality_rules
 from fitwright.llm.site_priors import with_site_priors
+from fitwright.llm.tables import read_corpus_table, training_labels
 from fitwright.llm.toxicity import ToxicityModel
+from fitwright.llm.training import is_held_out
 from tests.llm.corpus import ODD_TEXTS, frame, junk, labels_frame, odd_rows, prose, with_clashes
 from tests.support import assert_matches_sql, plan_of
 
@@ -85,6 +87,40 @@ def test_toxicity_on_held_out_documents(spark, large_tables):
     assert rows.toxic[rows.predicted == 1].mean() > 0.97
 
 
+def test_toxic_copies_in_a_third_of_the_labelled_rows_hide_no_insults(spark, large_tables):
+    docs = read_corpus_table(spark, large_tables).select("doc_id", "text")
+    labels = training_labels(spark, large_tables).select("doc_id", "toxic")
+    text = docs.join(labels, "doc_id").where("doc_id = 960 and toxic = 1").first().text
+    # Made-up reposts of one toxic text: half are equal, and the others end in a number each.
+    keys = range(10**9, 10**9 + labels.count() // 2)
+    copies = frame(spark, [(key, text + f" {key}" * (key % 2)) for key in keys])
+    model = ToxicityModel.fit(
+        docs.union(copies.select(docs.columns)),
+        labels.union(labels_frame(spark, [(key, 1) for key in keys], "toxic")),
+    )
+    unseen = read_corpus_table(spark, large_tables, "labels").where(is_held_out())
+    rows = docs.join(unseen, "doc_id").select("toxic", model.score().alias("score")).toPandas()
+    assert (rows.score[rows.toxic == 1] >= 0.7).mean() > 0.89
+    assert rows.toxic[rows.score >= 0.7].mean() > 0.97
+
+
+def test_an_insult_seen_only_beside_many_stronger_ones_is_learned(spark):
+    tirade = "nitwitted blockheads dunderheaded numbskulls"
+    endings = [f"{tirade} oaf", tirade, *[""] * 6]
+    texts = [f"{prose(seed, 30)} {endings[seed % 8]}" for seed in range(320)]
+    labels = labels_frame(spark, [(key, int(key % 8 < 2)) for key in range(320)], "toxic")
+    model = ToxicityModel.fit(frame(spark, list(enumerate(texts))), labels)
+    insult, nothing = scores_of(spark, model, ["oaf", ""])
+    assert insult > nothing
+
+
+def test_near_copies_with_different_labels_are_both_learned_from(spark):
+    texts = [prose(key // 2) + " You nitwit!" * (key % 2) for key in range(120)]
+    labels = labels_frame(spark, [(key, key % 2) for key in range(16)], "toxic")
+    model = ToxicityModel.fit(frame(spark, list(enumerate(texts))), labels)
+    assert list(scores_of(spark, model, texts[16:]) >= 0.7) == [False, True] * 52
+
+
 def test_toxicity_from_a_few_dozen_toxic_examples(spark, medium_tables):
     rows = held_out(spark, queries.toxicity_scores, medium_tables)
     assert rows.predicted[rows.toxic == 1].mean() > 0.75
