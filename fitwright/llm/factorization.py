@@ -1,6 +1,7 @@
 """A second-order factorization machine on binary inputs (Rendle, 2010)."""
 
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 from typing import Self
 
 import numpy as np
@@ -11,6 +12,9 @@ _BLOCK_ROWS = 512
 _RIDGE = 0.03
 _SMOOTHING = 0.1
 _START_SPREAD = 0.1
+# A new weight or a new pair is tried by moving the log odds this far, up or down.
+_TRIAL_MOVE = 2.0
+_BLOCK_INPUTS = 512
 
 
 @dataclass(frozen=True)
@@ -25,13 +29,31 @@ class FactorizationMachine:
         """The log odds of label 1 for each row of a 0/1 matrix."""
         return self._forward(inputs)[0]
 
+    def shortfalls(self, inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What further inputs could do for the loss of each row that has them.
+
+        First come its slopes by a new input's weight and factors, then its exact fall after a
+        trial move of the margin up and down.
+        """
+        blocks = np.split(inputs, range(_BLOCK_ROWS, len(inputs), _BLOCK_ROWS))
+        margins, sums = map(np.concatenate, zip(*map(self._forward, blocks), strict=True))
+        errors = log_loss(margins, labels)[1][:, None]
+        margins, moves = margins[:, None], np.array([_TRIAL_MOVE, -_TRIAL_MOVE])
+        gains = np.logaddexp(0, margins) - np.logaddexp(0, margins + moves)
+        return np.hstack([errors, errors * sums]), gains + labels[:, None] * moves
+
     @classmethod
-    def fit(
-        cls,
+    def constant(cls, labels: np.ndarray, rank: int) -> Self:
+        """The machine without inputs, which knows only how common label 1 is."""
+        return cls(base_log_odds(labels), np.zeros(0), np.zeros((0, rank)))
+
+    def refit(
+        self,
         inputs: np.ndarray,
         labels: np.ndarray,
         penalties: np.ndarray,
-        rank: int,
+        known: np.ndarray,
+        paired: np.ndarray,
         max_steps: int = 200,
         seed: int = 0,
     ) -> Self:
@@ -39,17 +61,20 @@ class FactorizationMachine:
 
         ``penalties`` has a row for each input: that on its weight and that on its factors' length.
         They leave an input out, alone or in pairs, unless it explains something that others do
-        not. With ``rank`` 0 the model is a plain logistic regression.
+        not. Without factors the model is a plain logistic regression.
+
+        ``known`` marks this machine's own inputs, which start where they are. Those marked as
+        ``paired`` get long factors, because the lasso would pull short ones in before they align.
         """
-        width, prior_bias = inputs.shape[1], base_log_odds(labels)
+        width, rank = inputs.shape[1], self.factors.shape[1]
         if not width:
-            return cls(prior_bias, np.zeros(0), np.zeros((0, rank)))
+            return self
         # The search runs on rescaled parameters, so that rare and common inputs settle alike.
         scales = (1 + inputs.sum(axis=0)[:, None]) ** -0.25
 
         def machine(point: np.ndarray) -> Self:
             table = point[1:].reshape(width, 1 + rank) * scales
-            return cls(prior_bias + point[0], table[:, 0], table[:, 1:])
+            return type(self)(self.bias + point[0], table[:, 0], table[:, 1:])
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             model = machine(point)
@@ -63,7 +88,11 @@ class FactorizationMachine:
                 by_table[:, part] += values * (penalty / lengths)[:, None]
             return loss, np.append(by_bias, by_table * scales)
 
-        start = np.random.default_rng(seed).normal(0, _START_SPREAD, width * (1 + rank))
+        start = np.random.default_rng(seed).normal(0, _START_SPREAD, (width, 1 + rank))
+        lengths = np.linalg.norm(start[paired, 1:], axis=1, keepdims=True) * scales[paired]
+        start[paired, 1:] /= lengths / _TRIAL_MOVE**0.5
+        start[known & ~paired] = 0
+        start[known] += np.column_stack([self.weights, self.factors]) / scales[known]
         return machine(minimize(objective, np.append(0.0, start), max_steps))
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,3 +112,32 @@ class FactorizationMachine:
             by_table += block.T @ np.column_stack([errors, errors[:, None] * sums])
         by_table[:, 1:] -= by_table[:, :1] * self.factors
         return loss, by_bias, by_table
+
+
+def weight_cost(penalty: float) -> float:
+    """The lasso on a weight that makes the trial move."""
+    return penalty * _TRIAL_MOVE
+
+
+def pair_cost[T: (float, np.ndarray)](penalty: T, other_penalty: T) -> T:
+    """The lasso on two inputs' equally long factors that make the trial move."""
+    return (penalty + other_penalty) * _TRIAL_MOVE**0.5
+
+
+def in_paying_pair(bits: np.ndarray, gains: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Whether each input shares rows with another that gain more than the pair's factors cost.
+
+    An input has a packed bit for each row of ``gains``, and a penalty on its factors.
+    """
+    pays = np.zeros(len(bits), bool)
+    blocks = [np.s_[first : first + _BLOCK_INPUTS] for first in range(0, len(bits), _BLOCK_INPUTS)]
+    for one, other in combinations_with_replacement(blocks, 2):
+        left, right = (np.unpackbits(bits[at], axis=1, count=len(gains)) for at in (one, other))
+        costs = pair_cost(penalties[one, None], penalties[other])
+        if one == other:
+            np.fill_diagonal(costs, np.inf)
+        for gain in gains.T.astype(np.float32):
+            paying = (left * gain) @ right.T.astype(np.float32) > costs
+            pays[one] |= paying.any(axis=1)
+            pays[other] |= paying.any(axis=0)
+    return pays

@@ -5,10 +5,15 @@ the text share is a further term, which tells a tirade from one word that merely
 The model sees only whether a term is present, so one abusive line weighs as much in a long text as
 in a short one. Besides a weight for each term it learns how terms act in pairs, such as an insult
 with the mention of a group.
+
+Any term can get a weight and factors, but the lasso holds most at zero. So the fit starts from the
+cues, which mark toxic examples on their own. It then tries all terms and all pairs of terms on the
+errors that remain, takes in those that outweigh their penalty, and repeats until there are none.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.llm.factorization import FactorizationMachine
+from fitwright.llm.factorization import FactorizationMachine, in_paying_pair, pair_cost, weight_cost
 from fitwright.llm.near_duplicates import find_near_duplicates
 from fitwright.llm.texts import bounds_of, hash_strings, pack, split_words, text_column, unpack
 from fitwright.llm.training import MAX_TRAINING_ROWS, first_by_hash, labelled_sample, sigmoid
@@ -48,33 +53,38 @@ class ToxicityModel:
         labels: DataFrame,
         label: str = "toxic",
         max_training_rows: int = MAX_TRAINING_ROWS,
-        max_context_terms: int = 128,
         rank: int = 8,
     ) -> Self:
         """Learn from at most ``max_training_rows`` of the documents that ``labels`` marks 0 or 1.
 
-        The inputs are all cues, which mark toxic examples on their own, and the commonest terms,
-        which may matter only in pairs. Copies count once. Without any labels every text scores 0.5.
+        Copies count once. Without any labels every text scores 0.5.
         """
         sample = _without_copies(labelled_sample(docs, labels, label, max_training_rows))
-        hashed = text_column(_term_sets, "array<bigint>").alias("terms")
-        examples = materialize(sample.select("doc_id", "label", hashed))
-        cues, context = _choose_terms(examples, max_context_terms)
-        terms = np.array(sorted({*cues, *context}), np.int64)
-
-        @F.arrow_udf("binary")
-        def as_bits(sets: pa.Array) -> pa.Array:
-            rows = pc.list_parent_indices(sets).to_numpy()
-            bits = np.packbits(_presence(terms, sets.flatten().to_numpy(), rows, len(sets)), axis=1)
-            return pack(bits.ravel(), np.arange(len(sets) + 1) * bits.shape[1])
-
-        narrow = examples.select("doc_id", "label", as_bits("terms").alias("bits"))
-        table = first_by_hash(narrow, max_training_rows).toArrow()
-        bits = unpack(table["bits"].combine_chunks())[0].reshape(len(table), -(-len(terms) // 8))
-        inputs = np.unpackbits(bits, axis=1, count=len(terms))
-        penalties = np.where(np.isin(terms, cues)[:, None], _CUE_PENALTIES, _CONTEXT_PENALTIES)
-        truth = table["label"].to_numpy()
-        return cls(terms, FactorizationMachine.fit(inputs, truth, penalties, rank))
+        drawn = first_by_hash(sample.select("doc_id", "label"), max_training_rows).toArrow()
+        truth = drawn["label"].to_numpy()
+        terms = paired = newly_paired = np.zeros(0, np.int64)
+        machine = FactorizationMachine.constant(truth, rank)
+        if truth.sum() in (0, len(truth)):
+            return cls(terms, machine)
+
+        postings = materialize(_postings(sample, drawn))
+        chosen = _collect(postings.where("is_cue"), len(truth))
+        while True:
+            inputs = np.unpackbits(chosen.bits.T.copy(), axis=0, count=len(truth))
+            known, in_new_pair = (np.isin(chosen.terms, some) for some in (terms, newly_paired))
+            machine = machine.refit(inputs, truth, chosen.penalties, known, in_new_pair)
+            slopes, gains = machine.shortfalls(inputs, truth)
+            terms, newly_paired = chosen.terms, paired[:0]
+            # The plainest explanation goes first. A missing term would pay with any partner, and
+            # the errors of a missing pair would pull on thousands of terms by chance.
+            chosen = chosen.union(_paying_terms(postings, gains))
+            if len(chosen.terms) > len(terms):
+                continue
+            pairs = _paying_pairs(postings, gains)
+            newly_paired, paired = np.setdiff1d(pairs.terms, paired), np.append(paired, pairs.terms)
+            chosen = chosen.union(pairs if len(newly_paired) else _pulled_terms(postings, slopes))
+            if len(chosen.terms) == len(terms) and not len(newly_paired):
+                return cls(terms, machine)
 
     def score(self) -> Column:
         """The chance, from 0 to 1, that ``text`` is toxic. A null or empty one has no terms."""
@@ -90,6 +100,21 @@ class ToxicityModel:
         return text_column(score_chunk, "double")
 
 
+class _Inputs(NamedTuple):
+    """For each term its hash, its two penalties, and a bit per example for whether it occurs."""
+
+    terms: np.ndarray
+    penalties: np.ndarray
+    bits: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Self:
+        return self._make(part[chosen] for part in self)
+
+    def union(self, other: Self) -> Self:
+        joined = self._make(map(np.concatenate, zip(self, other, strict=True)))
+        return joined.take(np.unique(joined.terms, return_index=True)[1])
+
+
 def _without_copies(sample: DataFrame) -> DataFrame:
     """One example for each label in each group of equal or near-equal texts, under a new id.
 
@@ -103,19 +128,78 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return distinct.join(F.broadcast(firsts.select("doc_id")), "doc_id", "left_semi")
 
 
-def _choose_terms(examples: DataFrame, max_context: int) -> tuple[list, list]:
-    """Every term that leans towards toxic beyond chance, and the commonest terms."""
-    n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if n_toxic in (0, n_examples):
-        return [], []
-    uses = examples.select("label", F.explode("terms").alias("term"))
-    counts = uses.groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
-    strength = _association(F.col("toxic"), F.col("n"), n_toxic, n_examples).alias("strength")
-    rated = materialize(counts.where(F.col("n") > 1).select("term", "n", strength))
+def _postings(sample: DataFrame, drawn: pa.Table) -> DataFrame:
+    """Every ``term``, the ``rows`` of ``drawn`` that have it, and whether it ``is_cue``."""
+    numbered = drawn.append_column("row", pa.array(np.arange(len(drawn), dtype=np.int32)))
+    examples = F.broadcast(sample.sparkSession.createDataFrame(numbered))
+    term = F.explode(text_column(_term_sets, "array<bigint>")).alias("term")
+    uses = sample.select("doc_id", term).join(examples, "doc_id")
+    postings = uses.groupBy("term").agg(
+        F.collect_list("row").alias("rows"), F.sum("label").alias("toxic")
+    )
+    n = F.size("rows")
+    strength = _association(F.col("toxic"), n, pc.sum(drawn["label"]).as_py(), len(drawn))
+    is_cue = (n > 1) & (strength >= _SIGNIFICANT)
+    return postings.select("term", F.sort_array("rows").alias("rows"), is_cue.alias("is_cue"))
+
+
+def _collect(postings: DataFrame, n_rows: int) -> _Inputs:
+    """The given postings in memory, in the order of their terms."""
+    width = -(-n_rows // 8)
+
+    @F.arrow_udf("binary")
+    def as_bits(lists: pa.Array) -> pa.Array:
+        cells = pc.list_parent_indices(lists).to_numpy() * 8 * width + lists.flatten().to_numpy()
+        bits = np.zeros(len(lists) * width, np.uint8)
+        np.add.at(bits, cells // 8, (128 >> cells % 8).astype(np.uint8))
+        return pack(bits, np.arange(len(lists) + 1) * width)
+
+    table = postings.select("term", "is_cue", as_bits("rows").alias("bits")).toArrow()
+    terms, is_cue, bits = table.sort_by("term").columns
+    penalties = np.where(is_cue.to_numpy()[:, None], _CUE_PENALTIES, _CONTEXT_PENALTIES)
+    return _Inputs(terms.to_numpy(), penalties, unpack(bits.combine_chunks())[0].reshape(-1, width))
+
+
+def _paying_terms(postings: DataFrame, gains: np.ndarray) -> _Inputs:
+    """The terms that pay for a large weight, for or against toxicity."""
+    best = _by_totals(gains, lambda totals: totals.max(axis=1), "double")
+    return _collect(postings.where(best > weight_cost(_CONTEXT_PENALTIES[0])), len(gains))
+
+
+def _pulled_terms(postings: DataFrame, slopes: np.ndarray) -> _Inputs:
+    """The terms on whose weight or factors the loss pulls harder than the lasso holds them."""
+
+    def is_pulled(totals: np.ndarray) -> np.ndarray:
+        pulls = np.column_stack([np.abs(totals[:, 0]), np.linalg.norm(totals[:, 1:], axis=1)])
+        return (pulls > _CONTEXT_PENALTIES).any(axis=1)
+
+    return _collect(postings.where(_by_totals(slopes, is_pulled, "boolean")), len(slopes))
+
+
+def _paying_pairs(postings: DataFrame, gains: np.ndarray) -> _Inputs:
+    """The terms of all pairs that pay for their factors. No slope shows these while both have none.
+
+    A pair gains at most what all the gaining examples of either term do, which rules out most.
+    """
+    most = _by_totals(gains.clip(min=0), lambda totals: totals.max(axis=1), "double")
+    least_cost = pair_cost(_CUE_PENALTIES[1], _CUE_PENALTIES[1])
+    possible = _collect(postings.where(most > least_cost), len(gains))
+    return possible.take(in_paying_pair(possible.bits, gains, possible.penalties[:, 1]))
+
+
+def _by_totals(
+    values: np.ndarray, function: Callable[[np.ndarray], np.ndarray], data_type: str
+) -> Column:
+    """What ``function`` makes of each term's sums of ``values`` over the rows that have it."""
+    columns = values.T.copy()
+
+    @F.arrow_udf(data_type)
+    def of_rows(lists: pa.Array) -> pa.Array:
+        rows, starts = lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())[:-1]
+        totals = [np.add.reduceat(column[rows], starts) for column in columns]
+        return pa.array(function(np.column_stack(totals)))
 
-    cues = rated.where(F.col("strength") >= _SIGNIFICANT)
-    context = rated.orderBy(F.desc("n"), "term").limit(max_context)
-    return [row.term for row in cues.collect()], [row.term for row in context.collect()]
+    return of_rows("rows")
 
 
 def _association(toxic: Column, n: Column, all_toxic: int, all_examples: int) -> Column:

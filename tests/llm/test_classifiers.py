@@ -42,6 +42,23 @@ def test_factors_learn_pairs_that_additive_weights_cannot(spark):
     assert accuracy[0] < 0.76 and accuracy[8] > 0.98
 
 
+@pytest.mark.parametrize("n_pairs", [4, 48])
+def test_factors_learn_pairs_of_uncommon_words_in_long_texts(spark, n_pairs):
+    """Each word of a pair is in 4% of the texts. Half of these are toxic, as are half of all."""
+    pairs = [
+        f"{kind}{insult} {kind}{group}"
+        for kind in "abcdefghijkl"
+        for insult, group in [("rat", "elf"), ("rat", "orc"), ("hog", "orc"), ("hog", "elf")]
+    ][:n_pairs]
+    endings = [*pairs, *["You nitwit!", ""] * 24]
+    texts = [f"{prose(seed, 300)} {endings[seed % 48]}" for seed in range(2400)]
+    labels = labels_frame(spark, [(key, 1 - key % 2) for key in range(2400)], "toxic")
+    model = ToxicityModel.fit(frame(spark, list(enumerate(texts))), labels)
+    unseen = [f"{prose(seed, 300)} {pairs[seed % n_pairs]}" for seed in range(2400, 2640)]
+    n_right = ((scores_of(spark, model, unseen) >= 0.7) == [True, False] * 120).sum()
+    assert n_right > 0.95 * len(unseen)
+
+
 def test_several_words_of_one_stem_tell_more_than_one(spark):
     """Every text has the stem twice, and no ending is in more than one text."""
 
