@@ -138,7 +138,8 @@ def _train_shard(sentences: pa.Table, words: pa.Table, rate: float, window: int)
     """Skip-gram with negative sampling on one shard.
 
     A stretch of tokens shares its negatives, which makes each update a few matrix products, as
-    in Ji et al., "Parallelizing Word2Vec in Shared and Distributed Memory" (2016).
+    in Ji et al., "Parallelizing Word2Vec in Shared and Distributed Memory" (2016). Its contexts
+    reach a window beyond both ends, within their sentences, so every pair is trained just once.
     """
     if not len(words):
         return pa.table({"word": words["word"], "change": words["state"], "uses": np.zeros(0)})
@@ -149,18 +150,21 @@ def _train_shard(sentences: pa.Table, words: pa.Table, rate: float, window: int)
     counts = np.bincount(ids, minlength=len(words)).astype(np.float64)
     noise, random = np.cumsum(counts**0.75), np.random.default_rng(len(ids))
 
-    gaps = np.abs(np.subtract.outer(np.arange(_STRETCH), np.arange(_STRETCH)))
+    gaps = np.abs(np.subtract.outer(np.arange(_STRETCH), np.arange(-window, _STRETCH + window)))
     closeness = ((gaps > 0) * np.maximum(window + 1 - gaps, 0) / window).astype(np.float32)
     vectors, contexts = (half.copy() for half in np.hsplit(to_matrix(words["state"]), 2))
     for first in range(0, len(ids), _STRETCH):
         near, owner = ids[first : first + _STRETCH], owners[first : first + _STRETCH]
+        start = max(first - window, owners.searchsorted(owner[0]))
+        end = min(first + _STRETCH + window, owners.searchsorted(owner[-1], "right"))
+        around, columns = ids[start:end], slice(start - first + window, end - first + window)
         far = np.searchsorted(noise, random.random(_SHARED_NEGATIVES) * noise[-1])
-        own, wanted, unwanted = vectors[near], contexts[near], contexts[far]
-        pairs = rate * closeness[: len(near), : len(near)] * np.equal.outer(owner, owner)
+        own, wanted, unwanted = vectors[near], contexts[around], contexts[far]
+        pairs = rate * closeness[: len(near), columns] * np.equal.outer(owner, owners[start:end])
         pull = pairs * _sigmoid(-own @ wanted.T)
         push = pairs.sum(axis=1)[:, None] * _NEGATIVES / len(far) * _sigmoid(own @ unwanted.T)
         _add_rows(vectors, near, pull @ wanted - push @ unwanted)
-        _add_rows(contexts, near, pull.T @ own)
+        _add_rows(contexts, around, pull.T @ own)
         _add_rows(contexts, far, -push.T @ own)
     change = to_lists(np.hstack([vectors, contexts]) - to_matrix(words["state"]))
     return pa.table({"word": words["word"], "change": change, "uses": counts})

@@ -3,10 +3,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fitwright.functions.text import tokenize
+from fitwright.operators import word_vectors
+from fitwright.operators.batches import to_lists, to_matrix
 from fitwright.operators.frames import small_frame
 from fitwright.operators.word_vectors import learn_word_vectors
 from fitwright.plans import news
@@ -47,6 +50,23 @@ def test_words_without_any_context_still_get_a_direction(spark, words):
     assert all(len(v) == 100 and np.any(v) and np.isfinite(v).all() for v in vectors.vector)
 
 
+@pytest.mark.parametrize("window", [1, 5, 120])
+def test_every_pair_within_the_window_is_trained_once(monkeypatch, window):
+    """From zero vectors and one-hot contexts, a word's change is half its pairs' weights."""
+    monkeypatch.setattr(word_vectors, "_NEGATIVES", 0)
+    lengths = [90, 9, 0, 93, 1, 300, 7]
+    tokens = [[f"{turn}-{at:03}" for at in range(n)] for turn, n in enumerate(lengths)]
+    turns, size = np.arange(len(lengths)), sum(lengths)
+    state = to_lists(np.eye(size, 2 * size, size, np.float32))
+    words = pa.table({"word": pa.array(tokens).flatten(), "state": state})
+    sentences = pa.table({"turn": turns, "tie": turns, "tokens": tokens})
+    change = to_matrix(word_vectors._train_shard(sentences, words, 1.0, window)["change"])
+
+    gaps, owners = np.abs(np.arange(size)[:, None] - np.arange(size)), np.repeat(turns, lengths)
+    weights = (gaps > 0) * np.equal.outer(owners, owners) * (window + 1 - gaps).clip(0) / window
+    np.testing.assert_allclose(2 * change[:, :size], weights, atol=1e-6)
+
+
 def test_vectors_do_not_depend_on_the_partitioning(spark):
     word = "concat(id % 7, '-', pmod(hash(id, at), 40))"
     learned = []
