@@ -1,16 +1,18 @@
 """Joining many rows to a dictionary, whatever its size and however skewed the keys."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from fitwright.functions.arrays import literal
 from fitwright.operators.batches import to_lists
-from fitwright.session import fits_broadcast, task_count
+from fitwright.session import broadcast_limit, fits_broadcast, task_count
 from fitwright.storage import materialize
 
 # A key with at least this share of the rows is spread over all tasks. Milder skew is left to
@@ -22,6 +24,8 @@ INLINE_CELLS = 2048
 
 _HOT_SAMPLE_SHARE = 0.01
 _ROW_OVERHEAD_BYTES = 32
+_FEWEST_BUCKETS = 1024
+_KEYS_PER_BUCKET = 4
 
 
 def size_in_bytes(table: DataFrame) -> Column:
@@ -57,6 +61,38 @@ def lookup(
     return _salted_join(rows, table, on, how)
 
 
+def bucket_count(spark: SparkSession, bucket_bytes: int) -> int:
+    """How many hash buckets of the given size may be broadcast, as a power of two."""
+    fitting = broadcast_limit(spark) // (_ROW_OVERHEAD_BYTES + bucket_bytes)
+    return 2 ** (max(fitting, _FEWEST_BUCKETS).bit_length() - 1)
+
+
+def key_filter(table: DataFrame, on: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops most of the rows whose key ``table`` lacks, without a shuffle.
+
+    It never drops another row. This is a Bloom filter with three bits per key in one bucket of 64.
+    Its size stays within the broadcast limit, so a very large table only lets more rows through.
+    """
+    wanted = 2 ** (table.count() // _KEYS_PER_BUCKET).bit_length()
+    bucket = F.hash(on).bitwiseAND(min(wanted, bucket_count(table.sparkSession, 16)) - 1)
+    places = (f"int(shiftright(xxhash64(`{on}`), {shift}) & 63)" for shift in (0, 6, 12))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    buckets = materialize(table.groupBy(bucket.alias("_bucket")).agg(F.bit_or(bits).alias("_bits")))
+    may_match = (bucket == F.col("_bucket")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return lambda rows: rows.join(F.broadcast(buckets), may_match, "semi")
+
+
+def most_used(table: DataFrame, uses: DataFrame, on: str) -> DataFrame:
+    """The rows of ``table`` whose keys are commonest in ``uses``, as many as may be broadcast."""
+    tiers = uses.groupBy(on).agg(F.floor(F.log2(F.count("*"))).alias("_tier"))
+    used = materialize(table.join(tiers.hint("merge"), on))
+    sizes = sorted(used.groupBy("_tier").agg(size_in_bytes(table)).collect(), reverse=True)
+    totals = accumulate(n_bytes for _, n_bytes in sizes)
+    n_fitting = sum(fits_broadcast(table.sparkSession, total) for total in totals)
+    lowest = sizes[n_fitting - 1][0] if n_fitting else math.inf
+    return used.where(F.col("_tier") >= lowest).select(table.columns)
+
+
 def with_matrix_rows(
     rows: DataFrame, matrix: np.ndarray, positions: Mapping[str, Column]
 ) -> DataFrame:

@@ -15,16 +15,21 @@ from functools import partial
 from itertools import pairwise
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.operators.batches import map_runs
-from fitwright.operators.lookup import lookup, size_in_bytes
-from fitwright.session import fits_broadcast
+from fitwright.operators.lookup import bucket_count, key_filter, lookup, most_used, size_in_bytes
+from fitwright.session import fits_broadcast, task_count
+from fitwright.storage import materialize
 
 # Costs are whole millionths, so that sums are exact and ties are real ties.
 MICROS = 1_000_000
 
+# This much text decides which entries are broadcast. That affects the cost and never the result.
+_SAMPLE_CHARACTERS = 2_000_000
+_HEAD_BUCKET_BYTES = 128
+
 _PATHS = "rank int, starts array<int>, words array<string>, kinds array<string>, cost_micros bigint"
 
 
@@ -68,36 +73,17 @@ def map_matches(
     A piece comes as its sentence's id, its start and the columns of ``entries``, whose size is
     ``n_bytes``. The first two characters at a position tell which lengths can match there at all,
     so only those are cut out and looked up.
+
+    Beyond the broadcast limit, single characters and the entries that the text uses most are
+    still broadcast. Only the other matches are shuffled, and each text once.
     """
-    is_small = fits_broadcast(sentences.sparkSession, n_bytes)
-    start, length = F.col("start"), F.col("length")
-
-    def cut(size: Column | int) -> Column:
-        return F.array_join(F.slice("characters", start + 1, size), "")
-
-    texts = sentences.where("text != ''").selectExpr("sentence_id", "split(text, '') characters")
-    positions = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("characters") - 1)))
-    positions = positions.withColumn("head", cut(2))
-    # This table is no larger than the entries that it sums up.
-    heads = entries.groupBy(F.substring("piece", 1, 2).alias("head")).agg(
-        F.array_union(F.lit([1]), F.collect_set(F.length("piece"))).alias("lengths")
-    )
-    if is_small:
-        positions = lookup(positions, heads, ["head"], n_bytes=n_bytes)
+    texts = sentences.where("text != ''").select("sentence_id", "text")
+    if fits_broadcast(sentences.sparkSession, n_bytes):
+        pieces = _pieces(_with_lengths(_positions(texts), _lengths_by_head(entries)))
+        matched = _with_entries(pieces, entries).where("listed or length = 1")
     else:
-        # A shuffle would copy the text for each of its positions, so it is joined back afterwards.
-        positions = lookup(positions.drop("characters"), heads, ["head"], n_bytes=n_bytes)
-        positions = positions.join(texts.hint("merge"), "sentence_id")
-    pieces = (
-        positions.withColumn("length", F.explode(F.coalesce("lengths", F.lit([1]))))
-        .where(start + length <= F.size("characters"))
-        .select("sentence_id", start, length, cut(length).alias("piece"))
-    )
-    matched = lookup(pieces, entries.withColumn("listed", F.lit(True)), ["piece"], n_bytes=n_bytes)
-    matched = matched.where("listed or length = 1").select("sentence_id", start, *entries.columns)
-    # A broadcast join leaves each sentence's pieces side by side. Only a shuffle scatters them.
-    if not is_small:
-        matched = matched.repartition("sentence_id").sortWithinPartitions("sentence_id")
+        matched = _match_large(materialize(texts), entries, n_bytes)
+    matched = matched.select("sentence_id", "start", *entries.columns)
     key = sentences.select("sentence_id").schema.toDDL()
     return map_runs(matched, function, f"{key}, {schema}")
 
@@ -131,6 +117,86 @@ def segment(sentences: DataFrame, dictionary: Dictionary, n_paths: int = 1) -> D
     return map_matches(sentences, dictionary.entries, dictionary.n_bytes, search, _PATHS)
 
 
+def _match_large(texts: DataFrame, entries: DataFrame, n_bytes: int) -> DataFrame:
+    """Fetch each sentence's rare matches by a shuffle, and then add the common ones in place."""
+    longer = entries.where("length(piece) > 1")
+    heads, drop_unlisted = materialize(_lengths_by_head(longer)), key_filter(longer, "piece")
+
+    def likely_pieces(some: DataFrame) -> DataFrame:
+        pieces = _pieces(_with_lengths(_positions(some), heads)).where("length > 1")
+        return drop_unlisted(pieces.select("sentence_id", "start", "piece"))
+
+    def by_sentence(rows: DataFrame) -> DataFrame:
+        # Inside a struct, a null id joins like any other.
+        keyed = rows.withColumn("key", F.struct("sentence_id")).drop("sentence_id")
+        return keyed.repartition(task_count(texts.sparkSession), "key")
+
+    n_characters = texts.agg(F.sum(F.length("text"))).first()[0] or 1
+    sample = texts.sample(min(1.0, _SAMPLE_CHARACTERS / n_characters), seed=0)
+    common = most_used(longer, likely_pieces(sample), "piece")
+    rare = likely_pieces(texts).join(F.broadcast(common.select("piece")), "piece", "anti")
+    rare = by_sentence(lookup(rare, longer, ["piece"], "inner", n_bytes))
+    fetched = rare.groupBy("key").agg(F.collect_list(F.struct("start", *entries.columns)))
+    joined = by_sentence(texts).join(fetched.toDF("key", "fetched").hint("merge"), "key", "left")
+
+    # Fetched matches take the positions below 0, which keeps all rows of a sentence side by side.
+    start, match = F.col("start"), F.col("match")
+    positions = (
+        _positions(joined.select("key.*", "text", "fetched"), -F.array_size("fetched"))
+        .withColumn("match", F.when(start < 0, F.element_at("fetched", start)))
+        .withColumn("start", F.coalesce(match["start"], start))
+    )
+    near = common.union(entries.where("length(piece) = 1"))
+    lengths = F.when(match.isNull(), F.col("lengths")).otherwise(F.array(F.length(match["piece"])))
+    positions = _with_lengths(positions, _lengths_by_head(near)).withColumn("lengths", lengths)
+    return (
+        _with_entries(_pieces(positions), near)
+        .where("listed or length = 1 or match is not null")
+        .withColumns({name: F.coalesce(name, match[name]) for name in entries.columns})
+    )
+
+
+def _positions(texts: DataFrame, first: Column | int = 0) -> DataFrame:
+    """A row for each ``start`` in a text's ``characters``, from ``first`` on, or 0 for null."""
+    starts = F.sequence(F.zeroifnull(F.lit(first)), F.size("characters") - 1)
+    split = texts.withColumn("characters", F.split("text", ""))
+    return split.withColumn("start", F.explode(starts))
+
+
+def _lengths_by_head(entries: DataFrame) -> DataFrame:
+    """The entries' ``lengths`` by their first two characters, in few enough rows to broadcast."""
+    head = _head_bucket(entries.sparkSession, F.substring("piece", 1, 2))
+    lengths = F.array_union(F.lit([1]), F.collect_set(F.length("piece")))
+    return entries.groupBy(head.alias("head")).agg(lengths.alias("lengths"))
+
+
+def _head_bucket(spark: SparkSession, head: Column) -> Column:
+    return F.hash(head).bitwiseAND(bucket_count(spark, _HEAD_BUCKET_BYTES) - 1)
+
+
+def _with_lengths(positions: DataFrame, heads: DataFrame) -> DataFrame:
+    head = _head_bucket(positions.sparkSession, _cut(2))
+    return positions.withColumn("head", head).join(F.broadcast(heads), "head", "left")
+
+
+def _pieces(positions: DataFrame) -> DataFrame:
+    """A row for the ``piece`` of each ``length`` that may start at a position."""
+    return (
+        positions.withColumn("length", F.explode(F.coalesce("lengths", F.lit([1]))))
+        .where(F.col("start") + F.col("length") <= F.size("characters"))
+        .withColumn("piece", _cut(F.col("length")))
+    )
+
+
+def _cut(size: Column | int) -> Column:
+    return F.array_join(F.slice("characters", F.col("start") + 1, size), "")
+
+
+def _with_entries(pieces: DataFrame, entries: DataFrame) -> DataFrame:
+    """A broadcast join, which leaves each sentence's pieces side by side."""
+    return pieces.join(F.broadcast(entries.withColumn("listed", F.lit(True))), "piece", "left")
+
+
 def _best_paths(unknown_cost: int, n_paths: int, pieces: Iterator[tuple]) -> Iterator[tuple]:
     characters, words, names = {}, {}, {}
     for _, start, piece, cost, kind in pieces:

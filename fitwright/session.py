@@ -30,9 +30,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that one broadcast may have."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     """Whether data of this measured size may be broadcast; beyond it, operators shuffle."""
-    return n_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+    return n_bytes <= broadcast_limit(spark)
 
 
 def task_count(spark: SparkSession) -> int:

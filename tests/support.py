@@ -1,7 +1,7 @@
 """Helpers for comparing results."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -41,6 +41,21 @@ def lose_executor_data(spark):
         environment.blockManager().master().removeRdd(rdd_id, True)
 
 
+def with_shuffled_bytes(spark, action):
+    """The result of ``action``, and the size of the shuffle files that it left."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        folders = map(Path, disk.localDirsString())
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    before, result, n_bytes = files(), action(), 0
+    for path in files() - before:
+        with suppress(FileNotFoundError):
+            n_bytes += path.stat().st_size
+    return result, n_bytes
+
+
 def rows_of(frame):
     """A DataFrame's rows as sorted tuples."""
     return sorted(map(tuple, frame.collect()), key=_sort_key)

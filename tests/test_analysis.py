@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from fitwright.operators.analysis import Analyser
 from fitwright.operators.frames import small_frame
 from fitwright.plans import analysis, sentences
+from fitwright.session import BROADCAST_BYTES
 from fitwright.sources.tables import SCHEMAS, scan_table
 from tests.odd_tables import is_training_key, odd_tables, write_tables
-from tests.support import rows_of
+from tests.support import rows_of, settings, with_shuffled_bytes
 
 TEXTS = ["xabc", "dabc", "tojgville", "toab", "dab", "atkkkkkkkkkkbank", "ehiville", "d?e"]
 
@@ -49,6 +50,30 @@ def toy_analyser(spark, tmp_path_factory):
     return Analyser.load(spark, folder)
 
 
+@pytest.fixture(scope="module")
+def wordy_folder(tmp_path_factory):
+    """Some 200,000 characters of text in 3,000 words, most of them rare."""
+    chance = random.Random(0)
+    letters = [chr(0x4E00 + at) for at in range(299)] + ["𠀥"]
+    spelt = ("".join(chance.choices(letters, k=chance.randint(1, 4))) for _ in range(3600))
+    words = list(dict.fromkeys(spelt))
+    shares = list(accumulate(rank**-1.5 for rank in range(1, len(words) + 1)))
+
+    def tokens(has_name):
+        common = [(word, "noun") for word in chance.choices(words, cum_weights=shares, k=40)]
+        return common + [(f"{chance.choice(words)}ville", "place")] * has_name
+
+    texts = ["".join(word for word, _ in tokens(key % 50 == 0)) for key in range(2000)]
+    tables = {
+        "unspaced_sentences": list(enumerate(texts)),
+        "tagged_sentences": [(key, tokens(True)) for key in range(100)],
+        "lexicon": [(word, 5) for word in words],
+        "word_tags": [(word, "noun", 1) for word in words[:100]],
+        "gazetteer": [(f"{words[0]}ville", "place")],
+    }
+    return write_tables(tmp_path_factory.mktemp("wordy"), tables)
+
+
 def analyse(spark, analyser, *kinds):
     texts = small_frame(spark, enumerate(TEXTS), SCHEMAS["unspaced_sentences"])
     rows = analyser.analyse(texts, kinds).collect()
@@ -96,6 +121,22 @@ def test_job_quarantines_and_its_saved_model_serves_alone(spark, odd_folder, tmp
     assert sorted(map(tuple, served.collect())) == remarks
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        analysis.sentence_analysis_job,
+    ],
+)
+def test_a_large_model_gives_the_same_rows_without_shuffling_every_piece(
+    spark, wordy_folder, query
+):
+    expected = rows_of(query(spark, wordy_folder))
+    with settings(spark, {BROADCAST_BYTES: "150000"}):
+        rows, n_bytes = with_shuffled_bytes(spark, lambda: rows_of(query(spark, wordy_folder)))
+    assert rows and rows == expected
+    assert n_bytes < 4_000_000
+
+
 def test_accuracy_equals_a_count_by_hand(spark, odd_folder, tmp_path):
     tables = odd_tables()
     truth = {

@@ -104,3 +104,9 @@ def test_a_long_entry_is_cut_out_only_where_its_head_stands(spark, either_way):
     paths = segment(sentences, Dictionary.build(lexicon)).orderBy("sentence_id")
     assert [row.words for row in paths.collect()] == [["ab", "xy" * 1000, "ab"], ["ab", "x", "y"]]
     assert ", 2000)" not in plan_of(paths)
+
+
+def test_a_sentence_without_an_id_keeps_its_words(spark, either_way):
+    sentences = small_frame(spark, [(None, "abcab"), (1, "cab")], "sentence_id bigint, text string")
+    paths = segment(sentences, Dictionary.build(lexicon_frame(spark, {"ab": 5, "c": 1}))).collect()
+    assert {p.sentence_id: p.words for p in paths} == {None: ["ab", "c", "ab"], 1: ["c", "ab"]}
