@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from fitwright.functions.arrays import let, literal
 from fitwright.operators.binning import Cut, cuts_between_values
 from fitwright.operators.frames import cached
-from fitwright.session import side_by_side
+from fitwright.session import side_by_side, tasks_for
 from fitwright.storage import new_folder
 
 NODE_SCHEMA = "node int, feature int, threshold double, n_rows bigint, prediction double"
 
+# While it fits, Spark keeps this much per point and per cut of a point, and reads it at each level.
+_POINT_BYTES = 48
+_CUT_BYTES = 4
+_BYTES_PER_TASK = (1024 * 1024, 64 * 1024 * 1024)
+
 
 class Node(NamedTuple):
     """The root is node 1. Node n sends values up to its threshold to 2n, and others to 2n + 1."""
@@ -90,11 +95,13 @@ def fit_trees[K](points: DataFrame, fits: Mapping[K, TreeSettings]) -> dict[K, R
 
     Spark places the thresholds of a continuous feature by a sample, which misses rare values and
     changes with the partitioning. So cuts are placed here, from all rows, and each reaches Spark
-    as a yes-or-no feature of its own, which it takes as it is.
+    as a yes-or-no feature of its own, which it takes as it is. That makes points many times
+    larger, so they are dealt out anew if a task would hold too much.
     """
     n_points, mean = points.agg(F.count("*"), F.avg("label")).first()
     if not n_points:
         return {}
+    fullest = points.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
     def grow(settings: TreeSettings) -> RegressionTree:
         if not (cuts := cuts_between_values(points, settings.features, settings.max_bins)):
@@ -102,7 +109,11 @@ def fit_trees[K](points: DataFrame, fits: Mapping[K, TreeSettings]) -> dict[K, R
         binary = [{"idx": at} for at in range(len(cuts))]
         marking = {"ml_attr": {"attrs": {"binary": binary}, "num_attrs": len(cuts)}}
         regressor = DecisionTreeRegressor(maxDepth=settings.max_depth, maxBins=2)
-        with cached(points.select("label", _sides(settings.features, cuts))) as examples:
+        rows = points.select("label", settings.features)
+        size = _POINT_BYTES + _CUT_BYTES * len(cuts)
+        if fullest * size > max(_BYTES_PER_TASK):
+            rows = rows.repartition(tasks_for(rows.sparkSession, n_points * size, *_BYTES_PER_TASK))
+        with cached(rows.select("label", _sides(settings.features, cuts))) as examples:
             # The fit begins with a look at one row, which would fill the cache one task at a time.
             examples.count()
             vector = array_to_vector(examples.sides).alias("features", metadata=marking)

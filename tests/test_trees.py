@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from fitwright.operators.binning import cuts_between_values
 from fitwright.operators.frames import small_frame
@@ -146,3 +147,21 @@ def test_bin_thresholds_lie_at_their_quantiles(spark, medium_tables, points):
         assert threshold in x[:, feature]
         assert (x[:, feature] < threshold).mean() <= cut / 8 + 0.002
         assert (x[:, feature] <= threshold).mean() >= cut / 8 - 0.002
+
+
+def test_points_with_many_cuts_are_shared_among_tasks_and_give_the_same_tree(spark, monkeypatch):
+    fit, fullest = DecisionTreeRegressor.fit, []
+
+    def watched_fit(regressor, examples):
+        sizes = examples.selectExpr("spark_partition_id() part").groupBy("part").count()
+        fullest.append(max(n_rows for _, n_rows in sizes.collect()))
+        return fit(regressor, examples)
+
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", watched_fit)
+    grown = []
+    for n_partitions in (1, 4):
+        ids = spark.range(40_000, numPartitions=n_partitions)
+        points = ids.selectExpr("array(double(id % 500)) features", "double(id % 500 % 170) label")
+        grown.append(fit_trees(points, {"tree": TreeSettings("features", 2, 500)})["tree"])
+    assert len(grown[0].cuts) == 499 and grown[0] == grown[1]
+    assert max(fullest) * 499 * 4 < 64 * 1024 * 1024
