@@ -2,10 +2,12 @@
 
 The vectors stay in a table. Training goes through the corpus once, in stages. In each, every shard
 of sentences is joined to just the vectors of its own words, and the shards' changes are combined.
-Stages and shards follow from the data alone, so the vectors do not depend on the cluster.
+Stages and shards follow from the data alone, so the vectors do not depend on the cluster. A task
+trains a bundle of shards, so that a vector and its change travel once for all of them.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -19,10 +21,12 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.draws import SEED, draw
 from fitwright.operators.batches import to_lists, to_matrix
+from fitwright.session import tasks_for
 from fitwright.storage import materialize
 
 _TOKENS_PER_SHARD = (25_000, 2_000_000)
 _SMALL_SHARDS = 64
+_TOKENS_PER_BUNDLE = (25_000, 5_000_000)
 
 # About how many updates it takes until a word's vector has settled, and more change little.
 _SETTLING_USES = 100.0
@@ -30,6 +34,7 @@ _NEGATIVES = 5
 _SHARED_NEGATIVES = 32
 _STRETCH = 96
 _TURNS = [("turn", "ascending"), ("tie", "ascending")]
+_CHANGES = "word string, change array<float>, remainder array<float>, uses array<double>"
 
 
 @dataclass(frozen=True)
@@ -57,9 +62,11 @@ def learn_word_vectors(sentences: DataFrame, settings: SkipGram | None = None) -
     )
     n_tokens = vocabulary.agg(F.sum("n_occurrences")).first()[0]
 
-    vectors = _initial_state(vocabulary, settings)
+    vectors = initial = _initial_state(vocabulary, settings)
     for stage in _stages(n_tokens) if n_tokens else []:
         vectors = _train_stage(sentences, vectors, stage, n_tokens, settings)
+    if n_tokens:
+        vectors = vectors.union(initial.where("word is null"))
     vector = F.slice("state", 1, settings.dimensions).alias("vector")
     return vectors.select("word", "n_occurrences", vector)
 
@@ -106,34 +113,69 @@ def _train_stage(
     start, end = stage
     most, least = (math.ceil(n_tokens * (end - start) / size) for size in _TOKENS_PER_SHARD)
     n_shards = max(least, min(most, _SMALL_SHARDS)) if start else 1
+    n_tasks = tasks_for(sentences.sparkSession, n_tokens * (end - start), *_TOKENS_PER_BUNDLE)
+    n_bundles = min(n_shards, n_tasks)
     progress = (F.col("turn") - start) / (end - start)
-    shards = sentences.where((progress >= 0) & (progress < 1)).withColumn(
-        "shard", F.floor(progress * n_shards).cast("int")
+    shard = F.floor(progress * n_shards).cast("int")
+    shards = sentences.where((progress >= 0) & (progress < 1)).withColumns(
+        {"shard": shard, "bundle": shard % n_bundles}
     )
-    # However frequent a word is, it has one row per shard here, so the join is not skewed.
-    needed = shards.select(F.col("shard").alias("needed_in"), F.explode("tokens").alias("word"))
+    # A null word is never trained. Without it, both joins below share one shuffle of the vectors.
+    vectors = vectors.where("word is not null")
+    # However frequent a word is, it has one row per bundle here, so the join is not skewed.
+    needed = shards.select(F.col("bundle").alias("needed_in"), F.explode("tokens").alias("word"))
     states = needed.distinct().join(vectors.hint("merge"), "word")
 
     rate, window = settings.learning_rate * (1 - start / 2), settings.window
     trained = (
-        shards.repartitionById(n_shards, "shard")
-        .groupBy("shard")
-        .cogroup(states.repartitionById(n_shards, "needed_in").groupBy("needed_in"))
-        .applyInArrow(
-            lambda text, words: _train_shard(text, words, rate, window),
-            "word string, change array<float>, uses double",
-        )
+        shards.repartitionById(n_bundles, "bundle")
+        .groupBy("bundle")
+        .cogroup(states.repartitionById(n_bundles, "needed_in").groupBy("needed_in"))
+        .applyInArrow(lambda text, words: _train_bundle(text, words, rate, window), _CHANGES)
     )
-    added = vector_to_array(Summarizer.sum(array_to_vector(trained.change)))
-    settling = trained.uses / _SETTLING_USES
-    share = F.expm1(-F.sum(settling)) / F.sum(F.expm1(-settling))
-    changes = trained.groupBy("word").agg(added.alias("added"), share.alias("share"))
+
+    def summed(name: str) -> Column:
+        return vector_to_array(Summarizer.sum(array_to_vector(F.col(name))))
+
+    def over_shards(term: Callable[[Column], Column]) -> Column:
+        return F.sum(F.aggregate("uses", F.lit(0.0), lambda total, uses: total + term(uses)))
+
+    added = F.zip_with(summed("change"), summed("remainder"), lambda most, rest: most + rest)
+    settling = over_shards(lambda uses: uses / _SETTLING_USES)
+    share = F.expm1(-settling) / over_shards(lambda uses: F.expm1(-uses / _SETTLING_USES))
+    # A task has each word once, so partial sums before the shuffle would only widen the rows.
+    by_word = trained.repartition("word").groupBy("word")
+    changes = by_word.agg(added.alias("added"), share.alias("share"))
     moved = F.zip_with("state", "added", lambda old, by: (old + F.col("share") * by).cast("float"))
     merged = vectors.join(changes.hint("merge"), "word", "left")
     merged = merged.withColumn("state", F.coalesce(moved, "state"))
     return materialize(merged.select(vectors.columns))
 
 
+def _train_bundle(sentences: pa.Table, words: pa.Table, rate: float, window: int) -> pa.Table:
+    """Train each shard from the same states. Gives their summed changes, and the ``uses`` in each.
+
+    What rounding takes off a sum is its ``remainder``, or the vectors would depend on the bundles.
+    """
+    if not len(words):
+        nothing, uses = words["state"], to_lists(np.zeros((0, 1)))
+        return pa.table(dict(word=words["word"], change=nothing, remainder=nothing, uses=uses))
+    words, shards = words.sort_by("word"), pc.unique(sentences["shard"]).sort()
+    total = np.zeros((len(words), len(words["state"][0])))
+    uses = np.zeros((len(words), len(shards)))
+    for at, shard in enumerate(shards):
+        text = sentences.filter(pc.equal(sentences["shard"], shard))
+        own = pc.is_in(words["word"], pc.unique(pc.list_flatten(text["tokens"]))).to_numpy()
+        if own.any():
+            trained = _train_shard(text, words.filter(own), rate, window)
+            total[own] += to_matrix(trained["change"])
+            uses[own, at] = trained["uses"].to_numpy()
+    change = total.astype(np.float32)
+    total -= change
+    parts = {"change": change, "remainder": total.astype(np.float32), "uses": uses}
+    return pa.table({"word": words["word"]} | {name: to_lists(parts[name]) for name in parts})
+
+
 def _train_shard(sentences: pa.Table, words: pa.Table, rate: float, window: int) -> pa.Table:
     """Skip-gram with negative sampling on one shard.
 

@@ -16,7 +16,14 @@ from fitwright.plans import news
 from fitwright.sources.news import check_news
 from fitwright.sources.quarantine import accepted
 from fitwright.sources.tables import read_table
-from tests.support import assert_same_rows, brute_force_neighbours, rows_of, settings
+from tests.odd_tables import write_tables
+from tests.support import (
+    assert_same_rows,
+    brute_force_neighbours,
+    rows_of,
+    settings,
+    with_shuffled_bytes,
+)
 
 
 def learn(spark, sentences):
@@ -80,6 +87,39 @@ def test_vectors_do_not_depend_on_the_partitioning(spark):
     np.testing.assert_allclose(*learned, atol=1e-5)
 
 
+def test_vectors_do_not_depend_on_how_shards_are_bundled(spark, monkeypatch):
+    monkeypatch.setattr(word_vectors, "_TOKENS_PER_SHARD", (500, 500))
+    word = "nullif(string(pmod(hash(id, at), 200)), '0')"
+    tokens = f"transform(sequence(1, 8), at -> {word}) as tokens"
+    sentences = spark.range(1500).selectExpr("id", tokens)
+    learned = []
+    for n_tasks in (1, 100):
+        monkeypatch.setattr(word_vectors, "tasks_for", lambda *_, n_tasks=n_tasks: n_tasks)
+        learned.append(rows_of(learn_word_vectors(sentences)))
+    assert len(learned[0]) == 200
+    assert learned[0] == learned[1]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        news.news_all_synonyms,
+    ],
+)
+def test_a_vector_travels_once_per_task_and_not_per_shard(spark, monkeypatch, tmp_path, query):
+    n_shards, n_words, state_bytes = 20 * spark.sparkContext.defaultParallelism, 50, 800
+    # The titles are made up for this test. Each shard has about 25 of them, and nearly every word.
+    chance, words = random.Random(0), ["stocks", *(f"w{at}" for at in range(1, n_words))]
+    titles = (" ".join(chance.choices(words, k=8)) for _ in range(25 * n_shards))
+    lines = [(key, None, f"{key}\t{title}\t\t\tb") for key, title in enumerate(titles)]
+    folder = write_tables(tmp_path, {"news_lines": lines})
+    monkeypatch.setattr(word_vectors, "_TOKENS_PER_SHARD", (200, 200))
+    monkeypatch.setattr(word_vectors, "_stages", lambda _: [(0.0, 0.01), (0.01, 1.0)])
+    rows, n_bytes = with_shuffled_bytes(spark, lambda: query(spark, folder).collect())
+    assert len(rows) >= 10
+    assert n_bytes < n_shards * n_words * state_bytes / 2
+
+
 def test_neighbours_in_news_titles_share_their_main_category(spark, large_tables):
     articles = accepted(check_news(read_table(spark, large_tables, "news_lines")))
     uses = articles.select(F.explode(tokenize(articles.title)).alias("word"), "label")
