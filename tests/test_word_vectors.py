@@ -105,6 +105,7 @@ def test_vectors_do_not_depend_on_how_shards_are_bundled(spark, monkeypatch):
     [
         news.news_all_synonyms,
         news.news_synonyms_job,
+        news.news_word_vectors,
     ],
 )
 def test_a_vector_travels_once_per_task_and_not_per_shard(spark, monkeypatch, tmp_path, query):
