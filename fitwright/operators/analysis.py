@@ -32,7 +32,10 @@ _TABLES = {
     "names": _FACTS,
     "tags": "piece string, tag string",
 }
-_PATH = "words array<string>, tags array<string>, is_name array<boolean>, cost_micros bigint"
+_PATH = (
+    "starts array<int>, words array<string>, tags array<string>, is_name array<boolean>, "
+    "cost_micros bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -80,6 +83,7 @@ class Analyser:
 
         Names of the given ``kinds`` are one word each, tagged with their kind. All other words
         are in the lexicon or single characters. A result without names is the same for any kinds.
+        The words' ``starts`` count code points.
         """
         facts = self.context.union(self.names) if kinds else self.context
         known = F.to_json(F.map_from_entries(F.collect_list(F.struct("fact", "cost"))))
@@ -133,7 +137,7 @@ def _best_path(general: dict, kinds: list[str], matches: Iterator[tuple]) -> Ite
     tokens, end = [], len(text)
     while chain:
         start, kind, chain = chain
-        tokens.append((text[start:end], kind or tags[text[start:end]], bool(kind)))
+        tokens.append((start, text[start:end], kind or tags[text[start:end]], bool(kind)))
         end = start
     yield *zip(*reversed(tokens), strict=True), cost
 

@@ -80,9 +80,9 @@ def segment_in_context(spark: SparkSession, folder: str) -> DataFrame:
 def recognize_unlisted_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every place and organization that the gazetteer lacks, found by its form and context."""
     analysed = _fit(spark, folder).analyse(read_table(spark, folder, "unspaced_sentences"))
-    kinds = F.zip_with("tags", "is_name", lambda tag, is_name: F.when(is_name, tag))
-    tokens = _tokens(analysed.where(F.array_contains("is_name", True)).withColumn("tags", kinds))
-    names = tokens.dropna().selectExpr("sentence_id", "start", "word as name", "tag as kind")
+    token = F.inline(F.arrays_zip("starts", "words", "tags", "is_name"))
+    tokens = analysed.select("sentence_id", token.alias("start", "name", "kind", "is_name"))
+    names = tokens.where("is_name and sentence_id is not null").drop("is_name")
     listed = distinct_names(scan_table(spark, folder, "gazetteer")).toDF("name", "listed_as")
     return lookup(names, listed, ["name"]).where("listed_as is null").select(*names.columns)
 

@@ -139,6 +139,18 @@ def test_a_large_model_gives_the_same_rows_without_shuffling_every_piece(
     assert n_bytes < 4_000_000
 
 
+def test_names_are_placed_without_shuffling_the_words_around_them(
+    spark, toy_analyser, monkeypatch, tmp_path
+):
+    texts = [(key, "d😀" * key + "tojgville") for key in range(100)] + [(None, "tojgville")]
+    tables = {"unspaced_sentences": texts, "gazetteer": [("hiville", "place")]}
+    monkeypatch.setattr(analysis, "_fit", lambda *_: toy_analyser)
+    names = analysis.recognize_unlisted_names(spark, write_tables(tmp_path, tables))
+    rows, n_bytes = with_shuffled_bytes(spark, names.collect)
+    assert sorted(rows) == [(key, 2 * key + 2, "jgville", "place") for key in range(100)]
+    assert n_bytes < sum(len(text) for _, text in texts)
+
+
 def test_accuracy_equals_a_count_by_hand(spark, odd_folder, tmp_path):
     tables = odd_tables()
     truth = {
