@@ -85,7 +85,7 @@ def key_filter(table: DataFrame, on: str) -> Callable[[DataFrame], DataFrame]:
 def most_used(table: DataFrame, uses: DataFrame, on: str) -> DataFrame:
     """The rows of ``table`` whose keys are commonest in ``uses``, as many as may be broadcast."""
     tiers = uses.groupBy(on).agg(F.floor(F.log2(F.count("*"))).alias("_tier"))
-    used = materialize(table.join(tiers.hint("merge"), on))
+    used = materialize(lookup(table, materialize(tiers), [on], "inner"))
     sizes = sorted(used.groupBy("_tier").agg(size_in_bytes(table)).collect(), reverse=True)
     totals = accumulate(n_bytes for _, n_bytes in sizes)
     n_fitting = sum(fits_broadcast(table.sparkSession, total) for total in totals)

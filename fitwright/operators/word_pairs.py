@@ -62,7 +62,10 @@ def context_facts(pairs: DataFrame, words: DataFrame) -> DataFrame:
             for word, kind in (state[:2], state[2:])
         }
     )
-    steps = materialize(unnamed.groupBy(*state).agg(F.sum("n").alias("n")))
+    # Each pair has one row, so only those that lost a name's spelling need adding up again.
+    has_name = (F.col("previous_kind") != "") | (F.col("kind") != "")
+    merged = unnamed.where(has_name).groupBy(*state).agg(F.sum("n").alias("n"))
+    steps = materialize(merged.unionByName(pairs.where(~has_name)))
     n_tokens = steps.agg(F.sum("n")).first()[0] or 1
     total = words.agg(total_frequency()).first()[0]
     unknown_share = 1 / (2 * math.e * total)
