@@ -8,10 +8,14 @@ from fitwright.operators.frames import union_all
 from fitwright.operators.lookup import lookup
 from fitwright.operators.segmentation import Dictionary, distinct_names, segment
 from fitwright.operators.word_pairs import NAME_KINDS, count_pairs, pair_statistics
+from fitwright.session import task_count
 from fitwright.sources.sentences import check_annotations
 from fitwright.sources.tables import read_table, scan_table
 from fitwright.storage import materialize, new_folder, record_findings, store
 
+# The annotation's side in a comparison. The segmentations compared with it count on from 1.
+_TRUTH = 0
+
 
 def sentence_analysis_job(
     spark: SparkSession,
@@ -39,7 +43,7 @@ def sentence_analysis_job(
     result = store(keyed.select("source", "sentence_id", "words", "tags"), f"{output}/sentences")
 
     is_name = F.col("tag").isin(*NAME_KINDS)
-    tokens = _compare_tokens(test, result.where("source = 'test'"), ["word", "tag"])
+    tokens = _compare_tokens(test, [result.where("source = 'test'")], ["word", "tag"])
     figures = tokens.agg(*[F.struct(*_agreement(counted)) for counted in (F.lit(True), is_name)])
     record_findings(spark, output, figures.toDF("all_tokens", "names").first().asDict(True))
     return result
@@ -96,13 +100,19 @@ def segmentation_accuracy(spark: SparkSession, folder: str) -> DataFrame:
         "listed_names": segment(test, Dictionary.build(lexicon, gazetteer)),
         "in_context": _fit(spark, folder).analyse(test, kinds=()),
     }
-    n_sentences = F.count_if(F.col("is_true") & (F.col("start") == 0)).alias("n_sentences")
-    return union_all(
-        _compare_tokens(test, found.withColumn("tags", F.array().cast("array<string>")), ["word"])
-        .agg(n_sentences, *_agreement(F.lit(True)))
-        .select(F.lit(method).alias("method"), "*")
-        for method, found in methods.items()
-    )
+    found = [rows.withColumn("tags", F.array().cast("array<string>")) for rows in methods.values()]
+    # Under an id of its own every side cuts the same text, so lengths can stand in for the words.
+    ids_are_unique = test.groupBy("sentence_id").count().where("count > 1").isEmpty()
+    tokens = _compare_tokens(test, found, ["length" if ids_are_unique else "word"])
+    reports = [
+        F.struct(
+            F.lit(method).alias("method"),
+            _n_tokens(F.col("start") == 0, _TRUTH, side).alias("n_sentences"),
+            *_agreement(F.lit(True), side),
+        )
+        for side, method in enumerate(methods, start=1)
+    ]
+    return tokens.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
 def _annotated(spark: SparkSession, folder: str, training: bool) -> DataFrame:
@@ -120,25 +130,51 @@ def _kinds(places: bool, organizations: bool) -> list[str]:
 
 
 def _tokens(sentences: DataFrame) -> DataFrame:
-    """A row for each ``word``, with its ``tag`` and its ``start`` in the sentence."""
-    words = sentences.select("sentence_id", "tags", F.posexplode("words").alias("at", "word"))
-    words = words.select("sentence_id", "at", "word", F.get("tags", F.col("at")).alias("tag"))
-    end = F.sum(F.length("word")).over(Window.partitionBy("sentence_id").orderBy("at"))
-    start = (end - F.length("word")).cast("int").alias("start")
-    return words.select("sentence_id", start, "word", "tag")
+    """A row for each ``word``, with its ``tag``, ``length`` and ``start`` in the sentence."""
+    end = F.sum("length").over(Window.partitionBy("sentence_id", "side").orderBy("at"))
+    return sentences.select("*", F.posexplode("lengths").alias("at", "length")).select(
+        "sentence_id",
+        "side",
+        (end - F.col("length")).cast("int").alias("start"),
+        "length",
+        F.get("words", F.col("at")).alias("word"),
+        F.get("tags", F.col("at")).alias("tag"),
+    )
 
 
-def _compare_tokens(annotated: DataFrame, found: DataFrame, fields: list[str]) -> DataFrame:
-    """Tokens that differ in place or ``fields``, with whether each ``is_true`` and ``is_found``."""
+def _compare_tokens(annotated: DataFrame, found: list[DataFrame], fields: list[str]) -> DataFrame:
+    """The tokens of every ``side``. ``matches_<n>`` counts a token's equals on side n.
+
+    Tokens are equal if they agree in place and ``fields``. Without a sentence id they never are.
+    """
     truth = annotated.selectExpr("sentence_id", "tokens.word as words", "tokens.tag as tags")
-    key = ["sentence_id", "start", *fields]
-    true_tokens = _tokens(truth).select(*key, F.lit(True).alias("is_true"))
-    return true_tokens.join(_tokens(found).select(*key, F.lit(True).alias("is_found")), key, "full")
+    sides = dict(enumerate([truth, *found]))
+    lengths = F.transform("words", F.length).alias("lengths")
+    sentences = union_all(
+        rows.select("sentence_id", F.lit(side).alias("side"), lengths, "words", "tags")
+        for side, rows in sides.items()
+    )
+    # Sentences travel whole, and both windows over their tokens reuse this one shuffle. Every
+    # side brings its own share of tasks, so that more sides do not make a task larger.
+    n_tasks = len(sides) * task_count(annotated.sparkSession)
+    tokens = _tokens(sentences.repartition(n_tasks, "sentence_id"))
+    equals = Window.partitionBy("sentence_id", "start", *fields)
+    matches = {
+        f"matches_{side}": F.count(F.when(tokens.side == side, tokens.sentence_id)).over(equals)
+        for side in sides
+    }
+    return tokens.withColumns(matches)
+
+
+def _n_tokens(counted: Column, side: int, other: int, least: int = 1) -> Column:
+    """Counts the tokens of ``side``, each once per match on ``other`` or else ``least`` times."""
+    times = F.greatest(f"matches_{other}", F.lit(least))
+    return F.zeroifnull(F.sum(F.when(counted & (F.col("side") == side), times)))
 
 
-def _agreement(counted: Column) -> list[Column]:
-    is_true, is_found = counted & F.col("is_true"), counted & F.col("is_found")
-    n_true, n_found, n_correct = map(F.count_if, (is_true, is_found, is_true & is_found))
+def _agreement(counted: Column, side: int = 1) -> list[Column]:
+    n_true, n_found = _n_tokens(counted, _TRUTH, side), _n_tokens(counted, side, _TRUTH)
+    n_correct = _n_tokens(counted, side, _TRUTH, least=0)
     figures = {
         "n_true": n_true,
         "n_found": n_found,

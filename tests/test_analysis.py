@@ -80,6 +80,20 @@ def analyse(spark, analyser, *kinds):
     return {TEXTS[row.sentence_id]: list(zip(row.words, row.tags, strict=True)) for row in rows}
 
 
+def write_corpus(folder, annotated, words):
+    """Tables for ``annotated`` texts by id, in which spaces part the words."""
+    tables = {
+        "tagged_sentences": [
+            (key, None if text is None else [(word, "noun") for word in text.split()])
+            for key, text in annotated
+        ],
+        "lexicon": [(word, 5) for word in words],
+        "word_tags": [],
+        "gazetteer": [],
+    }
+    return write_tables(folder, tables)
+
+
 def spans(words):
     return set(pairwise(accumulate(map(len, words), initial=0)))
 
@@ -181,6 +195,32 @@ def test_accuracy_without_test_sentences(spark, empty_folder):
     assert rows_of(report) == [(0, 0, 0, 0, None, None, None)] * 3
 
 
+def test_accuracy_shuffles_neither_single_tokens_nor_their_words(spark, tmp_path):
+    chance = random.Random(0)
+    words = [chr(0x4E00 + at) * (1 + at % 3) for at in range(300)]
+    annotated = [(key, " ".join(chance.choices(words, k=100))) for key in range(1000)]
+    report = analysis.segmentation_accuracy(spark, write_corpus(tmp_path, annotated, words))
+    rows, n_bytes = with_shuffled_bytes(spark, report.collect)
+    assert all(row.n_correct == row.n_found == row.n_true for row in rows)
+    assert n_bytes < 20 * rows[0].n_true
+
+
+@pytest.mark.parametrize(
+    ("annotated", "counts"),
+    [
+        ([(1, "ab c"), (None, "ab f"), (2, "d e de"), (3, ""), (4, None)], (3, 7, 6, 3)),
+        ([(None, "ab c"), (1, "de de"), (None, "ab f")], (1, 6, 6, 2)),
+        ([(1, "ab c"), (2, "de de"), (1, "ab c")], (1, 10, 10, 10)),
+        ([(1, "ab c"), (2, "de de"), (1, "ab f"), (3, "f f"), (3, "f f")], (1, 12, 11, 10)),
+    ],
+)
+def test_accuracy_with_missing_and_repeated_ids(spark, tmp_path, annotated, counts):
+    """Tokens pair up as in a join: none without an id, and all equal ones under a shared id."""
+    folder = write_corpus(tmp_path, annotated, ["ab", "c", "de", "f"])
+    report = analysis.segmentation_accuracy(spark, folder)
+    assert rows_of(report.select("n_sentences", "n_true", "n_found", "n_correct")) == [counts] * 3
+
+
 def test_held_out_tokens_and_names_are_mostly_right(spark, large_tables, tmp_path):
     result = analysis.sentence_analysis_job(spark, large_tables, str(tmp_path))
     annotated = dict(scan_table(spark, large_tables, "tagged_sentences").collect())
