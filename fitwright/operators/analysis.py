@@ -86,22 +86,36 @@ class Analyser:
         The words' ``starts`` count code points.
         """
         facts = self.context.union(self.names) if kinds else self.context
-        known = F.to_json(F.map_from_entries(F.collect_list(F.struct("fact", "cost"))))
-        entries = facts.groupBy("piece").agg(known.alias("facts")).join(self.tags, "piece", "full")
-        entries = materialize(entries)
+        entries = _entries(materialize(facts), self.tags)
         general = F.max(F.when(F.col("piece") == "", F.col("facts")))
         general, n_bytes = entries.agg(general, size_in_bytes(entries)).first()
         search = partial(_best_path, json.loads(general), sorted(kinds))
         return map_matches(sentences, entries.where("piece != ''"), n_bytes, search, _PATH)
 
 
+def _entries(facts: DataFrame, tags: DataFrame) -> DataFrame:
+    """Rows of a ``piece``, some ``facts`` about it as JSON and, in at most one row, its ``tag``.
+
+    The many facts about a word are gathered, so that it makes few matches. Pairs of ordinary words
+    are most of a model and seldom share a piece, so each keeps its own row and is not shuffled.
+    """
+    of_two_words = F.col("fact").like("pair:%::") & (F.col("fact") != "pair:0::")
+    pairs = facts.where(of_two_words).selectExpr("piece", "to_json(map(fact, cost)) as facts")
+    known = F.to_json(F.map_from_entries(F.collect_list(F.struct("fact", "cost"))))
+    words = facts.where(~of_two_words).groupBy("piece").agg(known.alias("facts"))
+    tagged = materialize(words.join(tags, "piece", "full"))
+    return tagged.unionByName(pairs, allowMissingColumns=True)
+
+
 def _best_path(general: dict, kinds: list[str], matches: Iterator[tuple]) -> Iterator[tuple]:
     """The Viterbi search. A way is a cost and a chain of tokens, each linked to the one before."""
-    facts, tags, pieces_at = {"": general}, {}, {}
+    facts, tags, pieces_at, first_at = {"": general}, {}, {}, {}
     for _, start, piece, known, tag in matches:
         pieces_at.setdefault(start, []).append(piece)
-        if piece not in facts:
-            facts[piece], tags[piece] = json.loads(known or "{}"), tag or UNKNOWN_TAG
+        # All entries of a piece match wherever it stands, so one of its places tells everything.
+        if first_at.setdefault(piece, start) == start:
+            facts.setdefault(piece, {}).update(json.loads(known or "{}"))
+            tags[piece] = tag or tags.get(piece, UNKNOWN_TAG)
             if len(piece) == 1:
                 facts[piece].setdefault("alone:", general["alone:"])
     text = "".join(min(pieces_at[start], key=len) for start in range(len(pieces_at)))
@@ -122,7 +136,7 @@ def _best_path(general: dict, kinds: list[str], matches: Iterator[tuple]) -> Ite
     arrive(0, "", "", 0, None)
     spellings = [_Spelling(kind, general) for kind in kinds]
     for start, letter in enumerate(text):
-        pieces = sorted(pieces_at[start])
+        pieces = sorted(set(pieces_at[start]))
         for piece in pieces:
             if "alone:" in facts[piece]:
                 arrive(start + len(piece), piece, "", *step_into(start, piece, ""))

@@ -194,7 +194,9 @@ def _cut(size: Column | int) -> Column:
 
 def _with_entries(pieces: DataFrame, entries: DataFrame) -> DataFrame:
     """A broadcast join, which leaves each sentence's pieces side by side."""
-    return pieces.join(F.broadcast(entries.withColumn("listed", F.lit(True))), "piece", "left")
+    table, entry = F.broadcast(entries.withColumnRenamed("piece", "entry")), F.col("entry")
+    joined = pieces.join(table, F.col("piece") == entry, "left")
+    return joined.withColumn("listed", entry.isNotNull()).drop("entry")
 
 
 def _best_paths(unknown_cost: int, n_paths: int, pieces: Iterator[tuple]) -> Iterator[tuple]:

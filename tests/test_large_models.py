@@ -2,11 +2,22 @@
 
 from pyspark.sql import functions as F
 
+from fitwright.operators.analysis import Analyser
 from fitwright.operators.frames import small_frame
 from fitwright.operators.lookup import most_used
 from fitwright.operators.word_pairs import context_facts
+from fitwright.sources.tables import SCHEMAS
 from tests.support import rows_of, with_shuffled_bytes
 
+FACTS = "piece string, fact string, cost bigint"
+
+
+def best_paths(spark, facts, tags, texts):
+    tags = small_frame(spark, tags, "piece string, tag string")
+    analyser = Analyser(pairs=None, context=facts, names=None, tags=tags)
+    paths = analyser.analyse(small_frame(spark, texts, SCHEMAS["unspaced_sentences"]), kinds=())
+    return rows_of(paths.select("sentence_id", "words", "tags", "cost_micros"))
+
 
 def test_the_most_used_entries_are_picked_without_shuffling_the_table(spark):
     table = spark.range(100_000).selectExpr("string(id) as piece", "md5(string(id)) as facts")
@@ -37,3 +48,26 @@ def test_only_pairs_with_a_name_are_shuffled_to_be_merged(spark):
         for_one_kind, for_the_other = steps.cost[steps.piece == piece]
         assert for_one_kind == for_the_other
     assert n_bytes < 500_000
+
+
+def test_pairs_of_ordinary_words_reach_the_text_without_being_shuffled(spark):
+    letters = small_frame(spark, [("", "alone:", 50), ("ab", "pair:1::", 7)], FACTS)
+    pairs = spark.range(100_000).selectExpr("md5(string(id))", "'pair:16::'", "id")
+    rows, n_bytes = with_shuffled_bytes(
+        spark, lambda: best_paths(spark, letters.union(pairs), [("a", "noun")], [(1, "ab")])
+    )
+    assert rows == [(1, ["a", "b"], ["noun", "other"], 57)]
+    assert n_bytes < 200_000
+
+
+def test_a_piece_that_is_a_word_and_several_pairs_keeps_all_its_facts(spark, either_way):
+    facts = [(word, "alone:", 100) for word in ["", "ab", "bc", "abc"]]
+    facts += [("abc", "pair:1::", 1), ("abc", "pair:2::", 2), ("ab", "pair:1::", 500)]
+    facts += [("xa", "pair:1::", 10), ("yab", "pair:1::", 20), ("abc", "pair:0::", 30)]
+    tags = [("abc", "noun"), ("ab", "verb"), ("xa", "noun"), (None, "noun")]
+    texts = [(1, "xabc"), (1, "xabc"), (2, "yabc"), (3, ""), (4, None), (None, "abcabc")]
+    assert best_paths(spark, small_frame(spark, facts, FACTS), tags, texts) == [
+        (1, ["x", "a", "bc"], ["other", "other", "other"], 111),
+        (2, ["y", "ab", "c"], ["other", "verb", "other"], 122),
+        (None, ["abc", "abc"], ["noun", "noun"], 130),
+    ]
