segment_word_pairs: count pairs once, without the words' kinds

Symptom: Counting the word pairs of a 6 MB corpus of 150,000 sentences wrote and read 62 MB of shuffle.
Evidence: Pairs were counted by word and kind of name (20 MB) and shuffled again only to add the kinds up; the tags behind those kinds also rode along when the sentences were shared among the cores (29 MB).
Fix: count_pairs can leave the kinds out, and this query does, so pair_statistics has nothing to regroup and Spark drops the tags before the first exchange.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 257 -> 216 s, shuffle 0.52 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 84 -> 50 MB; at 6 GB of input CPU 495 -> 448 s, shuffle 0.99 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 235 -> 168 MB; with hot keys, at 1 GB of input CPU 247 -> 224 s, shuffle 0.52 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 84 -> 50 MB.

@@ -25,22 +25,32 @@ NAME_KINDS = ("organization", "place")
 NOVELTY = 3.0
 
 
-def count_pairs(sentences: DataFrame) -> DataFrame:
-    """Counts ``n`` of each ``word`` and its ``kind`` after ``previous`` and ``previous_kind``."""
+def count_pairs(sentences: DataFrame, by_kind: bool = True) -> DataFrame:
+    """Counts ``n`` of each ``word`` and its ``kind`` after ``previous`` and ``previous_kind``.
 
-    def parts(token: Column, word: str, kind: str) -> list[Column]:
-        name_kind = F.when(token["tag"].isin(*NAME_KINDS), token["tag"]).otherwise("")
-        return [F.coalesce(token["word"], F.lit("")).alias(word), name_kind.alias(kind)]
+    With ``by_kind`` off, the kinds are left out and each pair of words has one row.
+    """
+
+    def parts(at: Column, word: str, kind: str) -> list[Column]:
+        spelling, tag = F.coalesce(F.get("words", at), F.lit("")).alias(word), F.get("tags", at)
+        name_kind = F.when(tag.isin(*NAME_KINDS), tag).otherwise("").alias(kind)
+        return [spelling, name_kind] if by_kind else [spelling]
 
-    tokens = sentences.select("tokens", F.posexplode("tokens").alias("at", "token"))
-    previous = parts(F.get("tokens", tokens.at - 1), "previous", "previous_kind")
-    by_pair = tokens.groupBy(*previous, *parts(tokens.token, "word", "kind"))
+    lists = sentences.selectExpr("tokens.word as words", "tokens.tag as tags")
+    tokens = lists.select("*", F.posexplode("words").alias("at", "token"))
+    previous = parts(tokens.at - 1, "previous", "previous_kind")
+    by_pair = tokens.groupBy(*previous, *parts(tokens.at, "word", "kind"))
     return by_pair.agg(F.count("*").alias("n"))
 
 
 def pair_statistics(pairs: DataFrame) -> DataFrame:
-    """Per pair of words: ``n_pair``, and the first word's ``n_previous`` and ``n_successors``."""
-    counts = materialize(pairs.groupBy("previous", "word").agg(F.sum("n").alias("n_pair")))
+    """Per pair of words: ``n_pair``, and the first word's ``n_previous`` and ``n_successors``.
+
+    ``pairs`` come from :func:`count_pairs`. Adding up counts by kind takes one more shuffle.
+    """
+    if "kind" in pairs.columns:
+        pairs = pairs.groupBy("previous", "word").agg(F.sum("n").alias("n"))
+    counts = materialize(pairs.withColumnRenamed("n", "n_pair"))
     totals = counts.groupBy("previous").agg(
         F.sum("n_pair").alias("n_previous"), F.count("*").alias("n_successors")
     )

@@ -71,7 +71,7 @@ def segment_word_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
     The first word of a sentence follows empty text.
     """
-    return pair_statistics(count_pairs(_annotated(spark, folder, training=True)))
+    return pair_statistics(count_pairs(_annotated(spark, folder, training=True), by_kind=False))
 
 
 def segment_in_context(spark: SparkSession, folder: str) -> DataFrame:

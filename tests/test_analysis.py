@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fitwright.operators.analysis import Analyser
 from fitwright.operators.frames import small_frame
+from fitwright.operators.word_pairs import count_pairs, pair_statistics
 from fitwright.plans import analysis, sentences
 from fitwright.session import BROADCAST_BYTES
 from fitwright.sources.tables import SCHEMAS, scan_table
@@ -165,6 +166,43 @@ def test_names_are_placed_without_shuffling_the_words_around_them(
     assert n_bytes < sum(len(text) for _, text in texts)
 
 
+def test_word_pairs_are_shuffled_once_and_without_tags(spark, tmp_path):
+    chance = random.Random(0)
+    tags = ["noun", "verb", "place", "organization"]
+    tokens = [(chr(0x4E00 + at), tag) for at in range(300) for tag in tags]
+    corpus = [(key, chance.choices(tokens, k=50)) for key in range(2000)]
+    folder = write_tables(tmp_path, {"tagged_sentences": corpus})
+    rows, n_bytes = with_shuffled_bytes(
+        spark, lambda: analysis.segment_word_pairs(spark, folder).collect()
+    )
+    assert n_bytes < 20 * sum(row.n_pair for row in rows)
+
+
+def test_word_pairs_add_up_over_kinds_whatever_the_sentence_ids(spark, tmp_path):
+    kinds = [(1, "noun"), (1, "noun"), (1, "place"), (None, "organization")]
+    usable = [(key, [("c", tag), ("ab", tag)]) for key, tag in kinds]
+    usable.append((2, [("c", "noun"), ("f", "noun")]))
+    unusable = [(3, tokens) for tokens in (None, [], [None], [("c", None)], [(None, "noun")])]
+    folder = write_tables(tmp_path, {"tagged_sentences": usable + unusable})
+    expected = [("", "c", 5, 5, 1), ("c", "ab", 4, 5, 2), ("c", "f", 1, 5, 2)]
+    assert rows_of(analysis.segment_word_pairs(spark, folder)) == expected
+    annotated = scan_table(spark, folder, "tagged_sentences").where("not sentence_id <=> 3")
+    assert rows_of(pair_statistics(count_pairs(annotated))) == expected
+
+
+def test_missing_words_and_tags_count_as_empty_text(spark, tmp_path):
+    corpus = [None, [], [("a", "place"), None, (None, "place"), ("b", None)], [("b", "")] * 2]
+    folder = write_tables(tmp_path, {"tagged_sentences": list(enumerate(corpus))})
+    assert rows_of(count_pairs(scan_table(spark, folder, "tagged_sentences"))) == [
+        ("", "", "", "place", 1),
+        ("", "", "a", "place", 1),
+        ("", "", "b", "", 1),
+        ("", "place", "b", "", 1),
+        ("a", "place", "", "", 1),
+        ("b", "", "b", "", 1),
+    ]
+
+
 def test_accuracy_equals_a_count_by_hand(spark, odd_folder, tmp_path):
     tables = odd_tables()
     truth = {
