@@ -155,8 +155,8 @@ def _compare_tokens(annotated: DataFrame, found: list[DataFrame], fields: list[s
         for side, rows in sides.items()
     )
     # Sentences travel whole, and both windows over their tokens reuse this one shuffle. Every
-    # side brings its own share of tasks, so that more sides do not make a task larger.
-    n_tasks = len(sides) * task_count(annotated.sparkSession)
+    # side brings a share of tasks for each window's sort, so that tasks stay small.
+    n_tasks = 2 * len(sides) * task_count(annotated.sparkSession)
     tokens = _tokens(sentences.repartition(n_tasks, "sentence_id"))
     equals = Window.partitionBy("sentence_id", "start", *fields)
     matches = {
